@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aerolag.functions.text import first_that_applies
-
 # Inclusive upper bounds of the rain classes, in millimetres per hour; more is very_heavy.
 RAIN_CLASSES = {"none": 0.2, "light": 2.5, "moderate": 7.6, "heavy": 50.0}
 
@@ -19,17 +17,12 @@ def plausible_wind(speed: Column) -> Column:
     return F.when(speed <= MAX_WIND_SPEED, speed)
 
 
-def rain_intensity(millimetres: Column) -> Column:
-    """The rain class; an unknown amount counts as no rain."""
-    amount = F.coalesce(millimetres, F.lit(0.0))
-    bounded = first_that_applies({name: amount <= bound for name, bound in RAIN_CLASSES.items()})
-    return F.coalesce(bounded, F.lit("very_heavy"))
+def rain_intensity(millimetres: str) -> Column:
+    """The rain class of a column; an unknown amount counts as no rain."""
+    cases = " ".join(f"WHEN coalesce({millimetres}, 0) <= {bound} THEN '{name}'" for name, bound in RAIN_CLASSES.items())
+    return F.expr(f"CASE {cases} ELSE 'very_heavy' END")
 
 
-def weather_index(end: str) -> Column:
-    """Stress from wind, chance of rain and cloud at the ``origin`` or ``dest`` end of a flight."""
-    return (
-        0.4 * F.col(f"{end}_wind_speed_kmph")
-        + 0.3 * F.col(f"{end}_precip_prob_pct")
-        + 0.3 * F.col(f"{end}_cloud_cover_pct")
-    )
+def weather_index(weather: str) -> Column:
+    """Stress from wind, chance of rain and cloud, for a struct column of weather features."""
+    return F.expr(f"0.4 * {weather}.wind_speed_kmph + 0.3 * {weather}.precip_prob_pct + 0.3 * {weather}.cloud_cover_pct")

@@ -6,7 +6,7 @@ with any number of copies costs no more than the others.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +14,18 @@ from pyspark.sql import functions as F
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **also: Column) -> DataFrame:
     """Each key's last row in ``order``, nulls included, plus the aggregates ``also`` over all its rows."""
-    return _one_per_key(rows, key, order, F.max_by, also)
+    return _one_per_key(rows, key, order, "max_by", also)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **also: Column) -> DataFrame:
     """Each key's first row in ``order``, nulls included, plus the aggregates ``also`` over all its rows."""
-    return _one_per_key(rows, key, order, F.min_by, also)
+    return _one_per_key(rows, key, order, "min_by", also)
 
 
 def _one_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-    also: dict[str, Column],
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: str, also: dict[str, Column]
 ) -> DataFrame:
-    columns = rows.columns
-    values = F.struct(*[name for name in columns if name not in key])
-    chosen = rows.groupBy(*key).agg(
-        choose(values, F.struct(*order)).alias("_chosen"), *[value.alias(name) for name, value in also.items()]
-    )
-    return chosen.select(*[name if name in key else f"_chosen.{name}" for name in columns], *also)
+    values = ", ".join(name for name in rows.columns if name not in key)
+    chosen = F.expr(f"{choose}(struct({values}), struct({', '.join(order)})) AS _chosen")
+    groups = rows.groupBy(*key).agg(chosen, *[value.alias(name) for name, value in also.items()])
+    return groups.selectExpr(*[name if name in key else f"_chosen.{name}" for name in rows.columns], *also)

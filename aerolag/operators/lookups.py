@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,29 @@ from aerolag.operators.joins import broadcast_if_small, row_bytes
 class Lookups:
     """Rows of (dimension, category, value), with a fixed handful of dimensions.
 
-    Each dimension is measured on its own, so the months stay a broadcast however many airlines there are.
+    A ``closed`` dimension has a few possible categories, like the months, and becomes a constant of the
+    plan. Any other grows with the data: it is measured, and joined by broadcast only if it fits.
     """
 
-    def __init__(self, entries: DataFrame) -> None:
+    def __init__(self, entries: DataFrame, closed: Sequence[str]) -> None:
         self._entries = entries.toDF("_dimension", "_category", "_value")
-        self._bytes = dict(self._entries.groupBy("_dimension").agg(F.sum(row_bytes(self._entries))).collect())
+        self._type = self._entries.schema["_value"].dataType
+        pairs = F.collect_list(F.when(F.col("_dimension").isin(*closed), F.struct("_category", "_value")))
+        summary = self._entries.groupBy("_dimension").agg(F.sum(row_bytes(self._entries)), pairs).collect()
+        self._bytes = {dimension: size for dimension, size, _ in summary}
+        self._constants = {dimension: {} for dimension in closed}
+        self._constants |= {dimension: dict(values) for dimension, _, values in summary if values}
 
     def only_value(self, dimension: str) -> Column:
-        """The value of a dimension that has one category; null if it has none."""
-        return self._part(dimension).select("_value").scalar()
+        """The value of a closed dimension that has one category; null if it has none."""
+        return F.lit(next(iter(self._constants[dimension].values()), None)).cast(self._type)
 
     def attach(self, rows: DataFrame, name: str, dimension: str, category: Column, default: Column) -> DataFrame:
-        """Set the column ``name`` to the value for ``category``, or to ``default`` if it is unseen or null."""
-        part = broadcast_if_small(self._part(dimension), self._bytes.get(dimension, 0))
-        joined = rows.join(part, category == F.col("_category"), "left")
+        """Add the column ``name``: the value for ``category``, or ``default`` if that is unseen or null."""
+        if dimension in self._constants:
+            known = self._constants[dimension]
+            values = F.create_map(*[F.lit(part) for pair in sorted(known.items()) for part in pair])
+            return rows.withColumn(name, F.coalesce(F.try_element_at(values, category), default) if known else default)
+        part = self._entries.where(F.col("_dimension") == dimension).drop("_dimension")
+        joined = rows.join(broadcast_if_small(part, self._bytes.get(dimension, 0)), category == F.col("_category"), "left")
         return joined.withColumn(name, F.coalesce("_value", default)).drop("_category", "_value")
-
-    def _part(self, dimension: str) -> DataFrame:
-        return self._entries.where(F.col("_dimension") == dimension).drop("_dimension")

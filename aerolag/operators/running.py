@@ -79,6 +79,19 @@ def ids_after(stored: DataFrame, column: str) -> Column:
     return F.zeroifnull(stored.agg(F.max(column)).scalar()) + 1 + F.monotonically_increasing_id()
 
 
+def with_blocks(rows: DataFrame, blocks: Mapping[str, Column]) -> DataFrame:
+    """Add block columns to rows that will be both summarized and joined to their summaries.
+
+    Spark would infer the null filter for one of the two uses only, and then not share their shuffle.
+    """
+    return rows.withColumns(dict(blocks)).where(" AND ".join(f"{name} IS NOT NULL" for name in blocks))
+
+
+def join_summaries(rows: DataFrame, summaries: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Join one summary per block to rows that a window has already partitioned and sorted by ``block``."""
+    return rows.join(summaries.hint("merge"), list(block))
+
+
 def _rows_before(order: Sequence[Column | str]) -> Callable[[WindowSpec], WindowSpec]:
     return lambda window: window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -99,7 +112,7 @@ def _accumulate(
 
     names = [f"_block{level}" for level in range(len(blocks), 0, -1)]
     block, *coarser = names
-    blocked = rows.withColumns(dict(zip(names, blocks, strict=True)))
+    blocked = with_blocks(rows, dict(zip(names, blocks, strict=True)))
     carried = {name: f"_carried_{name}" for name in aggregates}
     summaries = blocked.groupBy(*group, *names).agg(
         *[each.aggregate(each.value).alias(carried[name]) for name, each in aggregates.items()]
@@ -112,8 +125,7 @@ def _accumulate(
         {carried[name]: replace(each, value=carried[name]) for name, each in aggregates.items()},
     )
     return (
-        blocked.withColumns(over([*group, block]))
-        .join(earlier_blocks, [*group, block])
+        join_summaries(blocked.withColumns(over([*group, block])), earlier_blocks, [*group, block])
         .withColumns({name: each.combine(F.col(carried[name]), F.col(name)) for name, each in aggregates.items()})
         .drop(*names, *carried.values())
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from aerolag.functions.times import DAY, period_start
+from aerolag.operators.running import join_summaries, with_blocks
 
 
 def lag_name(column: str, steps: int) -> str:
@@ -16,52 +16,38 @@ def lag_name(column: str, steps: int) -> str:
 
 
 def fill_forward(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    columns: Sequence[str],
-    lagged: Sequence[str] = (),
-    depth: int = 1,
-    block: int = 7 * DAY,
+    rows: DataFrame, key: str, time: str, lagged: Sequence[str] = (), depth: int = 1, block: int = 7 * DAY
 ) -> DataFrame:
-    """Replace each null in ``columns`` by the latest earlier value of its series, however old.
+    """Replace each null by the latest earlier value of its column in the same series, however old.
 
     The ``lagged`` columns also get their filled values from 1 to ``depth`` rows earlier. Rows must be
     unique and not null in ``key`` and ``time``. A series is filled in blocks of time; only the last
     ``depth`` rows of each block are brought together to find what the next one inherits.
     """
-    in_block = Window.partitionBy(key, "_block").orderBy(time)
-    in_series = Window.partitionBy(key).orderBy(time)
+    columns = [name for name in rows.columns if name not in (key, time)]
+    steps = range(1, depth + 1)
+    lags = {lag_name(name, step): (name, step) for name in lagged for step in steps}
+    in_block = f"PARTITION BY {key}, _block ORDER BY {time}"
+    in_series = f"PARTITION BY {key} ORDER BY {time}"
 
-    def filled(frame: DataFrame, window: Window) -> DataFrame:
-        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-        return frame.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+    def filled(frame: DataFrame, window: str, *also: str) -> DataFrame:
+        latest = [f"last({name}, true) OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}" for name in columns]
+        return frame.selectExpr(key, time, "_block", *latest, *also)
 
-    local = filled(rows.withColumn("_block", period_start(time, block)), in_block)
-    tails = local.withColumn("_is_tail", F.lead(time, depth).over(in_block).isNull()).where("_is_tail")
-    steps = range(1, depth + 1)
+    blocks = with_blocks(rows, {"_block": period_start(time, block)})
+    tails = filled(blocks, in_block, f"lead({time}, {depth}) OVER ({in_block}) AS _later").where("_later IS NULL")
+    earlier_rows = ", ".join(f"lag(struct({', '.join(columns)}), {step}) OVER ({in_series})" for step in steps)
     inherited = (
         filled(tails, in_series)
-        .select(
-            key,
-            "_block",
-            time,
-            F.array(*[F.lag(F.struct(*columns), step).over(in_series) for step in steps]).alias("_earlier"),
-        )
-        .groupBy(key, "_block")
-        .agg(F.min_by("_earlier", time).alias("_earlier"))
+        .selectExpr(key, "_block", f"array({earlier_rows}) AS _earlier", f"lag(_block) OVER ({in_series}) AS _previous")
+        .where("_previous IS DISTINCT FROM _block")
     )
-
-    lags = {lag_name(name, step): (name, step) for name in lagged for step in steps}
-    local = local.withColumns(
-        {
-            "_row": F.row_number().over(in_block),
-            **{target: F.lag(name, step).over(in_block) for target, (name, step) in lags.items()},
-        }
+    local = filled(blocks, in_block, f"row_number() OVER ({in_block}) AS _row").selectExpr(
+        "*", *[f"lag({name}, {step}) OVER ({in_block}) AS {target}" for target, (name, step) in lags.items()]
     )
     # What is still null lies before the block's first value, or before the block itself.
-    completed = {
-        target: F.expr(f"coalesce(`{target}`, _earlier[greatest({step} - _row, 0)].`{name}`)")
+    completed = [
+        f"coalesce({target}, _earlier[greatest({step} - _row, 0)].{name}) AS {target}"
         for target, (name, step) in ({name: (name, 0) for name in columns} | lags).items()
-    }
-    return local.join(inherited, [key, "_block"]).withColumns(completed).select(*rows.columns, *lags)
+    ]
+    return join_summaries(local, inherited, [key, "_block"]).selectExpr(key, time, *completed)

@@ -11,9 +11,10 @@ from pyspark.sql.types import NumericType, StructType
 
 from aerolag.functions.times import month_start
 from aerolag.operators.lookups import Lookups
-from aerolag.plans.features.ordinal import ORDINAL_FEATURES, apply_vocabularies, fit_vocabularies
-from aerolag.plans.features.routes import ROUTE_FEATURES, apply_route_frequency, mark_busy_routes, route_entries
+from aerolag.plans.features.ordinal import CLOSED_VOCABULARIES, ORDINAL_FEATURES, apply_vocabularies, fit_vocabularies
+from aerolag.plans.features.routes import MEDIAN, ROUTE_FEATURES, apply_route_frequency, route_entries
 from aerolag.plans.features.target_encoding import (
+    CLOSED_DIMENSIONS,
     TARGET_FEATURES,
     apply_target_encodings,
     calendar_totals,
@@ -21,18 +22,11 @@ from aerolag.plans.features.target_encoding import (
     target_entries,
 )
 from aerolag.plans.flights.labels import SPLIT_AT, training_flights
-from aerolag.plans.weather.matching import STRESS_FEATURES, at_both_ends, read_flights_with_weather, stress_features
-from aerolag.plans.weather.series import WEATHER_FEATURES
+from aerolag.plans.weather.matching import FLIGHT_WEATHER, STRESS_FEATURES, read_flights_with_weather, stress_features
 from aerolag.session import in_parallel
 from aerolag.sources.tables import Output
 
-MODEL_FEATURES = (
-    "airline_name",
-    *at_both_ends(WEATHER_FEATURES),
-    *TARGET_FEATURES.values(),
-    *STRESS_FEATURES,
-    *ROUTE_FEATURES,
-)
+MODEL_FEATURES = ("airline_name", *FLIGHT_WEATHER, *TARGET_FEATURES.values(), *STRESS_FEATURES, *ROUTE_FEATURES)
 
 
 def check_features(schema: StructType, expected: Sequence[str] = MODEL_FEATURES) -> None:
@@ -45,47 +39,45 @@ def check_features(schema: StructType, expected: Sequence[str] = MODEL_FEATURES)
         raise TypeError(f"model features are not numeric: {', '.join(wrong)}")
 
 
+def feature_values() -> Column:
+    """The struct ``features`` as an array of doubles, with 0 for every null, NaN or infinity.
+
+    This comes last of all, so a contrast with one side missing is 0 and not the other side's value.
+    """
+    return F.expr("transform(array(features.*), value -> if(abs(value) < double('inf'), value, 0d))")
+
+
 class Encoders:
     """Everything that the features learn from training flights."""
 
-    def __init__(self, target_encodings: DataFrame, vocabularies: DataFrame, routes: DataFrame) -> None:
-        self._lookups = Lookups(target_entries(target_encodings).union(vocabularies).union(route_entries(routes)))
+    def __init__(self, target_encodings: DataFrame, vocabularies: DataFrame) -> None:
+        by_route = target_encodings.where("dimension = 'route'").select("category", "flight_count")
+        entries = target_entries(target_encodings).union(route_entries(by_route.toDF("route", "route_freq")))
+        self._lookups = Lookups(entries.union(vocabularies), [*CLOSED_DIMENSIONS, MEDIAN, *CLOSED_VOCABULARIES])
 
     @classmethod
     def fit(cls, train: DataFrame, output: Output) -> Encoders:
         """Fit on labelled flights with weather, and save the fitted tables in ``output``."""
-
-        def delay_tables() -> list[DataFrame]:
-            totals = calendar_totals(train)
-            routes = totals.groupBy("route").agg(F.sum("flight_count").alias("route_freq"))
-            return in_parallel(
-                output.spark,
-                lambda: output.save("target_encodings", fit_target_encodings(totals)),
-                lambda: output.save("route_frequency", mark_busy_routes(routes)),
-            )
-
-        (targets, routes), vocabularies = in_parallel(
-            output.spark, delay_tables, lambda: output.save("vocabularies", fit_vocabularies(train))
+        tables = in_parallel(
+            output.spark,
+            lambda: output.save("target_encodings", fit_target_encodings(calendar_totals(train))),
+            lambda: output.save("vocabularies", fit_vocabularies(train)),
         )
-        return cls(targets, vocabularies, routes)
+        return cls(*tables)
 
     @classmethod
     def load(cls, output: Output) -> Encoders:
         """The encoders that were saved in ``output``."""
-        names = ("target_encodings", "vocabularies", "route_frequency")
-        return cls(*in_parallel(output.spark, *[output.table(name).read for name in names]))
+        return cls(*in_parallel(output.spark, output.table("target_encodings").read, output.table("vocabularies").read))
 
     def add_features(self, flights: DataFrame) -> DataFrame:
-        """Add ``features``, a struct of the ``MODEL_FEATURES`` as doubles, to cleaned flights with weather.
-
-        Unknown values become 0 last of all, so a contrast with one side missing is 0, not the other side.
-        """
-        encoded = flights.withColumns(stress_features())
+        """Add ``features``, a struct of the ``MODEL_FEATURES``, to cleaned flights with weather."""
+        encoded = flights
         for apply in (apply_target_encodings, apply_route_frequency, apply_vocabularies):
             encoded = apply(encoded, self._lookups)
-        sources = {name: ORDINAL_FEATURES.get(name, name) for name in MODEL_FEATURES}
-        values = [f"if(abs({source}) < double('inf'), {source}, 0d) AS {name}" for name, source in sources.items()]
-        return encoded.selectExpr(*flights.columns, f"struct({', '.join(values)}) AS features")
+        sources = {name: name for name in MODEL_FEATURES} | FLIGHT_WEATHER | ORDINAL_FEATURES
+        fields = ", ".join(f"{source} AS {name}" for name, source in sources.items())
+        return encoded.withColumns(stress_features()).selectExpr(*flights.columns, f"struct({fields}) AS features")
 
 
 def model_feature_matrix(
@@ -95,20 +87,23 @@ def model_feature_matrix(
     output = Output(spark, out_dir)
     flights = read_flights_with_weather(spark, data_dir)
     encoders = Encoders.fit(training_flights(flights, split_at), output)
-    matrix = encoders.add_features(flights).select("flight_id", "features.*")
-    check_features(matrix.drop("flight_id").schema)
+    featured = encoders.add_features(flights)
+    check_features(featured.schema["features"].dataType)
+    columns = [f"numbers[{index}] AS {name}" for index, name in enumerate(MODEL_FEATURES)]
+    matrix = featured.withColumn("numbers", feature_values()).selectExpr("flight_id", *columns)
     return output.save("feature_matrix", matrix)
 
 
 def feature_imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and weather feature, how often the models get a made-up zero instead of a measured value."""
-    names = [*at_both_ends(WEATHER_FEATURES), *STRESS_FEATURES]
+    sources = FLIGHT_WEATHER | {name: name for name in STRESS_FEATURES}
+    counts = ", ".join(f"'{name}', count({source})" for name, source in sources.items())
     return (
         read_flights_with_weather(spark, data_dir)
         .withColumns(stress_features())
         .groupBy(month_start("sched_dep").alias("month_start"))
-        .agg(F.count("*").alias("flight_count"), *[F.expr(f"count({name}) AS {name}") for name in names])
-        .unpivot(["month_start", "flight_count"], names, "feature_name", "present")
+        .agg(F.count("*").alias("flight_count"), F.expr(f"map({counts}) AS counts"))
+        .selectExpr("*", "explode(counts) AS (feature_name, present)")
         .selectExpr(
             "month_start",
             "feature_name",

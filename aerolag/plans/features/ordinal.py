@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerolag.operators.lookups import Lookups
 from aerolag.operators.running import number_rows
 from aerolag.plans.flights.labels import SPLIT_AT, training_flights
-from aerolag.plans.weather.matching import read_flights_with_weather
+from aerolag.plans.weather.matching import FLIGHT_WEATHER, read_flights_with_weather
 from aerolag.sources.tables import Output
 
 # The text features and what their codes are called beside them.
@@ -20,6 +20,9 @@ ORDINAL_FEATURES = {
     "dest_rain_intensity": "dest_rain_code",
 }
 
+# These two can only hold the rain classes.
+CLOSED_VOCABULARIES = ("origin_rain_intensity", "dest_rain_intensity")
+
 # The text that stands for null, and the code of a value outside the vocabulary.
 NULL_CATEGORY = "0"
 UNSEEN_CODE = -1
@@ -46,8 +49,9 @@ def ordinal_encoding(
     """Code every domestic flight's airline and rain classes with vocabularies fitted in training and saved."""
     flights = read_flights_with_weather(spark, data_dir, ["rain_intensity"])
     vocabularies = Output(spark, out_dir).save("vocabularies", fit_vocabularies(training_flights(flights, split_at)))
-    return apply_vocabularies(flights, Lookups(vocabularies)).select("flight_id", *ORDINAL_FEATURES.values())
+    coded = apply_vocabularies(flights, Lookups(vocabularies, CLOSED_VOCABULARIES))
+    return coded.select("flight_id", *ORDINAL_FEATURES.values())
 
 
 def _category(feature: str) -> Column:
-    return F.coalesce(feature, F.lit(NULL_CATEGORY))
+    return F.coalesce(FLIGHT_WEATHER.get(feature, feature), F.lit(NULL_CATEGORY))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.operators.lookups import Lookups
@@ -14,24 +14,24 @@ from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output
 
 ROUTE_FEATURES = ("route_freq", "is_busy_route")
+MEDIAN = "median_freq"
 
 
-def mark_busy_routes(counts: DataFrame) -> DataFrame:
-    """Add ``median_freq``, the exact median of the positive ``route_freq``, and whether a route is above it."""
-    median = counts.where("route_freq > 0").agg(F.median("route_freq")).scalar()
-    return counts.withColumn("median_freq", median).selectExpr("*", "if(route_freq > median_freq, 1, 0) AS is_busy_route")
+def median_frequency(counts: DataFrame) -> DataFrame:
+    """One value: the exact median of the positive ``route_freq``. There are at most 650 domestic routes."""
+    return counts.where("route_freq > 0").agg(F.median("route_freq").alias(MEDIAN))
 
 
-def route_entries(routes: DataFrame) -> DataFrame:
-    """Marked routes in the form that ``Lookups`` takes."""
-    return routes.unpivot("route", list(ROUTE_FEATURES), "dimension", "value").select("dimension", "route", "value")
+def route_entries(counts: DataFrame) -> DataFrame:
+    """Each ``route``'s ``route_freq``, and their median, in the form that ``Lookups`` takes."""
+    median = median_frequency(counts).select(F.lit(MEDIAN), F.lit("all"), MEDIAN)
+    return counts.select(F.lit("route_freq"), "route", "route_freq").union(median)
 
 
 def apply_route_frequency(flights: DataFrame, lookups: Lookups) -> DataFrame:
     """Add the ``ROUTE_FEATURES``, which are 0 on an unseen route."""
-    for feature in ROUTE_FEATURES:
-        flights = lookups.attach(flights, feature, feature, F.col("route"), F.lit(0))
-    return flights
+    counted = lookups.attach(flights, "route_freq", "route_freq", F.col("route"), F.lit(0))
+    return _mark_busy(counted, lookups.only_value(MEDIAN)).drop(MEDIAN)
 
 
 def route_frequency(
@@ -39,5 +39,9 @@ def route_frequency(
 ) -> DataFrame:
     """Count and save each domestic route's training flights, marking the routes busier than the median one."""
     flights = read_clean_flights(spark, data_dir)
-    counts = flights.groupBy("route").agg(F.count_if(is_training_flight(split_at)).alias("route_freq"))
-    return Output(spark, out_dir).save("route_frequency", mark_busy_routes(materialize(counts)))
+    counts = materialize(flights.groupBy("route").agg(F.count_if(is_training_flight(split_at)).alias("route_freq")))
+    return Output(spark, out_dir).save("route_frequency", _mark_busy(counts, median_frequency(counts).scalar()))
+
+
+def _mark_busy(rows: DataFrame, median: Column) -> DataFrame:
+    return rows.withColumn(MEDIAN, median).withColumn("is_busy_route", F.expr(f"if(route_freq > {MEDIAN}, 1, 0)"))

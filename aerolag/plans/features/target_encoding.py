@@ -26,6 +26,9 @@ TARGET_FEATURES = {
     "time_block": "sched_dep_time_block_enc",
 }
 
+# The dimensions whose categories the calendar limits, and the overall fallback.
+CLOSED_DIMENSIONS = ("month", "dow", "time_block", "global")
+
 
 def categories() -> dict[str, Column]:
     """A cleaned flight's category in each dimension; "global" is the fallback for anything unseen."""
@@ -101,7 +104,7 @@ def target_encoding_apply(spark: SparkSession, data_dir: str, out_dir: str | Non
     smoothing = tables["delay_smoothing"].read()
     pair = categories()["route_airline"]
     smoothed = smoothing.select(F.lit("smoothed"), pair, "adjusted_delay_min")
-    lookups = Lookups(target_entries(tables["target_encodings"].read()).union(smoothed))
+    lookups = Lookups(target_entries(tables["target_encodings"].read()).union(smoothed), CLOSED_DIMENSIONS)
     global_mean = smoothing.agg(F.max("global_mean")).scalar()
-    encoded = apply_target_encodings(lookups.attach(flights, "adjusted_delay_min", "smoothed", pair, global_mean), lookups)
-    return encoded.select("flight_id", "adjusted_delay_min", *TARGET_FEATURES.values())
+    flights = lookups.attach(flights, "adjusted_delay_min", "smoothed", pair, global_mean)
+    return apply_target_encodings(flights, lookups).select("flight_id", "adjusted_delay_min", *TARGET_FEATURES.values())

@@ -20,7 +20,7 @@ from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.plans.features.matrix import MODEL_FEATURES, Encoders, check_features
+from aerolag.plans.features.matrix import MODEL_FEATURES, Encoders, check_features, feature_values
 from aerolag.session import in_parallel
 from aerolag.sources.files import SharedPath
 from aerolag.sources.scratch import cached, new_folder, shared_root
@@ -36,10 +36,10 @@ RANDOM_FOREST = "random_forest"
 
 # Per family: its estimator, its fitted model and its settings.
 FAMILIES = {
-    BOOSTED_TREES: (GBTClassifier, GBTClassificationModel, {"maxIter": 12, "maxDepth": 4, "stepSize": 0.3}),
-    RANDOM_FOREST: (RandomForestClassifier, RandomForestClassificationModel, {"numTrees": 30, "maxDepth": 7}),
+    BOOSTED_TREES: (GBTClassifier, GBTClassificationModel, {"maxIter": 8, "maxDepth": 4, "stepSize": 0.3}),
+    RANDOM_FOREST: (RandomForestClassifier, RandomForestClassificationModel, {"numTrees": 20, "maxDepth": 6}),
 }
-SHARED_SETTINGS = {"minInstancesPerNode": 20, "seed": 7}
+SHARED_SETTINGS = {"minInstancesPerNode": 50, "seed": 7}
 
 # Training makes many short passes, so a partition should be worth a task and still fit in memory.
 MIN_PARTITION_ROWS = 10_000
@@ -98,7 +98,7 @@ class StageModel:
         name = name or self.stage.score
         if self.classifier is None:
             return rows.withColumn(name, F.lit(0.0))
-        scored = self.classifier.transform(rows.withColumn("_vector", _vector()))
+        scored = self.classifier.transform(rows.withColumn("_vector", array_to_vector(feature_values())))
         return scored.withColumn(name, vector_to_array(F.col("_probability"))[1]).drop("_vector", "_probability")
 
     def predicted(self) -> Column:
@@ -140,13 +140,14 @@ def train_families(stage: Stage, train: DataFrame, output: Output, *families: st
     encoders, train_rows = in_parallel(
         spark, lambda: Encoders.fit(members, Output(spark, output.path(prefix, "encoders"))), members.count
     )
+    label = F.col(stage.label).alias("_label", metadata=_BINARY_LABEL)
     # The trees sample their split points per partition, so a fixed layout makes training repeatable.
     examples = (
         encoders.add_features(members)
-        .select("flight_id", F.col(stage.label).alias("_label", metadata=_BINARY_LABEL), "features")
+        .select("flight_id", label, feature_values().alias("numbers"))
         .repartition(_partitions(train_rows, spark.sparkContext.defaultParallelism), "flight_id")
         .sortWithinPartitions("flight_id")
-        .select("_label", _vector().alias("_vector"))
+        .select("_label", array_to_vector(F.col("numbers")).alias("_vector"))
     )
     # Boosting cuts its own lineage with reliable checkpoints, provided that their folder is set.
     if spark.sparkContext.getCheckpointDir() is None:
@@ -185,10 +186,6 @@ def _fit_classifier(family: str, examples: DataFrame) -> Model:
     return model_class.load(folder)
 
 
-def _vector() -> Column:
-    return array_to_vector(F.array("features.*"))
-
-
 def _partitions(rows: int, cores: int) -> int:
     return max(1, min(rows // MIN_PARTITION_ROWS, cores), rows // MAX_PARTITION_ROWS)
 

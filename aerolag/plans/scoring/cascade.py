@@ -91,9 +91,9 @@ class Cascade:
 
 
 RULE_CASCADE = Cascade(
-    delay=ThresholdScorer(lambda: F.col("origin_wind_speed_kmph"), DELAY_WIND_KMPH),
+    delay=ThresholdScorer(lambda: F.col("origin_weather.wind_speed_kmph"), DELAY_WIND_KMPH),
     # Rounding keeps floating-point noise from lifting an index of exactly 60 over the limit.
-    severity=ThresholdScorer(lambda: F.round(weather_index("origin"), 6), SEVERE_WEATHER_INDEX),
+    severity=ThresholdScorer(lambda: F.round(weather_index("origin_weather"), 6), SEVERE_WEATHER_INDEX),
     weather_features=("wind_speed_kmph", "precip_prob_pct", "cloud_cover_pct"),
 )
 

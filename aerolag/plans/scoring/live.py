@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolag.operators.keyed import last_per_key
 from aerolag.plans.flights.cleaning import clean_flights
-from aerolag.plans.weather.matching import MATCHED_COLUMNS, attach_weather, domestic_weather
+from aerolag.plans.weather.matching import attach_weather, domestic_weather, matched_columns
 from aerolag.plans.weather.series import READING_KEY, WEATHER_FEATURES, latest_readings
 from aerolag.session import in_parallel
-from aerolag.sources.inputs import FLIGHT_KEY, read_input
+from aerolag.sources.inputs import FLIGHT_KEY, read_spread
 from aerolag.sources.messages import ARRIVAL, FLIGHT_RECORD, LIVE_FLIGHTS_TOPIC, WEATHER_RECORD, decode
 
 # Delay, status and actual times are never read, so they cannot leak into a score.
@@ -40,5 +40,5 @@ class LiveBatch:
 
 def live_flight_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each live flight, cleaned, with weather features from the topic at both ends."""
-    flights = LiveBatch(read_input(spark, data_dir, "topic_messages")).flights_with_weather()
-    return flights.select(*FLIGHT_KEY, "unique_key", "airline_name", "route", "sched_arr", *MATCHED_COLUMNS)
+    flights = LiveBatch(read_spread(spark, data_dir, "topic_messages")).flights_with_weather()
+    return flights.selectExpr(*FLIGHT_KEY, "unique_key", "airline_name", "route", "sched_arr", *matched_columns())

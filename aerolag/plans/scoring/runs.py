@@ -14,7 +14,7 @@ from aerolag.plans.scoring.cascade import OUTCOME_COLUMNS, RULE_CASCADE, Cascade
 from aerolag.plans.scoring.live import LiveBatch
 from aerolag.plans.weather.matching import read_flights_with_weather
 from aerolag.session import in_parallel
-from aerolag.sources.inputs import FLIGHT_KEY, read_input
+from aerolag.sources.inputs import FLIGHT_KEY, read_spread
 from aerolag.sources.markers import Marker
 from aerolag.sources.messages import ARRIVAL
 from aerolag.sources.scratch import materialize
@@ -52,7 +52,7 @@ def batch_delay_scoring(
     """
     output = Output(spark, out_dir)
     marker = Marker(spark, marker_file)
-    batch = LiveBatch(read_input(spark, data_dir, "topic_messages").where(marker.covers()))
+    batch = LiveBatch(read_spread(spark, data_dir, "topic_messages").where(marker.covers()))
     result = spark.createDataFrame([], _SCORES_SCHEMA)
     if batch.is_empty:
         log.warning("No flight records or no weather records: nothing to score")
@@ -94,7 +94,7 @@ def scoring_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    batch = LiveBatch(read_input(spark, data_dir, "topic_messages"))
+    batch = LiveBatch(read_spread(spark, data_dir, "topic_messages"))
     return RULE_CASCADE.apply(batch.flights_with_weather(RULE_CASCADE.weather_features))
 
 

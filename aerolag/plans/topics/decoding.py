@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.plans.flights.cleaning import cleaning_rules
-from aerolag.sources.inputs import read_input
+from aerolag.sources.inputs import read_spread
 from aerolag.sources.messages import (
     ARRIVAL,
     FLIGHT_RECORD,
@@ -26,7 +26,7 @@ from aerolag.sources.tables import Output
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log with each message once; rows that share an id are copies."""
-    return read_input(spark, data_dir, "topic_messages").distinct()
+    return read_spread(spark, data_dir, "topic_messages").distinct()
 
 
 def dead_letters(messages: DataFrame, record: RecordFormat) -> DataFrame:
@@ -52,7 +52,7 @@ def weather_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Everything on the topics that cannot be used; the saved table keeps the text for repair and replay."""
-    messages = read_input(spark, data_dir, "topic_messages")
+    messages = read_spread(spark, data_dir, "topic_messages")
     # Dead letters are few, so copies are removed from them and the payloads are never shuffled.
     letters = reduce(DataFrame.union, [dead_letters(messages, record) for record in RECORD_FORMATS]).distinct()
     return Output(spark, out_dir).save("dead_letters", letters).drop("source_text")

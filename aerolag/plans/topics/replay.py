@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.documents import json_records
 from aerolag.functions.text import all_that_apply
 from aerolag.sources.files import join
-from aerolag.sources.inputs import read_input
+from aerolag.sources.inputs import read_spread
 from aerolag.sources.markers import Marker, write_marker
 from aerolag.sources.scratch import new_folder
 
@@ -49,4 +49,4 @@ def topic_replay_from_marker(
         marker_files = [join(folder, f"marker-{number}") for number in range(len(markers))]
         for path, text in zip(marker_files, markers, strict=True):
             write_marker(spark, path, text)
-    return replay_coverage(read_input(spark, data_dir, "topic_messages"), [Marker(spark, path) for path in marker_files])
+    return replay_coverage(read_spread(spark, data_dir, "topic_messages"), [Marker(spark, path) for path in marker_files])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.times import HOUR, SECOND, whole_units_between
 from aerolag.functions.weather import rain_intensity, weather_index
 from aerolag.operators.spans import Spans, nearest_spans, window_spans
-from aerolag.plans.flights.cleaning import is_domestic, read_clean_flights
+from aerolag.plans.flights.cleaning import clean_flights, is_domestic
 from aerolag.plans.weather.series import (
     MEASURES,
     READING_KEY,
@@ -19,7 +19,7 @@ from aerolag.plans.weather.series import (
     fill_readings,
     read_readings,
 )
-from aerolag.sources.inputs import read_input
+from aerolag.sources.inputs import read_input, read_spread
 
 # A reading farther than this from a departure or arrival says nothing about it.
 MATCH_TOLERANCE = 2 * HOUR
@@ -38,12 +38,20 @@ CONTRASTS = {
 STRESS_FEATURES = (*CONTRASTS, *[f"{end}_weather_index" for end in FLIGHT_ENDS])
 
 
-def at_both_ends(names: Sequence[str]) -> list[str]:
-    """The names with the prefix of the origin, then with that of the destination."""
-    return [f"{end}_{name}" for end in FLIGHT_ENDS for name in names]
+def weather_at(end: str) -> dict[str, str]:
+    """The name of each weather feature at one end of a flight, and where ``attach_weather`` puts it."""
+    return {f"{end}_{name}": f"{end}_weather.{name}" for name in WEATHER_FEATURES}
 
 
-MATCHED_COLUMNS = tuple(at_both_ends(["observed_at", *WEATHER_FEATURES]))
+FLIGHT_WEATHER = weather_at("origin") | weather_at("dest")
+
+
+def matched_columns() -> list[str]:
+    """Expressions that give each end's reading time and weather features a column of their own."""
+    columns = []
+    for end in FLIGHT_ENDS:
+        columns += [f"{end}_observed_at", *[f"{source} AS {name}" for name, source in weather_at(end).items()]]
+    return columns
 
 
 def nearest_weather(series: DataFrame) -> Spans:
@@ -57,13 +65,17 @@ def domestic_weather(readings: DataFrame, features: Sequence[str] = WEATHER_FEAT
     Hourly series of so few airports fit a broadcast, and flights are then matched without a shuffle.
     """
     series = derive_features(readings.where(is_domestic("iata_code")))
-    return nearest_weather(series.select(*READING_KEY, *features)).measured()
+    return nearest_weather(series.selectExpr(*READING_KEY, *features)).measured()
 
 
 def attach_weather(flights: DataFrame, weather: Spans) -> DataFrame:
-    """Give flights the nearest ``weather`` at both ends; an end without a match is all null."""
+    """Add the nearest reading's time and features at each end, as in ``origin_observed_at`` and ``origin_weather``.
+
+    Both are null without a match. The features travel as one struct, which later joins copy in one piece.
+    """
+    packed = weather.packed("weather", WEATHER_FEATURES)
     for end, time in FLIGHT_ENDS.items():
-        flights = weather.join_to(flights, time, key=[end], prefix=f"{end}_")
+        flights = packed.join_to(flights, time, key=[end], prefix=f"{end}_")
     return flights
 
 
@@ -72,19 +84,19 @@ def read_flights_with_weather(
 ) -> DataFrame:
     """``attach_weather`` for the stored flights and weather."""
     weather = domestic_weather(read_readings(spark, data_dir), features)
-    return attach_weather(read_clean_flights(spark, data_dir), weather)
+    return attach_weather(clean_flights(read_spread(spark, data_dir, "flights")), weather)
 
 
 def stress_features() -> dict[str, Column]:
     """The ``STRESS_FEATURES`` of a flight with weather; each is null if one of its inputs is."""
-    contrasts = {name: F.col(f"origin_{feature}") - F.col(f"dest_{feature}") for name, feature in CONTRASTS.items()}
-    return contrasts | {f"{end}_weather_index": weather_index(end) for end in FLIGHT_ENDS}
+    contrasts = {name: F.expr(f"origin_weather.{field} - dest_weather.{field}") for name, field in CONTRASTS.items()}
+    return contrasts | {f"{end}_weather_index": weather_index(f"{end}_weather") for end in FLIGHT_ENDS}
 
 
 def flight_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored domestic flights with the weather features nearest to their departure and to their arrival."""
-    return read_flights_with_weather(spark, data_dir).select(
-        "flight_id", "unique_key", "airline_name", "route", "sched_dep", "sched_arr", *MATCHED_COLUMNS
+    return read_flights_with_weather(spark, data_dir).selectExpr(
+        "flight_id", "unique_key", "airline_name", "route", "sched_dep", "sched_arr", *matched_columns()
     )
 
 
@@ -117,5 +129,5 @@ def weather_lookback_5h(spark: SparkSession, data_dir: str, *, hours: int = 5) -
     return (
         recent.join_to(read_input(spark, data_dir, "flights"), "sched_dep", key=["origin"])
         .fillna({"reading_count": 0})
-        .select("flight_id", *summary, rain_intensity(F.col("precip_max")).alias("rain_intensity"))
+        .select("flight_id", *summary, rain_intensity("precip_max").alias("rain_intensity"))
     )

@@ -56,7 +56,7 @@ EARLIER_READINGS = 2
 def latest_readings(weather: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """One reading per airport and time: the last in the order ``arrival``, with its nulls."""
     known = weather.where("iata_code IS NOT NULL AND observed_at IS NOT NULL")
-    return last_per_key(known.select(*READING_KEY, *arrival, *MEASURES), READING_KEY, arrival)
+    return last_per_key(known.selectExpr(*READING_KEY, *arrival, *MEASURES), READING_KEY, arrival)
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +66,9 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_readings(readings: DataFrame, lagged: Sequence[str] = ()) -> DataFrame:
     """Drop wind outliers and then fill every gap from the past, so an outlier becomes the wind before it."""
-    cleaned = (
-        readings.select(*READING_KEY, *MEASURES)
-        .withColumn("wind_speed", plausible_wind(F.col("wind_speed")))
-        .withColumnsRenamed(MEASURES)
-    )
-    return fill_forward(cleaned, *READING_KEY, list(MEASURES.values()), lagged, EARLIER_READINGS)
+    cleaned = readings.withColumn("wind_speed", plausible_wind(F.col("wind_speed")))
+    renamed = cleaned.selectExpr(*READING_KEY, *[f"{stored} AS {name}" for stored, name in MEASURES.items()])
+    return fill_forward(renamed, *READING_KEY, lagged, EARLIER_READINGS)
 
 
 def derive_features(readings: DataFrame) -> DataFrame:
@@ -89,9 +86,8 @@ def derive_features(readings: DataFrame) -> DataFrame:
         "wind_v": _half_even(f"-wind_speed_kmph * cos({angle})", 9),
         **{flag: f"if({condition}, 1, 0)" for flag, condition in WARNINGS.items()},
     }
-    derived = {name: F.expr(formula) for name, formula in formulas.items()}
-    derived["rain_intensity"] = rain_intensity(F.col("precip_mm"))
-    return filled.withColumns(derived).select(*READING_KEY, *WEATHER_FEATURES)
+    classified = filled.withColumn("rain_intensity", rain_intensity("precip_mm"))
+    return classified.selectExpr(*READING_KEY, *[f"{formulas.get(name, name)} AS {name}" for name in WEATHER_FEATURES])
 
 
 def weather_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +96,7 @@ def weather_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 19 features of every stored reading: measures, lag, rolling values, flags, rain class and wind vector."""
+    """Every stored reading's 19 features: measures, lag, rolling values, flags, rain class and wind vector."""
     return derive_features(read_readings(spark, data_dir))
 
 

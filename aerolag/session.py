@@ -21,8 +21,21 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Applied unless the session has a value of its own.
+TUNING_SETTINGS = {
+    # The JVM never compiles longer methods, and a fused stage over all model features would be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets a stage that recurs, as in every micro-batch, reuse its compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A small shuffle block of compressed JSON or sorted series still holds much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A job has several hundred generated classes; a class loader per stream would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +47,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that may have been started elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in TUNING_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

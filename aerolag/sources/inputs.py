@@ -71,6 +71,8 @@ KEYS = {
     "past_predictions": PREDICTION_KEY,
 }
 
+_BYTES_PER_CORE = 16 * 1024 * 1024
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder holds the table ``name``."""
@@ -82,6 +84,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_input``, for heavy work per row: a lone file too small to occupy all cores is dealt out to them."""
+    rows = read_input(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    path = SharedPath(spark, input_path(data_dir, name))
+    return rows.repartition(cores, rows.columns[0]) if path.is_file() and path.size() < cores * _BYTES_PER_CORE else rows
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of its files, oldest first."""
     reader = configure(spark).readStream.schema(SCHEMAS[name])

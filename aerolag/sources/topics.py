@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.operators.running import ids_after
+from aerolag.sources.files import join
 from aerolag.sources.inputs import SCHEMAS
 from aerolag.sources.tables import Output
 
@@ -61,6 +62,10 @@ class TopicLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def stream(self) -> DataFrame:
+        """The messages as a stream that picks up each new commit."""
+        return self.table.spark.readStream.schema(self.table.schema).parquet(join(self.table.folder, "commit-*"))
+
     def publish(self, messages: DataFrame, order: Sequence[str] = (), tag: str = "") -> DataFrame:
         """Append ``messages`` (topic, payload) all at once. Their ids follow ``order`` and all earlier ids."""
         if order:

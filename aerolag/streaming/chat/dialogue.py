@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.times import period_start
 from aerolag.operators.keyed import last_per_key
+from aerolag.operators.running import join_summaries
 from aerolag.session import in_parallel
 from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output, Table
@@ -70,7 +71,7 @@ def follow_dialogues(messages: DataFrame, open_dialogues: DataFrame) -> DataFram
     )
     alive = F.col("resumed_at") - F.col("inherited.last_click") < CHAT_TIMEOUT
     return (
-        in_slot.join(_inherited_states(events), ["sender", "slot"])
+        join_summaries(in_slot, _inherited_states(events), ["sender", "slot"])
         .where(F.isnotnull("chat_message_id"))
         .withColumns({name: F.coalesce(name, F.when(alive, F.col(f"inherited.{name}"))) for name in _STATE})
         .fillna({"step": IDLE})

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.text import first_that_applies
-from aerolag.functions.times import DAY, HOUR, MINUTE
+from aerolag.functions.times import DAY, HOUR
 from aerolag.operators.running import id_blocks, maximum, running_before
 from aerolag.sources.messages import FLIGHT_RECORD, decode
 from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output
+from aerolag.streaming.event_time import FLIGHT_WATERMARK_DELAY
 from aerolag.streaming.runner import CATCH_UP, Pace, consume_topics
 
-# How far the watermark trails the latest scheduled departure seen.
-WATERMARK_DELAY = MINUTE
-
 _COUNTS_SCHEMA = "topic string, published_on date, lateness string, record_count bigint, latest timestamp"
 
 
@@ -30,7 +28,8 @@ def count_lateness(messages: DataFrame, earlier: DataFrame) -> DataFrame:
     so_far = {"in_batch": maximum("latest")}
     advanced = running_before(per_message, ["topic"], ["message_id"], id_blocks("message_id"), so_far)
     inherited = earlier.groupBy("topic").agg(F.max("latest").alias("before_batch"))
-    behind = F.unix_micros(F.greatest("in_batch", "before_batch")) - WATERMARK_DELAY - F.unix_micros("sched_dep")
+    watermark = F.unix_micros(F.greatest("in_batch", "before_batch")) - FLIGHT_WATERMARK_DELAY
+    behind = watermark - F.unix_micros("sched_dep")
     classes = {
         "no_time": F.isnull("sched_dep"),
         "on_time": F.zeroifnull(behind) <= 0,
