@@ -124,8 +124,6 @@ def _accumulate(
         [F.col(name) for name in coarser],
         {carried[name]: replace(each, value=carried[name]) for name, each in aggregates.items()},
     )
-    return (
-        join_summaries(blocked.withColumns(over([*group, block])), earlier_blocks, [*group, block])
-        .withColumns({name: each.combine(F.col(carried[name]), F.col(name)) for name, each in aggregates.items()})
-        .drop(*names, *carried.values())
-    )
+    combined = {name: each.combine(F.col(carried[name]), F.col(name)) for name, each in aggregates.items()}
+    joined = join_summaries(blocked.withColumns(over([*group, block])), earlier_blocks, [*group, block])
+    return joined.withColumns(combined).selectExpr(*dict.fromkeys([*rows.columns, *aggregates]))
