@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolag import jobs
 from aerolag.plans.scoring.cascade import Cascade
 from aerolag.session import start_session
+from aerolag.sources.scratch import temporary_scratch
 from aerolag.sources.tables import Output
 from aerolag.streaming.runner import Pace
 
@@ -54,11 +55,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("aerolag").setLevel(logging.INFO)
-    result = run_job(start_session(), options)
-    if options.result_dir:
-        result.write.parquet(options.result_dir)
-    else:
-        result.show(truncate=40)
+    spark = start_session()
+    with temporary_scratch(spark):
+        result = run_job(spark, options)
+        if options.result_dir:
+            result.write.parquet(options.result_dir)
+        else:
+            result.show(truncate=40)
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
@@ -77,4 +80,4 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
                 help=None if required or not parameter.default else f"default: {parameter.default}",
                 **_OPTION_TYPES[parameter.annotation.removesuffix(" | None")],
             )
-    command.add_argument("--result-dir", help="write the result to this new Parquet folder instead of showing some rows")
+    command.add_argument("--result-dir", help="write the result to this new Parquet folder instead of showing it")

@@ -23,7 +23,7 @@ def json_records(document: Column, fields: Iterable[str]) -> Column:
     value does not cost a whole document.
     """
     record = ", ".join(f"`{name}`: string" for name in fields)
-    bare = document.rlike(r"\A\s*\{")
+    bare = ~document.startswith("[") & document.rlike(r"\A\s*\{")
     # from_json stops after the first value. It only reaches the null behind a document with no tail.
     framed = F.when(bare, F.concat(F.lit("[["), document, F.lit("],null]"))).otherwise(
         F.concat(F.lit("["), document, F.lit(",null]"))

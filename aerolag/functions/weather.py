@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Inclusive upper bounds of the rain classes, in millimetres per hour; more is very_heavy.
 RAIN_CLASSES = {"none": 0.2, "light": 2.5, "moderate": 7.6, "heavy": 50.0}
 
+# What each feature contributes to the weather index.
+INDEX_WEIGHTS = {"wind_speed_kmph": 0.4, "precip_prob_pct": 0.3, "cloud_cover_pct": 0.3}
+
 # Faster winds, in km/h, are sensor errors.
 MAX_WIND_SPEED = 100
 
@@ -19,10 +22,10 @@ def plausible_wind(speed: Column) -> Column:
 
 def rain_intensity(millimetres: str) -> Column:
     """The rain class of a column; an unknown amount counts as no rain."""
-    cases = " ".join(f"WHEN coalesce({millimetres}, 0) <= {bound} THEN '{name}'" for name, bound in RAIN_CLASSES.items())
-    return F.expr(f"CASE {cases} ELSE 'very_heavy' END")
+    cases = [f"WHEN coalesce({millimetres}, 0) <= {bound} THEN '{name}'" for name, bound in RAIN_CLASSES.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 'very_heavy' END")
 
 
 def weather_index(weather: str) -> Column:
     """Stress from wind, chance of rain and cloud, for a struct column of weather features."""
-    return F.expr(f"0.4 * {weather}.wind_speed_kmph + 0.3 * {weather}.precip_prob_pct + 0.3 * {weather}.cloud_cover_pct")
+    return F.expr(" + ".join(f"{weight} * {weather}.{feature}" for feature, weight in INDEX_WEIGHTS.items()))

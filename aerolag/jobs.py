@@ -38,6 +38,7 @@ from aerolag.plans.topics.decoding import (
     flight_filter_funnel,
     flight_message_decode,
     message_dead_letters,
+    prediction_message_decode,
     weather_message_decode,
 )
 from aerolag.plans.topics.envelopes import flight_envelope_publish
@@ -54,6 +55,7 @@ from aerolag.streaming.chat.deliveries import chat_message_dedup
 from aerolag.streaming.chat.dialogue import chat_session_state
 from aerolag.streaming.chat.replies import chat_bot_replies, chat_prediction_answers
 from aerolag.streaming.chat.visits import chat_sessions
+from aerolag.streaming.event_time import watermarked_flight_status
 from aerolag.streaming.lateness import flight_stream_lateness
 from aerolag.streaming.scoring import stream_cascade_scoring
 from aerolag.streaming.smoothing import incremental_smoothing_refresh
@@ -112,6 +114,7 @@ __all__ = [
     "network_stress_features",
     "ordinal_encoding",
     "prediction_coverage",
+    "prediction_message_decode",
     "prediction_outcome_report",
     "prediction_stream_upsert",
     "ranked_city_menu",
@@ -135,6 +138,7 @@ __all__ = [
     "tracked_flight_ingest",
     "two_stage_model_training",
     "walk_forward_backtest",
+    "watermarked_flight_status",
     "weather_features",
     "weather_fetch_plan",
     "weather_forward_fill",

@@ -31,13 +31,17 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= limit else rows
 
 
+def sized(stored: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read, and broadcast it if it fits."""
+    return broadcast_if_small(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Compute the small side of a join up front and broadcast it if it fits.
 
     Adaptive execution would reach the same choice, but only after it has begun to shuffle the large side.
     """
-    written = materialize(rows)
-    return broadcast_if_small(written, written.agg(F.sum(row_bytes(written))).first()[0] or 0)
+    return sized(materialize(rows))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

@@ -37,5 +37,6 @@ class Lookups:
             values = F.create_map(*[F.lit(part) for pair in sorted(known.items()) for part in pair])
             return rows.withColumn(name, F.coalesce(F.try_element_at(values, category), default) if known else default)
         part = self._entries.where(F.col("_dimension") == dimension).drop("_dimension")
-        joined = rows.join(broadcast_if_small(part, self._bytes.get(dimension, 0)), category == F.col("_category"), "left")
+        part = broadcast_if_small(part, self._bytes.get(dimension, 0))
+        joined = rows.join(part, category == F.col("_category"), "left")
         return joined.withColumn(name, F.coalesce("_value", default)).drop("_category", "_value")

@@ -125,5 +125,5 @@ def _accumulate(
         {carried[name]: replace(each, value=carried[name]) for name, each in aggregates.items()},
     )
     combined = {name: each.combine(F.col(carried[name]), F.col(name)) for name, each in aggregates.items()}
-    joined = join_summaries(blocked.withColumns(over([*group, block])), earlier_blocks, [*group, block])
+    joined = join_summaries(blocked.withColumns(over([*group, block])), earlier_blocks.drop(*coarser), [*group, block])
     return joined.withColumns(combined).selectExpr(*dict.fromkeys([*rows.columns, *aggregates]))

@@ -48,7 +48,8 @@ class Spans:
     def packed(self, name: str, columns: Sequence[str]) -> Spans:
         """The same spans with those of ``columns`` that they have gathered in one struct."""
         present = [column for column in self.pieces.columns if column in columns]
-        return replace(self, pieces=self.pieces.selectExpr("*", f"struct({', '.join(present)}) AS {name}").drop(*present))
+        pieces = self.pieces.selectExpr("*", f"struct({', '.join(present)}) AS {name}")
+        return replace(self, pieces=pieces.drop(*present))
 
     def join_to(
         self, rows: DataFrame, time: str, key: Sequence[str] | None = None, prefix: str = "", how: str = "left"

@@ -22,7 +22,7 @@ from aerolag.plans.airports.validation import (
     validation_errors,
 )
 from aerolag.session import in_parallel
-from aerolag.sources.inputs import read_input
+from aerolag.sources.inputs import read_input, read_spread
 from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output, Table
 
@@ -61,7 +61,8 @@ def airport_directory_import(spark: SparkSession, data_dir: str, out_dir: str |
     """Add the directory's complete records whose codes are both new, and return every entry's outcome."""
     output = Output(spark, out_dir)
     table = output.working_copy(data_dir, "airports")
-    judged = output.save("directory_outcomes", judge_directory(read_input(spark, data_dir, "airport_directory"), table.read()))
+    directory = read_input(spark, data_dir, "airport_directory")
+    judged = output.save("directory_outcomes", judge_directory(directory, table.read()))
     _insert(table, judged.where("outcome = 'inserted'"), ["entry_id"])
     return judged
 
@@ -95,7 +96,8 @@ def import_uploads(uploads: DataFrame, table: Table, output: Output) -> DataFram
 def airport_file_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the valid uploaded airports whose codes are free, with country and city unknown, and return them."""
     output = Output(spark, out_dir)
-    return import_uploads(read_input(spark, data_dir, "airport_uploads"), output.working_copy(data_dir, "airports"), output)
+    uploads = read_spread(spark, data_dir, "airport_uploads")
+    return import_uploads(uploads, output.working_copy(data_dir, "airports"), output)
 
 
 def _flag_stored(records: DataFrame, airports: DataFrame) -> DataFrame:

@@ -25,11 +25,11 @@ def airport_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def unknown_codes(table: str) -> DataFrame:
         rows = read_input(spark, data_dir, table)
-        links = [
-            F.struct(F.lit(f"{table}.{column}"), F.lit(target), F.col(column).alias("code"))
-            for column, target in AIRPORT_LINKS[table].items()
-        ]
-        codes = rows.select(rows.columns[0], F.inline(F.array(*links))).toDF("id", "source_column", "target", "airport_code")
+        links = [f"'{table}.{column}', '{target}', {column}" for column, target in AIRPORT_LINKS[table].items()]
+        codes = rows.selectExpr(
+            f"{rows.columns[0]} AS id",
+            f"stack({len(links)}, {', '.join(links)}) AS (source_column, target, airport_code)",
+        )
         unknown = codes.where(F.isnotnull("airport_code")).join(known, ["target", "airport_code"], "left_anti")
         return unknown.distinct() if table in _TABLES_WITH_COPIES else unknown
 

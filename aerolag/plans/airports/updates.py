@@ -11,7 +11,7 @@ from aerolag.functions.text import empty_to_null
 from aerolag.operators.keyed import first_per_key, last_per_key
 from aerolag.plans.airports.validation import read_uploads
 from aerolag.session import in_parallel
-from aerolag.sources.inputs import read_input
+from aerolag.sources.inputs import read_input, read_spread
 from aerolag.sources.tables import Output
 
 log = logging.getLogger(__name__)
@@ -25,10 +25,10 @@ def airport_city_update(spark: SparkSession, data_dir: str, out_dir: str | None
     output = Output(spark, out_dir)
     table = output.working_copy(data_dir, "airports")
     airports = table.read()
-    records = read_uploads(read_input(spark, data_dir, "airport_uploads"), "cities", ["icao", "city_served"], output)
+    records = read_uploads(read_spread(spark, data_dir, "airport_uploads"), "cities", ["icao", "city_served"], output)
     city = F.when(F.col("file_format") == "json", F.lower("city_served")).otherwise(F.col("city_served"))
-    offers = records.select("upload_id", "record_pos", F.col("icao").alias("icao_code"), city.alias("new_city")).dropna()
-    winners = last_per_key(offers, ["icao_code"], ["upload_id", "record_pos"])
+    offers = records.select("upload_id", "record_pos", F.col("icao").alias("icao_code"), city.alias("new_city"))
+    winners = last_per_key(offers.dropna(), ["icao_code"], ["upload_id", "record_pos"])
     updated = airports.join(winners, "icao_code", "left").withColumns(
         {"old_city": F.col("city"), "city": F.coalesce("new_city", "city")}
     )
@@ -50,13 +50,14 @@ def airport_country_backfill(spark: SparkSession, data_dir: str, out_dir: str |
         F.lower("code_iata_airport").alias("entry_code"),
         F.upper(empty_to_null("code_iso2_country")).alias("found"),
     )
-    outcome = (
-        F.when(F.isnull("found"), "not_found").when(F.col("found") == F.col("country_code"), "unchanged").otherwise("updated")
-    )
-    resolved = airports.join(
-        first_per_key(entries, ["entry_code"], ["entry_id"]), F.lower("iata_code") == F.col("entry_code"), "left"
-    ).withColumns(
-        {"outcome": outcome, "old_country_code": F.col("country_code"), "country_code": F.coalesce("found", "country_code")}
+    first_entries = first_per_key(entries, ["entry_code"], ["entry_id"])
+    found, stored = F.col("found"), F.col("country_code")
+    resolved = airports.join(first_entries, F.lower("iata_code") == F.col("entry_code"), "left").withColumns(
+        {
+            "outcome": F.when(found.isNull(), "not_found").when(found == stored, "unchanged").otherwise("updated"),
+            "old_country_code": stored,
+            "country_code": F.coalesce(found, stored),
+        }
     )
     in_parallel(
         spark,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.text import all_that_apply, parse_decimal
-from aerolag.sources.inputs import read_input
+from aerolag.sources.inputs import read_spread
 from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output
 from aerolag.sources.uploads import refused_files, upload_records
@@ -62,4 +62,4 @@ def validate_uploads(uploads: DataFrame, output: Output) -> DataFrame:
 
 def airport_upload_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every record in the uploaded CSV and JSON airport files, with all that is wrong with it."""
-    return validate_uploads(read_input(spark, data_dir, "airport_uploads"), Output(spark, out_dir))
+    return validate_uploads(read_spread(spark, data_dir, "airport_uploads"), Output(spark, out_dir))

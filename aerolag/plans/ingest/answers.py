@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from aerolag.sources.messages import (
     LIVE_FLIGHTS_TOPIC,
     WEATHER_RECORD,
     WEATHER_TOPIC,
+    RecordFormat,
 )
 from aerolag.sources.tables import Output
 from aerolag.sources.topics import MAX_MESSAGE_BYTES, TopicLog, pack
@@ -88,22 +88,19 @@ def weather_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def publish_answers(
-    topics: TopicLog, records: Mapping[str, DataFrame], tag: str = "", max_bytes: int = MAX_MESSAGE_BYTES
+def flight_messages(
+    responses: DataFrame, airports: DataFrame, feed: str, topics: TopicLog, max_bytes: int = MAX_MESSAGE_BYTES
 ) -> DataFrame:
-    """Publish each topic's flat ``records`` in the order of their answers, and return the new messages.
+    """The messages, in order, for the answers of ``feed`` that are not on their topic yet."""
+    topic = FEED_TOPICS[feed]
+    records = flight_records(_unsent(responses, topics, topic), airports, feed)
+    return _as_messages(records, FLIGHT_RECORD.on(topic), ["record_pos"], max_bytes)
 
-    An answer that is already on its topic is skipped, so the step can be repeated.
-    """
-    sent = topics.read()
-
-    def messages(topic: str) -> DataFrame:
-        record, order = (WEATHER_RECORD, ["day_pos", "hour_pos"]) if topic == WEATHER_TOPIC else (FLIGHT_RECORD, ["record_pos"])
-        encoded = records[topic].select(F.col("response_id").alias("source_id"), *order, record.encode().alias("record"))
-        unsent = encoded.join(sent.where(F.col("topic") == topic), "source_id", "left_anti")
-        return pack(unsent, ["source_id"], order, max_bytes).withColumn("topic", F.lit(topic))
 
-    return topics.publish(reduce(DataFrame.union, map(messages, records)), ["source_id", "topic", "part_no"], tag)
+def weather_messages(responses: DataFrame, topics: TopicLog, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
+    """The messages, in order, for the weather answers that are not on their topic yet."""
+    records = weather_records(_unsent(responses, topics, WEATHER_TOPIC))
+    return _as_messages(records, WEATHER_RECORD, ["day_pos", "hour_pos"], max_bytes)
 
 
 def daily_flight_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,20 +115,37 @@ def historical_flight_ingest(spark: SparkSession, data_dir: str, out_dir: str |
 
 def weather_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the fetched weather to the weather topic, and return its hourly records."""
-    records = weather_records(read_input(spark, data_dir, "weather_responses"))
-    publish_answers(TopicLog(Output(spark, out_dir)), {WEATHER_TOPIC: records})
-    return records
+    responses = read_input(spark, data_dir, "weather_responses")
+    topics = TopicLog(Output(spark, out_dir))
+    topics.publish(weather_messages(responses, topics))
+    return weather_records(responses)
 
 
 def _ingest_flights(spark: SparkSession, data_dir: str, output: Output, feed: str) -> DataFrame:
     responses = read_input(spark, data_dir, "flight_responses").where(F.col("feed") == feed)
-    records = flight_records(responses, read_input(spark, data_dir, "airports"), feed)
+    airports = read_input(spark, data_dir, "airports")
     topics = TopicLog(output)
-    publish_answers(topics, {FEED_TOPICS[feed]: records})
-    on_topic = topics.read().where(F.col("topic") == FEED_TOPICS[feed])
-    kept = on_topic.join(responses, F.col("source_id") == F.col("response_id"), "left_semi").agg(F.sum("record_count"))
+    topics.publish(flight_messages(responses, airports, feed, topics))
+
+    sent = topics.read().where(F.col("topic") == FEED_TOPICS[feed])
+    kept = sent.join(responses, F.col("source_id") == F.col("response_id"), "left_semi").agg(F.sum("record_count"))
     counts = responses.agg(
         F.count("*").alias("answers"), F.zeroifnull(F.sum(F.array_size("flight_list"))).alias("fetched")
-    ).withColumn("kept", F.zeroifnull(kept.scalar()))
-    log.info("Ingested the %s feed: %s", feed, output.save(f"{feed}_ingest_report", counts).first().asDict())
-    return records
+    )
+    report = output.save(f"{feed}_ingest_report", counts.withColumn("kept", F.zeroifnull(kept.scalar())))
+    log.info("Ingested the %s feed: %s", feed, report.first().asDict())
+    return flight_records(responses, airports, feed)
+
+
+def _unsent(responses: DataFrame, topics: TopicLog, topic: str) -> DataFrame:
+    sent = topics.read().where(F.col("topic") == topic)
+    unsent = responses.join(sent, F.col("response_id") == F.col("source_id"), "left_anti")
+    # With the answers in ranges, neither packing nor sorting has to shuffle the much larger JSON.
+    return unsent.repartitionByRange("response_id")
+
+
+def _as_messages(records: DataFrame, record: RecordFormat, order: Sequence[str], max_bytes: int) -> DataFrame:
+    (topic,) = record.topics
+    encoded = records.select(F.col("response_id").alias("source_id"), *order, record.encode().alias("record"))
+    packed = pack(encoded, ["source_id"], order, max_bytes)
+    return packed.withColumn("topic", F.lit(topic)).orderBy("source_id", "part_no")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.text import all_that_apply
-from aerolag.operators.joins import measured
+from aerolag.operators.joins import sized
 from aerolag.operators.keyed import last_per_key
 from aerolag.plans.ingest.answers import HISTORY_FEED, flight_records
 from aerolag.plans.ingest.screening import screen_flights
@@ -23,7 +23,7 @@ def compare_with_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the stored ``flight_id``, the ``merge_action`` and the ``changed_columns`` to each incoming flight."""
     key = list(FLIGHT_KEY)
     # Narrowing the stored flights by the incoming keys first spares the large table a shuffle.
-    current = stored.join(measured(incoming.select(*key)), key, "left_semi").select(
+    current = stored.join(sized(incoming.select(*key)), key, "left_semi").select(
         *key, "flight_id", F.struct(*_VALUES).alias("stored")
     )
     exists = F.isnotnull("stored")

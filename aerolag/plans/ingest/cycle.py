@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import epoch_millis
-from aerolag.plans.ingest.answers import FEED_TOPICS, flight_records, publish_answers, weather_records
+from aerolag.plans.ingest.answers import FEED_TOPICS, flight_messages, weather_messages
 from aerolag.sources.inputs import read_input
 from aerolag.sources.markers import write_marker
 from aerolag.sources.messages import HISTORICAL_FLIGHTS_TOPIC, LIVE_FLIGHTS_TOPIC, WEATHER_TOPIC
@@ -20,7 +20,7 @@ from aerolag.sources.topics import TopicLog
 
 AIRPORTS_PER_BATCH = 100
 
-_RECORD_COUNTS = {
+_COUNTS = {
     WEATHER_TOPIC: "weather_records",
     LIVE_FLIGHTS_TOPIC: "daily_records",
     HISTORICAL_FLIGHTS_TOPIC: "history_records",
@@ -61,9 +61,9 @@ def combined_ingest_cycle(
         started = epoch_millis(datetime.now(UTC))
         members = batches.where(F.col("batch_no").isin(*numbers))
         their_flights = flight_answers.join(members, "iata_code", "left_semi")
-        records = {topic: flight_records(their_flights, airports, feed) for feed, topic in FEED_TOPICS.items()}
-        records[WEATHER_TOPIC] = weather_records(weather_answers.join(members, "iata_code", "left_semi"))
-        publish_answers(topics, records)
+        messages = [flight_messages(their_flights, airports, feed, topics) for feed in FEED_TOPICS]
+        messages.append(weather_messages(weather_answers.join(members, "iata_code", "left_semi"), topics))
+        topics.publish(reduce(DataFrame.union, messages))
 
         marker_file = output.path("markers", f"cycle-{cycle}-batches-{numbers[0]}-{numbers[-1]}")
         write_marker(spark, marker_file, str(started))
@@ -77,25 +77,24 @@ def combined_ingest_cycle(
     return _account(batches, flight_answers, weather_answers, topics.read())
 
 
-def _account(batches: DataFrame, flight_answers: DataFrame, weather_answers: DataFrame, published: DataFrame) -> DataFrame:
+def _account(
+    batches: DataFrame, flight_answers: DataFrame, weather_answers: DataFrame, published: DataFrame
+) -> DataFrame:
     """Count each airport's answers, and the records that are on the topics for them."""
-
-    def tallies(answers: DataFrame, content: str, messages: DataFrame) -> list[DataFrame]:
-        sent = answers.join(messages, F.col("response_id") == F.col("source_id"))
-        by_topic = [F.when(F.col("topic") == topic, F.col("record_count")).alias(name) for topic, name in _RECORD_COUNTS.items()]
-        failed = F.isnull(content).cast("int").alias("failed_answers")
-        return [answers.select("iata_code", F.lit(1).alias("answer_count"), failed), sent.select("iata_code", *by_topic)]
-
-    is_weather = F.col("topic") == WEATHER_TOPIC
-    parts = [
-        flight_answers.select("iata_code", F.array_size("flight_list").alias("fetched_flights")),
-        *tallies(flight_answers, "flight_list", published.where(~is_weather)),
-        *tallies(weather_answers, "day_list", published.where(is_weather)),
-    ]
-    counts = ["answer_count", "failed_answers", "fetched_flights", *_RECORD_COUNTS.values()]
+    answers = flight_answers.selectExpr(
+        "iata_code",
+        "response_id AS source_id",
+        "false AS is_weather",
+        "int(flight_list IS NULL) AS failed_answers",
+        "array_size(flight_list) AS fetched_flights",
+    ).union(weather_answers.selectExpr("iata_code", "response_id", "true", "int(day_list IS NULL)", "0"))
+    sent = published.groupBy("source_id", (F.col("topic") == WEATHER_TOPIC).alias("is_weather")).agg(
+        *[F.expr(f"sum(record_count) FILTER (WHERE topic = '{topic}') AS {name}") for topic, name in _COUNTS.items()]
+    )
+    sums = ["failed_answers", "fetched_flights", *_COUNTS.values()]
     totals = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        answers.join(sent, ["source_id", "is_weather"], "left")
         .groupBy("iata_code")
-        .agg(*[F.sum(name).alias(name) for name in counts])
+        .agg(F.count("*").alias("answer_count"), *[F.sum(name).alias(name) for name in sums])
     )
-    return batches.join(totals, "iata_code", "left").fillna(0, counts)
+    return batches.join(totals, "iata_code", "left").fillna(0)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+import re
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import as_utc
@@ -41,12 +42,22 @@ def with_last_tracked(airports: DataFrame, tracked: DataFrame) -> DataFrame:
     return _with_latest(airports, "iata_code", tracked, "origin", "first_seen", "last_tracked_at")
 
 
+def chunk_starts(today: date, look_back: str) -> Column:
+    """The first days of the chunks in a look-back such as "360 days" or "2 years"."""
+    parts = re.fullmatch(r"([1-9][0-9]*) (day|year)s?", look_back)
+    if not parts:
+        raise ValueError(f"expected a positive look-back in days or years, not {look_back!r}")
+    amount, end = int(parts[1]), F.lit(today)
+    if parts[2] == "day":
+        return F.sequence(F.date_sub(end, amount), F.date_sub(end, 1), F.expr(f"INTERVAL {CHUNK_DAYS} DAYS"))
+    return F.sequence(F.add_months(end, -12 * amount), F.date_sub(end, 1), F.expr("INTERVAL 1 YEAR"))
+
+
 def plan_ranges(
     airports: DataFrame,
     last_saved: str,
     now: datetime,
-    days: int | None,
-    years: int | None,
+    look_back: str,
     overlap_hours: int = 0,
     lag: timedelta = timedelta(0),
 ) -> DataFrame:
@@ -54,15 +65,8 @@ def plan_ranges(
 
     Adds ``chunk_start``, ``resume_at`` and the instants ``fetch_from`` and ``fetch_to``.
     """
-    if (days is None) == (years is None) or (days or years or 0) <= 0:
-        raise ValueError("give a positive look-back in either days or years")
-    today = F.lit(as_utc(now).date())
+    starts = chunk_starts(as_utc(now).date(), look_back)
     horizon = F.lit((as_utc(now) - lag).date())
-    if days:
-        first, step = F.date_sub(today, days), F.expr(f"INTERVAL {CHUNK_DAYS} DAYS")
-    else:
-        first, step = F.add_months(today, -12 * years), F.expr("INTERVAL 1 YEAR")
-    starts = F.sequence(first, F.date_sub(today, 1), step)
     start = F.col("chunk_start")
     return (
         airports.select("*", F.posexplode(starts).alias("chunk_no", "chunk_start"))
@@ -87,12 +91,11 @@ def weather_fetch_plan(
     out_dir: str | None = None,
     *,
     now: datetime = DEFAULT_NOW,
-    years: int = 1,
-    days: int | None = None,
+    look_back: str = "1 year",
 ) -> DataFrame:
-    """The dates of weather to fetch per airport, from a day before its last saved hour. ``days`` overrides ``years``."""
+    """Plan the dates of weather to fetch per airport, resuming a day before its last saved hour."""
     airports = with_last_weather(read_input(spark, data_dir, "airports"), read_input(spark, data_dir, "weather_hours"))
-    ranges = plan_ranges(airports, "last_weather_at", now, days, years if days is None else None, WEATHER_OVERLAP_HOURS)
+    ranges = plan_ranges(airports, "last_weather_at", now, look_back, WEATHER_OVERLAP_HOURS)
     return Output(spark, out_dir).save("weather_fetch_plan", _in_dates(ranges, "airport_id", "icao_code"))
 
 
@@ -102,13 +105,11 @@ def historical_flight_fetch_plan(
     out_dir: str | None = None,
     *,
     now: datetime = DEFAULT_NOW,
-    days: int = 360,
-    years: int | None = None,
+    look_back: str = "360 days",
 ) -> DataFrame:
-    """The dates of history to fetch per airport, from five days before its last flight. ``years`` overrides ``days``."""
+    """Plan the dates of flight history to fetch per airport, resuming five days before its last flight."""
     airports = with_last_flight(read_input(spark, data_dir, "airports"), read_input(spark, data_dir, "flights"))
-    look_back = (days if years is None else None, years)
-    ranges = plan_ranges(airports, "last_flight_at", now, *look_back, HISTORY_OVERLAP_HOURS, PROVIDER_LAG)
+    ranges = plan_ranges(airports, "last_flight_at", now, look_back, HISTORY_OVERLAP_HOURS, PROVIDER_LAG)
     return Output(spark, out_dir).save("historical_flight_fetch_plan", _in_dates(ranges, "iata_code"))
 
 
@@ -118,12 +119,11 @@ def tracked_flight_fetch_plan(
     out_dir: str | None = None,
     *,
     now: datetime = DEFAULT_NOW,
-    days: int = 71,
-    years: int | None = None,
+    look_back: str = "71 days",
 ) -> DataFrame:
-    """The tracked flights to fetch per airport, from the very second of the last one. ``years`` overrides ``days``."""
+    """Plan the tracked flights to fetch per airport, resuming at the very second of the last one seen."""
     airports = with_last_tracked(read_input(spark, data_dir, "airports"), read_tracked_flights(spark, data_dir))
-    ranges = plan_ranges(airports, "last_tracked_at", now, days if years is None else None, years, lag=PROVIDER_LAG)
+    ranges = plan_ranges(airports, "last_tracked_at", now, look_back, lag=PROVIDER_LAG)
     plan = ranges.select("iata_code", "chunk_start", "resume_at", "fetch_from", "fetch_to")
     return Output(spark, out_dir).save("tracked_flight_fetch_plan", plan)
 

@@ -52,7 +52,7 @@ def approx_distinct_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each domestic airport's delays change with rain, wind and visibility at departure."""
-    weather = domestic_weather(read_readings(spark, data_dir), list(_CONDITIONS))
+    weather = domestic_weather(read_readings(spark, data_dir), list(_CONDITIONS)).measured()
     return (
         weather.join_to(label_flights(read_clean_flights(spark, data_dir)), "sched_dep", key=["origin"])
         .fillna(_CONDITIONS)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.text import first_that_applies
-from aerolag.functions.weather import weather_index
+from aerolag.functions.weather import INDEX_WEIGHTS, weather_index
 from aerolag.plans.models.stages import STAGES, StageModel
 from aerolag.plans.weather.series import WEATHER_FEATURES
 from aerolag.session import in_parallel
@@ -94,7 +94,7 @@ RULE_CASCADE = Cascade(
     delay=ThresholdScorer(lambda: F.col("origin_weather.wind_speed_kmph"), DELAY_WIND_KMPH),
     # Rounding keeps floating-point noise from lifting an index of exactly 60 over the limit.
     severity=ThresholdScorer(lambda: F.round(weather_index("origin_weather"), 6), SEVERE_WEATHER_INDEX),
-    weather_features=("wind_speed_kmph", "precip_prob_pct", "cloud_cover_pct"),
+    weather_features=tuple(INDEX_WEIGHTS),
 )
 
 

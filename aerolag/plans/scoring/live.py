@@ -34,7 +34,8 @@ class LiveBatch:
     def flights_with_weather(self, features: Sequence[str] = WEATHER_FEATURES) -> DataFrame:
         """The cleaned flights with ``features`` at both ends; none if either topic has no records."""
         flights = clean_flights(last_per_key(self._flights.drop("topic", "published_at"), FLIGHT_KEY, ARRIVAL))
-        merged = attach_weather(flights, domestic_weather(latest_readings(self._weather, ARRIVAL), features))
+        weather = domestic_weather(latest_readings(self._weather, ARRIVAL), features).measured()
+        merged = attach_weather(flights, weather)
         return merged.limit(0) if self.is_empty else merged
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import epoch_millis, instant
-from aerolag.plans.ingest.answers import DAILY_FEED, flight_records, publish_answers, weather_records
+from aerolag.plans.ingest.answers import DAILY_FEED, flight_messages, weather_messages
 from aerolag.plans.ingest.fetch_plans import DEFAULT_NOW
 from aerolag.plans.ingest.screening import as_changes
 from aerolag.plans.scoring.cascade import OUTCOME_COLUMNS, RULE_CASCADE, Cascade, outcomes_published, publish_outcomes
 from aerolag.plans.scoring.live import LiveBatch
 from aerolag.sources.inputs import PREDICTION_KEY, read_input
-from aerolag.sources.messages import LIVE_FLIGHTS_TOPIC, PREDICTION_RECORD, WEATHER_TOPIC, decode
+from aerolag.sources.messages import PREDICTION_RECORD, decode
 from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output
 from aerolag.sources.topics import TopicLog
@@ -40,11 +40,9 @@ def ingest_to_prediction_refresh(
 
     if not topics.table.has(ingested):
         airports = read_input(spark, data_dir, "airports")
-        records = {
-            LIVE_FLIGHTS_TOPIC: flight_records(read_input(spark, data_dir, "flight_responses"), airports, DAILY_FEED),
-            WEATHER_TOPIC: weather_records(read_input(spark, data_dir, "weather_responses")),
-        }
-        publish_answers(topics, records, ingested)
+        timetables = flight_messages(read_input(spark, data_dir, "flight_responses"), airports, DAILY_FEED, topics)
+        weather = weather_messages(read_input(spark, data_dir, "weather_responses"), topics)
+        topics.publish(timetables.union(weather), ingested)
 
     if not outcomes_published(output, scored):
         flights = LiveBatch(topics.read()).flights_with_weather(cascade.weather_features)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.flights import prediction_key
 from aerolag.functions.times import clock_time
-from aerolag.operators.joins import lookup
+from aerolag.operators.joins import lookup, sized
 from aerolag.operators.keyed import first_per_key, last_per_key
 from aerolag.plans.serving.schedules import CITY_PAIR, fold_cities, read_requests_and_departures
 from aerolag.sources.inputs import read_input
+from aerolag.sources.scratch import materialize
 
 # What travellers are told, spelled as the chat service has always sent it.
 ON_TIME_TEXT = "Expect the flight to depart ON TIME!"
@@ -43,13 +44,16 @@ def answer_requests(requests: DataFrame, departures: DataFrame, predictions: Dat
     asked = fold_cities(requests).withColumn(
         "sched_dep", F.when((clock_time(wanted) == F.col("dep_time")) & (wanted > F.col("asked_at")), wanted)
     )
-    found = (
+    found = materialize(
         lookup(asked.select("request_id", *named), flights, named)
         .withColumn("unique_key", prediction_key())
         .withColumn("key_lower", F.lower("unique_key"))
     )
+    # Few of the stored predictions are asked for, so the rest are dropped before they would be shuffled.
+    keys = sized(found.select("key_lower").dropna().distinct())
+    relevant = predictions.join(keys, F.lower("unique_key") == F.col("key_lower"), "left_semi")
     outcome = F.when(F.isnull("flight_id"), "no_flight").when(F.isnull("message"), "no_prediction").otherwise("ok")
-    return lookup(found, latest_predictions(predictions), ["key_lower"]).select(
+    return lookup(found, latest_predictions(relevant), ["key_lower"]).select(
         "request_id",
         outcome.alias("outcome"),
         *details,

@@ -4,7 +4,8 @@ WITH cities AS (
         'uyo', 'asaba', 'ibadan', 'yola', 'calabar', 'kaduna'], lower(city)), 100) AS popularity
     FROM airports WHERE city <> ''
 ), numbered AS (
-    SELECT *, (row_number() OVER (PARTITION BY country_code ORDER BY popularity, lower(city), city) - 1)::INT AS menu_pos,
+    SELECT *,
+        (row_number() OVER (PARTITION BY country_code ORDER BY popularity, lower(city), city) - 1)::INT AS menu_pos,
         menu_pos // 2 AS page_no
     FROM cities
 )

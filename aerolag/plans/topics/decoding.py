@@ -14,6 +14,7 @@ from aerolag.sources.inputs import read_spread
 from aerolag.sources.messages import (
     ARRIVAL,
     FLIGHT_RECORD,
+    PREDICTION_RECORD,
     RECORD_FORMATS,
     WEATHER_RECORD,
     RecordFormat,
@@ -50,6 +51,11 @@ def weather_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(read_messages(spark, data_dir), WEATHER_RECORD).drop("topic")
 
 
+def prediction_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the prediction topic as a typed row, whether it was sent alone or in an array."""
+    return decode(read_messages(spark, data_dir), PREDICTION_RECORD).drop("topic")
+
+
 def message_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Everything on the topics that cannot be used; the saved table keeps the text for repair and replay."""
     messages = read_spread(spark, data_dir, "topic_messages")
@@ -60,7 +66,8 @@ def message_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def flight_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incoming flight records are left after each cleaning rule, per topic and publishing day."""
-    records = decode(read_messages(spark, data_dir), FLIGHT_RECORD.only(["airline_name", "origin", "dest", "sched_dep"]))
+    filtered_fields = FLIGHT_RECORD.only(["airline_name", "origin", "dest", "sched_dep"])
+    records = decode(read_messages(spark, data_dir), filtered_fields)
     rules = cleaning_rules()
     left = zip(rules, accumulate(rules.values(), and_), strict=True)
     return records.groupBy("topic", F.to_date("published_at").alias("published_on")).agg(

@@ -26,7 +26,8 @@ def flight_envelopes(
 ) -> DataFrame:
     """The flights of each origin and chunk in order of departure, cut into JSON arrays of equal length."""
     day = F.to_date("sched_dep")
-    chunked = flights.withColumn("chunk_start", F.date_sub(day, F.pmod(F.datediff(day, F.lit(CHUNK_ORIGIN)), CHUNK_DAYS)))
+    days_into_chunk = F.pmod(F.datediff(day, F.lit(CHUNK_ORIGIN)), CHUNK_DAYS)
+    chunked = flights.withColumn("chunk_start", F.date_sub(day, days_into_chunk))
     series, order = ["origin", "chunk_start"], ["sched_dep", "flight_id"]
     pieces = (
         number_rows(chunked, series, order, [period_start("sched_dep", HOUR)], "position")
@@ -40,7 +41,8 @@ def flight_envelopes(
         )
     )
     too_large = F.raise_error(F.lit(f"a message reaches {max_bytes} bytes: lower flights_per_message"))
-    return pieces.withColumn("payload", F.when(F.octet_length("payload") < max_bytes, F.col("payload")).otherwise(too_large))
+    fits = F.octet_length("payload") < max_bytes
+    return pieces.withColumn("payload", F.when(fits, F.col("payload")).otherwise(too_large))
 
 
 def flight_envelope_publish(

@@ -1,4 +1,4 @@
--- uses: parsed_messages; flight_message_decode; weather_message_decode; prediction_records
+-- uses: parsed_messages; flight_message_decode; weather_message_decode; prediction_message_decode
 WITH checked AS (
     SELECT message_id, record_pos, topic, [
         if(flight_number IS NULL, 'flightID', NULL), if(airline_name IS NULL, 'airlineName', NULL),
@@ -15,7 +15,7 @@ WITH checked AS (
     SELECT message_id, record_pos, 'predictions', [
         if(unique_key IS NULL, 'unique_key', NULL), if(stage IS NULL, 'stage', NULL),
         if(prediction IS NULL, 'prediction', NULL), if(predicted_at IS NULL, 'timestamp', NULL)]
-    FROM prediction_records
+    FROM prediction_message_decode
 )
 SELECT message_id, record_pos, topic, 'bad_record' AS reason, [f FOR f IN findings IF f IS NOT NULL] AS bad_fields
 FROM checked WHERE len(bad_fields) > 0

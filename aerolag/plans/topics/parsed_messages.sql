@@ -1,7 +1,8 @@
 WITH listed AS (
     SELECT DISTINCT message_id, topic, published_at,
         CASE WHEN json_valid(payload) THEN
-            CASE json_type(payload) WHEN 'OBJECT' THEN [payload::JSON] WHEN 'ARRAY' THEN json_extract(payload, '$[*]') END
+            CASE json_type(payload) WHEN 'OBJECT' THEN [payload::JSON]
+                WHEN 'ARRAY' THEN json_extract(payload, '$[*]') END
         END AS elements
     FROM topic_messages
 )

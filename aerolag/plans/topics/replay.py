@@ -49,4 +49,5 @@ def topic_replay_from_marker(
         marker_files = [join(folder, f"marker-{number}") for number in range(len(markers))]
         for path, text in zip(marker_files, markers, strict=True):
             write_marker(spark, path, text)
-    return replay_coverage(read_spread(spark, data_dir, "topic_messages"), [Marker(spark, path) for path in marker_files])
+    opened = [Marker(spark, path) for path in marker_files]
+    return replay_coverage(read_spread(spark, data_dir, "topic_messages"), opened)

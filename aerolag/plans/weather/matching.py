@@ -60,12 +60,12 @@ def nearest_weather(series: DataFrame) -> Spans:
 
 
 def domestic_weather(readings: DataFrame, features: Sequence[str] = WEATHER_FEATURES) -> Spans:
-    """The nearest ``features`` at the domestic airports, ready for any number of joins.
+    """The nearest ``features`` at the domestic airports.
 
-    Hourly series of so few airports fit a broadcast, and flights are then matched without a shuffle.
+    Hourly series of so few airports fit a broadcast, so once measured they match flights without a shuffle.
     """
     series = derive_features(readings.where(is_domestic("iata_code")))
-    return nearest_weather(series.selectExpr(*READING_KEY, *features)).measured()
+    return nearest_weather(series.selectExpr(*READING_KEY, *features))
 
 
 def attach_weather(flights: DataFrame, weather: Spans) -> DataFrame:
@@ -83,7 +83,7 @@ def read_flights_with_weather(
     spark: SparkSession, data_dir: str, features: Sequence[str] = WEATHER_FEATURES
 ) -> DataFrame:
     """``attach_weather`` for the stored flights and weather."""
-    weather = domestic_weather(read_readings(spark, data_dir), features)
+    weather = domestic_weather(read_readings(spark, data_dir), features).measured()
     return attach_weather(clean_flights(read_spread(spark, data_dir, "flights")), weather)
 
 

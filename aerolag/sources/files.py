@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,7 +16,8 @@ class SharedPath:
     """A file or folder that all machines of the cluster can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,7 +31,10 @@ class SharedPath:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # One text for the whole listing saves several calls into the JVM for every entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return [uri.rpartition("/")[2] for uri in re.split(r",(?=[\w+.-]+:/)", listing) if uri]
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""

@@ -89,7 +89,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = read_input(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     path = SharedPath(spark, input_path(data_dir, name))
-    return rows.repartition(cores, rows.columns[0]) if path.is_file() and path.size() < cores * _BYTES_PER_CORE else rows
+    is_small_file = path.is_file() and path.size() < cores * _BYTES_PER_CORE
+    return rows.repartition(cores, rows.columns[0]) if is_small_file else rows
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

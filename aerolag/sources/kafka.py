@@ -44,7 +44,7 @@ def append_to_log(records: DataFrame, topics: TopicLog, tag: str) -> DataFrame:
         F.col("timestamp").alias("published_at"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
-    return topics.publish(messages, ["published_at", "topic", "partition", "offset"], tag)
+    return topics.publish(messages.orderBy("published_at", "topic", "partition", "offset"), tag)
 
 
 def mirror_topics(records: DataFrame, output: Output, **trigger: str | bool) -> StreamingQuery:

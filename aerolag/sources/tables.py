@@ -8,9 +8,10 @@ writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +23,9 @@ from aerolag.operators.keyed import last_per_key
 from aerolag.session import in_parallel
 from aerolag.sources.files import SharedPath, join
 from aerolag.sources.inputs import KEYS, read_input
-from aerolag.sources.scratch import new_folder
+from aerolag.sources.scratch import shared_root
+
+log = logging.getLogger(__name__)
 
 _COMMIT_NAME = re.compile(r"commit-(\d+)-(\d+)-(.*)")
 
@@ -81,6 +84,10 @@ class Table:
         """The rows of the finished write with this tag."""
         return self._scan([commit for commit in self.commits() if commit.tag == tag])
 
+    def newest_first(self) -> Iterator[DataFrame]:
+        """The rows of each commit, going back in time."""
+        return (self._scan([commit]) for commit in reversed(self.commits()))
+
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from before the write tagged ``before``."""
         commits = self.commits()
@@ -162,7 +169,9 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
-        self.folder = str(folder or new_folder(spark, "run"))
+        self.folder = str(folder or join(shared_root(spark), f"aerolag-run-{uuid.uuid4().hex}"))
+        if not folder:
+            log.info("No output folder was given: writing to %s", self.folder)
 
     def path(self, *names: str) -> str:
         return join(self.folder, *names)

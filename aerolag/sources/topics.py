@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolag.operators.running import ids_after
 from aerolag.sources.files import join
 from aerolag.sources.inputs import SCHEMAS
 from aerolag.sources.tables import Output
@@ -66,10 +65,8 @@ class TopicLog:
         """The messages as a stream that picks up each new commit."""
         return self.table.spark.readStream.schema(self.table.schema).parquet(join(self.table.folder, "commit-*"))
 
-    def publish(self, messages: DataFrame, order: Sequence[str] = (), tag: str = "") -> DataFrame:
-        """Append ``messages`` (topic, payload) all at once. Their ids follow ``order`` and all earlier ids."""
-        if order:
-            messages = messages.orderBy(*order)
+    def publish(self, messages: DataFrame, tag: str = "") -> DataFrame:
+        """Append ``messages`` (topic, payload) at once. Their ids rise in their order, above all earlier ones."""
         defaults = {
             "published_at": F.current_timestamp(),
             "source_id": F.lit(None).cast("long"),
@@ -77,8 +74,13 @@ class TopicLog:
         }
         numbered = messages.withColumns(
             {
-                "message_id": ids_after(self.read(), "message_id"),
+                "message_id": F.monotonically_increasing_id() + (self._last_id() + 1),
                 **{name: value for name, value in defaults.items() if name not in messages.columns},
             }
         )
         return self.table.add(numbered.select("message_id", "topic", "payload", *defaults), tag)
+
+    def _last_id(self) -> int:
+        """Ids rise from commit to commit, so only the newest one with any messages is read."""
+        highest = (commit.agg(F.max("message_id")).first()[0] for commit in self.table.newest_first())
+        return next(filter(None, highest), 0)

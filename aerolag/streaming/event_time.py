@@ -1,15 +1,20 @@
 """The topics as typed streams with watermarks, for consumers that prefer bounded state to completeness.
 
-The jobs that maintain tables take records of any age. Spark's stateful operators instead drop what is
+The other streaming jobs take records of any age. Spark's stateful operators instead drop what is
 behind the watermark; ``flight_stream_lateness`` tells how much that would be.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aerolag.functions.times import DAY, MINUTE, SECOND
-from aerolag.sources.messages import FLIGHT_RECORD, LIVE_FLIGHTS_TOPIC, WEATHER_RECORD, decode
+from aerolag.operators.keyed import last_per_key
+from aerolag.sources.inputs import FLIGHT_KEY, stream_input
+from aerolag.sources.messages import ARRIVAL, FLIGHT_RECORD, LIVE_FLIGHTS_TOPIC, WEATHER_RECORD, decode
+from aerolag.sources.scratch import materialize
+from aerolag.sources.tables import Output
+from aerolag.streaming.runner import CATCH_UP, Pace, run_stream
 
 # How far each watermark trails the latest event time seen. Weather is fetched again a day back.
 FLIGHT_WATERMARK_DELAY = MINUTE
@@ -26,5 +31,33 @@ def weather_events(messages: DataFrame, delay: int = WEATHER_WATERMARK_DELAY) ->
     return _watermarked(decode(messages, WEATHER_RECORD), "observed_at", delay)
 
 
+def watermarked_flight_status(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    delay_minutes: int = FLIGHT_WATERMARK_DELAY // MINUTE,
+) -> DataFrame:
+    """Follow each live flight's status and delay until the watermark passes its scheduled departure.
+
+    Spark then releases the flight's state and ignores its later records, so the table shows what a
+    consumer with that watermark knows.
+    """
+    output = Output(spark, out_dir)
+    messages = stream_input(spark, data_dir, "topic_messages", pace.files_per_batch)
+    events = flight_events(messages, delay_minutes * MINUTE).dropna(subset=FLIGHT_KEY)
+    reports = events.select(*FLIGHT_KEY, "delay_min", "flight_status", *ARRIVAL)
+    latest = last_per_key(reports, FLIGHT_KEY, ARRIVAL).drop("record_pos")
+    table = output.table("flight_status", latest.schema, FLIGHT_KEY)
+
+    def save(changes: DataFrame, tag: str) -> None:
+        # The state store only advances when the batch is computed, even in a replay that writes nothing.
+        table.add(materialize(changes), tag)
+
+    run_stream("flight_status", latest, save, output, pace, [table])
+    return table.read()
+
+
 def _watermarked(records: DataFrame, time: str, delay: int) -> DataFrame:
     return records.dropna(subset=[time]).withWatermark(time, f"{delay // SECOND} seconds")

@@ -8,6 +8,7 @@ time and split when one key is hot, and no record has to be dropped as late.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from aerolag.sources.inputs import stream_input
 from aerolag.sources.scratch import temporary_scratch
 from aerolag.sources.tables import Output, Table
 
+log = logging.getLogger(__name__)
+
 Handler = Callable[[DataFrame, str], object]
 
 
@@ -51,12 +54,15 @@ def run_stream(
         for table in compact:
             table.compact()
 
-    writer = stream.writeStream.foreachBatch(handle_batch).trigger(**pace.trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**pace.trigger)
     query = writer.start(checkpointLocation=output.path("checkpoints", name))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        log.warning("%s dropped %d rows behind its watermark in its latest batches", name, dropped)
 
 
 def consume_topics(

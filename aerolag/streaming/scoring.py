@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolag.operators.joins import sized
+from aerolag.operators.spans import Spans
 from aerolag.plans.flights.cleaning import clean_flights
 from aerolag.plans.scoring.cascade import OUTCOME_COLUMNS, RULE_CASCADE, Cascade, publish_outcomes
 from aerolag.plans.scoring.live import SCHEDULE_RECORD
@@ -28,13 +33,22 @@ def stream_cascade_scoring(
     pace: Pace = CATCH_UP,
     cascade: Cascade = RULE_CASCADE,
 ) -> DataFrame:
-    """Score every live flight record against the weather stored at the job's start, publishing each exactly once."""
+    """Score every live flight record against the stored weather, publishing each prediction exactly once.
+
+    The weather features are derived once, and again only when the files of the stored weather change.
+    """
     output = Output(spark, out_dir)
-    weather = domestic_weather(read_readings(spark, data_dir), cascade.weather_features)
+    derived = output.table("state/scoring_weather")
     outcomes = output.table("stream_outcomes", _OUTCOMES_SCHEMA)
 
+    def current_weather() -> Spans:
+        readings = read_readings(spark, data_dir)
+        version = sha256(repr([sorted(readings.inputFiles()), list(cascade.weather_features)]).encode()).hexdigest()
+        weather = domestic_weather(readings, cascade.weather_features)
+        return replace(weather, pieces=sized(derived.replace(weather.pieces, tag=version)))
+
     def score(messages: DataFrame, tag: str) -> None:
-        scored = cascade.apply(attach_weather(clean_flights(decode(messages, SCHEDULE_RECORD)), weather))
+        scored = cascade.apply(attach_weather(clean_flights(decode(messages, SCHEDULE_RECORD)), current_weather()))
         saved = outcomes.add(scored.select(*OUTCOME_COLUMNS, "origin_observed_at"), tag)
         publish_outcomes(saved, output, F.current_timestamp(), tag)
 

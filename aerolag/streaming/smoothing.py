@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.operators.joins import measured, within_range_of
+from aerolag.operators.joins import sized, within_range_of
 from aerolag.plans.features.smoothing import add_up, delay_totals, fit_smoothing
 from aerolag.plans.flights.cleaning import clean_flights
 from aerolag.sources.inputs import FLIGHT_KEY
@@ -18,7 +18,7 @@ from aerolag.streaming.upserts import flight_upsert
 def revise_totals(totals: DataFrame, stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The delay totals of ``stored`` after upserting ``changes``: new versions are added, old ones taken out."""
     replaced = stored.where(within_range_of("sched_dep", changes)).join(
-        measured(changes.select(*FLIGHT_KEY)), list(FLIGHT_KEY), "left_semi"
+        sized(changes.select(*FLIGHT_KEY)), list(FLIGHT_KEY), "left_semi"
     )
     withdrawn = _totals(replaced).withColumns({name: -F.col(name) for name in ("flight_count", "delay_sum")})
     return add_up(totals.union(_totals(changes)).union(withdrawn)).where("flight_count > 0")

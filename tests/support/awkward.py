@@ -151,15 +151,17 @@ def _flight_answer(random: Random, response_id: int, flights: list[dict]) -> dic
 
     def entry() -> dict:
         row = random.choice(flights[:150])
-        airline = {"airline_name": row["airline_name"], "icao_code": row["airline_icao"], "iata_code": row["airline_iata"]}
+        names = {"airline_name": "airline_name", "icao_code": "airline_icao", "iata_code": "airline_iata"}
+        airline = {name: cased(row[column]) for name, column in names.items()}
+        arrival = {"iata_code": cased(row["dest"]), "scheduled_time": cased(_text(row["sched_arr"]))}
         scheduled = random.choice([_text(row["sched_dep"])] * 12 + ["", "0000-00-00T00:00:00.000"])
         delay = random.choice([row["delay_min"], row["delay_min"], 0])
         departure = {"iata_code": cased(row["origin"]), "scheduled_time": cased(scheduled), "delay_min": delay}
         return {
             "flight": _maybe(random, {"iata_number": cased(row["flight_number"])}, 0.97),
-            "airline": _maybe(random, {name: cased(text) for name, text in airline.items()}, 0.97),
+            "airline": _maybe(random, airline, 0.97),
             "departure": _maybe(random, departure, 0.97),
-            "arrival": _maybe(random, {"iata_code": cased(row["dest"]), "scheduled_time": cased(_text(row["sched_arr"]))}),
+            "arrival": _maybe(random, arrival),
             "flight_status": random.choice([row["flight_status"], row["flight_status"], ""]),
         }
 
@@ -268,7 +270,8 @@ def _chat(random: Random, flights: list[dict]) -> list[dict]:
         }
         clicks = ["btn_yes"]
         for menu, choice in choices.items():
-            clicks += [f"next_{menu}_{random.choice([0, 1, 1, 2, 'x'])}"] * random.randrange(2) + [f"sel_{menu}_{choice}"]
+            clicks += [f"next_{menu}_{random.choice([0, 1, 1, 2, 'x'])}"] * random.randrange(2)
+            clicks.append(f"sel_{menu}_{choice}")
         return clicks
 
     strays = ["btn_no", "BTN_YES", "sel_origin", "sel_origin_", "sel_originLagos", "sel_time", "sel_seat_1", "", None]

@@ -19,30 +19,38 @@ from tests.support.data import airport, at, read_rows, write_tables
 HEADER = "name,icao_code,iata_code,latitude_deg,longitude_deg\n"
 
 # Files made up for the test, some of them broken on purpose.
-ODD_FILES = [
-    ("airports", "chain.csv", HEADER + "A,AAAA,AAA,1,1\nB,AAAA,BBB,1,1\nC,CCCC,BBB,1,1\nD,DLOS,DDD,1,1\nE,dlos,los,0,0"),
-    ("airports", "quotes.CSV", HEADER + '"North, ""Old""\r\nField",QQQQ,QQQ,"  -90 ",180\r\n\r\n5" Strip,RRRR,RRR,.5,1e1\r\n'),
-    ("airports", "header.csv", '\n IATA \t Code ,"Name",extra\nSSS, Padded ,x,y\n,,\nshort'),
-    ("airports", "numbers.csv", HEADER + "F,F,F,90.1,-180.1\nG,G,G,NaN,Infinity\nH,H,H,1d,0x10\nI,IIIII,I,1,1\nJ,J,JJJJ,1,1"),
-    ("airports", "cut.csv", HEADER + 'K,K,K,1,1\n"L never, ends\n,L,L,1,1'),
-    ("airports", "long.csv", HEADER + f'"{"x, " * 40_000}",M,M,1,1\n' + "N,N,N,1,1\n" * 3000),
-    ("airports", "one.json", '{"name": "O", "icao_code": " O ", "iata_code": "O", "latitude_deg": 1e-05, "longitude_deg": " 2"}'),
-    ("airports", "many.v2.Json", '[{}, {"name": "", "latitude_deg": "n/a", "longitude_deg": null}]'),
-    ("airports", "cut.json", '[{"name": "P", "icao_code": "P", "iata_code": "P", "latitude_deg": 1, "longitude_deg": 1}, {'),
-    ("airports", "empty.csv", ""),
-    ("airports", "empty.json", ""),
-    ("airports", "old.csv.bak", HEADER + "T,T,T,1,1"),
-    ("airports", "csv", HEADER + "U,U,U,1,1"),
-    ("cities", "first.csv", "ICAO,City Served\nDLOS,Ikeja\nDABV, Gwagwalada \nDABV,ABUJA\ndkan,Kano\nDKAN,\n"),
-    ("cities", "second.json", '[{"icao": " DLOS", "city_served": "ÈKÓ"}, {"icao": "NONE", "city_served": "X"}]'),
-]
+AIRPORT_FILES = {
+    "chain.csv": HEADER + "A,AAAA,AAA,1,1\nB,AAAA,BBB,1,1\nC,CCCC,BBB,1,1\nD,DLOS,DDD,1,1\nE,dlos,los,0,0",
+    "quotes.CSV": HEADER + '"North, ""Old""\r\nField",QQQQ,QQQ,"  -90 ",180\r\n\r\n5" Strip,RRRR,RRR,.5,1e1\r\n',
+    "header.csv": '\n IATA \t Code ,"Name",extra\nSSS,\N{NO-BREAK SPACE}Padded\N{EM SPACE},x,y\n,,\nshort',
+    "numbers.csv": HEADER + "F,F,F,90.1,-180.1\nG,G,G,NaN,Infinity\nH,H,H,1d,0x10\nI,IIIII,I,1,1\nJ,J,JJJJ,1,1",
+    "cut.csv": HEADER + 'K,K,K,1,1\n"L never, ends\n,L,L,1,1',
+    "long.csv": HEADER + f'"{"x, " * 40_000}",M,M,1,1\n' + "N,N,N,1,1\n" * 3000,
+    "one.json": '{"name": "O", "icao_code": " O ", "iata_code": "O", "latitude_deg": 1e-05, "longitude_deg": " 2"}',
+    "many.v2.Json": '[{}, {"name": "", "latitude_deg": "n/a", "longitude_deg": null}]',
+    "cut.json": '[{"name": "P", "icao_code": "P", "iata_code": "P", "latitude_deg": 1, "longitude_deg": 1}, {',
+    "empty.csv": "",
+    "empty.json": "",
+    "old.csv.bak": HEADER + "T,T,T,1,1",
+    "csv": HEADER + "U,U,U,1,1",
+}
+CITY_FILES = {
+    "first.csv": "ICAO,City Served\nDLOS,Ikeja\nDABV, Gwagwalada \nDABV,ABUJA\ndkan,Kano\nDKAN,\n",
+    "second.json": '[{"icao": " DLOS", "city_served": "ÈKÓ"}, {"icao": "NONE", "city_served": "X"}]',
+}
 
 
 @pytest.fixture(scope="module")
 def odd_dir(spark, tmp_path_factory):
     uploads = [
-        {"upload_id": number, "uploaded_at": at("2025-11-01"), "upload_kind": kind, "file_name": name, "file_text": text}
-        for number, (kind, name, text) in enumerate(ODD_FILES)
+        {
+            "upload_id": number,
+            "uploaded_at": at("2025-11-01"),
+            "upload_kind": "cities" if name in CITY_FILES else "airports",
+            "file_name": name,
+            "file_text": text,
+        }
+        for number, (name, text) in enumerate((AIRPORT_FILES | CITY_FILES).items())
     ]
     airports = [airport(1, "LOS", "Lagos"), airport(2, "ABV"), airport(3, "KAN", "Kano")]
     return write_tables(tmp_path_factory.mktemp("uploads"), airports=airports, airport_uploads=uploads)
@@ -68,7 +76,8 @@ def records_in(upload):
 def uploaded(data_dir, kind):
     for upload in sorted(read_rows(data_dir, "airport_uploads"), key=lambda row: row["upload_id"]):
         for position, record in enumerate(records_in(upload) if upload["upload_kind"] == kind else []):
-            yield upload, position, {name: str(value).strip() or None for name, value in record.items() if value is not None}
+            trimmed = {name: str(value).strip() or None for name, value in record.items() if value is not None}
+            yield upload, position, trimmed
 
 
 def validated(data_dir):
@@ -146,9 +155,8 @@ def test_city_update_takes_the_last_record_and_changes_nothing_else(spark, data_
 
 
 def test_importing_the_directory_again_adds_no_code_twice(spark, awkward, awkward_dir, out_dir):
-    inserted = sum(
-        jobs.airport_directory_import(spark, awkward_dir, out_dir).where("outcome = 'inserted'").count() for _ in range(2)
-    )
+    runs = [jobs.airport_directory_import(spark, awkward_dir, out_dir) for _ in range(2)]
+    inserted = sum(run.where("outcome = 'inserted'").count() for run in runs)
     stored = stored_airports(spark, awkward_dir, out_dir)
     for column in ("airport_id", "icao_code", "iata_code"):
         assert len({row[column] for row in stored}) == len(stored) == len(awkward["airports"]) + inserted
@@ -169,7 +177,8 @@ def test_a_folder_of_files_can_be_imported(spark, odd_dir, tmp_path, out_dir):
     (folder / "exported.csv").write_text(HEADER + "Èkó,VVVV,VVV,1,2", encoding="utf-8-sig")
     (folder / "picture.png").write_bytes(b"\xff\xfe")
     output = Output(spark, out_dir)
-    inserted = import_uploads(read_upload_folder(spark, folder, "airports"), output.working_copy(odd_dir, "airports"), output)
+    uploads = read_upload_folder(spark, folder, "airports")
+    inserted = import_uploads(uploads, output.working_copy(odd_dir, "airports"), output)
     assert [row.airport_name for row in inserted.collect()] == ["Èkó"]
 
 

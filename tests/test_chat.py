@@ -21,7 +21,9 @@ def expected_replies(tables, event, change, state):
         times = [f"{row['sched_dep']:%H:%M}" for row in flights if row["airline_name"] == state["airline_name"]]
         listed = {"airline": [row["airline_name"] for row in flights], "time": times}.get(menu, HOME_CITIES)
         options = list(dict.fromkeys(listed))[2 * number :] if number >= 0 else []
-        buttons = [f"sel_{menu}_{option}" for option in options[:2]] + [f"next_{menu}_{number + 1}"] * (len(options) > 2)
+        buttons = [f"sel_{menu}_{option}" for option in options[:2]]
+        if len(options) > 2:
+            buttons.append(f"next_{menu}_{number + 1}")
         return f"{menu}_menu" if buttons else "no_options", buttons
 
     if event["message_type"] == "text":

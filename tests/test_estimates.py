@@ -14,10 +14,12 @@ from tests.support.data import airport, at, flight, read_rows, write_tables
 def busy_dir(spark, tmp_path_factory):
     """One airport with enough rows for the sketches to stop being exact."""
     random = Random(1)
-    flights = [flight(number, at("2025-01-01"), delay_min=int(random.expovariate(1e-4)) - 50) for number in range(60_000)]
-    sighting = {"fetched_at": at("2025-01-02"), "orig_iata": "LOS", "dest_iata": "ABV", "first_seen": "2025-01-01T00:00:00Z"}
+    day = at("2025-01-01")
+    flights = [flight(number, day, delay_min=int(random.expovariate(1e-4)) - 50) for number in range(60_000)]
+    sighting = {"fetched_at": day, "orig_iata": "LOS", "dest_iata": "ABV", "first_seen": day.isoformat()}
     tracked = [sighting | {"record_id": n, "flight_number": f"F{n}", "reg": f"R{n % 9000}"} for n in range(40_000)]
-    return write_tables(tmp_path_factory.mktemp("busy"), airports=[airport(1, "ABV")], flights=flights, tracked_flights=tracked)
+    folder = tmp_path_factory.mktemp("busy")
+    return write_tables(folder, airports=[airport(1, "ABV")], flights=flights, tracked_flights=tracked)
 
 
 @pytest.fixture(params=["awkward_dir", "busy_dir", "medium_dir"])
@@ -31,9 +33,10 @@ def test_delay_percentiles(spark, data_dir):
         if row["delay_min"] is not None:
             delays[row["origin"]].append(row["delay_min"])
     report = rows_of(jobs.approx_delay_percentiles(spark, data_dir))
-    assert {row["origin"]: row["flight_count"] for row in report} == {origin: len(own) for origin, own in delays.items()}
+    assert len(report) == len(delays)
     for row in report:
         own = delays[row["origin"]]
+        assert row["flight_count"] == len(own)
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             assert row[name] in own
             assert sum(delay < row[name] for delay in own) <= (share + 0.005) * len(own) + 1

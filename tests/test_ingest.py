@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from aerolag import jobs
 from aerolag.plans.ingest import cycle
-from aerolag.plans.ingest.answers import publish_answers, weather_records
+from aerolag.plans.ingest.answers import weather_messages, weather_records
 from aerolag.plans.topics.envelopes import flight_envelopes
 from aerolag.sources.export import deliver_messages
 from aerolag.sources.inputs import read_input
@@ -36,7 +36,8 @@ def stored_flights(spark, data_dir, out_dir):
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_each_answer_is_published_once_and_decodes_to_its_records(spark, awkward_dir, out_dir, name):
+def test_each_answer_is_published_once_and_decodes_to_its_records(spark, awkward_dir, out_dir, settings, name):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     record, order = FEEDS[name]
     getattr(jobs, name)(spark, awkward_dir, out_dir)
     records = getattr(jobs, name)(spark, awkward_dir, out_dir)
@@ -60,11 +61,12 @@ def test_later_answers_follow_earlier_ones_and_reach_the_consumers(spark, awkwar
 
 
 def test_an_answer_too_large_for_one_message_is_split_in_order(spark, awkward_dir, out_dir):
-    records = weather_records(read_input(spark, awkward_dir, "weather_responses"))
+    responses = read_input(spark, awkward_dir, "weather_responses")
+    records = weather_records(responses)
     topics = TopicLog(Output(spark, out_dir))
     with pytest.raises(PySparkException, match="single record does not fit"):
-        publish_answers(topics, {"weather": records}, max_bytes=100)
-    messages = rows_of(publish_answers(topics, {"weather": records}, max_bytes=1000))
+        topics.publish(weather_messages(responses, topics, max_bytes=100))
+    messages = rows_of(topics.publish(weather_messages(responses, topics, max_bytes=1000)))
     assert 700 < max(len(row["payload"].encode()) for row in messages) < 1000
     expected = records.orderBy("response_id", "day_pos", "hour_pos").select(*WEATHER_RECORD.columns)
     assert published_records(topics, WEATHER_RECORD) == rows_of(expected)
@@ -91,7 +93,8 @@ def test_a_stopped_cycle_skips_marked_batches_and_publishes_nothing_twice(spark,
 
 
 def test_tracked_flights_that_are_held_are_not_added_again(spark, awkward, awkward_dir, tmp_path, out_dir):
-    earlier = write_tables(tmp_path / "earlier", airports=awkward["airports"], tracked_flights=awkward["tracked_flights"][:300])
+    first_part = awkward["tracked_flights"][:300]
+    earlier = write_tables(tmp_path / "earlier", airports=awkward["airports"], tracked_flights=first_part)
     for data_dir in (earlier, awkward_dir, awkward_dir):
         table = jobs.tracked_flight_ingest(spark, data_dir, out_dir)
     assert_same_rows(table, sql_rows(awkward_dir, "tracked_flight_ingest"))
@@ -135,7 +138,8 @@ def test_envelopes_give_back_every_flight_once_in_order(spark, awkward, awkward_
     for (origin, chunk_start), flights in groupby(ordered, series):
         for number, piece in enumerate(batched(flights, 7)):
             records = [{field.name: on_wire(row, field) for field in FLIGHT_RECORD.fields} for row in piece]
-            expected.append((origin, chunk_start, number, len(piece), piece[0]["flight_id"], piece[-1]["flight_id"], records))
+            ends = piece[0]["flight_id"], piece[-1]["flight_id"]
+            expected.append((origin, chunk_start, number, len(piece), *ends, records))
     envelopes = sorted(jobs.flight_envelope_publish(spark, awkward_dir, flights_per_message=7).collect())
     assert [(*row[:-1], json.loads(row.payload)) for row in envelopes] == expected
 
@@ -148,15 +152,16 @@ def test_an_oversized_envelope_is_refused(spark, awkward_dir):
 def test_fetch_plans_take_their_present_and_look_back_as_parameters(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, airports=[airport(1, "LOS")], flights=[flight(1, at("2023-03-20T10:00"))])
     now = at("2025-03-10T23:00")
-    jobs.historical_flight_fetch_plan(spark, data_dir, out_dir, now=now, years=3)
+    jobs.historical_flight_fetch_plan(spark, data_dir, out_dir, now=now, look_back="3 years")
     saved = Output(spark, out_dir).table("historical_flight_fetch_plan").read()
     assert sorted(saved.select("fetch_from", "fetch_to").collect()) == [
         (date(2023, 3, 15), date(2024, 3, 10)),
         (date(2024, 3, 10), date(2025, 3, 6)),
     ]
-    assert sorted(jobs.weather_fetch_plan(spark, data_dir, now=now, days=15).select("fetch_from", "fetch_to").collect()) == [
+    weather = jobs.weather_fetch_plan(spark, data_dir, now=now, look_back="15 days")
+    assert sorted(weather.select("fetch_from", "fetch_to").collect()) == [
         (date(2025, 2, 23), date(2025, 3, 9)),
         (date(2025, 3, 9), date(2025, 3, 10)),
     ]
     with pytest.raises(ValueError, match="positive look-back"):
-        jobs.tracked_flight_fetch_plan(spark, data_dir, days=0)
+        jobs.tracked_flight_fetch_plan(spark, data_dir, look_back="0 days")

@@ -27,7 +27,8 @@ def test_mirrored_messages_keep_their_order_across_runs(spark, tmp_path, out_dir
     output, broker = Output(spark, out_dir), str(tmp_path / "broker")
     for records in arrivals:
         spark.createDataFrame(records, KAFKA_SCHEMA).write.mode("append").parquet(broker)
-        mirror_topics(spark.readStream.schema(KAFKA_SCHEMA).parquet(broker), output, availableNow=True).awaitTermination()
+        stream = spark.readStream.schema(KAFKA_SCHEMA).parquet(broker)
+        mirror_topics(stream, output, availableNow=True).awaitTermination()
     forwarded = as_kafka_records(TopicLog(output).read().orderBy("message_id")).collect()
     assert [(row.topic, row.value) for row in forwarded] == [
         ("weather", "first"),

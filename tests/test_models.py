@@ -37,7 +37,8 @@ def held_out(spark, medium_dir):
 
 @pytest.fixture(scope="module")
 def scores(spark, model_dir, held_out):
-    return {stage: rows_of(held_out_scores(StageModel.load(stage, Output(spark, model_dir)), held_out)) for stage in STAGES}
+    models = Output(spark, model_dir)
+    return {stage: rows_of(held_out_scores(StageModel.load(stage, models), held_out)) for stage in STAGES}
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,8 @@ def test_the_saved_evaluation_describes_the_reloaded_model(spark, model_dir, sco
         "recall": pairs.count((1, 1)) / positives,
         "auc": area_under_roc(scores[stage], stage.label, stage.score),
     }
-    assert_same_rows(Output(spark, model_dir).table("evaluation").read().where(F.col("stage") == stage.number), [expected])
+    evaluation = Output(spark, model_dir).table("evaluation").read()
+    assert_same_rows(evaluation.where(F.col("stage") == stage.number), [expected])
     assert expected["auc"] >= least_auc
 
 
@@ -73,7 +75,8 @@ def test_held_out_labels_and_row_order_do_not_change_a_score(spark, medium_dir,
         if row["sched_dep"] >= SPLIT_AT and row["delay_min"] is not None:
             row["delay_min"] = 500
     data_dir = write_tables(tmp_path, flights=flights, weather_hours=read_rows(medium_dir, "weather_hours"))
-    assert_same_rows(jobs.delay_classifier_scores(spark, data_dir), [row | {"is_delayed": 1} for row in scores[DELAY_STAGE]])
+    expected = [row | {"is_delayed": 1} for row in scores[DELAY_STAGE]]
+    assert_same_rows(jobs.delay_classifier_scores(spark, data_dir), expected)
 
 
 def test_the_severity_stage_has_encoders_of_its_own(spark, medium_dir, out_dir, scores, labelled):
@@ -88,17 +91,18 @@ def test_the_severity_stage_has_encoders_of_its_own(spark, medium_dir, out_dir,
 def test_a_model_refuses_wrong_features(spark, model_dir, held_out):
     model = StageModel.load(DELAY_STAGE, Output(spark, model_dir))
     rows, features = model.encoders.add_features(held_out), F.col("features")
+    without_one = features.dropFields("temp_diff")
     assert len(MODEL_FEATURES) == 53
     with pytest.raises(ValueError, match="missing: temp_diff"):
-        model.score_features(rows.withColumn("features", features.dropFields("temp_diff")))
+        model.score_features(rows.withColumn("features", without_one))
     with pytest.raises(ValueError, match="out of order"):
-        model.score_features(rows.withColumn("features", features.dropFields("temp_diff").withField("temp_diff", F.lit(1))))
+        model.score_features(rows.withColumn("features", without_one.withField("temp_diff", F.lit(1))))
     with pytest.raises(TypeError, match="not numeric: route_freq"):
         model.score_features(rows.withColumn("features", features.withField("route_freq", F.lit("many"))))
 
 
 def test_unknown_feature_values_become_zero(spark):
-    row = spark.sql("SELECT struct(double(NULL) a, double('NaN') b, double('inf') c, double('-inf') d, -2 e) AS features")
+    row = spark.sql("SELECT struct(double(NULL), double('NaN'), double('inf'), double('-inf'), -2) AS features")
     assert row.select(feature_values()).first()[0] == [0, 0, 0, 0, -2]
 
 
@@ -132,7 +136,8 @@ def test_batch_scoring_starts_at_the_marker_and_then_clears_it(spark, awkward, a
     covered = [row for row in awkward["topic_messages"] if row["published_at"] >= marked_at - timedelta(minutes=2)]
     expected = sql_rows(write_tables(tmp_path / "covered", topic_messages=covered), "live_flight_weather_merge")
     scored = jobs.batch_delay_scoring(spark, awkward_dir, model_dir=model_dir, marker_file=str(marker))
-    assert sorted(row["unique_key"] for row in rows_of(scored)) == sorted(filter(None, (row["unique_key"] for row in expected)))
+    keys = [row["unique_key"] for row in expected if row["unique_key"] is not None]
+    assert sorted(row["unique_key"] for row in rows_of(scored)) == sorted(keys)
     assert list(tmp_path.glob("marker.cleared-*"))
 
 

@@ -27,9 +27,11 @@ def moments(random, count, hours):
 
 
 def test_one_row_per_key_keeps_the_chosen_rows_nulls(spark):
-    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), (None, 3, "y"), (None, 4, "z")], "k string, n int, v string")
+    values = [("a", 1, "x"), ("a", 2, None), (None, 3, "y"), (None, 4, "z")]
+    rows = spark.createDataFrame(values, "k string, n int, v string")
     assert set(last_per_key(rows, ["k"], ["n"]).collect()) == {("a", 2, None), (None, 4, "z")}
-    assert set(first_per_key(rows, ["k"], ["n"], copies=F.count("*")).collect()) == {("a", 1, "x", 2), (None, 3, "y", 2)}
+    firsts = first_per_key(rows, ["k"], ["n"], copies=F.count("*"))
+    assert set(firsts.collect()) == {("a", 1, "x", 2), (None, 3, "y", 2)}
 
 
 def test_running_aggregates_do_not_see_ties(spark):
@@ -79,7 +81,8 @@ def test_nearest_match_is_inclusive_and_prefers_the_earlier(spark, hours):
     expected = []
     for key, probe in asked:
         near = [time for time in times if key == "a" and probe and abs(time - probe) <= timedelta(hours=hours)]
-        expected.append({"k": key, "p": probe, "t": min(((abs(time - probe), time) for time in near), default=[None])[-1]})
+        _, nearest = min(((abs(time - probe), time) for time in near), default=(None, None))
+        expected.append({"k": key, "p": probe, "t": nearest})
     spans = nearest_spans(timeline, ["k"], "t", hours * HOUR)
     assert_same_rows(spans.join_to(spark.createDataFrame(asked, "k string, p timestamp"), "p"), expected)
 

@@ -45,7 +45,8 @@ def test_a_failed_stage_rejects_only_the_flights_that_needed_it(spark):
 def test_the_baseline_thresholds_are_exclusive(spark):
     cases = {(50.0, 100.0, 100.0): (1, 0), (50.1, None, 100.0): (2, 0), (60.0, 20.0, 100.0): (2, 0)}
     cases |= {(60.1, 20.0, 100.0): (2, 1), None: (1, 0)}
-    schema = "unique_key string, origin_weather struct<wind_speed_kmph double, precip_prob_pct double, cloud_cover_pct double>"
+    features = "wind_speed_kmph double, precip_prob_pct double, cloud_cover_pct double"
+    schema = f"unique_key string, origin_weather struct<{features}>"
     outcomes = RULE_CASCADE.apply(spark.createDataFrame([("key", weather) for weather in cases], schema))
     assert {row.origin_weather: (row.stage, row.prediction) for row in outcomes.collect()} == cases
 
@@ -84,7 +85,7 @@ def test_a_stopped_refresh_resumes_at_its_first_unfinished_stage(spark, awkward_
     topics = TopicLog(Output(spark, out_dir))
     published = topics.read().count()
 
-    monkeypatch.setattr(refresh, "publish_answers", stop)
+    monkeypatch.setattr(refresh, "flight_messages", stop)
     monkeypatch.setattr(refresh, "publish_outcomes", stop)
     for _ in range(2):
         table = jobs.ingest_to_prediction_refresh(spark, awkward_dir, out_dir)

@@ -18,7 +18,7 @@ from aerolag.streaming.event_time import flight_events, weather_events
 from aerolag.streaming.runner import Pace
 from tests.support import chat
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from tests.support.data import at, message, write_rows
+from tests.support.data import at, message, reading, write_rows
 
 # Each job, and one of its tables after whose write the second batch is made to fail.
 MESSAGE_JOBS = {
@@ -34,7 +34,7 @@ MESSAGE_JOBS = {
 
 
 class Arrivals:
-    """A data folder in which one table arrives as three files, each cut made between two copies of a row."""
+    """A data folder in which one table arrives as three files, each repeating the last rows of the one before."""
 
     def __init__(self, folder: Path, tables: dict[str, list[dict]], name: str) -> None:
         self.data_dir, self.name, self.arrived = str(folder / "data"), name, 0
@@ -114,6 +114,30 @@ def test_no_click_is_answered_twice_or_lost(interrupted_run, awkward):
     assert_same_rows(interrupted_run("chat_prediction_answers", "chat_events", "chat_answers"), expected)
 
 
+def test_flight_status_ignores_records_behind_the_watermark(spark, tmp_path, out_dir, caplog):
+    def record(hour, status):
+        trip = {"flightID": "Q71", "originAirportIata": "LOS", "destinationAirportIata": "ABV"}
+        return trip | {"scheduledDepartureTime": f"2025-11-03T{hour}:00:00Z", "status": status}
+
+    for number, status in enumerate(["scheduled", "cancelled"]):
+        sent = message(number, "flights", json.dumps([record(10, status), record(11, status)]))
+        write_rows(tmp_path / "topic_messages.parquet" / f"{number}.parquet", "topic_messages", [sent])
+        table = jobs.watermarked_flight_status(spark, str(tmp_path), out_dir)
+    assert [row.flight_status for row in table.orderBy("sched_dep").collect()] == ["scheduled", "cancelled"]
+    assert "dropped 1 rows" in caplog.text
+
+
+def test_stream_scoring_picks_up_newly_stored_weather(spark, tmp_path, out_dir):
+    trip = {"airlineIataCode": "Q7", "originAirportIata": "LOS", "destinationAirportIata": "ABV"}
+    payload = json.dumps(trip | {"scheduledDepartureTime": "2025-11-03T10:00:00Z"})
+    for number, wind in enumerate([10.0, 70.0]):
+        revision = reading(number, at("2025-11-03T10:00"), wind_speed=wind)
+        for name, row in (("weather_hours", revision), ("topic_messages", message(number, "flights", payload))):
+            write_rows(tmp_path / f"{name}.parquet" / f"{number}.parquet", name, [row])
+        scored = jobs.stream_cascade_scoring(spark, str(tmp_path), out_dir)
+    assert dict(scored.select("message_id", "stage").collect()) == {0: 1, 1: 2}
+
+
 def test_quarantine_holds_all_that_the_upsert_refused(spark, awkward_dir, out_dir):
     for _ in range(2):
         jobs.flight_stream_upsert(spark, awkward_dir, out_dir)
@@ -129,7 +153,10 @@ def test_quarantine_holds_all_that_the_upsert_refused(spark, awkward_dir, out_di
 
 @pytest.mark.parametrize(
     ("events", "topic", "field", "time"),
-    [(flight_events, "flights", "scheduledDepartureTime", "sched_dep"), (weather_events, "weather", "datetime", "observed_at")],
+    [
+        (flight_events, "flights", "scheduledDepartureTime", "sched_dep"),
+        (weather_events, "weather", "datetime", "observed_at"),
+    ],
 )
 def test_watermarked_streams_close_windows_and_drop_late_records(spark, tmp_path, events, topic, field, time):
     days = ["2025-11-01", "2025-11-10", "2025-11-20", "2025-11-01"]

@@ -55,7 +55,7 @@ def test_a_tagged_write_happens_once_and_can_see_what_it_saw(spark, out_dir):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, out_dir):
     table = Table(spark, out_dir, key=["k"])
     table.add(pairs(spark, a=1))
-    failing = spark.range(0, 4, numPartitions=4).selectExpr("string(id) AS k", "if(id = 3, raise_error('lost'), 1) AS v")
+    failing = spark.range(4).selectExpr("string(id) AS k", "if(id = 3, raise_error('lost'), 1) AS v")
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing, "attempt")
     assert content(table.read()) == [("a", 1)]
