@@ -32,6 +32,12 @@ def parse_decimal(text: Column | str) -> Column:
     return finite(F.regexp_extract(text, _DECIMAL, 1).try_cast("double"))
 
 
+def parse_integer(text: Column) -> Column:
+    """A whole number, also if it is written like ``12.0``; null for anything else."""
+    number = text.try_cast("double")
+    return F.coalesce(text.try_cast("int"), F.when(number == F.rint(number), number.try_cast("int")))
+
+
 def first_that_applies(cases: dict[str, Column]) -> Column:
     """The label of the first condition that holds, or null."""
     return F.coalesce(*[F.when(condition, label) for label, condition in cases.items()])

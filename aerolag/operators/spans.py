@@ -2,8 +2,8 @@
 
 Each starts from a timeline with one row per key and instant, and works out the spans of time over
 which the answer stays the same. The large table is then joined to the spans on key and time bucket. It
-is never sorted, grouped or multiplied, each of its rows meets only the few spans of its bucket, and a
-busy key is spread over all its buckets.
+is never sorted, grouped or multiplied, and a busy key is spread over all its buckets. A row meets one span
+per instant in its bucket: a handful for hourly readings, however many rows the timeline was made from.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import DAY, HOUR, floor_to, period_start
-from aerolag.operators.joins import measured
+from aerolag.operators.joins import lookup, measured
 
 DEFAULT_BUCKET = 4 * HOUR
 
@@ -143,7 +143,7 @@ def rows_near(
     buckets = F.explode(_periods(at - reach, at + reach, DEFAULT_BUCKET))
     wanted = others.select(*key, buckets.alias("_bucket")).distinct()
     bucketed = rows.withColumn("_bucket", period_start(time, DEFAULT_BUCKET))
-    return bucketed.join(wanted, [*key, "_bucket"], "left_semi").select(*rows.columns)
+    return lookup(bucketed, wanted, [*key, "_bucket"], "left_semi").select(*rows.columns)
 
 
 def _periods(first: Column, last: Column, width: int) -> Column:

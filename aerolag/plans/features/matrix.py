@@ -51,6 +51,7 @@ class Encoders:
     """Everything that the features learn from training flights."""
 
     def __init__(self, target_encodings: DataFrame, vocabularies: DataFrame) -> None:
+        self._target_encodings = target_encodings
         by_route = target_encodings.where("dimension = 'route'").select("category", "flight_count")
         entries = target_entries(target_encodings).union(route_entries(by_route.toDF("route", "route_freq")))
         self._lookups = Lookups(entries.union(vocabularies), [*CLOSED_DIMENSIONS, MEDIAN, *CLOSED_VOCABULARIES])
@@ -70,6 +71,11 @@ class Encoders:
         """The encoders that were saved in ``output``."""
         return cls(*in_parallel(output.spark, output.table("target_encodings").read, output.table("vocabularies").read))
 
+    def flight_count(self) -> int:
+        """How many flights the encoders were fitted on."""
+        overall = self._target_encodings.where("dimension = 'global'").select("flight_count").collect()
+        return overall[0].flight_count if overall else 0
+
     def add_features(self, flights: DataFrame) -> DataFrame:
         """Add ``features``, a struct of the ``MODEL_FEATURES``, to cleaned flights with weather."""
         encoded = flights

@@ -137,9 +137,8 @@ def train_families(stage: Stage, train: DataFrame, output: Output, *families: st
     spark = output.spark
     members = stage.members(train)
     prefix = f"stage{stage.number}-{uuid.uuid4().hex}"
-    encoders, train_rows = in_parallel(
-        spark, lambda: Encoders.fit(members, Output(spark, output.path(prefix, "encoders"))), members.count
-    )
+    encoders = Encoders.fit(members, Output(spark, output.path(prefix, "encoders")))
+    train_rows = encoders.flight_count()
     label = F.col(stage.label).alias("_label", metadata=_BINARY_LABEL)
     # The trees sample their split points per partition, so a fixed layout makes training repeatable.
     examples = (

@@ -69,6 +69,7 @@ class Cascade:
         """Add the outcome: ``stage`` 1 with ``prediction`` 0, or stage 2 with its verdict.
 
         A failure is data, not an exception: such a flight has an ``error_reason`` and a ``failed_stage``.
+        Both stages score in one pass, which costs less than storing the flights to split them in between.
         """
         delayed, severe = self.delay.predicted() != 0, self.severity.predicted()
         failures = {

@@ -6,10 +6,13 @@ Flights are first reduced to one row per departure time, and each request then f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolag.functions.times import DAY, HOUR, clock_time, period_start
+from aerolag.functions.times import DAY, MINUTE, clock_time, period_start
 from aerolag.operators.joins import within_range_of
 from aerolag.operators.keyed import first_per_key
 from aerolag.operators.running import number_rows
@@ -19,6 +22,14 @@ from aerolag.sources.inputs import read_input
 CITY_PAIR = ["origin_city", "dest_city"]
 
 
+def flights_between(flights: DataFrame, origins: Sequence[str], dests: Sequence[str], day: date) -> DataFrame:
+    """One UTC day's flights from any of some airports to any of others, by departure and airline."""
+    midnight = F.lit(day).cast("timestamp")
+    on_day = (F.col("sched_dep") >= midnight) & (F.col("sched_dep") < midnight + F.expr("INTERVAL 1 DAY"))
+    on_route = F.col("origin").isin(*origins) & F.col("dest").isin(*dests)
+    return flights.where(on_day & on_route).orderBy("sched_dep", "airline_name", "flight_id")
+
+
 def with_cities(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The flights between airports that have a city, with both airports' names and lower-cased cities."""
     places = airports.where(F.isnotnull("city")).select("iata_code", F.lower("city"), "airport_name")
@@ -81,7 +92,7 @@ def city_pair_schedule_board(spark: SparkSession, data_dir: str) -> DataFrame:
         departures.withColumn("dep_date", F.to_date("sched_dep")),
         [*CITY_PAIR, "dep_date"],
         ["sched_dep", "airline_name", "flight_id"],
-        [period_start("sched_dep", HOUR)],
+        [period_start("sched_dep", MINUTE)],
         "position",
     )
     return board.select(

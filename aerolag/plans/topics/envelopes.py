@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.functions.times import HOUR, period_start
+from aerolag.functions.times import MINUTE, period_start
 from aerolag.operators.running import number_rows
 from aerolag.plans.ingest.fetch_plans import CHUNK_DAYS
 from aerolag.sources.inputs import read_input
@@ -30,7 +30,7 @@ def flight_envelopes(
     chunked = flights.withColumn("chunk_start", F.date_sub(day, days_into_chunk))
     series, order = ["origin", "chunk_start"], ["sched_dep", "flight_id"]
     pieces = (
-        number_rows(chunked, series, order, [period_start("sched_dep", HOUR)], "position")
+        number_rows(chunked, series, order, [period_start("sched_dep", MINUTE)], "position")
         .withColumn("record", FLIGHT_RECORD.encode())
         .groupBy(*series, F.floor(F.col("position") / flights_per_message).cast("int").alias("piece_no"))
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.documents import json_records
-from aerolag.functions.text import all_that_apply, finite, first_that_applies
+from aerolag.functions.text import all_that_apply, finite, first_that_applies, parse_integer
 from aerolag.functions.times import ISO_MICROS, ISO_MILLIS, parse_instant
 
 LIVE_FLIGHTS_TOPIC = "flights"
@@ -39,7 +39,7 @@ class Field:
             return parse_instant(text)
         if self.type == "double":
             return finite(text.try_cast("double"))
-        return text.try_cast(self.type)
+        return parse_integer(text) if self.type == "int" else text
 
 
 @dataclass(frozen=True)

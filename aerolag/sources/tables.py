@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 _COMMIT_NAME = re.compile(r"commit-(\d+)-(\d+)-(.*)")
 
+TOPIC_FED_TABLES = ("flights", "weather_hours", "past_predictions")
+
 # Compaction starts once a read would open more commits than this.
 MAX_LIVE_COMMITS = 16
 # The oldest commit is only rewritten when the later ones amount to this share of its bytes.
@@ -189,6 +191,6 @@ class Output:
         Tables that topics feed also record the message that last set each row.
         """
         seed = read_input(self.spark, data_dir, name)
-        if name != "airports":
+        if name in TOPIC_FED_TABLES:
             seed = seed.withColumn("last_message_id", F.lit(None).cast("long"))
         return Table(self.spark, self.path(name), key=KEYS[name], seed=seed)

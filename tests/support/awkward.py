@@ -258,10 +258,12 @@ def _request(random: Random, request_id: int, flights: list[dict]) -> dict:
 
 def _chat(random: Random, flights: list[dict]) -> list[dict]:
     cities = {place["iata_code"]: place["city"] for place in _airports() if place["city"]}
-    bookable = [row for row in flights if row["origin"] in cities and row["dest"] in cities]
+    served = [row for row in flights if row["origin"] in cities and row["dest"] in cities]
+    bookable = [row for row in served if not row["sched_dep"].microsecond]
 
     def dialogue() -> list[str]:
-        row = random.choice([row for row in bookable if now < row["sched_dep"] < now + timedelta(hours=9)] or bookable)
+        today = [row for row in bookable if row["sched_dep"] > now and row["sched_dep"].date() == now.date()]
+        row = random.choice(today or bookable)
         choices = {
             "origin": cities[row["origin"]],
             "dest": cities[row["dest"]].replace(" ", "_"),
@@ -277,8 +279,8 @@ def _chat(random: Random, flights: list[dict]) -> list[dict]:
     strays = ["btn_no", "BTN_YES", "sel_origin", "sel_origin_", "sel_originLagos", "sel_time", "sel_seat_1", "", None]
     scripts = {sender: [] for sender in ("busy", "other", "", None)}
     now, events = DAYS[2], []
-    for number in range(1200):
-        now += timedelta(seconds=random.choice([0, 0, 0, 0, 10, 20, 20, 100, 300] * 4 + [600, 4800]))
+    for number in range(1800):
+        now += timedelta(seconds=random.choice([0, 0, 0, 0, 10, 20, 20, 100] * 30 + [300, 600] * 4 + [4800]))
         sender = random.choice(["busy"] * 6 + list(scripts))
         scripts[sender] = scripts[sender] or dialogue()
         message_id = random.choice([f"m{number}"] * 16 + [f"m{number - random.randrange(12)}", "again", "again", None])

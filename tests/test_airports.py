@@ -10,6 +10,7 @@ import pytest
 from aerolag import jobs
 from aerolag.plans.airports.imports import import_uploads
 from aerolag.plans.serving.places import airports_by_code, airports_in_country
+from aerolag.plans.serving.schedules import flights_between
 from aerolag.sources.inputs import read_input
 from aerolag.sources.tables import Output
 from aerolag.sources.uploads import read_upload_folder
@@ -182,6 +183,14 @@ def test_a_folder_of_files_can_be_imported(spark, odd_dir, tmp_path, out_dir):
     assert [row.airport_name for row in inserted.collect()] == ["Èkó"]
 
 
+def test_flights_between_airports_cover_exactly_one_day(spark, awkward, awkward_dir):
+    day = at("2025-10-31").date()
+    on_route = [row for row in awkward["flights"] if row["origin"] == "LOS" and row["dest"] in ("ABV", "PHC")]
+    expected = sorted((row["sched_dep"], row["airline_name"], row["flight_id"]) for row in on_route)
+    found = flights_between(read_input(spark, awkward_dir, "flights"), ["LOS"], ["ABV", "PHC"], day)
+    assert [row.flight_id for row in found.collect()] == [number for time, _, number in expected if time.date() == day]
+
+
 def test_airports_are_found_by_code_and_by_country(spark, odd_dir):
     airports = read_input(spark, odd_dir, "airports")
     assert [row.city for row in airports_by_code(airports, "KAN", "los").collect()] == ["Kano"]

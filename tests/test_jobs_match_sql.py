@@ -1,11 +1,13 @@
 """Every job that SQL can state gives the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from aerolag import jobs
 from aerolag.operators.joins import BROADCAST_LIMIT_SETTING
 from aerolag.statements import statement_names
-from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.data import write_tables
 
 STATED_JOBS = sorted(set(jobs.__all__) & set(statement_names()))
@@ -24,23 +26,46 @@ REPRESENTATIVE_JOBS = [
     "tracked_departure_match",
 ]
 
+CASES = [
+    *[(folder, name) for folder in ("awkward_dir", "small_dir") for name in STATED_JOBS],
+    *[("empty_dir", name) for name in REPRESENTATIVE_JOBS],
+    *[("untrained_dir", name) for name in ("model_feature_matrix", "route_frequency", "smoothing_strength_search")],
+]
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    expected = sql_rows(awkward_dir, name)
-    assert expected
-    assert_same_rows(getattr(jobs, name)(spark, awkward_dir), expected)
 
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("name", REPRESENTATIVE_JOBS)
-def test_on_sample_data(spark, small_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, small_dir), sql_rows(small_dir, name))
 
+@pytest.fixture(scope="module")
+def untrained_dir(spark, awkward, tmp_path_factory):
+    """No flight departs before the split."""
+    late = [row for row in awkward["flights"] if row["sched_dep"].month == 12]
+    return write_tables(tmp_path_factory.mktemp("untrained"), flights=late, weather_hours=awkward["weather_hours"])
 
-@pytest.mark.parametrize("name", REPRESENTATIVE_JOBS)
-def test_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path)
-    assert_same_rows(getattr(jobs, name)(spark, data_dir), sql_rows(data_dir, name))
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, started together: on so few rows, a job alone leaves most cores idle."""
+
+    def run(data_dir, name):
+        return rows_of(getattr(jobs, name)(spark, data_dir))
+
+    selected = [item.callspec.params for item in request.session.items if item.function is test_same_rows_as_sql]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (case["folder"], case["name"]): pool.submit(run, request.getfixturevalue(case["folder"]), case["name"])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("folder", "name"), CASES)
+def test_same_rows_as_sql(request, results, folder, name):
+    expected = sql_rows(request.getfixturevalue(folder), name)
+    assert expected or folder != "awkward_dir"
+    assert_same_rows(results[folder, name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ["model_feature_matrix", "historical_backfill_merge", "weather_lookback_5h"])

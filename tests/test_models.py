@@ -5,20 +5,23 @@ from datetime import timedelta
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from aerolag import jobs
 from aerolag.plans.features.matrix import MODEL_FEATURES, feature_values
-from aerolag.plans.flights.labels import SPLIT_AT, held_out_flights
+from aerolag.plans.flights.labels import SPLIT_AT, held_out_flights, training_flights
 from aerolag.plans.models.evaluation import threshold_for_recall
-from aerolag.plans.models.stages import DELAY_STAGE, SEVERITY_STAGE, STAGES, StageModel
+from aerolag.plans.models.stages import DELAY_STAGE, SEVERITY_STAGE, STAGES, StageModel, train_stage
 from aerolag.plans.models.training import held_out_scores
+from aerolag.plans.scoring.cascade import Cascade
+from aerolag.plans.scoring.imported import ImportedScorer
 from aerolag.plans.weather.matching import read_flights_with_weather
 from aerolag.sources.tables import Output
 from aerolag.sources.topics import TopicLog
 from tests.support.compare import area_under_roc, assert_same_rows, rows_of, sql_rows
-from tests.support.data import at, flight, read_rows, write_tables
+from tests.support.data import at, flight, read_rows, reading, write_tables
 
 KEY = ("flight_number", "sched_dep", "origin", "dest")
 
@@ -177,6 +180,45 @@ def test_each_backtest_quarter_learns_from_earlier_flights_only(spark, medium_di
     assert area_under_roc([row for row in rows if row["train_rows"] >= 1000], "is_delayed", "delay_score") >= 0.68
 
 
+def test_a_planted_weather_effect_is_learned_and_survives_saving(spark, tmp_path, out_dir):
+    random = Random(2)
+    hours = [SPLIT_AT + timedelta(hours=offset) for offset in range(-600, 200)]
+    winds = [random.choice([5.0, 20.0, 70.0]) for _ in hours]
+    airlines = ["QUILL AIR", "", " QUILL AIR", "ÉTÉ JET"]
+    data_dir = write_tables(
+        tmp_path,
+        weather_hours=[reading(number, hour, wind_speed=winds[number]) for number, hour in enumerate(hours)],
+        flights=[
+            flight(number, hour, airline_name=random.choice(airlines), delay_min=40 if winds[number] > 50 else -2)
+            for number, hour in enumerate(hours)
+        ],
+    )
+    flights = read_flights_with_weather(spark, data_dir)
+    model = train_stage(DELAY_STAGE, training_flights(flights), Output(spark, out_dir))
+    with pytest.raises(FileNotFoundError):
+        StageModel.load(DELAY_STAGE, model.output)
+    model.save()
+    fresh = rows_of(held_out_scores(model, held_out_flights(flights)))
+    assert [row["prediction"] == row["is_delayed"] for row in fresh] == [True] * 200
+    assert_same_rows(held_out_scores(StageModel.load(DELAY_STAGE, model.output), held_out_flights(flights)), fresh)
+
+
+def test_an_imported_model_gets_the_features_in_order_and_may_fail_on_a_flight(spark, model_dir, held_out):
+    wind = MODEL_FEATURES.index("origin_wind_speed_kmph")
+
+    def load():
+        return lambda features: np.where(features[:, wind] > 50, np.nan, features[:, wind] / 50)
+
+    trained = Cascade.load(Output(spark, model_dir))
+    outcomes = Cascade(ImportedScorer(DELAY_STAGE, trained.delay.encoders, load), trained.severity).apply(held_out)
+    speed = F.zeroifnull("origin_weather.wind_speed_kmph")
+    assert set(outcomes.select(speed >= 25, speed > 50, "stage", "error_reason").collect()) == {
+        (False, False, 1, None),
+        (True, False, 2, None),
+        (True, True, None, "no_delay_verdict"),
+    }
+
+
 def test_training_copes_with_one_class_and_with_nothing_to_learn(spark, tmp_path):
     flights = [flight(1, at("2025-01-01"), delay_min=3), flight(2, at("2025-12-01"), delay_min=90)]
     report = rows_of(jobs.two_stage_model_training(spark, write_tables(tmp_path, flights=flights)).orderBy("stage"))
