@@ -18,19 +18,19 @@ from pyspark.sql import functions as F
 class Running:
     """An aggregate of ``value`` whose results for two stretches can be combined."""
 
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
+    value: Column
+    aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def total(value: Column | str) -> Running:
-    """The running sum, which is 0 before the first value."""
-    return Running(value, F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
+def total(expression: str) -> Running:
+    """The sum of an SQL expression; 0 without any value."""
+    return Running(F.expr(expression), F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
 
 
-def maximum(value: Column | str) -> Running:
-    """The running maximum, which is null before the first value."""
-    return Running(value, F.max, F.greatest)
+def maximum(expression: str) -> Running:
+    """The maximum of an SQL expression; null without any value."""
+    return Running(F.expr(expression), F.max, F.greatest)
 
 
 def preceding(
@@ -66,7 +66,7 @@ def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], blocks: Sequence[Column], name: str
 ) -> DataFrame:
     """Add the column ``name``, which numbers each group's rows from 0 in ``order``."""
-    return running_before(rows, group, order, blocks, {name: total(F.lit(1))})
+    return running_before(rows, group, order, blocks, {name: total("1")})
 
 
 def id_blocks(column: str) -> list[Column]:
@@ -122,7 +122,7 @@ def _accumulate(
         group,
         _rows_before([block]),
         [F.col(name) for name in coarser],
-        {carried[name]: replace(each, value=carried[name]) for name, each in aggregates.items()},
+        {carried[name]: replace(each, value=F.col(carried[name])) for name, each in aggregates.items()},
     )
     combined = {name: each.combine(F.col(carried[name]), F.col(name)) for name, each in aggregates.items()}
     joined = join_summaries(blocked.withColumns(over([*group, block])), earlier_blocks.drop(*coarser), [*group, block])

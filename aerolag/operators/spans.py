@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.times import DAY, HOUR, floor_to, period_start
 from aerolag.operators.joins import lookup, measured
+from aerolag.operators.running import Running
 
 DEFAULT_BUCKET = 4 * HOUR
 
@@ -83,32 +84,40 @@ def nearest_spans(timeline: DataFrame, key: Sequence[str], time: str, tolerance:
 
 
 def window_spans(
-    timeline: DataFrame, key: Sequence[str], time: str, before: int, after: int, aggregates: Mapping[str, Column]
+    timeline: DataFrame, key: Sequence[str], time: str, before: int, after: int, aggregates: Mapping[str, Running]
 ) -> Spans:
     """``aggregates`` over the rows from ``before`` a moment to ``after`` it, inclusive, for every moment.
 
-    The aggregates must skip nulls, as ``count(time)`` does and ``count("*")`` does not. Moments whose
-    window is empty may have no span.
+    The result only changes when a row enters the window or leaves it. In blocks as long as the window, it
+    is what has entered in this block combined with what has yet to leave in it. That takes two running
+    aggregates, however many rows a window holds. Moments whose window is empty may have no span.
     """
-    at = F.unix_micros(time)
-    values = [name for name in timeline.columns if name not in key]
-    # The result only changes when a row enters the window or has just left it.
-    entering = F.struct((at - after).alias("_change"), F.struct(*values).alias("_row"))
-    leaving = F.struct((at + (before + 1)).alias("_change"), F.lit(None).alias("_row"))
-    changes = (
-        _in_days(timeline, at - after, at + before)
-        .select(*key, "_block", F.inline(F.array(entering, leaving)))
-        .select(*key, "_block", "_change", "_row.*")
-    )
-    ordered = Window.partitionBy(*key, "_block").orderBy("_change")
-    inside = ordered.rangeBetween(-(before + after), 0)
-    results = changes.select(
-        *key,
-        F.greatest("_change", "_block").alias("_first"),
-        (F.least(F.lead("_change").over(ordered), F.col("_block") + DAY) - 1).alias("_last"),
-        *[value.over(inside).alias(name) for name, value in aggregates.items()],
+    width = before + after + 1
+    enters = F.unix_micros(time) - after
+    # The third change gives the block in which a row leaves a span from its very start.
+    changes = F.posexplode(F.array(enters, enters + width, floor_to(enters + width, width))).alias("_kind", "_first")
+    block = Window.partitionBy(*key, "_bucket")
+    forward = block.orderBy("_first")
+    so_far = forward.rangeBetween(Window.unboundedPreceding, 0)
+    to_come = block.orderBy(F.desc("_first")).rangeBetween(Window.unboundedPreceding, -1)
+    entering, leaving = F.col("_kind") == 0, F.col("_kind") == 1
+
+    def inside(each: Running) -> Column:
+        entered = each.aggregate(F.when(entering, each.value)).over(so_far)
+        return each.combine(each.aggregate(F.when(leaving, each.value)).over(to_come), entered)
+
+    pieces = (
+        timeline.select("*", changes)
+        .withColumn("_bucket", floor_to(F.col("_first"), width))
+        .select(
+            *key,
+            "_bucket",
+            "_first",
+            (F.coalesce(F.lead("_first").over(forward), F.col("_bucket") + width) - 1).alias("_last"),
+            *[inside(each).alias(name) for name, each in aggregates.items()],
+        )
     )
-    return Spans.of(results, key, F.col("_first"), F.col("_last"))
+    return Spans(pieces.where("_first <= _last"), tuple(key), width)
 
 
 def upcoming_spans(timeline: DataFrame, key: Sequence[str], time: str, per: Sequence[str] = ()) -> Spans:

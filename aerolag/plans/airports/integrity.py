@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.sources.inputs import read_input
+from aerolag.sources.inputs import TABLES_WITH_COPIES, read_input
 
 # Per table, its columns that point to an airport, and the airport column that each points to.
 AIRPORT_LINKS = {
@@ -16,8 +16,6 @@ AIRPORT_LINKS = {
     "tracked_flights": {"orig_iata": "iata_code", "dest_iata": "iata_code"},
 }
 
-_TABLES_WITH_COPIES = ("tracked_flights",)
-
 
 def airport_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unknown airport code per column, with how many rows hold it and the first of them."""
@@ -31,7 +29,7 @@ def airport_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
             f"stack({len(links)}, {', '.join(links)}) AS (source_column, target, airport_code)",
         )
         unknown = codes.where(F.isnotnull("airport_code")).join(known, ["target", "airport_code"], "left_anti")
-        return unknown.distinct() if table in _TABLES_WITH_COPIES else unknown
+        return unknown.distinct() if table in TABLES_WITH_COPIES else unknown
 
     return (
         reduce(DataFrame.union, map(unknown_codes, AIRPORT_LINKS))

@@ -113,7 +113,7 @@ class StageModel:
         if self.classifier is not None:
             self.classifier.save(self.output.path(self.manifest.classifier))
         draft = SharedPath(self.output.spark, self.output.path(f"_manifest-{uuid.uuid4().hex}"))
-        draft.create(json.dumps(asdict(self.manifest), indent=2))
+        draft.create_if_absent(json.dumps(asdict(self.manifest), indent=2))
         draft.rename(self.output.path(f"stage{self.stage.number}-{len(_manifests(self.stage, self.output)):06d}.json"))
 
     @classmethod

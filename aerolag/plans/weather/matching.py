@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.times import HOUR, SECOND, whole_units_between
 from aerolag.functions.weather import rain_intensity, weather_index
+from aerolag.operators.running import maximum, total
 from aerolag.operators.spans import Spans, nearest_spans, window_spans
 from aerolag.plans.flights.cleaning import clean_flights, is_domestic
 from aerolag.plans.weather.series import (
@@ -118,16 +119,22 @@ def weather_lookback_5h(spark: SparkSession, data_dir: str, *, hours: int = 5) -
     """Wind and rain at each stored flight's origin in the hours up to departure; later weather never counts."""
     series = fill_readings(read_readings(spark, data_dir)).select(*READING_KEY, "wind_speed_kmph", "precip_mm")
     summary = {
-        "reading_count": F.count("observed_at"),
-        "latest_observed_at": F.max("observed_at"),
-        "wind_mean": F.avg("wind_speed_kmph"),
-        "wind_max": F.max("wind_speed_kmph"),
-        "precip_sum": F.sum("precip_mm"),
-        "precip_max": F.max("precip_mm"),
+        "readings": total("1"),
+        "latest_observed_at": maximum("observed_at"),
+        "wind_sum": total("wind_speed_kmph"),
+        "winds": total("nvl2(wind_speed_kmph, 1, 0)"),
+        "wind_max": maximum("wind_speed_kmph"),
+        "precip_total": total("precip_mm"),
+        "precip_max": maximum("precip_mm"),
     }
     recent = window_spans(series, ["iata_code"], "observed_at", hours * HOUR, 0, summary).measured()
-    return (
-        recent.join_to(read_input(spark, data_dir, "flights"), "sched_dep", key=["origin"])
-        .fillna({"reading_count": 0})
-        .select("flight_id", *summary, rain_intensity("precip_max").alias("rain_intensity"))
+    return recent.join_to(read_input(spark, data_dir, "flights"), "sched_dep", key=["origin"]).select(
+        "flight_id",
+        F.zeroifnull("readings").alias("reading_count"),
+        "latest_observed_at",
+        F.try_divide("wind_sum", "winds").alias("wind_mean"),
+        "wind_max",
+        F.when(F.isnotnull("precip_max"), F.col("precip_total")).alias("precip_sum"),
+        "precip_max",
+        rain_intensity("precip_max").alias("rain_intensity"),
     )

@@ -47,8 +47,10 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
-        """Write a new file; an existing one is an error."""
+    def create_if_absent(self, text: str) -> None:
+        """Write a new file; an existing one is left as it is."""
+        if self.exists():
+            return
         stream = self._system.create(self._path, False)
         try:
             stream.write(text.encode())

@@ -71,6 +71,9 @@ KEYS = {
     "past_predictions": PREDICTION_KEY,
 }
 
+# In these tables a row may be repeated; in all others, the first column is unique.
+TABLES_WITH_COPIES = ("tracked_flights", "topic_messages", "chat_events")
+
 _BYTES_PER_CORE = 16 * 1024 * 1024
 
 
@@ -84,13 +87,21 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def input_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes whenever one of the table's files does. No file is opened."""
+    files = spark.read.format("binaryFile").load(input_path(data_dir, name))
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_input``, for heavy work per row: a lone file too small to occupy all cores is dealt out to them."""
     rows = read_input(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     path = SharedPath(spark, input_path(data_dir, name))
-    is_small_file = path.is_file() and path.size() < cores * _BYTES_PER_CORE
-    return rows.repartition(cores, rows.columns[0]) if is_small_file else rows
+    if not path.is_file() or path.size() >= cores * _BYTES_PER_CORE:
+        return rows
+    # Hashing a unique id is cheaper than dealing rows in turn, but would keep copies together.
+    return rows.repartition(cores) if name in TABLES_WITH_COPIES else rows.repartition(cores, rows.columns[0])
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -20,9 +20,7 @@ _EPOCH_MILLIS = re.compile(r"\s*[+-]?[0-9]{1,15}\s*")
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a marker file, unless an earlier attempt already did."""
-    marker = SharedPath(spark, path)
-    if not marker.exists():
-        marker.create(text)
+    SharedPath(spark, path).create_if_absent(text)
 
 
 class Marker:
@@ -52,5 +50,5 @@ class Marker:
     def clear(self) -> None:
         """Record that the marked batch has been handled."""
         if self.millis is not None:
-            self._receipt.create("")
+            self._receipt.create_if_absent("")
             self.millis = None

@@ -28,6 +28,7 @@ from aerolag.sources.scratch import shared_root
 log = logging.getLogger(__name__)
 
 _COMMIT_NAME = re.compile(r"commit-(\d+)-(\d+)-(.*)")
+_KEY_FILE = "_key"
 
 TOPIC_FED_TABLES = ("flights", "weather_hours", "past_predictions")
 
@@ -125,11 +126,15 @@ class Table:
         commits = self.commits()
         if repeated := [commit for commit in commits if tag and commit.tag == tag]:
             return self._scan(repeated)
+        if self.key and not commits:
+            SharedPath(self.spark, join(self.folder, _KEY_FILE)).create_if_absent(" ".join(self.key))
         if commits or self._seed is None:
             staged = self._stage(rows)
         else:
             copy, staged = in_parallel(self.spark, lambda: self._stage(self._seed), lambda: self._stage(rows))
             commits = [self._reveal(copy, Commit(0, 0))]
+        if self.commits() != commits:
+            raise RuntimeError(f"another job wrote to {self.folder} in the meantime; this write was not applied")
         version = commits[-1].last + 1 if commits else 0
         return self._scan([self._reveal(staged, Commit(0 if replace else version, version, tag))])
 
@@ -148,13 +153,18 @@ class Table:
 
     def _merge(self, commits: Sequence[Commit]) -> DataFrame:
         oldest, *later = commits
-        if not self.key or not later:
+        key = later and (self.key or self._saved_key())
+        if not key:
             return self._scan(commits)
         changes = self._scan(later)
         if len(later) > 1:
             versions = [self._scan([commit]).withColumn("_version", F.lit(commit.last)) for commit in later]
-            changes = last_per_key(reduce(DataFrame.union, versions), self.key, ["_version"]).drop("_version")
-        return changes.unionByName(self._scan([oldest]).join(changes, self.key, "left_anti"))
+            changes = last_per_key(reduce(DataFrame.union, versions), key, ["_version"]).drop("_version")
+        return changes.unionByName(self._scan([oldest]).join(changes, key, "left_anti"))
+
+    def _saved_key(self) -> list[str]:
+        file = SharedPath(self.spark, join(self.folder, _KEY_FILE))
+        return file.read_text().split() if file.exists() else []
 
 
 def _live(commits: Sequence[Commit]) -> list[Commit]:

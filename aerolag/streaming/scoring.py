@@ -42,10 +42,9 @@ def stream_cascade_scoring(
     outcomes = output.table("stream_outcomes", _OUTCOMES_SCHEMA)
 
     def current_weather() -> Spans:
-        readings = read_readings(spark, data_dir)
-        version = sha256(repr([sorted(readings.inputFiles()), list(cascade.weather_features)]).encode()).hexdigest()
-        weather = domestic_weather(readings, cascade.weather_features)
-        return replace(weather, pieces=sized(derived.replace(weather.pieces, tag=version)))
+        version = repr([input_version(spark, data_dir, "weather_hours"), *cascade.weather_features])
+        weather = domestic_weather(read_readings(spark, data_dir), cascade.weather_features)
+        return replace(weather, pieces=sized(derived.replace(weather.pieces, sha256(version.encode()).hexdigest())))
 
     def score(messages: DataFrame, tag: str) -> None:
         scored = cascade.apply(attach_weather(clean_flights(decode(messages, SCHEDULE_RECORD)), current_weather()))

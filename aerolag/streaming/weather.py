@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.weather import plausible_wind
 from aerolag.operators.joins import measured, within_range_of
+from aerolag.operators.running import total
 from aerolag.operators.spans import rows_near, window_spans
 from aerolag.plans.scoring.live import usable_weather
 from aerolag.plans.weather.matching import MATCH_TOLERANCE, nearest_weather
@@ -82,8 +83,8 @@ def stream_weather_features(
 
 def match_readings(flights: DataFrame, readings: DataFrame) -> DataFrame:
     """Each flight with the number of readings in reach of its departure, and the values of the nearest."""
-    times, in_reach = readings.select(*READING_KEY), {"candidate_count": F.count("observed_at")}
-    counts = window_spans(times, ["iata_code"], "observed_at", MATCH_TOLERANCE, MATCH_TOLERANCE, in_reach)
+    in_reach = {"candidate_count": total("1")}
+    counts = window_spans(readings, ["iata_code"], "observed_at", MATCH_TOLERANCE, MATCH_TOLERANCE, in_reach)
     nearest = nearest_weather(readings.select(*READING_KEY, *_MATCHED_MEASURES))
     for spans in in_parallel(flights.sparkSession, counts.measured, nearest.measured):
         flights = spans.join_to(flights, "sched_dep", key=["origin"])

@@ -92,7 +92,7 @@ def test_window_aggregates_include_both_ends(spark, before, after):
     random = Random(before)
     times, probes = moments(random, 70, 60), moments(random, 400, 100)
     timeline = spark.createDataFrame([("a", time) for time in times], "k string, t timestamp")
-    spans = window_spans(timeline, ["k"], "t", before * HOUR, after * HOUR, {"n": F.count("t"), "latest": F.max("t")})
+    spans = window_spans(timeline, ["k"], "t", before * HOUR, after * HOUR, {"n": total("1"), "latest": maximum("t")})
     expected = []
     for probe in probes:
         inside = [time for time in times if -timedelta(hours=before) <= time - probe <= timedelta(hours=after)]

@@ -29,7 +29,7 @@ def test_later_rows_replace_earlier_ones_by_key(spark, out_dir):
     assert content(table.read()) == [("a", 0), ("b", 0), ("c", 0)]
     table.add(pairs(spark, b=1, c=1))
     table.add(pairs(spark, c=2, d=2))
-    assert content(Table(spark, out_dir, key=["k"]).read()) == [("a", 0), ("b", 1), ("c", 2), ("d", 2)]
+    assert content(Table(spark, out_dir).read()) == [("a", 0), ("b", 1), ("c", 2), ("d", 2)]
 
 
 def test_without_a_key_rows_add_up_until_replaced(spark, out_dir):
@@ -62,6 +62,19 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, out_dir):
     assert not table.has("attempt")
 
 
+def test_a_second_writer_is_refused_instead_of_being_lost(spark, out_dir, monkeypatch):
+    slow, quick = Table(spark, out_dir), Table(spark, out_dir)
+
+    def stage_while_the_other_commits(rows, stage=slow._stage):
+        quick.add(pairs(spark, quick=1), "quick")
+        return stage(rows)
+
+    monkeypatch.setattr(slow, "_stage", stage_while_the_other_commits)
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.add(pairs(spark, slow=1), "slow")
+    assert content(quick.read()) == [("quick", 1)]
+
+
 def test_reading_a_table_that_was_never_saved_is_an_error(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         Output(spark, out_dir).table("absent").read()
