@@ -64,9 +64,9 @@ def flag_known(rows: DataFrame, value: Column, known: DataFrame, flag: str) -> D
 def within_range_of(column: str, other: DataFrame, other_column: str | None = None, margin: int = 0) -> Column:
     """Whether a time lies between the least and greatest in ``other``, widened by ``margin`` microseconds.
 
-    As a filter ahead of a join, this reaches the scan and skips the row groups of all other times.
+    The two bounds are fetched now. As constants they reach every scan below the filter, which then skips
+    the row groups of all other times.
     """
     times = F.unix_micros(other_column or column)
-    least = other.agg(F.timestamp_micros(F.min(times) - margin)).scalar()
-    greatest = other.agg(F.timestamp_micros(F.max(times) + margin)).scalar()
-    return F.col(column).between(least, greatest)
+    bounds = other.agg(F.min(times) - margin, F.max(times) + margin).first()
+    return F.col(column).between(*[F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds])

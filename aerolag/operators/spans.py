@@ -2,8 +2,8 @@
 
 Each starts from a timeline with one row per key and instant, and works out the spans of time over
 which the answer stays the same. The large table is then joined to the spans on key and time bucket. It
-is never sorted, grouped or multiplied, and a busy key is spread over all its buckets. A row meets one span
-per instant in its bucket: a handful for hourly readings, however many rows the timeline was made from.
+is never sorted, grouped or multiplied, and a busy key is spread over all its buckets. A row is compared
+with one span per instant in its bucket, which for hourly readings is a handful.
 """
 
 from __future__ import annotations

@@ -67,9 +67,15 @@ def message_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None
 def flight_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incoming flight records are left after each cleaning rule, per topic and publishing day."""
     filtered_fields = FLIGHT_RECORD.only(["airline_name", "origin", "dest", "sched_dep"])
-    records = decode(read_messages(spark, data_dir), filtered_fields)
+    records = decode(read_spread(spark, data_dir, "topic_messages"), filtered_fields)
     rules = cleaning_rules()
-    left = zip(rules, accumulate(rules.values(), and_), strict=True)
-    return records.groupBy("topic", F.to_date("published_at").alias("published_on")).agg(
-        F.count("*").alias("record_count"), *[F.count_if(passed).alias(f"after_{rule}_filter") for rule, passed in left]
+    names = ["record_count", *[f"after_{rule}_filter" for rule in rules]]
+    left = zip(names, accumulate(rules.values(), and_, initial=F.lit(True)), strict=True)
+    # Copies of a message multiply all its counts alike. Dividing them out spares the payloads a shuffle.
+    copies = F.count_if(F.col("record_pos") == 0).alias("copies")
+    return (
+        records.groupBy("topic", F.to_date("published_at").alias("published_on"), "message_id")
+        .agg(copies, *[F.count_if(passed).alias(name) for name, passed in left])
+        .groupBy("topic", "published_on")
+        .agg(*[F.expr(f"sum({name} DIV copies) AS {name}") for name in names])
     )

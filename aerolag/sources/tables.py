@@ -153,7 +153,7 @@ class Table:
 
     def _merge(self, commits: Sequence[Commit]) -> DataFrame:
         oldest, *later = commits
-        key = later and (self.key or self._saved_key())
+        key = (self.key or self._saved_key()) if later else []
         if not key:
             return self._scan(commits)
         changes = self._scan(later)

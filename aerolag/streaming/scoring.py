@@ -15,6 +15,7 @@ from aerolag.plans.scoring.cascade import OUTCOME_COLUMNS, RULE_CASCADE, Cascade
 from aerolag.plans.scoring.live import SCHEDULE_RECORD
 from aerolag.plans.weather.matching import attach_weather, domestic_weather
 from aerolag.plans.weather.series import read_readings
+from aerolag.sources.inputs import input_version
 from aerolag.sources.messages import ARRIVAL, decode
 from aerolag.sources.tables import Output
 from aerolag.streaming.runner import CATCH_UP, Pace, consume_topics

@@ -50,7 +50,8 @@ def repair_features(features: DataFrame, readings: DataFrame, changed: DataFrame
     fill and the rolling values need from them.
     """
     since = measured(changed.groupBy("iata_code").agg(F.min("observed_at").alias("since")))
-    affected = readings.where(F.col("observed_at") >= since.agg(F.min("since")).scalar()).join(since, "iata_code")
+    earliest = F.lit(since.agg(F.min(F.unix_micros("since"))).first()[0]).cast("long")
+    affected = readings.where(F.col("observed_at") >= F.timestamp_micros(earliest)).join(since, "iata_code")
     # Spark applies this limit in every task before it shuffles.
     recency = F.row_number().over(Window.partitionBy("iata_code").orderBy(F.desc("observed_at")))
     lead_in = (

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from aerolag import jobs
 from aerolag.functions.times import HOUR
-from aerolag.operators.joins import BROADCAST_LIMIT_SETTING, lookup, measured
+from aerolag.operators.joins import BROADCAST_LIMIT_SETTING, lookup, measured, within_range_of
 from aerolag.operators.spans import nearest_spans
+from aerolag.sources.tables import Table
 from tests.support.compare import final_plan
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -58,6 +59,18 @@ def test_weather_features_read_and_shuffle_the_readings_once(spark, awkward_dir,
     assert "ReusedExchange" in plan
 
 
+def test_a_time_range_reaches_every_commit_of_an_upserted_table(spark, skewed, out_dir, settings, capsys):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    rows = skewed.select("t", "k").distinct()
+    table = Table(spark, out_dir, key=["t"], seed=rows)
+    for _ in range(2):
+        table.add(rows)
+    table.read().where(within_range_of("t", rows.where("k = 7"))).explain()
+    scans = re.findall(r"FileScan.*", capsys.readouterr().out)
+    assert scans
+    assert all("GreaterThanOrEqual(t," in scan for scan in scans)
+
+
 def test_cleaning_is_pushed_into_a_pruned_scan(spark, awkward_dir, settings, capsys):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(jobs.labelled_flight_split(spark, awkward_dir), capsys)
