@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,9 @@ _OPTION_TYPES: dict[str, dict[str, Any]] = {
     "Sequence[int]": {"type": int, "nargs": "+"},
 }
 
+# The parameters through which a job is told the time.
+_PRESENT = ("now", "run_time")
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aerolag", description="Flight-delay data jobs on Apache Spark.")
@@ -67,15 +70,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
+        option = f"--{parameter.name.replace('_', '-')}"
         if parameter.name == "pace":
             command.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
             command.add_argument("--interval", help='keep running, with a micro-batch every "30 seconds" or the like')
         elif parameter.name == "cascade":
             command.add_argument("--model-dir", help="score with these trained models, not the weather baseline")
+        elif parameter.name in _PRESENT:
+            command.add_argument(option, type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
         else:
             required = parameter.default is parameter.empty
             command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+                option,
                 required=required,
                 help=None if required or not parameter.default else f"default: {parameter.default}",
                 **_OPTION_TYPES[parameter.annotation.removesuffix(" | None")],

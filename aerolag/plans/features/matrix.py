@@ -71,10 +71,10 @@ class Encoders:
         """The encoders that were saved in ``output``."""
         return cls(*in_parallel(output.spark, output.table("target_encodings").read, output.table("vocabularies").read))
 
-    def flight_count(self) -> int:
-        """How many flights the encoders were fitted on."""
-        overall = self._target_encodings.where("dimension = 'global'").select("flight_count").collect()
-        return overall[0].flight_count if overall else 0
+    def fitted_on(self) -> tuple[int, int]:
+        """How many flights, and how many pairs of airline and route, the encoders were fitted on."""
+        pairs = self._target_encodings.where("dimension = 'route_airline'")
+        return tuple(pairs.agg(F.zeroifnull(F.sum("flight_count")), F.count("*")).first())
 
     def add_features(self, flights: DataFrame) -> DataFrame:
         """Add ``features``, a struct of the ``MODEL_FEATURES``, to cleaned flights with weather."""

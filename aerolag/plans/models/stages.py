@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.plans.features.matrix import MODEL_FEATURES, Encoders, check_features, feature_values
+from aerolag.plans.features.target_encoding import TARGET_FEATURES
 from aerolag.session import in_parallel
 from aerolag.sources.files import SharedPath
-from aerolag.sources.scratch import cached, new_folder, shared_root
+from aerolag.sources.scratch import checkpointed, new_folder
 from aerolag.sources.tables import Output
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,10 @@ FAMILIES = {
 }
 SHARED_SETTINGS = {"minInstancesPerNode": 50, "seed": 7}
 
+# A training flight's own delay is part of its airline and route's mean. With fewer flights per pair than
+# this, trees learn that echo and do worse on new flights, so they are kept from splitting on the mean.
+MIN_FLIGHTS_PER_PAIR = 100
+
 # Training makes many short passes, so a partition should be worth a task and still fit in memory.
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
@@ -138,19 +143,20 @@ def train_families(stage: Stage, train: DataFrame, output: Output, *families: st
     members = stage.members(train)
     prefix = f"stage{stage.number}-{uuid.uuid4().hex}"
     encoders = Encoders.fit(members, Output(spark, output.path(prefix, "encoders")))
-    train_rows = encoders.flight_count()
+    train_rows, pairs = encoders.fitted_on()
+    featured = encoders.add_features(members)
+    if train_rows < MIN_FLIGHTS_PER_PAIR * pairs:
+        constant = F.col("features").withField(TARGET_FEATURES["route_airline"], F.lit(0.0))
+        featured = featured.withColumn("features", constant)
     label = F.col(stage.label).alias("_label", metadata=_BINARY_LABEL)
     # The trees sample their split points per partition, so a fixed layout makes training repeatable.
-    examples = (
-        encoders.add_features(members)
-        .select("flight_id", label, feature_values().alias("numbers"))
+    # Without the checkpoint, every task of the many passes would also carry the whole feature plan.
+    examples = checkpointed(
+        featured.select("flight_id", label, feature_values().alias("numbers"))
         .repartition(_partitions(train_rows, spark.sparkContext.defaultParallelism), "flight_id")
         .sortWithinPartitions("flight_id")
         .select("_label", array_to_vector(F.col("numbers")).alias("_vector"))
     )
-    # Boosting cuts its own lineage with reliable checkpoints, provided that their folder is set.
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
 
     def fit(family: str) -> StageModel:
         manifest = Manifest(family, f"{prefix}/encoders", f"{prefix}/{family}" if train_rows else None, train_rows)
@@ -158,8 +164,7 @@ def train_families(stage: Stage, train: DataFrame, output: Output, *families: st
 
     if not train_rows:
         log.warning("Stage %d has no training flights and will score every flight 0", stage.number)
-    with cached(examples):
-        return in_parallel(spark, *[partial(fit, family) for family in families])
+    return in_parallel(spark, *[partial(fit, family) for family in families])
 
 
 def train_stage(stage: Stage, train: DataFrame, output: Output) -> StageModel:

@@ -33,6 +33,8 @@ TUNING_SETTINGS = {
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark removes a checkpoint of its own once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has several hundred generated classes; a class loader per stream would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",

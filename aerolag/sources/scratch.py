@@ -47,6 +47,14 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return written, written.count()
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` with a reliable checkpoint, which also keeps their partitions and order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep what is materialized inside the block in a new folder, and remove that folder afterwards."""
