@@ -3,7 +3,7 @@
 Each starts from a timeline with one row per key and instant, and works out the spans of time over
 which the answer stays the same. The large table is then joined to the spans on key and time bucket. It
 is never sorted, grouped or multiplied, and a busy key is spread over all its buckets. A row is compared
-with one span per instant in its bucket, which for hourly readings is a handful.
+only with the spans of its bucket, and ``Spans.measured`` cuts the buckets of a dense timeline finer.
 """
 
 from __future__ import annotations
@@ -15,11 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import DAY, HOUR, floor_to, period_start
-from aerolag.operators.joins import lookup, measured
+from aerolag.operators.joins import lookup, measured, sized
 from aerolag.operators.running import Running
+from aerolag.session import in_parallel
+from aerolag.sources.scratch import materialize
 
 DEFAULT_BUCKET = 4 * HOUR
 
+# A bucket with more spans than this is cut into equal cells, each holding about the second number.
+CROWDED_BUCKET = 64
+SPANS_PER_CELL = 8
+
 
 @dataclass(frozen=True)
 class Spans:
@@ -28,6 +34,7 @@ class Spans:
     pieces: DataFrame
     key: tuple[str, ...]
     bucket: int
+    cell_widths: DataFrame | None = None
 
     @classmethod
     def of(
@@ -43,8 +50,23 @@ class Spans:
         return cls(pieces, tuple(key), bucket)
 
     def measured(self) -> Spans:
-        """The same spans, computed once and broadcast if they are small enough."""
-        return replace(self, pieces=measured(self.pieces))
+        """The same spans, computed once, with crowded buckets cut finer, and broadcast if they are small enough.
+
+        The spans of a key must not overlap.
+        """
+        pieces, bucket = materialize(self.pieces), [*self.key, "_bucket"]
+        crowded = pieces.groupBy(*bucket).count().where(F.col("count") > CROWDED_BUCKET)
+        as_they_are, roomy = in_parallel(pieces.sparkSession, lambda: sized(pieces), crowded.isEmpty)
+        if roomy:
+            return replace(self, pieces=as_they_are)
+
+        width = F.ceil(self.bucket * SPANS_PER_CELL / F.col("count")).alias("_width")
+        cell_widths = measured(crowded.select(*bucket, width))
+        start = F.col("_bucket")
+        first_cell = self._cell(F.greatest("_first", start), start)
+        cells = F.sequence(first_cell, F.least("_last", start + (self.bucket - 1)), self._cell_width())
+        finer = pieces.join(cell_widths, bucket, "left").withColumn("_bucket", F.explode(cells)).drop("_width")
+        return replace(self, pieces=measured(finer), cell_widths=cell_widths)
 
     def packed(self, name: str, columns: Sequence[str]) -> Spans:
         """The same spans with those of ``columns`` that they have gathered in one struct."""
@@ -60,13 +82,22 @@ class Spans:
         ``key`` names the key columns of ``rows`` if they differ from those of the spans.
         """
         helpers = {name: f"_span_{name}" for name in (*self.key, "_bucket", "_first", "_last")}
+        pairs = zip(key or self.key, self.key, strict=True)
+        same_key = [F.col(theirs) == F.col(helpers[ours]) for theirs, ours in pairs]
+        at, bucket = F.unix_micros(time), period_start(time, self.bucket)
+        if self.cell_widths is not None:
+            widths = self.cell_widths.withColumnsRenamed(helpers)
+            rows = rows.join(widths, [*same_key, bucket == F.col(helpers["_bucket"])], "left").drop(*helpers.values())
+            bucket = self._cell(at, bucket)
         pieces = self.pieces.toDF(*[helpers.get(name, prefix + name) for name in self.pieces.columns])
-        match = [F.col(theirs) == F.col(helpers[ours]) for theirs, ours in zip(key or self.key, self.key, strict=True)]
-        match += [
-            period_start(time, self.bucket) == F.col(helpers["_bucket"]),
-            F.unix_micros(time).between(F.col(helpers["_first"]), F.col(helpers["_last"])),
-        ]
-        return rows.join(pieces, match, how).drop(*helpers.values())
+        within = [bucket == F.col(helpers["_bucket"]), at.between(F.col(helpers["_first"]), F.col(helpers["_last"]))]
+        return rows.join(pieces, [*same_key, *within], how).drop("_width", *helpers.values())
+
+    def _cell_width(self) -> Column:
+        return F.coalesce("_width", F.lit(self.bucket))
+
+    def _cell(self, at: Column, bucket_start: Column) -> Column:
+        return at - F.pmod(at - bucket_start, self._cell_width())
 
 
 def nearest_spans(timeline: DataFrame, key: Sequence[str], time: str, tolerance: int) -> Spans:

@@ -84,6 +84,7 @@ def tracked_departure_match(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule = first_per_key(candidates, [*service, "sched_dep"], ["flight_id"])
     return (
         nearest_spans(schedule, service, "sched_dep", TAKEOFF_TOLERANCE)
+        .measured()
         .join_to(takeoffs, "actual_dep")
         .select(
             "record_id",

@@ -67,6 +67,7 @@ def remaining_flights(requests: DataFrame, departures: DataFrame) -> DataFrame:
     outlook = {"left": F.sum("leaving").over(rest_of_day), "last": F.max("sched_dep").over(rest_of_day)}
     return (
         upcoming_spans(moments.withColumns(outlook), CITY_PAIR, "sched_dep")
+        .measured()
         .join_to(fold_cities(requests), "asked_at", prefix="next_")
         .select(
             "request_id",

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from aerolag import jobs
+from aerolag.operators import spans
 from aerolag.operators.joins import BROADCAST_LIMIT_SETTING
 from aerolag.statements import statement_names
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
@@ -81,6 +82,13 @@ def test_without_training_flights(spark, awkward, tmp_path, name):
     assert_same_rows(getattr(jobs, name)(spark, data_dir), sql_rows(data_dir, name))
 
 
+@pytest.mark.parametrize("name", ["flight_weather_merge", "weather_lookback_5h", "remaining_flights_for_request"])
+def test_when_time_buckets_are_crowded(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(spans, "CROWDED_BUCKET", 2)
+    monkeypatch.setattr(spans, "SPANS_PER_CELL", 1)
+    assert_same_rows(getattr(jobs, name)(spark, awkward_dir), sql_rows(awkward_dir, name))
+
+
 def test_a_session_in_another_time_zone_still_gives_utc(spark, awkward_dir, settings):
     settings({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     assert_same_rows(jobs.flight_cleaning(spark, awkward_dir), sql_rows(awkward_dir, "flight_cleaning"))

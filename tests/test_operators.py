@@ -1,5 +1,6 @@
 """The general operators against brute force, with inputs that cross their block and bucket boundaries."""
 
+from bisect import bisect
 from datetime import timedelta
 from random import Random
 
@@ -12,7 +13,7 @@ from aerolag.operators.components import component_roots
 from aerolag.operators.keyed import first_per_key, last_per_key
 from aerolag.operators.running import id_blocks, maximum, number_rows, preceding, total
 from aerolag.operators.series import fill_forward
-from aerolag.operators.spans import nearest_spans, window_spans
+from aerolag.operators.spans import CROWDED_BUCKET, nearest_spans, window_spans
 from aerolag.operators.throttle import throttle
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.data import at
@@ -87,6 +88,22 @@ def test_nearest_match_is_inclusive_and_prefers_the_earlier(spark, hours):
     assert_same_rows(spans.join_to(spark.createDataFrame(asked, "k string, p timestamp"), "p"), expected)
 
 
+def test_a_dense_timeline_is_cut_into_small_cells_and_still_matches(spark):
+    seconds = sorted({*Random(7).sample(range(-14_400, 14_400), 3000), 20_000, 90_000})
+    times = [EPOCH + timedelta(seconds=second) for second in seconds]
+    probes = [EPOCH + timedelta(seconds=half / 2) for half in range(-50_000, 200_000, 37)]
+    timeline = spark.createDataFrame([("a", time) for time in times], "k string, t timestamp")
+    spans = nearest_spans(timeline, ["k"], "t", 2 * HOUR).measured()
+    assert spans.pieces.groupBy("_bucket").count().agg(F.max("count")).first()[0] <= CROWDED_BUCKET
+    expected = []
+    for probe in probes:
+        position = bisect(times, probe)
+        distance, nearest = min((abs(time - probe), time) for time in times[max(position - 1, 0) : position + 1])
+        expected.append({"k": "a", "p": probe, "t": nearest if distance <= timedelta(hours=2) else None})
+    asked = spark.createDataFrame([("a", probe) for probe in probes], "k string, p timestamp")
+    assert_same_rows(spans.join_to(asked, "p"), expected)
+
+
 @pytest.mark.parametrize(("before", "after"), [(5, 0), (2, 2), (0, 30)])
 def test_window_aggregates_include_both_ends(spark, before, after):
     random = Random(before)
