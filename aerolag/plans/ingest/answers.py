@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.functions.text import empty_to_null
+from aerolag.functions.text import empty_to_null, first_that_applies
 from aerolag.functions.times import parse_instant
 from aerolag.sources.inputs import read_input
 from aerolag.sources.messages import (
@@ -29,8 +29,13 @@ HISTORY_FEED = "history"
 FEED_TOPICS = {DAILY_FEED: LIVE_FLIGHTS_TOPIC, HISTORY_FEED: HISTORICAL_FLIGHTS_TOPIC}
 
 
-def flight_records(responses: DataFrame, airports: DataFrame, feed: str) -> DataFrame:
-    """One flat row per flight to a known airport in the answers of ``feed``.
+def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The flight provider's landed answers of one feed."""
+    return read_input(spark, data_dir, "flight_responses").where(F.col("feed") == feed)
+
+
+def flight_records(responses: DataFrame, airports: DataFrame) -> DataFrame:
+    """One flat row, with its ``feed``, per flight to a known airport in the answers.
 
     The daily timetable must name a scheduled departure; history need not. The provider sends a delay of 0
     when it knows none, so 0 becomes null.
@@ -39,12 +44,9 @@ def flight_records(responses: DataFrame, airports: DataFrame, feed: str) -> Data
     def time(path: str) -> Column:
         return parse_instant(F.replace(F.col(path), F.lit("t"), F.lit("T")))
 
-    entries = responses.where(F.col("feed") == feed).select(
-        "response_id", F.posexplode("flight_list").alias("record_pos", "entry")
-    )
-    if feed == DAILY_FEED:
-        entries = entries.where(F.isnotnull("entry.departure.scheduled_time"))
-    flat = entries.select(
+    entries = responses.select("feed", "response_id", F.posexplode("flight_list").alias("record_pos", "entry"))
+    flat = entries.where((F.col("feed") != DAILY_FEED) | F.isnotnull("entry.departure.scheduled_time")).select(
+        "feed",
         "response_id",
         "record_pos",
         F.upper("entry.flight.iata_number").alias("flight_number"),
@@ -89,18 +91,18 @@ def weather_records(responses: DataFrame) -> DataFrame:
 
 
 def flight_messages(
-    responses: DataFrame, airports: DataFrame, feed: str, topics: TopicLog, max_bytes: int = MAX_MESSAGE_BYTES
+    responses: DataFrame, airports: DataFrame, topics: TopicLog, max_bytes: int = MAX_MESSAGE_BYTES
 ) -> DataFrame:
-    """The messages, in order, for the answers of ``feed`` that are not on their topic yet."""
-    topic = FEED_TOPICS[feed]
-    records = flight_records(_unsent(responses, topics, topic), airports, feed)
-    return _as_messages(records, FLIGHT_RECORD.on(topic), ["record_pos"], max_bytes)
+    """The messages, in order, for the flight answers that are not on their feed's topic yet."""
+    topic = first_that_applies({name: F.col("feed") == feed for feed, name in FEED_TOPICS.items()})
+    records = flight_records(_unsent(responses.where(topic.isNotNull()), topics, FLIGHT_RECORD), airports)
+    return _as_messages(records, topic, FLIGHT_RECORD, ["record_pos"], max_bytes)
 
 
 def weather_messages(responses: DataFrame, topics: TopicLog, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
     """The messages, in order, for the weather answers that are not on their topic yet."""
-    records = weather_records(_unsent(responses, topics, WEATHER_TOPIC))
-    return _as_messages(records, WEATHER_RECORD, ["day_pos", "hour_pos"], max_bytes)
+    records = weather_records(_unsent(responses, topics, WEATHER_RECORD))
+    return _as_messages(records, F.lit(WEATHER_TOPIC), WEATHER_RECORD, ["day_pos", "hour_pos"], max_bytes)
 
 
 def daily_flight_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,30 +124,32 @@ def weather_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _ingest_flights(spark: SparkSession, data_dir: str, output: Output, feed: str) -> DataFrame:
-    responses = read_input(spark, data_dir, "flight_responses").where(F.col("feed") == feed)
+    responses = read_feed(spark, data_dir, feed)
     airports = read_input(spark, data_dir, "airports")
     topics = TopicLog(output)
-    topics.publish(flight_messages(responses, airports, feed, topics))
+    topics.publish(flight_messages(responses, airports, topics))
 
     sent = topics.read().where(F.col("topic") == FEED_TOPICS[feed])
     kept = sent.join(responses, F.col("source_id") == F.col("response_id"), "left_semi").agg(F.sum("record_count"))
     counts = responses.agg(
-        F.count("*").alias("answers"), F.zeroifnull(F.sum(F.array_size("flight_list"))).alias("fetched")
+        F.count("*").alias("answers"), F.zeroifnull(F.sum(F.array_size("flight_list.flight_status"))).alias("fetched")
     )
     report = output.save(f"{feed}_ingest_report", counts.withColumn("kept", F.zeroifnull(kept.scalar())))
     log.info("Ingested the %s feed: %s", feed, report.first().asDict())
-    return flight_records(responses, airports, feed)
+    return flight_records(responses, airports).drop("feed")
 
 
-def _unsent(responses: DataFrame, topics: TopicLog, topic: str) -> DataFrame:
-    sent = topics.read().where(F.col("topic") == topic)
+def _unsent(responses: DataFrame, topics: TopicLog, record: RecordFormat) -> DataFrame:
+    sent = topics.read().where(F.col("topic").isin(*record.topics))
     unsent = responses.join(sent, F.col("response_id") == F.col("source_id"), "left_anti")
     # With the answers in ranges, neither packing nor sorting has to shuffle the much larger JSON.
     return unsent.repartitionByRange("response_id")
 
 
-def _as_messages(records: DataFrame, record: RecordFormat, order: Sequence[str], max_bytes: int) -> DataFrame:
-    (topic,) = record.topics
-    encoded = records.select(F.col("response_id").alias("source_id"), *order, record.encode().alias("record"))
-    packed = pack(encoded, ["source_id"], order, max_bytes)
-    return packed.withColumn("topic", F.lit(topic)).orderBy("source_id", "part_no")
+def _as_messages(
+    records: DataFrame, topic: Column, record: RecordFormat, order: Sequence[str], max_bytes: int
+) -> DataFrame:
+    encoded = records.select(
+        F.col("response_id").alias("source_id"), topic.alias("topic"), *order, record.encode().alias("record")
+    )
+    return pack(encoded, ["source_id", "topic"], order, max_bytes).orderBy("source_id", "part_no")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.text import all_that_apply
 from aerolag.operators.joins import sized
 from aerolag.operators.keyed import last_per_key
-from aerolag.plans.ingest.answers import HISTORY_FEED, flight_records
+from aerolag.plans.ingest.answers import HISTORY_FEED, flight_records, read_feed
 from aerolag.plans.ingest.screening import screen_flights
 from aerolag.session import in_parallel
 from aerolag.sources.inputs import FLIGHT_KEY, read_input
@@ -39,7 +39,7 @@ def historical_backfill_merge(spark: SparkSession, data_dir: str, out_dir: str |
     table = output.working_copy(data_dir, "flights")
     stored = table.read()
     airports = read_input(spark, data_dir, "airports")
-    history = flight_records(read_input(spark, data_dir, "flight_responses"), airports, HISTORY_FEED)
+    history = flight_records(read_feed(spark, data_dir, HISTORY_FEED), airports).drop("feed")
     screened = materialize(screen_flights(history, airports))
     incoming = last_per_key(screened.where(F.isnull("reason")), FLIGHT_KEY, ["response_id", "record_pos"])
     merged = materialize(compare_with_stored(incoming, stored))

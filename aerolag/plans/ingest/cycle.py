@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import epoch_millis
-from aerolag.plans.ingest.answers import FEED_TOPICS, flight_messages, weather_messages
+from aerolag.plans.ingest.answers import flight_messages, weather_messages
+from aerolag.sources.files import SharedPath
 from aerolag.sources.inputs import read_input
 from aerolag.sources.markers import write_marker
 from aerolag.sources.messages import HISTORICAL_FLIGHTS_TOPIC, LIVE_FLIGHTS_TOPIC, WEATHER_TOPIC
@@ -58,12 +58,11 @@ def combined_ingest_cycle(
     unmarked = batches.select("batch_no").subtract(markers.read().where(F.col("cycle") == cycle).select("batch_no"))
     pending = sorted(row.batch_no for row in unmarked.collect())
     for numbers in batched(pending, batches_per_commit or max(len(pending), 1)):
-        started = epoch_millis(datetime.now(UTC))
+        started = _first_attempt(output, cycle, numbers[0])
         members = batches.where(F.col("batch_no").isin(*numbers))
         their_flights = flight_answers.join(members, "iata_code", "left_semi")
-        messages = [flight_messages(their_flights, airports, feed, topics) for feed in FEED_TOPICS]
-        messages.append(weather_messages(weather_answers.join(members, "iata_code", "left_semi"), topics))
-        topics.publish(reduce(DataFrame.union, messages))
+        their_weather = weather_answers.join(members, "iata_code", "left_semi")
+        topics.publish(flight_messages(their_flights, airports, topics).union(weather_messages(their_weather, topics)))
 
         marker_file = output.path("markers", f"cycle-{cycle}-batches-{numbers[0]}-{numbers[-1]}")
         write_marker(spark, marker_file, str(started))
@@ -77,17 +76,25 @@ def combined_ingest_cycle(
     return _account(batches, flight_answers, weather_answers, topics.read())
 
 
+def _first_attempt(output: Output, cycle: int, batch_no: int) -> int:
+    """When work on the batch first began, so that its marker also covers what a stopped attempt published."""
+    note = SharedPath(output.spark, output.path("state", f"cycle-{cycle}-batch-{batch_no}-started"))
+    note.create_if_absent(str(epoch_millis(datetime.now(UTC))))
+    return int(note.read_text())
+
+
 def _account(
     batches: DataFrame, flight_answers: DataFrame, weather_answers: DataFrame, published: DataFrame
 ) -> DataFrame:
     """Count each airport's answers, and the records that are on the topics for them."""
+    # A list is measured by one of its fields, so that the others are not read.
     answers = flight_answers.selectExpr(
         "iata_code",
         "response_id AS source_id",
         "false AS is_weather",
-        "int(flight_list IS NULL) AS failed_answers",
-        "array_size(flight_list) AS fetched_flights",
-    ).union(weather_answers.selectExpr("iata_code", "response_id", "true", "int(day_list IS NULL)", "0"))
+        "int(flight_list.flight_status IS NULL) AS failed_answers",
+        "array_size(flight_list.flight_status) AS fetched_flights",
+    ).union(weather_answers.selectExpr("iata_code", "response_id", "true", "int(day_list.day_text IS NULL)", "0"))
     sent = published.groupBy("source_id", (F.col("topic") == WEATHER_TOPIC).alias("is_weather")).agg(
         *[F.expr(f"sum(record_count) FILTER (WHERE topic = '{topic}') AS {name}") for topic, name in _COUNTS.items()]
     )

@@ -15,7 +15,7 @@ from aerolag.plans.models.evaluation import threshold_for_recall
 from aerolag.plans.models.stages import DEFAULT_THRESHOLD, DELAY_STAGE, FAMILIES, train_families, train_stage
 from aerolag.plans.weather.matching import read_flights_with_weather
 from aerolag.session import in_parallel
-from aerolag.sources.scratch import materialize
+from aerolag.sources.scratch import materialize, new_folder
 from aerolag.sources.tables import Output
 
 # The share of delays that the service aims to warn of.
@@ -85,7 +85,7 @@ def recall_threshold_tuning(
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay production by quarter: score each with encoders and a delay model fitted on earlier flights only."""
-    output = Output(spark)
+    output = Output(spark, new_folder(spark, "backtest"))
     quarter_start = F.trunc("sched_dep", "quarter")
     flights, quarters = in_parallel(
         spark,

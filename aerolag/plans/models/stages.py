@@ -116,10 +116,12 @@ class StageModel:
     def save(self) -> None:
         """Make this the stage's current model. Earlier ones stay, so a job that is using one is not disturbed."""
         if self.classifier is not None:
-            self.classifier.save(self.output.path(self.manifest.classifier))
-        draft = SharedPath(self.output.spark, self.output.path(f"_manifest-{uuid.uuid4().hex}"))
-        draft.create_if_absent(json.dumps(asdict(self.manifest), indent=2))
-        draft.rename(self.output.path(f"stage{self.stage.number}-{len(_manifests(self.stage, self.output)):06d}.json"))
+            folder = self.output.path(self.manifest.classifier)
+            if not SharedPath(self.output.spark, folder).exists():
+                self.classifier.save(folder)
+        name = f"stage{self.stage.number}-{len(_manifests(self.stage, self.output)):06d}.json"
+        manifest_file = SharedPath(self.output.spark, self.output.path(name))
+        manifest_file.create_if_absent(json.dumps(asdict(self.manifest), indent=2))
 
     @classmethod
     def load(cls, stage: Stage, output: Output) -> StageModel:
@@ -148,15 +150,7 @@ def train_families(stage: Stage, train: DataFrame, output: Output, *families: st
     if train_rows < MIN_FLIGHTS_PER_PAIR * pairs:
         constant = F.col("features").withField(TARGET_FEATURES["route_airline"], F.lit(0.0))
         featured = featured.withColumn("features", constant)
-    label = F.col(stage.label).alias("_label", metadata=_BINARY_LABEL)
-    # The trees sample their split points per partition, so a fixed layout makes training repeatable.
-    # Without the checkpoint, every task of the many passes would also carry the whole feature plan.
-    examples = checkpointed(
-        featured.select("flight_id", label, feature_values().alias("numbers"))
-        .repartition(_partitions(train_rows, spark.sparkContext.defaultParallelism), "flight_id")
-        .sortWithinPartitions("flight_id")
-        .select("_label", array_to_vector(F.col("numbers")).alias("_vector"))
-    )
+    examples = _training_examples(featured, stage.label, train_rows)
 
     def fit(family: str) -> StageModel:
         manifest = Manifest(family, f"{prefix}/encoders", f"{prefix}/{family}" if train_rows else None, train_rows)
@@ -178,6 +172,21 @@ def deploy_stage(stage: Stage, train: DataFrame, output: Output) -> StageModel:
     return StageModel.load(stage, output)
 
 
+def _training_examples(featured: DataFrame, label: str, rows: int) -> DataFrame:
+    """Labels and vectors in a fixed layout, since the trees sample their split points per partition."""
+    cores = featured.sparkSession.sparkContext.defaultParallelism
+    partitions = max(1, min(rows // MIN_PARTITION_ROWS, cores), rows // MAX_PARTITION_ROWS)
+    # Without the checkpoint, every task of the many passes would also carry the whole feature plan.
+    return checkpointed(
+        featured.select("flight_id", label, feature_values().alias("numbers"))
+        .repartition(partitions, "flight_id")
+        .sortWithinPartitions("flight_id")
+        .select(
+            F.col(label).alias("_label", metadata=_BINARY_LABEL), array_to_vector(F.col("numbers")).alias("_vector")
+        )
+    )
+
+
 def _fit_classifier(family: str, examples: DataFrame) -> Model:
     estimator_class, model_class, settings = FAMILIES[family]
     estimator = estimator_class(featuresCol="_vector", labelCol="_label", **settings, **SHARED_SETTINGS)
@@ -190,10 +199,6 @@ def _fit_classifier(family: str, examples: DataFrame) -> Model:
     return model_class.load(folder)
 
 
-def _partitions(rows: int, cores: int) -> int:
-    return max(1, min(rows // MIN_PARTITION_ROWS, cores), rows // MAX_PARTITION_ROWS)
-
-
 def _manifests(stage: Stage, output: Output) -> list[str]:
     names = SharedPath(output.spark, output.folder).names()
     return sorted(name for name in names if name.startswith(f"stage{stage.number}-") and name.endswith(".json"))

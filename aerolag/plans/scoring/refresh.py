@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import epoch_millis, instant
-from aerolag.plans.ingest.answers import DAILY_FEED, flight_messages, weather_messages
+from aerolag.plans.ingest.answers import DAILY_FEED, flight_messages, read_feed, weather_messages
 from aerolag.plans.ingest.fetch_plans import DEFAULT_NOW
 from aerolag.plans.ingest.screening import as_changes
 from aerolag.plans.scoring.cascade import OUTCOME_COLUMNS, RULE_CASCADE, Cascade, outcomes_published, publish_outcomes
@@ -40,7 +40,7 @@ def ingest_to_prediction_refresh(
 
     if not topics.table.has(ingested):
         airports = read_input(spark, data_dir, "airports")
-        timetables = flight_messages(read_input(spark, data_dir, "flight_responses"), airports, DAILY_FEED, topics)
+        timetables = flight_messages(read_feed(spark, data_dir, DAILY_FEED), airports, topics)
         weather = weather_messages(read_input(spark, data_dir, "weather_responses"), topics)
         topics.publish(timetables.union(weather), ingested)
 

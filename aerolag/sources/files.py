@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -48,20 +50,24 @@ class SharedPath:
             stream.close()
 
     def create_if_absent(self, text: str) -> None:
-        """Write a new file; an existing one is left as it is."""
+        """Write a new file, which appears whole or not at all; an existing one is left as it is."""
         if self.exists():
             return
-        stream = self._system.create(self._path, False)
+        draft = self._as_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._move(draft, self._path)
 
     def rename(self, target: str) -> None:
         """Move to a name that is not taken."""
-        destination = self._as_path(target)
-        if self._system.exists(destination) or not self._system.rename(self._path, destination):
-            raise OSError(f"cannot rename {self._path} to {target}")
+        self._move(self._path, self._as_path(target))
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def _move(self, source: JavaObject, target: JavaObject) -> None:
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"cannot rename {source} to {target}")

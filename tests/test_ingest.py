@@ -1,6 +1,7 @@
 """What the ingest jobs publish and store, and that repeating or resuming them is safe."""
 
 import json
+import time
 from datetime import date, timedelta
 from itertools import batched, groupby
 from pathlib import Path
@@ -82,6 +83,7 @@ def test_a_stopped_cycle_skips_marked_batches_and_publishes_nothing_twice(spark,
     with monkeypatch.context() as patch, pytest.raises(OSError, match="was stopped"):
         patch.setattr(cycle, "write_marker", fail_on_the_second_batch)
         jobs.combined_ingest_cycle(spark, awkward_dir, out_dir, batches_per_commit=1)
+    stopped_at = time.time()
     (first,) = rows_of(markers.read())
 
     account = jobs.combined_ingest_cycle(spark, awkward_dir, out_dir)
@@ -89,6 +91,7 @@ def test_a_stopped_cycle_skips_marked_batches_and_publishes_nothing_twice(spark,
     marked = rows_of(markers.read().orderBy("batch_no"))
     assert [row["batch_no"] for row in marked] == [0, 1, 2]
     assert marked[0] == first
+    assert first["started_at_millis"] < marked[1]["started_at_millis"] < stopped_at * 1000
     assert all(Path(row["marker_file"]).read_text() == str(row["started_at_millis"]) for row in marked)
 
 

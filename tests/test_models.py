@@ -201,6 +201,8 @@ def test_a_planted_weather_effect_is_learned_and_survives_saving(spark, tmp_path
     fresh = rows_of(held_out_scores(model, held_out_flights(flights)))
     assert [row["prediction"] == row["is_delayed"] for row in fresh] == [True] * 200
     assert_same_rows(held_out_scores(StageModel.load(DELAY_STAGE, model.output), held_out_flights(flights)), fresh)
+    model.with_threshold(0.25).save()
+    assert StageModel.load(DELAY_STAGE, model.output).manifest.threshold == 0.25
 
 
 def test_an_imported_model_gets_the_features_in_order_and_may_fail_on_a_flight(spark, model_dir, held_out):

@@ -9,7 +9,10 @@ from aerolag import jobs
 from aerolag.functions.times import HOUR
 from aerolag.operators.joins import BROADCAST_LIMIT_SETTING, lookup, measured, within_range_of
 from aerolag.operators.spans import nearest_spans
-from aerolag.sources.tables import Table
+from aerolag.plans.ingest.answers import flight_messages
+from aerolag.sources.inputs import read_input
+from aerolag.sources.tables import Output, Table
+from aerolag.sources.topics import TopicLog
 from tests.support.compare import final_plan
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -71,6 +74,12 @@ def test_a_time_range_reaches_every_commit_of_an_upserted_table(spark, skewed, o
     assert all("GreaterThanOrEqual(t," in scan for scan in scans)
 
 
+def test_answers_become_ordered_messages_in_one_shuffle(spark, awkward_dir, capsys):
+    responses, airports = (read_input(spark, awkward_dir, name) for name in ("flight_responses", "airports"))
+    plan = final_plan(flight_messages(responses, airports, TopicLog(Output(spark))), capsys)
+    assert re.findall(r"\bExchange (\w+)", plan) == ["rangepartitioning"]
+
+
 def test_cleaning_is_pushed_into_a_pruned_scan(spark, awkward_dir, settings, capsys):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(jobs.labelled_flight_split(spark, awkward_dir), capsys)
