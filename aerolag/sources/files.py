@@ -49,14 +49,14 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_if_absent(self, text: str) -> None:
+    def create_if_absent(self, content: str | bytes) -> None:
         """Write a new file, which appears whole or not at all; an existing one is left as it is."""
         if self.exists():
             return
         draft = self._as_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self._move(draft, self._path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,11 +33,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return join(_temporary_folder.get() or shared_root(spark), f"aerolag-{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back, which cuts their lineage and tells Spark their size."""
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back, which cuts their lineage and tells Spark their size.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
