@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -24,6 +25,7 @@ from aerolag.sources.scratch import shared_root
 SLICE_SIZE = 2**21
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -66,10 +68,21 @@ def map_column(rows: DataFrame, column: str, compute: Callable[[pa.Array], Seque
     return rows.mapInArrow(apply, StructType(rows.drop(column).schema.fields + new_fields.fields))
 
 
-def slices(values: pa.Array) -> list[slice]:
-    """Consecutive slices of texts or lists, each of about ``SLICE_SIZE``."""
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block when it ends, not at some later collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> list[slice]:
+    """Consecutive slices of texts or lists, each of about ``size``."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    return bounded_slices(measure(values).fill_null(0).to_numpy(), SLICE_SIZE)
+    return bounded_slices(measure(values).fill_null(0).to_numpy(), size)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
