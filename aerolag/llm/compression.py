@@ -203,9 +203,9 @@ def _evidence(
     """Per text: a constant, whether its worst passage has several hits, and how dense they are there."""
     windows = -(-np.diff(bounds) // WINDOW_WORDS)
     texts, numbers = texts[gains >= least_gain], numbers[gains >= least_gain]
-    places = bounds_of(windows + PASSAGE_WINDOWS)[texts] + numbers
+    places = np.sort(bounds_of(windows + PASSAGE_WINDOWS)[texts] + numbers)
     hits = np.zeros(len(windows), np.int64)
-    np.maximum.at(hits, texts, np.searchsorted(places, places + PASSAGE_WINDOWS) - np.arange(len(places)))
+    np.maximum.at(hits, np.sort(texts), np.searchsorted(places, places + PASSAGE_WINDOWS) - np.arange(len(places)))
     density = hits / (np.minimum(windows, PASSAGE_WINDOWS) + _PRIOR_WINDOWS)
     return np.column_stack([np.ones(len(windows)), hits > 1, 4 * np.sqrt(density)])
 
