@@ -200,14 +200,15 @@ def _spell_windows(
 def _evidence(
     texts: np.ndarray, numbers: np.ndarray, gains: np.ndarray, bounds: np.ndarray, least_gain: int
 ) -> np.ndarray:
-    """Per text: a constant, whether its worst passage has several hits, and how dense they are there."""
+    """Per text: a constant, whether its worst passage has several hits, and their density there and overall."""
     windows = -(-np.diff(bounds) // WINDOW_WORDS)
     texts, numbers = texts[gains >= least_gain], numbers[gains >= least_gain]
     places = np.sort(bounds_of(windows + PASSAGE_WINDOWS)[texts] + numbers)
     hits = np.zeros(len(windows), np.int64)
     np.maximum.at(hits, np.sort(texts), np.searchsorted(places, places + PASSAGE_WINDOWS) - np.arange(len(places)))
-    density = hits / (np.minimum(windows, PASSAGE_WINDOWS) + _PRIOR_WINDOWS)
-    return np.column_stack([np.ones(len(windows)), hits > 1, 4 * np.sqrt(density)])
+    in_passage = hits / (np.minimum(windows, PASSAGE_WINDOWS) + _PRIOR_WINDOWS)
+    overall = np.bincount(texts, minlength=len(windows)) / (windows + _PRIOR_WINDOWS)
+    return np.column_stack([np.ones(len(windows)), hits > 1, 4 * np.sqrt(in_passage), 4 * np.sqrt(overall)])
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
