@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from aerolag.functions.text import strip
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A text that no sender can know, and so none can put into a document to feign its end.
+_END_MARK = uuid.uuid4().hex
+
 # Possessive quantifiers keep the regex engine from recursing on long files.
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
 _CSV_LINE = rf"(?=[^\r\n]){_CSV_CELL}(?:,{_CSV_CELL})*+"
@@ -22,21 +27,21 @@ def json_records(document: Column, fields: Iterable[str]) -> Column:
     Any other document gives null, even if it starts well. Fields stay text, so that one unreadable
     value does not cost a whole document.
     """
-    record = ", ".join(f"`{name}`: string" for name in fields)
-    bare = ~document.startswith("[") & document.rlike(r"\A\s*\{")
-    # from_json stops after the first value. It only reaches the null behind a document with no tail.
-    framed = F.when(bare, F.concat(F.lit("[["), document, F.lit("],null]"))).otherwise(
-        F.concat(F.lit("["), document, F.lit(",null]"))
-    )
+    return _whole_records(document, list(fields), "string")
 
-    def whole_document(frame: Column) -> Column:
-        records = F.get(frame, 0)
-        complete = (F.size(frame) == 2) & F.get(frame, 1).isNull() & ((F.size(records) == 1) | ~bare)
-        return F.when(complete & F.forall(records, F.isnotnull), records)
 
-    parsed = F.from_json(framed, f"array<array<struct<{record}>>>", _STRICT_JSON)
-    # Binding the result to a lambda variable parses once, however often it is inspected.
-    return F.get(F.transform(F.array(parsed), whole_document), 0)
+def flat_json_records(document: Column, fields: Sequence[str]) -> Column:
+    """Like ``json_records``, but a field that holds an object or array is null. Their JSON is in ``nested_values``."""
+
+    def flatten(record: Column) -> Column:
+        is_nested = {name: F.to_json(record[name]).rlike(r"\A[\[{]") for name in fields}
+        texts = [F.when(~is_nested[name], record[name].try_cast("string")).alias(name) for name in fields]
+        nested = F.to_json(F.struct(*[F.when(is_nested[name], record[name]).alias(name) for name in fields]))
+        return F.struct(*texts, F.when(nested != "{}", nested).alias("nested_values"))
+
+    # Only a variant tells an object from a text that looks like one. It is slower, so few documents get it.
+    typed = F.transform(_whole_records(document, fields, "variant"), flatten)
+    return F.when(document.rlike(r":\s*+[\[{]"), typed).otherwise(json_records(document, [*fields, "nested_values"]))
 
 
 def csv_lines(document: Column) -> Column:
@@ -58,3 +63,22 @@ def csv_cells(line: Column) -> Column:
 def csv_header(line: Column) -> Column:
     """Column names in lower case, trimmed, with inner white space turned into one underscore."""
     return F.transform(csv_cells(line), lambda name: F.regexp_replace(F.lower(strip(name)), r"(?U)\s+", "_"))
+
+
+def _whole_records(document: Column, fields: Sequence[str], field_type: str) -> Column:
+    bare = ~document.startswith("[") & document.rlike(r"\A\s*\{")
+    # from_json stops after the first value. It only reaches the end mark behind a document with no tail.
+    ending = f",{json.dumps([{fields[0]: _END_MARK}])}]"
+    framed = F.when(bare, F.concat(F.lit("[["), document, F.lit(f"]{ending}"))).otherwise(
+        F.concat(F.lit("["), document, F.lit(ending))
+    )
+
+    def whole_document(frame: Column) -> Column:
+        records, mark = F.get(frame, 0), F.get(F.get(frame, 1), 0)[fields[0]].try_cast("string")
+        complete = (F.size(frame) == 2) & (mark == _END_MARK) & ((F.size(records) == 1) | ~bare)
+        return F.when(complete & F.forall(records, F.isnotnull), records)
+
+    record = ", ".join(f"`{name}`: {field_type}" for name in fields)
+    parsed = F.from_json(framed, f"array<array<struct<{record}>>>", _STRICT_JSON)
+    # Binding the result to a lambda variable parses once, however often it is inspected.
+    return F.get(F.transform(F.array(parsed), whole_document), 0)

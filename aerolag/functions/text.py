@@ -33,9 +33,9 @@ def parse_decimal(text: Column | str) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """A whole number, also if it is written like ``12.0``; null for anything else."""
-    number = text.try_cast("double")
-    return F.coalesce(text.try_cast("int"), F.when(number == F.rint(number), number.try_cast("int")))
+    """A whole decimal number, also if it is written like ``12.0``; null for anything else."""
+    number = parse_decimal(text)
+    return F.when(number == F.rint(number), number.try_cast("int"))
 
 
 def first_that_applies(cases: dict[str, Column]) -> Column:

@@ -17,13 +17,17 @@ ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# Spark's cast alone would also take a bare year or a bare clock time.
-_DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+# Spark's cast alone would also take a bare year, a bare clock time or the name of a zone.
+_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+_MINUTE_END = len("2025-11-03T07:45")
 
 
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 date and time, UTC unless it names an offset; null if unreadable or impossible."""
-    return F.when(text.rlike(_DATE_AND_TIME), F.rtrim(text, F.lit("Z")).try_cast("timestamp"))
+    # The cast takes an offset only after seconds.
+    has_seconds = F.substring(text, _MINUTE_END + 1, 1) == ":"
+    complete = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), _MINUTE_END + 1, 0))
+    return F.when(text.rlike(_DATE_AND_TIME), F.rtrim(complete, F.lit("Z")).try_cast("timestamp"))
 
 
 def as_utc(moment: datetime) -> datetime:

@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.functions.documents import json_records
-from aerolag.functions.text import all_that_apply, finite, first_that_applies, parse_integer
+from aerolag.functions.documents import flat_json_records
+from aerolag.functions.text import all_that_apply, first_that_applies, parse_decimal, parse_integer
 from aerolag.functions.times import ISO_MICROS, ISO_MILLIS, parse_instant
 
 LIVE_FLIGHTS_TOPIC = "flights"
@@ -38,7 +38,7 @@ class Field:
         if self.type == "timestamp":
             return parse_instant(text)
         if self.type == "double":
-            return finite(text.try_cast("double"))
+            return parse_decimal(text)
         return parse_integer(text) if self.type == "int" else text
 
 
@@ -132,7 +132,7 @@ def unpack(messages: DataFrame, record: RecordFormat) -> DataFrame:
     what ``source_text`` needs.
     """
     header = ["message_id", "topic", "published_at"]
-    records = json_records(F.col("payload"), [field.name for field in record.fields])
+    records = flat_json_records(F.col("payload"), [field.name for field in record.fields])
     problem = first_that_applies({"unreadable": F.isnull("records"), "empty": F.size("records") == 0})
     exploded = (
         messages.where(F.col("topic").isin(*record.topics))

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aerolag import jobs
 from aerolag.functions.documents import json_records
 from aerolag.functions.text import parse_integer
 from aerolag.functions.times import parse_instant
+from aerolag.sources.tables import Output
 from tests.support.awkward import UNREADABLE_PAYLOADS
 from tests.support.compare import rows_of
-from tests.support.data import at
+from tests.support.data import at, message, write_tables
 
 INSTANTS = {
     "2025-11-03T07:45:00.000Z": at("2025-11-03T07:45"),
@@ -17,14 +19,18 @@ INSTANTS = {
     "2025-11-03T00:45:00+01:00": at("2025-11-02T23:45"),
     "2024-02-29T00:00:00": at("2024-02-29"),
 } | dict.fromkeys(["2025-02-29T00:00:00", "2025-11-03T25:00:00", "2025", "07:45:00", "now", "Invalid Date", "", None])
+INSTANTS |= {"2025-11-03T07:45+01:00": at("2025-11-03T06:45"), "2025-11-03T07:45-0130": at("2025-11-03T09:15")}
+INSTANTS |= dict.fromkeys(["2025-11-03T07:45:00ZZZ", "2025-11-03T07:45:00 PST", "2025-11-03T07:45:00Z\n"])
 
 INTEGERS = {"-7": -7, "12.0": 12, "1.0E2": 100} | dict.fromkeys(["12.5", "2147483648", "NaN", "true", "", None])
+INTEGERS |= dict.fromkeys(["12d", "1f", "0x1p3"])
 
 DOCUMENTS = {
     "[]": [],
     ' {"a": 1.5, "other": [1]}\n': [{"a": "1.5"}],
     '[{"a": " x "}, {}, {"a": null, "A": 1}]': [{"a": " x "}, {"a": None}, {"a": None}],
 } | dict.fromkeys([*UNREADABLE_PAYLOADS, '{"a": NaN}', '{"a": 1,}', '{"a": "\\q"}', '{"a": 1}, "b": 2}'])
+DOCUMENTS |= dict.fromkeys(['[{"a": "A"}],null] junk', '[{"a": "A"}],[{"a": ""}]] junk', '{"a": "A"}],null] junk'])
 
 
 @pytest.mark.parametrize(
@@ -35,3 +41,22 @@ DOCUMENTS = {
 def test_what_is_not_wholly_readable_is_null(spark, read, cases):
     texts = spark.range(1).select(F.explode(F.lit(list(cases))).alias("text"))
     assert {row["text"]: row["value"] for row in rows_of(texts.withColumn("value", read(F.col("text"))))} == cases
+
+
+def test_a_value_of_the_wrong_kind_is_null_and_gives_a_dead_letter(spark, tmp_path, out_dir):
+    guess = '{"unique_key": %s, "stage": %s, "prediction": %s, "timestamp": "2025-11-03T07:45", "more": {"b": [1]}}'
+    sent = [
+        ("predictions", guess % ('"k"', '"2d"', '"1f"')),
+        ("predictions", guess % ('{"a": 1}', "[2]", "1")),
+        ("predictions", guess % ('"{\\"a\\":1}"', "2.0", '"1"')),
+        ("weather", '{"location":"","icao_code":"","iata_code":"","datetime":"2025-11-03T07:45","humidity":"1d"}'),
+    ]
+    data_dir = write_tables(tmp_path, topic_messages=[message(number, *each) for number, each in enumerate(sent)])
+    decoded = jobs.prediction_message_decode(spark, data_dir).orderBy("message_id")
+    expected = [("k", None, None), (None, None, 1), ('{"a":1}', 2, 1)]
+    assert decoded.select("unique_key", "stage", "prediction").collect() == expected
+    assert jobs.weather_message_decode(spark, data_dir).first().humidity is None
+    letters = jobs.message_dead_letters(spark, data_dir, out_dir).select("message_id", "bad_fields")
+    assert dict(letters.collect()) == {0: ["stage", "prediction"], 1: ["unique_key", "stage"]}
+    saved = Output(spark, out_dir).table("dead_letters").read()
+    assert '{\\"a\\":1}' in saved.where("message_id = 1").first().source_text
