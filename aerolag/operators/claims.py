@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolag.operators.components import component_roots
+from aerolag.operators.joins import lookup
 from aerolag.operators.keyed import first_per_key
+from aerolag.operators.running import number_by_ranges
 from aerolag.sources.scratch import materialize, materialize_and_count
 
-# How many of the earliest open claims each pass settles one after another.
-SERIAL_CLAIMS = 2000
+# The most claims that one task settles one after another.
+SERIAL_CLAIMS = 500_000
 
 
 def grant_in_order(
@@ -20,34 +24,42 @@ def grant_in_order(
 ) -> DataFrame:
     """The rows that inserting one by one in ``order`` would accept if ``first`` and ``second`` are each unique.
 
-    A refused row blocks nothing, so an outcome may hang on a long chain of earlier ones. Each pass grants
-    every claim that is the earliest open one for both its values, which settles most at once. It also
-    walks the earliest ``serial_claims``, so that a chain is shortened by that many, not by one. Claims
-    that lost a value are dropped, and the rest go to the next pass.
+    A refused row blocks nothing, so an outcome may hang on a long chain of earlier ones, but only on
+    claims that shared values connect it to. All connected groups are walked side by side, each
+    ``serial_claims`` far in a pass. Claims that lost a value are dropped, and the rest go to the next pass.
     """
-    granted = [claims.limit(0)]
+    granted = []
     pending, remaining = materialize_and_count(first_per_key(claims, [first, second], order))
     while remaining > serial_claims:
-        unopposed = first_per_key(pending, [first], order).join(
-            first_per_key(pending.select(second, *order), [second], order), list(order), "left_semi"
-        )
-        earliest = _grant_serially(pending.orderBy(*order).limit(serial_claims), first, second, order)
-        winners = materialize(earliest.unionByName(unopposed).distinct())
-        granted.append(winners)
+        queued = number_by_ranges(_with_groups(pending, first, second), ["_group"], order, "_place")
+        due = queued.where(F.col("_place") < serial_claims).drop("_place")
+        granted.append(winners := materialize(_grant_serially(due, first, second, order)))
         still_open = pending.join(winners, first, "left_anti").join(winners, second, "left_anti")
         pending, remaining = materialize_and_count(still_open)
-    granted.append(_grant_serially(pending, first, second, order))
-    return reduce(DataFrame.unionByName, granted)
+    granted.append(_grant_serially(pending.withColumn("_group", F.lit(0)), first, second, order))
+    return reduce(DataFrame.unionByName, granted).select(*claims.columns)
+
+
+def _with_groups(claims: DataFrame, first: str, second: str) -> DataFrame:
+    """A second value ties its first values together, so the groups can be found among first values alone."""
+    tied = lookup(claims, claims.groupBy(second).agg(F.min(first).alias("_least")), [second])
+    roots = component_roots(tied.select(first, "_least")).toDF(first, "_group")
+    return claims.join(roots, first, "left").withColumn("_group", F.coalesce("_group", first))
 
 
 def _grant_serially(claims: DataFrame, first: str, second: str, order: Sequence[str]) -> DataFrame:
-    def grant_if_free(taken: Column, claim: Column) -> Column:
-        free = ~F.array_contains(taken[0], claim[first]) & ~F.array_contains(taken[1], claim[second])
-        both = F.array(F.concat(taken[0], F.array(claim[first])), F.concat(taken[1], F.array(claim[second])))
-        return F.when(free, both).otherwise(taken)
-
-    queue = F.sort_array(F.collect_list(F.struct(*order, first, second)))
-    nothing = F.array(F.array(), F.array()).cast(f"array<array<{claims.schema[first].dataType.simpleString()}>>")
-    taken = claims.agg(F.aggregate(queue, nothing, grant_if_free).alias("taken"))
-    pairs = taken.select(F.inline(F.arrays_zip(F.col("taken")[0], F.col("taken")[1]))).toDF(first, second)
-    return claims.join(pairs, [first, second], "left_semi")
+    def walk(group: pa.Table) -> pa.Table:
+        queue = group.sort_by([(name, "ascending") for name in order])
+        firsts, seconds, is_granted = set(), set(), []
+        for one, other in zip(queue[first].to_pylist(), queue[second].to_pylist(), strict=True):
+            is_granted.append(one not in firsts and other not in seconds)
+            if is_granted[-1]:
+                firsts.add(one)
+                seconds.add(other)
+        return queue.filter(is_granted)
+
+    # Most claims are alone in their group, and need no walk.
+    contested = claims.groupBy("_group").count().where("count > 1").select("_group")
+    alone = claims.join(contested, "_group", "left_anti")
+    rivals = claims.join(contested, "_group", "left_semi")
+    return alone.union(rivals.groupBy("_group").applyInArrow(walk, rivals.schema)).drop("_group")

@@ -13,6 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from aerolag.sources.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Running:
@@ -69,6 +71,23 @@ def number_rows(
     return running_before(rows, group, order, blocks, {name: total("1")})
 
 
+def running_by_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
+) -> DataFrame:
+    """Like ``running_before``, where no column makes good blocks, as when most rows may share one instant.
+
+    The blocks are Spark's range partitions, which it cuts evenly by a sample. They are stored, because
+    another sample would cut them elsewhere.
+    """
+    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    return running_before(ranged, group, order, [F.col("_range")], aggregates).drop("_range")
+
+
+def number_by_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Like ``number_rows``, with the blocks of ``running_by_ranges``."""
+    return running_by_ranges(rows, group, order, {name: total("1")})
+
+
 def id_blocks(column: str) -> list[Column]:
     """Blocks for unique 64-bit ids: however the ids are spread, no window gets more than 2**16 rows."""
     return [F.shiftright(column, bits) for bits in (16, 32, 48)]

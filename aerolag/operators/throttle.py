@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import HOUR, floor_to
-from aerolag.operators.joins import lookup
+from aerolag.operators.chains import follow_pointers
 from aerolag.operators.keyed import first_per_key
 from aerolag.operators.running import maximum, preceding
-from aerolag.sources.scratch import materialize, materialize_and_count
+from aerolag.sources.scratch import materialize
 
 # Keys with more events than this are never gathered in one place.
 MAX_GATHERED_EVENTS = 1000
@@ -46,12 +46,8 @@ def _walk(events: DataFrame, key: str, time: str, tiebreak: str, gap: int) -> Da
 def _leap(events: DataFrame, key: str, time: str, tiebreak: str, gap: int) -> DataFrame:
     """Point each instant to the one that would be kept next, and follow the pointers by doubling them."""
     instants = materialize(first_per_key(events, [key, time], [tiebreak]).withColumn("_at", F.unix_micros(time)))
-    kept = instants.groupBy(key).agg(F.min("_at").alias("_at"))
-    pointers, remaining = materialize_and_count(_next_due(instants, key, gap))
-    while remaining:
-        kept = materialize(kept.union(kept.join(pointers, [key, "_at"]).select(key, "_next")))
-        doubled = lookup(pointers.toDF(key, "_at", "_via"), pointers.toDF(key, "_via", "_next"), [key, "_via"], "inner")
-        pointers, remaining = materialize_and_count(doubled.select(key, "_at", "_next"))
+    firsts = instants.groupBy(key).agg(F.min("_at").alias("_at"))
+    kept = follow_pointers(firsts, _next_due(instants, key, gap), [key])
     return instants.join(kept, [key, "_at"], "left_semi").drop("_at")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.operators.lookups import Lookups
-from aerolag.operators.running import number_rows
+from aerolag.operators.running import number_by_ranges
 from aerolag.plans.flights.labels import SPLIT_AT, training_flights
 from aerolag.plans.weather.matching import FLIGHT_WEATHER, read_flights_with_weather
 from aerolag.sources.tables import Output
@@ -32,7 +32,7 @@ def fit_vocabularies(train: DataFrame) -> DataFrame:
     """Each ``feature``'s distinct values, as ``category``, with their ``code`` from 0 in code point order."""
     pairs = [F.struct(F.lit(name).alias("feature"), _category(name).alias("category")) for name in ORDINAL_FEATURES]
     values = train.select(F.inline(F.array(*pairs))).distinct()
-    numbered = number_rows(values, ["feature"], ["category"], [F.substring("category", 1, 2)], "code")
+    numbered = number_by_ranges(values, ["feature"], ["category"], "code")
     return numbered.select("feature", "category", F.col("code").cast("int"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,35 +12,45 @@ from aerolag.functions.times import DAY, MINUTE, clock_time, period_start
 from aerolag.operators.joins import lookup
 from aerolag.operators.spans import upcoming_spans
 from aerolag.plans.serving.schedules import CITY_PAIR, fold_cities, read_requests_and_departures
-from aerolag.sources.scratch import materialize
+from aerolag.session import in_parallel
+from aerolag.sources.scratch import materialize, materialize_and_count
+
+_ROUTE_DAY = [*CITY_PAIR, "day"]
+_MENU = [*CITY_PAIR, "cutoff"]
+
+# A menu looks at this many offers per option that it needs, and at this many times more in each further pass.
+_LOOK_AHEAD = 16
 
 
 def airline_pages(requests: DataFrame, departures: DataFrame) -> DataFrame:
     """Per request, its page of the airlines that still fly its route that day, soonest departure first.
 
     The list only changes when a flight leaves. So it is built once for each departure that is some
-    request's next, its ``cutoff``, from one row per airline, and requests pick their page from that.
+    request's next, its ``cutoff``, and only as far as the last page asked for. Its length is the number of
+    airlines whose last departure of the day is still to come.
     """
-    offers = materialize(departures.select(*CITY_PAIR, "airline_name", "sched_dep").distinct())
-    cutoffs = offers.select(*CITY_PAIR, F.col("sched_dep").alias("cutoff")).distinct()
-    asked = materialize(
-        upcoming_spans(cutoffs, CITY_PAIR, "cutoff").join_to(_paged(requests).drop("airline_name"), "asked_at")
+    offers = materialize(_offers(departures))
+    counts = F.count("*").alias("offers"), F.sum("is_last").alias("lasts")
+    moments = offers.groupBy(*_ROUTE_DAY, "sched_dep").agg(*counts)
+    rest_of_day = Window.partitionBy(*_ROUTE_DAY).orderBy(F.desc("sched_dep"))
+    # Positions count back from the end of the day, so one window gives them and the number of options.
+    moments = moments.select(
+        *_ROUTE_DAY,
+        "sched_dep",
+        (-F.sum("offers").over(rest_of_day)).alias("first_position"),
+        F.sum("lasts").over(rest_of_day).alias("option_count"),
     )
-    menu = [*CITY_PAIR, "cutoff"]
-    wanted = asked.groupBy(*menu).agg(F.min("asked_at").alias("asked_at"), F.max("page_no").alias("last_page"))
-    whole_menu = Window.partitionBy(*menu)
-    position = F.row_number().over(whole_menu.orderBy("sched_dep", "airline_name")) - 1
-    pages = (
-        upcoming_spans(offers, CITY_PAIR, "sched_dep", per=["airline_name"])
-        .join_to(wanted, "asked_at", how="inner")
-        .withColumns({"position": position, "option_count": F.count("*").over(whole_menu)})
-        .withColumn("page_no", F.floor(F.col("position") / PAGE_SIZE).cast("int"))
-        .where("page_no <= greatest(last_page, 0)")
-        .groupBy(*menu, "page_no", "option_count")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "airline_name")))["airline_name"].alias("shown"))
+    cutoffs = upcoming_spans(moments.withColumnRenamed("sched_dep", "cutoff"), CITY_PAIR, "cutoff")
+    placed = offers.join(moments, [*_ROUTE_DAY, "sched_dep"])
+    asked, placed = in_parallel(
+        requests.sparkSession,
+        lambda: materialize(cutoffs.measured().join_to(_paged(requests).drop("airline_name"), "asked_at")),
+        lambda: materialize(
+            placed.selectExpr(*_ROUTE_DAY, "first_position + turn AS position", "airline_name", "previous_dep")
+        ),
     )
-    counted = lookup(asked, pages.where("page_no = 0").select(*menu, "option_count"), menu)
-    paged = lookup(counted, pages.drop("option_count"), [*menu, "page_no"])
+    pages = _first_options(asked.where(f"page_no >= 0 AND page_no < option_count / {PAGE_SIZE}"), placed)
+    paged = lookup(asked, pages, [*_MENU, "page_no"])
     return paged.select("request_id", *page_buttons("airline", F.col("shown"), F.col("page_no"), F.col("option_count")))
 
 
@@ -76,3 +88,43 @@ def departure_time_options_page(spark: SparkSession, data_dir: str) -> DataFrame
 def _paged(requests: DataFrame) -> DataFrame:
     page_no = F.zeroifnull("page_no").alias("page_no")
     return fold_cities(requests).select("request_id", "asked_at", *CITY_PAIR, "airline_name", page_no)
+
+
+def _offers(departures: DataFrame) -> DataFrame:
+    """Each airline's departure times on a route and day, with its ``turn`` among those that leave together."""
+    own = Window.partitionBy(*_ROUTE_DAY, "airline_name").orderBy("sched_dep")
+    together = Window.partitionBy(*_ROUTE_DAY, "sched_dep").orderBy("airline_name")
+    offers = departures.select(*CITY_PAIR, F.to_date("sched_dep").alias("day"), "airline_name", "sched_dep").distinct()
+    return offers.withColumns(
+        {
+            "previous_dep": F.lag("sched_dep").over(own),
+            "is_last": F.lead("sched_dep").over(own).isNull().cast("int"),
+            "turn": F.row_number().over(together) - 1,
+        }
+    )
+
+
+def _first_options(asked: DataFrame, offers: DataFrame) -> DataFrame:
+    """The airlines ``shown`` on each page of a menu, up to the last page that is ``asked`` for.
+
+    A menu looks at the next few offers after its cutoff. Where repeats of the same airlines leave it
+    short of options, it looks again, further ahead.
+    """
+    needed = F.least((F.max("page_no").cast("long") + 1) * PAGE_SIZE, F.max("option_count")).alias("needed")
+    menus = asked.groupBy(*_MENU, "day", "first_position").agg(needed)
+    listed, remaining, reach = [], True, 1
+    while remaining:
+        reach *= _LOOK_AHEAD
+        ahead = F.expr(f"explode(sequence(first_position, least(first_position + needed * {reach}, -1)))")
+        options = materialize(
+            menus.withColumn("position", ahead)
+            .join(offers, [*_ROUTE_DAY, "position"])
+            .where("(previous_dep >= cutoff) IS NOT TRUE")
+            .withColumn("place", F.row_number().over(Window.partitionBy(*_MENU).orderBy("position")))
+            .where("place <= needed")
+        )
+        listed.append(options)
+        menus, remaining = materialize_and_count(menus.join(options.where("place = needed"), _MENU, "left_anti"))
+    page_no = F.expr(f"int((place - 1) div {PAGE_SIZE}) AS page_no")
+    shown = F.sort_array(F.collect_set(F.struct("place", "airline_name")))["airline_name"].alias("shown")
+    return reduce(DataFrame.unionByName, listed).groupBy(*_MENU, page_no).agg(shown)

@@ -12,10 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolag.functions.times import DAY, MINUTE, clock_time, period_start
+from aerolag.functions.times import DAY, clock_time
 from aerolag.operators.joins import within_range_of
 from aerolag.operators.keyed import first_per_key
-from aerolag.operators.running import number_rows
+from aerolag.operators.running import number_by_ranges
 from aerolag.operators.spans import upcoming_spans
 from aerolag.sources.inputs import read_input
 
@@ -89,11 +89,10 @@ def remaining_flights_for_request(spark: SparkSession, data_dir: str) -> DataFra
 def city_pair_schedule_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered daily departure board of every pair of cities; all airports of a city share one."""
     departures = with_cities(read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "airports"))
-    board = number_rows(
+    board = number_by_ranges(
         departures.withColumn("dep_date", F.to_date("sched_dep")),
         [*CITY_PAIR, "dep_date"],
         ["sched_dep", "airline_name", "flight_id"],
-        [period_start("sched_dep", MINUTE)],
         "position",
     )
     return board.select(

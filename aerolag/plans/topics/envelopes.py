@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.functions.times import MINUTE, period_start
-from aerolag.operators.running import number_rows
+from aerolag.operators.chains import cut_greedily
+from aerolag.operators.running import running_by_ranges, total
 from aerolag.plans.ingest.fetch_plans import CHUNK_DAYS
+from aerolag.session import in_parallel
 from aerolag.sources.inputs import read_input
 from aerolag.sources.messages import FLIGHT_RECORD
+from aerolag.sources.scratch import materialize, materialize_and_count
 from aerolag.sources.tables import Output
 from aerolag.sources.topics import MAX_MESSAGE_BYTES, json_array
 
@@ -20,19 +22,43 @@ CHUNK_ORIGIN = date(2024, 10, 1)
 
 FLIGHTS_PER_MESSAGE = 1000
 
+# A flight's weight bounds its JSON: so much for names, numbers and times, and so much per escaped byte of text.
+FLIGHT_WEIGHT = 1000
+TEXT_BYTE_WEIGHT = 6
+
+_SERIES = ["origin", "chunk_start"]
+
 
 def flight_envelopes(
     flights: DataFrame, flights_per_message: int = FLIGHTS_PER_MESSAGE, max_bytes: int = MAX_MESSAGE_BYTES
 ) -> DataFrame:
-    """The flights of each origin and chunk in order of departure, cut into JSON arrays of equal length."""
+    """The flights of each origin and chunk in order of departure, cut into JSON arrays.
+
+    Each takes as many next flights as fit: ``flights_per_message`` at most, together weighing under
+    ``max_bytes``, but always one.
+    """
     day = F.to_date("sched_dep")
-    days_into_chunk = F.pmod(F.datediff(day, F.lit(CHUNK_ORIGIN)), CHUNK_DAYS)
-    chunked = flights.withColumn("chunk_start", F.date_sub(day, days_into_chunk))
-    series, order = ["origin", "chunk_start"], ["sched_dep", "flight_id"]
-    pieces = (
-        number_rows(chunked, series, order, [period_start("sched_dep", MINUTE)], "position")
-        .withColumn("record", FLIGHT_RECORD.encode())
-        .groupBy(*series, F.floor(F.col("position") / flights_per_message).cast("int").alias("piece_no"))
+    texts = [F.zeroifnull(F.octet_length(field.column)) for field in FLIGHT_RECORD.fields if field.type == "string"]
+    weighed = flights.withColumns(
+        {
+            "chunk_start": F.date_sub(day, F.pmod(F.datediff(day, F.lit(CHUNK_ORIGIN)), CHUNK_DAYS)),
+            "weight": FLIGHT_WEIGHT + TEXT_BYTE_WEIGHT * sum(length.cast("long") for length in texts),
+        }
+    )
+    so_far = {"position": total("1"), "weight_before": total("weight")}
+    ordered = running_by_ranges(weighed, _SERIES, ["sched_dep", "flight_id"], so_far)
+
+    # Unless a series has a flight so heavy that a full message of them would not fit, the count alone cuts it.
+    piece_no = F.floor(F.col("position") / flights_per_message)
+    heavy_flights = weighed.where(F.col("weight") * flights_per_message >= max_bytes)
+    heavy_series, any_heavy = materialize_and_count(heavy_flights.select(*_SERIES).distinct())
+    if any_heavy:
+        heavy = materialize(ordered.join(heavy_series, _SERIES, "left_semi").select(*_SERIES, "weight", *so_far))
+        cuts = cut_greedily(heavy, _SERIES, flights_per_message, max_bytes)
+        ordered, piece_no = ordered.join(cuts, [*_SERIES, "position"], "left"), F.coalesce("piece_no", piece_no)
+    return (
+        ordered.withColumns({"piece_no": piece_no.cast("int"), "record": FLIGHT_RECORD.encode()})
+        .groupBy(*_SERIES, "piece_no")
         .agg(
             F.count("*").cast("int").alias("record_count"),
             F.min_by("flight_id", "position").alias("first_flight_id"),
@@ -40,14 +66,26 @@ def flight_envelopes(
             json_array(["position"]).alias("payload"),
         )
     )
-    too_large = F.raise_error(F.lit(f"a message reaches {max_bytes} bytes: lower flights_per_message"))
-    fits = F.octet_length("payload") < max_bytes
-    return pieces.withColumn("payload", F.when(fits, F.col("payload")).otherwise(too_large))
 
 
 def flight_envelope_publish(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, flights_per_message: int = FLIGHTS_PER_MESSAGE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    flights_per_message: int = FLIGHTS_PER_MESSAGE,
+    max_bytes: int = MAX_MESSAGE_BYTES,
 ) -> DataFrame:
-    """Write all stored flights as messages of bounded size, one series per origin and 14-day chunk."""
-    envelopes = flight_envelopes(read_input(spark, data_dir, "flights"), flights_per_message)
-    return Output(spark, out_dir).save("flight_envelopes", envelopes)
+    """Write all stored flights as messages of bounded size, one series per origin and 14-day chunk.
+
+    A flight too large for any message goes whole to ``rejected_envelopes`` instead. Returns both kinds.
+    """
+    output = Output(spark, out_dir)
+    envelopes = materialize(flight_envelopes(read_input(spark, data_dir, "flights"), flights_per_message, max_bytes))
+    fits = F.octet_length("payload") < max_bytes
+    published, rejected = in_parallel(
+        spark,
+        lambda: output.save("flight_envelopes", envelopes.where(fits)),
+        lambda: output.save("rejected_envelopes", envelopes.where(~fits)),
+    )
+    return published.union(rejected)

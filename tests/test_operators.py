@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import HOUR, MINUTE
+from aerolag.operators import claims as claims_module
 from aerolag.operators.claims import grant_in_order
 from aerolag.operators.components import component_roots
 from aerolag.operators.keyed import first_per_key, last_per_key
@@ -157,3 +158,13 @@ def test_claims_are_granted_as_if_one_by_one(spark, serial_claims):
             expected.append(number)
     claims = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "n int, a string, b string")
     assert sorted(row["n"] for row in rows_of(grant_in_order(claims, "a", "b", ["n"], serial_claims))) == expected
+
+
+def test_many_long_chains_of_claims_are_walked_in_one_pass(spark, monkeypatch):
+    walks, walk = [], claims_module._grant_serially
+    monkeypatch.setattr(claims_module, "_grant_serially", lambda *arguments: walks.append(1) or walk(*arguments))
+    steps = spark.range(20 * 300).selectExpr("id AS n", "id % 20 AS chain", "id div 20 AS step")
+    chains = steps.selectExpr("n", "1000 * chain + step div 2 AS a", "1000 * chain + (step + 1) div 2 AS b")
+    granted = grant_in_order(chains, "a", "b", ["n"], serial_claims=300)
+    assert sorted(row["n"] for row in rows_of(granted)) == [n for n in range(20 * 300) if n // 20 % 2 == 0]
+    assert len(walks) == 2
