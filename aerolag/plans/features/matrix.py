@@ -21,6 +21,7 @@ from aerolag.plans.features.target_encoding import (
     fit_target_encodings,
     target_entries,
 )
+from aerolag.plans.flights.cleaning import read_clean_flights
 from aerolag.plans.flights.labels import SPLIT_AT, training_flights
 from aerolag.plans.weather.matching import FLIGHT_WEATHER, STRESS_FEATURES, read_flights_with_weather, stress_features
 from aerolag.session import in_parallel
@@ -57,12 +58,12 @@ class Encoders:
         self._lookups = Lookups(entries.union(vocabularies), [*CLOSED_DIMENSIONS, MEDIAN, *CLOSED_VOCABULARIES])
 
     @classmethod
-    def fit(cls, train: DataFrame, output: Output) -> Encoders:
-        """Fit on labelled flights with weather, and save the fitted tables in ``output``."""
+    def fit(cls, train: DataFrame, train_with_weather: DataFrame, output: Output) -> Encoders:
+        """Fit on labelled flights, and save the fitted tables in ``output``. Only the rain classes need weather."""
         tables = in_parallel(
             output.spark,
             lambda: output.save("target_encodings", fit_target_encodings(calendar_totals(train))),
-            lambda: output.save("vocabularies", fit_vocabularies(train)),
+            lambda: output.save("vocabularies", fit_vocabularies(train_with_weather)),
         )
         return cls(*tables)
 
@@ -71,10 +72,10 @@ class Encoders:
         """The encoders that were saved in ``output``."""
         return cls(*in_parallel(output.spark, output.table("target_encodings").read, output.table("vocabularies").read))
 
-    def fitted_on(self) -> tuple[int, int]:
-        """How many flights, and how many pairs of airline and route, the encoders were fitted on."""
-        pairs = self._target_encodings.where("dimension = 'route_airline'")
-        return tuple(pairs.agg(F.zeroifnull(F.sum("flight_count")), F.count("*")).first())
+    def fitted_on(self) -> int:
+        """How many flights the encoders were fitted on."""
+        overall = self._target_encodings.where("dimension = 'global'").first()
+        return overall.flight_count if overall else 0
 
     def add_features(self, flights: DataFrame) -> DataFrame:
         """Add ``features``, a struct of the ``MODEL_FEATURES``, to cleaned flights with weather."""
@@ -86,13 +87,18 @@ class Encoders:
         return encoded.withColumns(stress_features()).selectExpr(*flights.columns, f"struct({fields}) AS features")
 
 
+def stored_flights_and_encoders(data_dir: str, output: Output, split_at: datetime) -> tuple[DataFrame, Encoders]:
+    """The stored flights with weather, and encoders fitted on the training flights among them."""
+    cleaned, flights = read_clean_flights(output.spark, data_dir), read_flights_with_weather(output.spark, data_dir)
+    return flights, Encoders.fit(training_flights(cleaned, split_at), training_flights(flights, split_at), output)
+
+
 def model_feature_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, split_at: datetime = SPLIT_AT
 ) -> DataFrame:
     """Write the model features of every stored domestic flight, with encoders fitted on the training flights."""
     output = Output(spark, out_dir)
-    flights = read_flights_with_weather(spark, data_dir)
-    encoders = Encoders.fit(training_flights(flights, split_at), output)
+    flights, encoders = stored_flights_and_encoders(data_dir, output, split_at)
     featured = encoders.add_features(flights)
     check_features(featured.schema["features"].dataType)
     columns = [f"numbers[{index}] AS {name}" for index, name in enumerate(MODEL_FEATURES)]

@@ -12,8 +12,16 @@ from aerolag.functions.times import instant
 from aerolag.plans.flights.cleaning import read_clean_flights
 from aerolag.plans.flights.labels import SPLIT_AT, held_out_flights, label_flights, training_flights
 from aerolag.plans.models.evaluation import threshold_for_recall
-from aerolag.plans.models.stages import DEFAULT_THRESHOLD, DELAY_STAGE, FAMILIES, train_families, train_stage
-from aerolag.plans.weather.matching import read_flights_with_weather
+from aerolag.plans.models.stages import (
+    DEFAULT_THRESHOLD,
+    DEFAULT_TREES,
+    DELAY_STAGE,
+    FAMILIES,
+    Trees,
+    train_families,
+    train_stage,
+)
+from aerolag.plans.models.training import labelled_with_weather
 from aerolag.session import in_parallel
 from aerolag.sources.scratch import materialize, new_folder
 from aerolag.sources.tables import Output
@@ -28,14 +36,20 @@ _BACKTEST_SCHEMA = "flight_id bigint, quarter_start date, train_rows bigint, is_
 
 
 def model_family_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, split_at: datetime = SPLIT_AT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    split_at: datetime = SPLIT_AT,
+    trees: Trees = DEFAULT_TREES,
 ) -> DataFrame:
     """Score the held-out flights with boosted trees and with a random forest, and save the one with more recall.
 
     Boosted trees keep the title on a tie.
     """
-    flights = read_flights_with_weather(spark, data_dir)
-    trained = train_families(DELAY_STAGE, training_flights(flights, split_at), Output(spark, out_dir), *FAMILIES)
+    flights = labelled_with_weather(spark, data_dir)
+    train = training_flights(flights, split_at)
+    trained = train_families(DELAY_STAGE, train, Output(spark, out_dir), trees, *FAMILIES)
     models = dict(zip(FAMILIES, trained, strict=True))
     scored = trained[0].encoders.add_features(held_out_flights(flights, split_at))
     for name, model in models.items():
@@ -67,13 +81,14 @@ def recall_threshold_tuning(
     split_at: datetime = SPLIT_AT,
     holdout_from: datetime = HOLDOUT_FROM,
     target_recall: float = TARGET_RECALL,
+    trees: Trees = DEFAULT_TREES,
 ) -> DataFrame:
     """Find the alert threshold that catches ``target_recall`` of the tuning flights' delays.
 
     It is saved with the model and applied to all held-out flights.
     """
-    flights = read_flights_with_weather(spark, data_dir)
-    model = train_stage(DELAY_STAGE, training_flights(flights, split_at), Output(spark, out_dir))
+    flights = labelled_with_weather(spark, data_dir)
+    model = train_stage(DELAY_STAGE, training_flights(flights, split_at), Output(spark, out_dir), trees)
     role = F.when(F.col("sched_dep") < instant(holdout_from), "tuning").otherwise("holdout").alias("sample_role")
     held_out = held_out_flights(flights, split_at)
     scored = materialize(model.score(held_out).select("flight_id", role, "is_delayed", "delay_score"))
@@ -83,18 +98,19 @@ def recall_threshold_tuning(
     return scored.withColumns({"threshold": F.lit(tuned.manifest.threshold), "prediction": tuned.predicted()})
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, *, trees: Trees = DEFAULT_TREES) -> DataFrame:
     """Replay production by quarter: score each with encoders and a delay model fitted on earlier flights only."""
     output = Output(spark, new_folder(spark, "backtest"))
     quarter_start = F.trunc("sched_dep", "quarter")
     flights, quarters = in_parallel(
         spark,
-        lambda: read_flights_with_weather(spark, data_dir),
+        lambda: labelled_with_weather(spark, data_dir),
         label_flights(read_clean_flights(spark, data_dir)).select(quarter_start).distinct().collect,
     )
 
     def replay(quarter: date) -> DataFrame:
-        model = train_stage(DELAY_STAGE, training_flights(flights, datetime.combine(quarter, time(), UTC)), output)
+        earlier = training_flights(flights, datetime.combine(quarter, time(), UTC))
+        model = train_stage(DELAY_STAGE, earlier, output, trees)
         train_rows = F.lit(model.manifest.train_rows).cast("long").alias("train_rows")
         scored = model.score(label_flights(flights).where(quarter_start == quarter))
         return scored.select("flight_id", quarter_start.alias("quarter_start"), train_rows, "is_delayed", "delay_score")

@@ -8,7 +8,7 @@ import uuid
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.plans.features.matrix import MODEL_FEATURES, Encoders, check_features, feature_values
-from aerolag.plans.features.target_encoding import TARGET_FEATURES
 from aerolag.session import in_parallel
 from aerolag.sources.files import SharedPath
 from aerolag.sources.scratch import checkpointed, new_folder
@@ -35,24 +34,38 @@ DEFAULT_THRESHOLD = 0.5
 BOOSTED_TREES = "boosted_trees"
 RANDOM_FOREST = "random_forest"
 
-# Per family: its estimator, its fitted model and its settings.
-FAMILIES = {
-    BOOSTED_TREES: (GBTClassifier, GBTClassificationModel, {"maxIter": 8, "maxDepth": 4, "stepSize": 0.3}),
-    RANDOM_FOREST: (RandomForestClassifier, RandomForestClassificationModel, {"numTrees": 20, "maxDepth": 6}),
-}
-SHARED_SETTINGS = {"minInstancesPerNode": 50, "seed": 7}
-
-# A training flight's own delay is part of its airline and route's mean. With fewer flights per pair than
-# this, trees learn that echo and do worse on new flights, so they are kept from splitting on the mean.
-MIN_FLIGHTS_PER_PAIR = 100
+# Each family's fitted model.
+FAMILIES = {BOOSTED_TREES: GBTClassificationModel, RANDOM_FOREST: RandomForestClassificationModel}
 
 # Training makes many short passes, so a partition should be worth a task and still fit in memory.
-MIN_PARTITION_ROWS = 10_000
-MAX_PARTITION_ROWS = 500_000
+PARTITION_ROWS = 250_000
+LEAST_PARTITIONS = 4
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@dataclass(frozen=True)
+class Trees:
+    """How the classifiers are grown. More and deeper trees cost time, and pay off on more training flights."""
+
+    boosted_trees: int = 8
+    boosted_depth: int = 4
+    step_size: float = 0.3
+    forest_trees: int = 20
+    forest_depth: int = 6
+    leaf_flights: int = 50
+    seed: int = 7
+
+    def estimator(self, family: str) -> Estimator:
+        shared = {"minInstancesPerNode": self.leaf_flights, "seed": self.seed}
+        if family == RANDOM_FOREST:
+            return RandomForestClassifier(numTrees=self.forest_trees, maxDepth=self.forest_depth, **shared)
+        return GBTClassifier(maxIter=self.boosted_trees, maxDepth=self.boosted_depth, stepSize=self.step_size, **shared)
+
+
+DEFAULT_TREES = Trees()
+
+
 @dataclass(frozen=True)
 class Stage:
     """What a stage predicts, for which labelled flights, and what its score is called."""
@@ -130,7 +143,7 @@ class StageModel:
         if not saved:
             raise FileNotFoundError(f"no model of stage {stage.number} has been saved in {output.folder}")
         manifest = Manifest(**json.loads(SharedPath(output.spark, output.path(saved[-1])).read_text()))
-        _, model_class, _ = FAMILIES[manifest.family]
+        model_class = FAMILIES[manifest.family]
         encoders, classifier = in_parallel(
             output.spark,
             lambda: Encoders.load(Output(output.spark, output.path(manifest.encoders))),
@@ -139,43 +152,42 @@ class StageModel:
         return cls(stage, output, manifest, encoders, classifier)
 
 
-def train_families(stage: Stage, train: DataFrame, output: Output, *families: str) -> list[StageModel]:
-    """Fit the stage's encoders on its share of ``train``, and on their features one classifier per family."""
+def train_families(stage: Stage, train: DataFrame, output: Output, trees: Trees, *families: str) -> list[StageModel]:
+    """Fit the stage's encoders on its share of ``train``, and on their features one classifier per family.
+
+    ``train`` is read several times, so it should be stored rather than computed.
+    """
     spark = output.spark
     members = stage.members(train)
     prefix = f"stage{stage.number}-{uuid.uuid4().hex}"
-    encoders = Encoders.fit(members, Output(spark, output.path(prefix, "encoders")))
-    train_rows, pairs = encoders.fitted_on()
-    featured = encoders.add_features(members)
-    if train_rows < MIN_FLIGHTS_PER_PAIR * pairs:
-        constant = F.col("features").withField(TARGET_FEATURES["route_airline"], F.lit(0.0))
-        featured = featured.withColumn("features", constant)
-    examples = _training_examples(featured, stage.label, train_rows)
+    encoders = Encoders.fit(members, members, Output(spark, output.path(prefix, "encoders")))
+    train_rows = encoders.fitted_on()
+    examples = _training_examples(encoders.add_features(members), stage.label, train_rows)
 
     def fit(family: str) -> StageModel:
         manifest = Manifest(family, f"{prefix}/encoders", f"{prefix}/{family}" if train_rows else None, train_rows)
-        return StageModel(stage, output, manifest, encoders, _fit_classifier(family, examples) if train_rows else None)
+        classifier = _fit_classifier(family, trees, examples) if train_rows else None
+        return StageModel(stage, output, manifest, encoders, classifier)
 
     if not train_rows:
         log.warning("Stage %d has no training flights and will score every flight 0", stage.number)
     return in_parallel(spark, *[partial(fit, family) for family in families])
 
 
-def train_stage(stage: Stage, train: DataFrame, output: Output) -> StageModel:
+def train_stage(stage: Stage, train: DataFrame, output: Output, trees: Trees = DEFAULT_TREES) -> StageModel:
     """The stage's gradient-boosted model, not saved yet."""
-    return train_families(stage, train, output, BOOSTED_TREES)[0]
+    return train_families(stage, train, output, trees, BOOSTED_TREES)[0]
 
 
-def deploy_stage(stage: Stage, train: DataFrame, output: Output) -> StageModel:
+def deploy_stage(stage: Stage, train: DataFrame, output: Output, trees: Trees = DEFAULT_TREES) -> StageModel:
     """Train and save the stage's model, and return it as a scoring run would load it."""
-    train_stage(stage, train, output).save()
+    train_stage(stage, train, output, trees).save()
     return StageModel.load(stage, output)
 
 
 def _training_examples(featured: DataFrame, label: str, rows: int) -> DataFrame:
-    """Labels and vectors in a fixed layout, since the trees sample their split points per partition."""
-    cores = featured.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(rows // MIN_PARTITION_ROWS, cores), rows // MAX_PARTITION_ROWS)
+    """Labels and vectors, laid out by the data alone, since the trees sample their split points per partition."""
+    partitions = LEAST_PARTITIONS + rows // PARTITION_ROWS
     # Without the checkpoint, every task of the many passes would also carry the whole feature plan.
     return checkpointed(
         featured.select("flight_id", label, feature_values().alias("numbers"))
@@ -187,16 +199,15 @@ def _training_examples(featured: DataFrame, label: str, rows: int) -> DataFrame:
     )
 
 
-def _fit_classifier(family: str, examples: DataFrame) -> Model:
-    estimator_class, model_class, settings = FAMILIES[family]
-    estimator = estimator_class(featuresCol="_vector", labelCol="_label", **settings, **SHARED_SETTINGS)
+def _fit_classifier(family: str, trees: Trees, examples: DataFrame) -> Model:
+    estimator = trees.estimator(family).setFeaturesCol("_vector").setLabelCol("_label")
     model = estimator.setProbabilityCol("_probability").setPredictionCol("").setRawPredictionCol("").fit(examples)
     if not isinstance(model, HasTrainingSummary):
         return model
     # A training summary holds on to the session, which may not be serializable. A reloaded model has none.
     folder = new_folder(examples.sparkSession, "model")
     model.save(folder)
-    return model_class.load(folder)
+    return FAMILIES[family].load(folder)
 
 
 def _manifests(stage: Stage, output: Output) -> list[str]:

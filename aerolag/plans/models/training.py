@@ -8,14 +8,32 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.plans.flights.labels import SPLIT_AT, held_out_flights, training_flights
+from aerolag.plans.flights.labels import SPLIT_AT, held_out_flights, label_flights, training_flights
 from aerolag.plans.models.evaluation import area_under_roc, confusion_counts, recall
-from aerolag.plans.models.stages import DELAY_STAGE, SEVERITY_STAGE, STAGES, Stage, StageModel, deploy_stage
+from aerolag.plans.models.stages import (
+    DEFAULT_TREES,
+    DELAY_STAGE,
+    SEVERITY_STAGE,
+    STAGES,
+    Stage,
+    StageModel,
+    Trees,
+    deploy_stage,
+)
 from aerolag.plans.weather.matching import read_flights_with_weather
 from aerolag.session import in_parallel
 from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output
 
+# What training and testing read of a flight.
+_MODEL_INPUTS = """flight_id sched_dep delay_min airline_name route dep_month dep_dow time_block
+    origin_weather dest_weather""".split()
+
+
+def labelled_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled flights with their weather, joined once and stored for all the passes that training makes."""
+    return materialize(label_flights(read_flights_with_weather(spark, data_dir)).select(*_MODEL_INPUTS))
+
 
 def held_out_scores(model: StageModel, held_out: DataFrame) -> DataFrame:
     """The true label, the score and the ``prediction`` of each held-out flight that the stage applies to."""
@@ -41,17 +59,22 @@ def evaluate(model: StageModel, held_out: DataFrame) -> DataFrame:
 
 
 def two_stage_model_training(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, split_at: datetime = SPLIT_AT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    split_at: datetime = SPLIT_AT,
+    trees: Trees = DEFAULT_TREES,
 ) -> DataFrame:
     """Train the delay and severity models, each with its own encoders, into the model folder ``out_dir``.
 
     Returns, and saves beside them, how the reloaded models do on the flights from ``split_at`` on.
     """
     output = Output(spark, out_dir)
-    flights = read_flights_with_weather(spark, data_dir)
+    flights = labelled_with_weather(spark, data_dir)
 
     def train_and_test(stage: Stage) -> DataFrame:
-        model = deploy_stage(stage, training_flights(flights, split_at), output)
+        model = deploy_stage(stage, training_flights(flights, split_at), output, trees)
         return evaluate(model, held_out_flights(flights, split_at))
 
     reports = in_parallel(spark, *[partial(train_and_test, stage) for stage in STAGES])
@@ -59,20 +82,30 @@ def two_stage_model_training(
 
 
 def delay_classifier_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, split_at: datetime = SPLIT_AT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    split_at: datetime = SPLIT_AT,
+    trees: Trees = DEFAULT_TREES,
 ) -> DataFrame:
     """Stage 1 alone: learn which flights leave over 15 minutes late, and score every held-out flight."""
-    return _single_stage(DELAY_STAGE, data_dir, Output(spark, out_dir), split_at)
+    return _single_stage(DELAY_STAGE, data_dir, Output(spark, out_dir), split_at, trees)
 
 
 def severity_classifier_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, split_at: datetime = SPLIT_AT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    split_at: datetime = SPLIT_AT,
+    trees: Trees = DEFAULT_TREES,
 ) -> DataFrame:
     """Stage 2 alone: learn which delayed flights are over 30 minutes late, and score the held-out ones."""
-    return _single_stage(SEVERITY_STAGE, data_dir, Output(spark, out_dir), split_at)
+    return _single_stage(SEVERITY_STAGE, data_dir, Output(spark, out_dir), split_at, trees)
 
 
-def _single_stage(stage: Stage, data_dir: str, output: Output, split_at: datetime) -> DataFrame:
-    flights = read_flights_with_weather(output.spark, data_dir)
-    model = deploy_stage(stage, training_flights(flights, split_at), output)
+def _single_stage(stage: Stage, data_dir: str, output: Output, split_at: datetime, trees: Trees) -> DataFrame:
+    flights = labelled_with_weather(output.spark, data_dir)
+    model = deploy_stage(stage, training_flights(flights, split_at), output, trees)
     return held_out_scores(model, held_out_flights(flights, split_at))

@@ -1,20 +1,26 @@
 """Properties of the plans that decide whether they hold up on large, skewed data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from aerolag import jobs
 from aerolag.functions.times import HOUR
+from aerolag.operators import running
 from aerolag.operators.joins import BROADCAST_LIMIT_SETTING, lookup, measured, within_range_of
 from aerolag.operators.spans import nearest_spans
+from aerolag.plans.features import target_encoding
 from aerolag.plans.ingest.answers import flight_messages
 from aerolag.sources.inputs import read_input
+from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output, Table
 from aerolag.sources.topics import TopicLog
-from tests.support.compare import final_plan
+from tests.support.compare import assert_same_rows, final_plan, sql_rows
+from tests.support.data import airport, at, flight, write_tables
 
+TWO_CITIES = [airport(1, "LOS", "Lagos"), airport(2, "ABV", "Abuja")]
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -104,3 +110,48 @@ def test_joins_are_by_key_and_rows_stay_in_the_jvm(spark, awkward_dir, capsys, n
     plan = capsys.readouterr().out
     assert not [step for step in ("CartesianProduct", "NestedLoop", "Python") if step in plan]
     assert all("partial_" in source for source in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
+
+
+def test_delay_totals_are_fitted_without_a_weather_join(spark, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr(target_encoding, "materialize", lambda rows: rows.explain() or materialize(rows))
+    jobs.model_feature_matrix(spark, awkward_dir)
+    jobs.delay_classifier_scores(spark, awkward_dir)
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 2 and "Join" not in plans
+
+
+def test_a_third_of_all_flights_in_one_minute_are_numbered_by_many_tasks(spark, tmp_path, settings, monkeypatch):
+    def note_blocks(rows):
+        stored = materialize(rows)
+        largest.append(stored.groupBy("_range").count().agg(F.max("count")).first()[0])
+        return stored
+
+    largest = []
+    settings({"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(running, "materialize", note_blocks)
+    flights = [flight(n << 20, at("2025-11-03") + timedelta(minutes=n if n % 3 else 0)) for n in range(3000)]
+    data_dir = write_tables(tmp_path, flights=flights, airports=TWO_CITIES)
+    assert_same_rows(jobs.city_pair_schedule_board(spark, data_dir), sql_rows(data_dir, "city_pair_schedule_board"))
+    first = jobs.flight_envelope_publish(spark, data_dir).orderBy("chunk_start", "piece_no").first()
+    assert (first.record_count, first.first_flight_id, first.last_flight_id) == (1000, 0, 2997 << 20)
+    assert len(largest) == 2 and max(largest) < 400
+
+
+def test_menus_of_thousands_of_airlines_and_of_one_that_hides_the_others(spark, tmp_path):
+    day = at("2025-11-03")
+    shuttle = [flight(n, day + timedelta(seconds=20 * n)) for n in range(1000)]
+    others = [
+        flight(n, day + timedelta(minutes=400 + n % 900), airline_name=f"AIR {n % 3000}") for n in range(1000, 6000)
+    ]
+    trip = {"origin_city": "Lagos", "dest_city": "Abuja"}
+    asked = [(hour, page) for hour in range(0, 24, 3) for page in (0, 1, 700, 1500, 1501)]
+    data_dir = write_tables(
+        tmp_path,
+        airports=TWO_CITIES,
+        flights=shuttle + others,
+        schedule_requests=[
+            trip | {"request_id": number, "asked_at": day + timedelta(hours=hour, minutes=page % 7), "page_no": page}
+            for number, (hour, page) in enumerate(asked)
+        ],
+    )
+    assert_same_rows(jobs.airline_options_page(spark, data_dir), sql_rows(data_dir, "airline_options_page"))
