@@ -97,7 +97,7 @@ def target_encoding_apply(spark: SparkSession, data_dir: str, out_dir: str | Non
     flights = read_clean_flights(spark, data_dir)
     fits = {"delay_smoothing": lambda totals: fit_smoothing(add_up(totals)), "target_encodings": fit_target_encodings}
     tables = {name: output.table(name) for name in fits}
-    if missing := [name for name in fits if not tables[name].commits()]:
+    if missing := [name for name in fits if not tables[name].exists()]:
         totals = calendar_totals(training_flights(flights))
         in_parallel(spark, *[partial(tables[name].replace, fits[name](totals)) for name in missing])
 

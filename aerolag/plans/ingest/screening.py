@@ -11,6 +11,7 @@ from aerolag.functions.text import first_that_applies
 from aerolag.operators.joins import flag_known
 from aerolag.operators.keyed import last_per_key
 from aerolag.sources.messages import FLIGHT_RECORD, PREDICTION_RECORD, WEATHER_RECORD, RecordFormat
+from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Table
 
 
@@ -30,12 +31,17 @@ def screen_predictions(records: DataFrame) -> DataFrame:
     return _screen(records, PREDICTION_RECORD, {})
 
 
-def as_changes(records: DataFrame, table: Table) -> DataFrame:
-    """Each key's last decoded record as a row of a working copy, with its ``last_message_id`` and no row id yet."""
+def as_changes(records: DataFrame, table: Table, tag: str) -> DataFrame:
+    """Each key's last decoded record as a row of a working copy, unless a later message has already set it.
+
+    A row that is updated keeps its id.
+    """
     row_id, *columns = table.schema.names
     sent = records.withColumnRenamed("message_id", "last_message_id").select(*columns, "record_pos")
-    latest = last_per_key(sent, table.key, ["last_message_id", "record_pos"])
-    return latest.select(F.lit(None).cast("long").alias(row_id), *columns)
+    latest = materialize(last_per_key(sent, table.key, ["last_message_id", "record_pos"]))
+    stored = table.matching(latest, tag).select(*table.key, row_id, F.col("last_message_id").alias("stored_message"))
+    newer = latest.join(stored, table.key, "left").where("(stored_message > last_message_id) IS NOT TRUE")
+    return newer.select(row_id, *columns)
 
 
 def _screen(records: DataFrame, record: RecordFormat, known_values: Mapping[str, DataFrame]) -> DataFrame:

@@ -109,11 +109,9 @@ def publish_outcomes(outcomes: DataFrame, output: Output, predicted_at: Column,
         F.lit(1).cast("long").alias("record_count"),
     )
     rejects = outcomes.where(failed).select(*ARRIVAL, *FLIGHT_KEY, F.col("failed_stage").alias("stage"), "error_reason")
-    in_parallel(
-        output.spark,
-        lambda: TopicLog(output).publish(messages, tag=tag),
-        lambda: output.table("rejected_flights").add(rejects, tag),
-    )
+    rejected = output.table("rejected_flights")
+    in_parallel(output.spark, lambda: TopicLog(output).publish(messages, tag), lambda: rejected.add(rejects, tag))
+    rejected.compact()
 
 
 def outcomes_published(output: Output, tag: str) -> bool:

@@ -5,10 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aerolag.operators.joins import measured
 from aerolag.operators.keyed import last_per_key
 from aerolag.plans.flights.cleaning import clean_flights
-from aerolag.plans.weather.matching import attach_weather, domestic_weather, matched_columns
+from aerolag.plans.weather.matching import (
+    FLIGHT_ENDS,
+    MATCH_TOLERANCE,
+    attach_weather,
+    domestic_weather,
+    matched_columns,
+)
 from aerolag.plans.weather.series import READING_KEY, WEATHER_FEATURES, latest_readings
 from aerolag.session import in_parallel
 from aerolag.sources.inputs import FLIGHT_KEY, read_spread
@@ -31,13 +39,27 @@ class LiveBatch:
         self._weather = usable_weather(messages)
         self.is_empty = any(in_parallel(messages.sparkSession, self._flights.isEmpty, self._weather.isEmpty))
 
-    def flights_with_weather(self, features: Sequence[str] = WEATHER_FEATURES) -> DataFrame:
-        """The cleaned flights with ``features`` at both ends; none if either topic has no records."""
+    def flights_with_weather(self, features: Sequence[str] = WEATHER_FEATURES, after: int | None = None) -> DataFrame:
+        """The cleaned flights with ``features`` at both ends; none if either topic has no records.
+
+        With the message id ``after``, only the flights that later messages revise or bring weather for.
+        """
         flights = clean_flights(last_per_key(self._flights.drop("topic", "published_at"), FLIGHT_KEY, ARRIVAL))
+        if after is not None:
+            flights = self._affected(flights, after)
         weather = domestic_weather(latest_readings(self._weather, ARRIVAL), features).measured()
         merged = attach_weather(flights, weather)
         return merged.limit(0) if self.is_empty else merged
 
+    def _affected(self, flights: DataFrame, after: int) -> DataFrame:
+        """A reading may change the features of all later ones at its airport, since gaps are filled from it."""
+        since = self._weather.where(F.col("message_id") > after).groupBy("iata_code").agg(F.min("observed_at"))
+        since, columns, is_affected = measured(since.toDF("airport", "since")), flights.columns, F.lit(False)
+        for end, time in FLIGHT_ENDS.items():
+            flights = flights.join(since.toDF(end, f"{end}_since"), end, "left")
+            is_affected |= F.unix_micros(time) >= F.unix_micros(f"{end}_since") - MATCH_TOLERANCE
+        return flights.where(is_affected | (F.col("message_id") > after)).select(*columns)
+
 
 def live_flight_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each live flight, cleaned, with weather features from the topic at both ends."""

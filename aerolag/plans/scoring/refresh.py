@@ -31,11 +31,13 @@ def ingest_to_prediction_refresh(
     """Publish the landed answers, score the flights in those messages and upsert the published predictions.
 
     Returns the prediction table, with ``refreshed`` on the rows that this run set. Every stage commits
-    under the ``run_time``, so a run that was stopped resumes at its first unfinished stage.
+    under the ``run_time``, so a run that was stopped resumes at its first unfinished stage. After the
+    first run, only the flights that the new messages affect are scored again.
     """
     output = Output(spark, out_dir)
     topics = TopicLog(output)
     predictions = output.working_copy(data_dir, "past_predictions")
+    progress = output.table("state/refresh_progress", "message_id bigint")
     ingested, scored, stored = (f"refresh-{epoch_millis(run_time)}-{stage}" for stage in ("ingest", "score", "store"))
 
     if not topics.table.has(ingested):
@@ -45,11 +47,18 @@ def ingest_to_prediction_refresh(
         topics.publish(timetables.union(weather), ingested)
 
     if not outcomes_published(output, scored):
-        flights = LiveBatch(topics.read()).flights_with_weather(cascade.weather_features)
+        scored_until = progress.read(before=stored).agg(F.max("message_id")).first()[0]
+        flights = LiveBatch(topics.read()).flights_with_weather(cascade.weather_features, scored_until)
         outcomes = materialize(cascade.apply(flights).select(*OUTCOME_COLUMNS))
         publish_outcomes(outcomes, output, instant(run_time), scored)
 
-    predictions.add(as_changes(decode(topics.table.written(scored), PREDICTION_RECORD), predictions), stored)
+    # These ids are of the output's own log, and say nothing about the order of other messages for the table.
+    published = topics.table.written(scored)
+    records = decode(published, PREDICTION_RECORD).withColumn("message_id", F.lit(None).cast("long"))
+    changes = predictions.add(as_changes(records, predictions, stored), stored)
+    latest = progress.read(before=stored).union(published.select("message_id"))
+    progress.replace(latest.agg(F.max("message_id").alias("message_id")), stored)
 
-    refreshed = F.isnotnull("last_message_id") & (F.col("predicted_at") == instant(run_time))
-    return predictions.read().select(*PREDICTION_KEY, "predicted_at", refreshed.alias("refreshed"))
+    refreshed = changes.select(*PREDICTION_KEY, F.lit(True).alias("refreshed"))
+    table = predictions.read().select(*PREDICTION_KEY, "predicted_at")
+    return table.join(refreshed, list(PREDICTION_KEY), "left").fillna({"refreshed": False})

@@ -3,28 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aerolag.operators.running import ids_after
-from aerolag.sources.inputs import KEYS, input_path, read_input
+from aerolag.sources.inputs import input_path, read_input
 from aerolag.sources.tables import Output
 from aerolag.sources.topics import TopicLog
 
 
 def current_table(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
-    """The working copy of an input table, in the input's own columns.
-
-    Rows whose key is in the input keep its id. New rows get higher ids, in the order of their messages.
-    """
-    original = read_input(spark, data_dir, name)
+    """The working copy of an input table, in the input's own columns."""
     current = Output(spark, out_dir).working_copy(data_dir, name).read()
-    row_id, key = original.columns[0], list(KEYS[name])
-    if row_id in key:
-        return current
-    upserted = current.where(F.isnull(row_id)).drop(row_id).join(original.select(row_id, *key), key, "left")
-    added = upserted.where(F.isnull(row_id)).orderBy("last_message_id", *key)
-    known = current.unionByName(upserted).where(F.isnotnull(row_id))
-    return known.unionByName(added.withColumn(row_id, ids_after(original, row_id))).select(*original.columns)
+    return current.select(*read_input(spark, data_dir, name).columns)
 
 
 def export_table(spark: SparkSession, data_dir: str, out_dir: str, name: str, new_data_dir: str) -> None:

@@ -71,6 +71,13 @@ KEYS = {
     "past_predictions": PREDICTION_KEY,
 }
 
+# The day that a row's key speaks of, in the tables that topics feed. A prediction's key holds its departure.
+DAYS = {
+    "flights": "to_date(sched_dep)",
+    "weather_hours": "to_date(observed_at)",
+    "past_predictions": "try_cast(regexp_extract(unique_key, '_([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt]') AS date)",
+}
+
 # In these tables a row may be repeated; in all others, the first column is unique.
 TABLES_WITH_COPIES = ("tracked_flights", "topic_messages", "chat_events")
 
@@ -87,12 +94,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def input_version(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A text that changes whenever one of the table's files does. No file is opened."""
-    files = spark.read.format("binaryFile").load(input_path(data_dir, name))
-    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
-
-
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_input``, for heavy work per row: a lone file too small to occupy all cores is dealt out to them."""
     rows = read_input(spark, data_dir, name)

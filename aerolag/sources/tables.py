@@ -2,53 +2,54 @@
 
 A commit is written to a hidden folder and renamed when complete, so readers never see half a change
 and a stopped job leaves the previous state intact. Nothing is overwritten or deleted. An upsert writes
-only the changed rows, which keeps its cost independent of the size of the table. Each table takes one
-writer at a time.
+only the changed rows, which keeps its cost independent of the size of the table. Each commit names the
+folders that are current after it, so old commits are never listed. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-import re
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerolag.operators.joins import sized
 from aerolag.operators.keyed import last_per_key
 from aerolag.session import in_parallel
 from aerolag.sources.files import SharedPath, join
-from aerolag.sources.inputs import KEYS, read_input
+from aerolag.sources.inputs import DAYS, KEYS, read_input
 from aerolag.sources.scratch import shared_root
 
 log = logging.getLogger(__name__)
 
-_COMMIT_NAME = re.compile(r"commit-(\d+)-(\d+)-(.*)")
-_KEY_FILE = "_key"
+_COMMIT_FILE = "_commit.json"
+_DAY = "day_of_row"
 
-TOPIC_FED_TABLES = ("flights", "weather_hours", "past_predictions")
-
-# Compaction starts once a read would open more commits than this.
+# Compaction starts once a read would merge more commits than this.
 MAX_LIVE_COMMITS = 16
-# The oldest commit is only rewritten when the later ones amount to this share of its bytes.
+# Settled rows are only rewritten when the changes to their days amount to this share of their bytes.
 REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One folder, which stands for the table's versions ``first`` to ``last``."""
+    """A table after one write: its ``settled`` folders, and the ``changes`` to them, oldest first."""
 
-    first: int
-    last: int
+    version: int = -1
     tag: str = ""
-
-    @property
-    def name(self) -> str:
-        return f"commit-{self.first:08d}-{self.last:08d}-{self.tag}"
+    schema: dict | None = None
+    key: Sequence[str] = ()
+    written: Sequence[str] = ()
+    settled: Sequence[str] = ()
+    changes: Sequence[Sequence[str]] = ()
+    last_id: int = 0
 
 
 class Table:
@@ -57,6 +58,10 @@ class Table:
     With a ``key``, a later row replaces the earlier one with its key; otherwise rows add up. ``seed`` is
     what the table holds before the first write, which copies it. A write may carry a ``tag``: repeating
     it does nothing, and ``read(before=tag)`` gives what that write saw, so a replayed step is harmless.
+
+    ``day`` is SQL for a date that a row's key determines. The table is partitioned by it, so that reads
+    and rewrites touch only the days that they need. A null in the column ``row_id`` is replaced by a new
+    id, above all earlier ones and rising in the order of the rows.
     """
 
     def __init__(
@@ -65,115 +70,209 @@ class Table:
         folder: str,
         schema: StructType | str | None = None,
         key: Sequence[str] = (),
+        day: str | None = None,
         seed: DataFrame | None = None,
+        row_id: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
+        self.schema = schema if seed is None else seed.schema
         self.key = list(key)
+        self.day = day
+        self.row_id = row_id
         self._seed = seed
-        self.schema = schema if seed is None else seed.schema
+        self._latest_known = Commit()
 
-    def commits(self) -> list[Commit]:
-        """All finished commits by version; a compacted one follows those that it stands for."""
-        names = filter(None, map(_COMMIT_NAME.fullmatch, SharedPath(self.spark, self.folder).names()))
-        found = [Commit(int(name[1]), int(name[2]), name[3]) for name in names]
-        return sorted(found, key=lambda commit: (commit.last, -commit.first))
+    def exists(self, before: str | None = None) -> bool:
+        """Whether anything has been written, or had been before the write tagged ``before``."""
+        return self._state(before).version >= 0
 
     def has(self, tag: str) -> bool:
         """Whether the write with this tag has finished."""
-        return any(commit.tag == tag for commit in self.commits())
+        return self._tagged(tag) is not None
 
     def written(self, tag: str) -> DataFrame:
         """The rows of the finished write with this tag."""
-        return self._scan([commit for commit in self.commits() if commit.tag == tag])
-
-    def newest_first(self) -> Iterator[DataFrame]:
-        """The rows of each commit, going back in time."""
-        return (self._scan([commit]) for commit in reversed(self.commits()))
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or those from before the write tagged ``before``."""
-        commits = self.commits()
-        tags = [commit.tag for commit in commits]
-        live = _live(commits[: tags.index(before)] if before in tags else commits)
-        if live:
-            return self._merge(live)
+        commit = self._tagged(tag)
+        return self._scan(commit, commit.written)
+
+    def days(self, before: str | None = None) -> set[str]:
+        """The days that have rows, like "2025-11-03"."""
+        state = self._state(before)
+        return set(map(_day_of, chain(state.settled, *state.changes)))
+
+    def read(self, before: str | None = None, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those from before the write tagged ``before``; with ``days``, only theirs."""
+        state = self._state(before)
+        if state.version >= 0:
+            return self._merge(state if days is None else _narrowed(state, days))
         if self._seed is not None:
-            return self._seed
+            return self._seed if days is None else self._seed.where(self._day_text().isin(*days))
         if self.schema is None:
             raise FileNotFoundError(f"no table has been saved in {self.folder}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self._scan(state, [])
+
+    def matching(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """The stored rows with a key of ``rows``, which must be cheap to read. Only their days are opened."""
+        if self._seed is None and not self.exists(before):
+            return self.read(before)
+        days, keys = in_parallel(
+            self.spark,
+            lambda: distinct_days(rows, self._day_text()) if self.day and self.exists(before) else None,
+            lambda: sized(rows.select(*self.key)),
+        )
+        stored = self.read(before, days)
+        return stored.join(keys, self.key, "left_semi").select(*stored.columns)
+
+    def stream(self) -> DataFrame:
+        """The rows of every write to a table without days, as a stream that picks up each new one."""
+        return self.spark.readStream.schema(self.schema).parquet(join(self.folder, "commit-*", "rows"))
 
     def add(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Append ``rows``, or upsert them, one per key, if the table has a key. Returns them as stored."""
-        return self._write(rows, tag, replace=False)
+        return self._write(rows, tag, afresh=False)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole content. Returns them as stored."""
-        return self._write(rows, tag, replace=True)
+        return self._write(rows, tag, afresh=True)
 
     def compact(self) -> None:
-        """Fold piled-up commits into one, so that reads stay cheap in a long-running job."""
-        live = _live(self.commits())
-        if len(live) <= MAX_LIVE_COMMITS:
+        """Fold piled-up changes, so that reads stay cheap in a long-running job. Unchanged days stay as they are."""
+        state = self._state()
+        if len(state.changes) < MAX_LIVE_COMMITS:
             return
-        oldest, *later = [SharedPath(self.spark, join(self.folder, commit.name)).size() for commit in live]
-        folded = live if sum(later) >= REWRITE_SHARE * oldest else live[1:]
-        self._reveal(self._stage(self._merge(folded)), Commit(folded[0].first, folded[-1].last))
-
-    def _write(self, rows: DataFrame, tag: str, replace: bool) -> DataFrame:
+        changed = list(chain(*state.changes))
+        touched = _narrowed(state, set(map(_day_of, changed)))
+        settles = self._size(changed) >= REWRITE_SHARE * self._size(touched.settled)
+        staged = self._stage(self._merge(touched if settles else replace(state, settled=())), "folded")
+        folded = self._folders(staged, state.version + 1, "folded")
+        untouched = sorted(set(state.settled) - set(touched.settled))
+        layers = {"settled": untouched + folded, "changes": []} if settles else {"changes": [folded]}
+        self._reveal(staged, replace(state, version=state.version + 1, tag="", written=(), **layers))
+
+    def _write(self, rows: DataFrame, tag: str, afresh: bool) -> DataFrame:
         self.schema = self.schema or rows.schema
-        commits = self.commits()
-        if repeated := [commit for commit in commits if tag and commit.tag == tag]:
-            return self._scan(repeated)
-        if self.key and not commits:
-            SharedPath(self.spark, join(self.folder, _KEY_FILE)).create_if_absent(" ".join(self.key))
-        if commits or self._seed is None:
-            staged = self._stage(rows)
-        else:
+        if self.has(tag):
+            return self.written(tag)
+        state = self._state()
+        copies_seed = state.version < 0 and self._seed is not None
+        state = replace(state, schema=rows.schema.jsonValue(), key=self.key or state.key)
+        if self.row_id:
+            state = replace(state, last_id=self._last_id(self._seed)) if copies_seed else state
+            new_id = F.monotonically_increasing_id() + (state.last_id + 1)
+            rows = rows.withColumn(self.row_id, F.coalesce(self.row_id, new_id))
+        if copies_seed:
             copy, staged = in_parallel(self.spark, lambda: self._stage(self._seed), lambda: self._stage(rows))
-            commits = [self._reveal(copy, Commit(0, 0))]
-        if self.commits() != commits:
-            raise RuntimeError(f"another job wrote to {self.folder} in the meantime; this write was not applied")
-        version = commits[-1].last + 1 if commits else 0
-        return self._scan([self._reveal(staged, Commit(0 if replace else version, version, tag))])
+            state = self._reveal(copy, replace(state, version=0, settled=self._folders(copy, 0)))
+        else:
+            staged = self._stage(rows)
 
-    def _stage(self, rows: DataFrame) -> str:
+        written = self._folders(staged, state.version + 1)
+        if self.row_id and written:
+            stored = self.spark.read.schema(f"{self.row_id} bigint").parquet(join(staged, "rows"))
+            state = replace(state, last_id=max(state.last_id, self._last_id(stored)))
+        if afresh or not (state.settled or state.changes):
+            state = replace(state, settled=written, changes=[])
+        elif written:
+            state = replace(state, changes=[*state.changes, written])
+        commit = self._reveal(staged, replace(state, version=state.version + 1, tag=tag, written=written))
+        return self._scan(commit, written)
+
+    def _stage(self, rows: DataFrame, name: str = "rows") -> str:
         staged = join(self.folder, f"_staged-{uuid.uuid4().hex}")
-        rows.write.parquet(staged)
+        if self.day:
+            rows = rows.withColumn(_DAY, self._day_text()).hint("rebalance", F.col(_DAY))
+        rows.write.parquet(join(staged, name), partitionBy=_DAY if self.day else None)
         return staged
 
+    def _folders(self, staged: str, version: int, name: str = "rows") -> list[str]:
+        """Where the staged rows will be: in one folder, or in one for each day."""
+        folder = join(_commit_name(version), name)
+        if not self.day:
+            return [folder]
+        return sorted(join(folder, day) for day in SharedPath(self.spark, join(staged, name)).names() if "=" in day)
+
     def _reveal(self, staged: str, commit: Commit) -> Commit:
-        SharedPath(self.spark, staged).rename(join(self.folder, commit.name))
+        if self._state().version != commit.version - 1:
+            raise RuntimeError(f"another job wrote to {self.folder} in the meantime; this write was not applied")
+        SharedPath(self.spark, join(staged, _COMMIT_FILE)).create_if_absent(json.dumps(asdict(commit)))
+        if commit.tag:
+            self._path("_tags", commit.tag, str(commit.version)).create_if_absent("")
+        SharedPath(self.spark, staged).rename(join(self.folder, _commit_name(commit.version)))
         return commit
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*[join(self.folder, commit.name) for commit in commits])
+    def _state(self, before: str | None = None) -> Commit:
+        if tagged := self._tagged(before):
+            return self._commit(tagged.version - 1)
+        # Versions have no gaps, so the last one is found by doubling and halving a stride.
+        version, stride = self._latest_known.version, 1
+        while stride:
+            found = self._path(_commit_name(version + stride)).exists()
+            version, stride = (version + stride, 2 * stride) if found else (version, stride // 2)
+        if version != self._latest_known.version:
+            self._latest_known = self._commit(version)
+        return self._latest_known
+
+    def _tagged(self, tag: str | None) -> Commit | None:
+        """A write notes its version under its tag beforehand, so a note may be of an attempt that failed."""
+        notes = self._path("_tags", tag).names() if tag else []
+        attempts = [self._commit(int(name)) for name in notes if name.isdigit()]
+        return next((commit for commit in attempts if commit.tag == tag), None)
+
+    def _commit(self, version: int) -> Commit:
+        file = self._path(_commit_name(version), _COMMIT_FILE)
+        return Commit(**json.loads(file.read_text())) if file.exists() else Commit()
+
+    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema or StructType.fromJson(commit.schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*[join(self.folder, folder) for folder in folders])
+
+    def _merge(self, state: Commit) -> DataFrame:
+        if not (state.key and state.changes):
+            return self._scan(state, list(chain(state.settled, *state.changes)))
+        changes, *later = [self._scan(state, folders) for folders in state.changes]
+        if later:
+            versions = [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate([changes, *later])]
+            changes = last_per_key(reduce(DataFrame.union, versions), state.key, ["_version"]).drop("_version")
+        return changes.unionByName(self._scan(state, state.settled).join(changes, list(state.key), "left_anti"))
+
+    def _day_text(self) -> Column:
+        return F.expr(f"coalesce(string({self.day}), 'none')")
+
+    def _last_id(self, rows: DataFrame) -> int:
+        return rows.agg(F.max(self.row_id)).first()[0] or 0
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(self._path(folder).size() for folder in folders)
+
+    def _path(self, *names: str) -> SharedPath:
+        return SharedPath(self.spark, join(self.folder, *names))
+
+
+def distinct_days(rows: DataFrame, day: Column) -> set[str]:
+    """The values of ``day`` as ``Table.read`` takes them. The calendar bounds their number."""
+    return {row[0] for row in rows.select(day.alias("day")).select(F.col("day").cast("string")).distinct().collect()}
+
+
+def days_near(rows: DataFrame, time: str, reach: int) -> set[str]:
+    """The days with a moment at most ``reach`` microseconds from the ``time`` of one of ``rows``."""
+    first, last = (F.to_date(F.timestamp_micros(F.unix_micros(time) + shift)) for shift in (-reach, reach))
+    return distinct_days(rows, F.explode(F.sequence(first, last)))
+
+
+def _commit_name(version: int) -> str:
+    return f"commit-{version:08d}"
 
-    def _merge(self, commits: Sequence[Commit]) -> DataFrame:
-        oldest, *later = commits
-        key = (self.key or self._saved_key()) if later else []
-        if not key:
-            return self._scan(commits)
-        changes = self._scan(later)
-        if len(later) > 1:
-            versions = [self._scan([commit]).withColumn("_version", F.lit(commit.last)) for commit in later]
-            changes = last_per_key(reduce(DataFrame.union, versions), key, ["_version"]).drop("_version")
-        return changes.unionByName(self._scan([oldest]).join(changes, key, "left_anti"))
 
-    def _saved_key(self) -> list[str]:
-        file = SharedPath(self.spark, join(self.folder, _KEY_FILE))
-        return file.read_text().split() if file.exists() else []
+def _day_of(folder: str) -> str:
+    return folder.partition("=")[2]
 
 
-def _live(commits: Sequence[Commit]) -> list[Commit]:
-    """The commits that no later one stands for."""
-    live: list[Commit] = []
-    for commit in reversed(commits):
-        if not live or commit.last < live[-1].first:
-            live.append(commit)
-    return live[::-1]
+def _narrowed(state: Commit, days: Collection[str]) -> Commit:
+    settled, *changes = ([each for each in layer if _day_of(each) in days] for layer in (state.settled, *state.changes))
+    return replace(state, settled=settled, changes=list(filter(None, changes)))
 
 
 class Output:
@@ -188,8 +287,10 @@ class Output:
     def path(self, *names: str) -> str:
         return join(self.folder, *names)
 
-    def table(self, name: str, schema: StructType | str | None = None, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), schema, key)
+    def table(
+        self, name: str, schema: StructType | str | None = None, key: Sequence[str] = (), day: str | None = None
+    ) -> Table:
+        return Table(self.spark, self.path(name), schema, key, day)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of the table ``name`` and return them as stored."""
@@ -198,9 +299,10 @@ class Output:
     def working_copy(self, data_dir: str, name: str) -> Table:
         """An input table as jobs with this output folder have changed it; the input itself is never touched.
 
-        Tables that topics feed also record the message that last set each row.
+        Tables that topics feed are kept by day, number their new rows and record the message that last set each.
         """
         seed = read_input(self.spark, data_dir, name)
-        if name in TOPIC_FED_TABLES:
-            seed = seed.withColumn("last_message_id", F.lit(None).cast("long"))
-        return Table(self.spark, self.path(name), key=KEYS[name], seed=seed)
+        if name not in DAYS:
+            return Table(self.spark, self.path(name), key=KEYS[name], seed=seed)
+        seed = seed.withColumn("last_message_id", F.lit(None).cast("long"))
+        return Table(self.spark, self.path(name), key=KEYS[name], day=DAYS[name], seed=seed, row_id=seed.columns[0])

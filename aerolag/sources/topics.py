@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolag.sources.files import join
 from aerolag.sources.inputs import SCHEMAS
-from aerolag.sources.tables import Output
+from aerolag.sources.tables import Output, Table
 
 # The size from which a broker refuses a message.
 MAX_MESSAGE_BYTES = 20_000_000
@@ -56,14 +55,14 @@ class TopicLog:
 
     def __init__(self, output: Output) -> None:
         schema = f"{SCHEMAS['topic_messages']}, source_id bigint, record_count bigint"
-        self.table = output.table("topic_messages", schema)
+        self.table = Table(output.spark, output.path("topic_messages"), schema, row_id="message_id")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def stream(self) -> DataFrame:
         """The messages as a stream that picks up each new commit."""
-        return self.table.spark.readStream.schema(self.table.schema).parquet(join(self.table.folder, "commit-*"))
+        return self.table.stream()
 
     def publish(self, messages: DataFrame, tag: str = "") -> DataFrame:
         """Append ``messages`` (topic, payload) at once. Their ids rise in their order, above all earlier ones."""
@@ -72,15 +71,8 @@ class TopicLog:
             "source_id": F.lit(None).cast("long"),
             "record_count": F.lit(None).cast("long"),
         }
-        numbered = messages.withColumns(
-            {
-                "message_id": F.monotonically_increasing_id() + (self._last_id() + 1),
-                **{name: value for name, value in defaults.items() if name not in messages.columns},
-            }
-        )
-        return self.table.add(numbered.select("message_id", "topic", "payload", *defaults), tag)
-
-    def _last_id(self) -> int:
-        """Ids rise from commit to commit, so only the newest one with any messages is read."""
-        highest = (commit.agg(F.max("message_id")).first()[0] for commit in self.table.newest_first())
-        return next(filter(None, highest), 0)
+        missing = {name: value for name, value in defaults.items() if name not in messages.columns}
+        unnumbered = messages.withColumns(missing | {"message_id": F.lit(None).cast("long")})
+        published = self.table.add(unnumbered.select("message_id", "topic", "payload", *defaults), tag)
+        self.table.compact()
+        return published

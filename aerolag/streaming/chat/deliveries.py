@@ -1,52 +1,47 @@
-"""The webhook stream without its redeliveries, on which all chat jobs build."""
+"""The webhook stream without its redeliveries, on which all chat jobs build.
+
+Deliveries may arrive in any order of their times. A batch works out each of its message ids, and then
+each sender whose messages changed, anew from the earliest time that it touches, and stores what differs.
+For deliveries in order that is just the batch itself. So no result depends on the cut into batches.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.functions.times import HOUR, MINUTE
+from aerolag.functions.times import MINUTE
 from aerolag.operators.throttle import throttle
 from aerolag.session import in_parallel
 from aerolag.sources.inputs import SCHEMAS, stream_input
-from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output, Table
+from aerolag.streaming.journal import Journal
+from aerolag.streaming.positions import EARLIEST
 from aerolag.streaming.runner import CATCH_UP, Pace, run_stream
 
 # How long a message id is remembered, and how long a dialogue or a visit may be idle.
 CHAT_TIMEOUT = 10 * MINUTE
 
-# Expired state is released this much later, in case the clocks of the receiving machines differ.
-CLOCK_SLACK = HOUR
-
 
 @dataclass(frozen=True)
 class ChatBatch:
-    """The kept messages of one micro-batch, and the time of its last delivery in epoch microseconds."""
+    """The deliveries that one micro-batch added or judged anew; ``current`` tells whether each is kept."""
 
-    messages: DataFrame
+    changes: DataFrame
+    deliveries: Journal
     tag: str
-    clock: int
-
-    def still_matters(self, time: str) -> Column:
-        """Whether state that was last touched at ``time`` can affect a later batch."""
-        return F.unix_micros(time) > self.clock - CHAT_TIMEOUT - CLOCK_SLACK
-
 
-def drop_redeliveries(deliveries: DataFrame, remembered: DataFrame) -> DataFrame:
-    """The deliveries that come at least the timeout after the last one kept with their message id.
+    def senders(self) -> DataFrame:
+        """Each ``sender`` of a change, and ``since`` when."""
+        return _earliest(self.changes.where(F.isnotnull("sender")), "sender")
 
-    ``remembered`` holds, as ``kept_at``, when each id was last kept before these deliveries.
-    """
-    unblocked = (
-        deliveries.join(remembered, "chat_message_id", "left")
-        .where(F.isnull("kept_at") | (F.unix_micros("received_at") - F.unix_micros("kept_at") >= CHAT_TIMEOUT))
-        .select(*deliveries.columns)
-    )
-    return throttle(unblocked, "chat_message_id", "received_at", "delivery_id", CHAT_TIMEOUT)
+    def messages(self, senders: DataFrame) -> DataFrame:
+        """The messages that are now kept for ``senders``, from a ``since`` not after their first change."""
+        stored = self.deliveries.since(senders, self.tag).drop("since").join(self.changes, "delivery_id", "left_anti")
+        return stored.unionByName(self.changes).where("current AND sender IS NOT NULL")
 
 
 def consume_chat(
@@ -56,26 +51,28 @@ def consume_chat(
     output: Output,
     pace: Pace,
     compact: Sequence[Table] = (),
-) -> None:
-    """Call ``handle`` with every micro-batch of chat messages; receipts and redeliveries are left out."""
+    table_name: str | None = None,
+) -> DataFrame:
+    """Call ``handle`` with every micro-batch of chat messages, and return all that are kept. Receipts are left out."""
+    if pace.start != EARLIEST:
+        raise ValueError("only topics have start positions; the chat is always read from its beginning")
     stream = stream_input(output.spark, data_dir, "chat_events", pace.files_per_batch)
-    memory = output.table(f"state/{name}_message_ids", "chat_message_id string, kept_at timestamp")
+    table_name = table_name or f"state/{name}_deliveries"
+    journal = Journal(output, table_name, SCHEMAS["chat_events"], ["delivery_id"], "received_at")
 
-    def handle_deliveries(deliveries: DataFrame, tag: str) -> None:
-        remembered = memory.read(before=tag)
-        kept, (clock,) = in_parallel(
-            output.spark,
-            lambda: materialize(drop_redeliveries(deliveries, remembered)),
-            deliveries.agg(F.max_by(F.unix_micros("received_at"), "delivery_id")).first,
-        )
-        if clock is None:
-            return
-        batch = ChatBatch(kept, tag, clock)
-        recent = remembered.union(kept.select("chat_message_id", "received_at")).where(batch.still_matters("kept_at"))
-        latest = recent.groupBy("chat_message_id").agg(F.max("kept_at").alias("kept_at"))
-        in_parallel(output.spark, lambda: handle(batch), lambda: memory.replace(latest, tag))
+    def handle_deliveries(arrived: DataFrame, tag: str) -> None:
+        # Before an id's first new delivery, only the one that was kept within the timeout still matters.
+        nearby = journal.since(_earliest(arrived, "chat_message_id"), tag, CHAT_TIMEOUT)
+        stale = nearby.where("current OR received_at >= since")
+        candidates = arrived.unionByName(stale.select(*arrived.columns))
+        kept = throttle(candidates, "chat_message_id", "received_at", "delivery_id", CHAT_TIMEOUT)
+        judged = candidates.withColumn("current", F.lit(False)).unionByName(kept.withColumn("current", F.lit(True)))
+        batch = ChatBatch(journal.differences(stale, judged), journal, tag)
+        in_parallel(output.spark, lambda: handle(batch), lambda: journal.record(batch.changes, tag))
 
-    run_stream(name, stream.where(F.isnotnull("chat_message_id")), handle_deliveries, output, pace, compact)
+    messages = stream.where(F.isnotnull("chat_message_id"))
+    run_stream(name, messages, handle_deliveries, output, pace, [journal.table, *compact])
+    return journal.read()
 
 
 def chat_message_dedup(
@@ -83,8 +80,11 @@ def chat_message_dedup(
 ) -> DataFrame:
     """Keep each chat message once per ten minutes; a dropped redelivery does not prolong the ten minutes."""
     output = Output(spark, out_dir)
-    kept = output.table("chat_messages", SCHEMAS["chat_events"])
-    consume_chat("chat_dedup", data_dir, lambda batch: kept.add(batch.messages, batch.tag), output, pace, [kept])
-    return kept.read().select(
+    kept = consume_chat("chat_dedup", data_dir, lambda batch: None, output, pace, table_name="chat_messages")
+    return kept.select(
         "delivery_id", "chat_message_id", "sender", "received_at", "message_type", "body_text", "button_id"
     )
+
+
+def _earliest(deliveries: DataFrame, owner: str) -> DataFrame:
+    return deliveries.groupBy(owner).agg(F.min("received_at").alias("since"))

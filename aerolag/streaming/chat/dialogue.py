@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolag.functions.times import period_start
+from aerolag.functions.times import SECOND, period_start
+from aerolag.operators.joins import lookup
 from aerolag.operators.keyed import last_per_key
-from aerolag.operators.running import join_summaries
+from aerolag.operators.running import maximum, running_before
 from aerolag.session import in_parallel
-from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output, Table
 from aerolag.streaming.chat.deliveries import CHAT_TIMEOUT, ChatBatch, consume_chat
+from aerolag.streaming.journal import Journal
 from aerolag.streaming.runner import CATCH_UP, Handler, Pace
 
 IDLE = "IDLE"
@@ -34,9 +35,10 @@ CHOICES = tuple(field for field, _ in MENUS.values())
 _STATE = ("step", *CHOICES)
 _ORDER = ("received_at", "delivery_id")
 _STATE_COLUMNS = ("delivery_id", "sender", "received_at", *_STATE)
-_STATE_SCHEMA = """
+_TURNS_SCHEMA = """
     delivery_id bigint, sender string, received_at timestamp, step string,
-    origin_city string, dest_city string, airline_name string, dep_time string"""
+    origin_city string, dest_city string, airline_name string, dep_time string,
+    chat_message_id string, message_type string, button_id string, sets_state boolean"""
 
 
 def clicked_button() -> Column:
@@ -54,7 +56,7 @@ def follow_dialogues(messages: DataFrame, open_dialogues: DataFrame) -> DataFram
 
     ``open_dialogues`` are the senders' states at their last click before these messages. Time is cut into
     slots as long as the timeout, so state cannot expire between two clicks of one slot. Windows over
-    messages stay inside a slot; only one row per slot is followed through a sender's history.
+    messages stay inside a second, and only one row per slot is followed through a sender's history.
     """
     events = (
         _with_effects(messages.where(F.isnotnull("sender")))
@@ -62,18 +64,16 @@ def follow_dialogues(messages: DataFrame, open_dialogues: DataFrame) -> DataFram
         .withColumn("slot", period_start("received_at", CHAT_TIMEOUT))
         .withColumn("click", F.when(F.isnotnull("step"), F.unix_micros("received_at")))
     )
-    so_far = Window.partitionBy("sender", "slot").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    in_slot = events.withColumns(
-        {
-            "resumed_at": F.coalesce(F.min("click").over(so_far), F.unix_micros("received_at")),
-            **{name: F.last(name, ignorenulls=True).over(so_far) for name in _STATE},
-        }
-    )
-    alive = F.col("resumed_at") - F.col("inherited.last_click") < CHAT_TIMEOUT
+    # The latest of the values that are set is the greatest of them once their order is put in front.
+    stamped = {name: f"if({name} IS NULL, NULL, struct({', '.join(_ORDER)}, {name} AS value))" for name in _STATE}
+    so_far = {f"earlier_{name}": maximum(value) for name, value in stamped.items()} | {"negated": maximum("-click")}
+    in_slot = running_before(events, ["sender", "slot"], _ORDER, [period_start("received_at", SECOND)], so_far)
+    resumed_at = F.coalesce(-F.col("negated"), F.unix_micros("received_at"))
+    inherited = F.when(resumed_at - F.col("inherited.last_click") < CHAT_TIMEOUT, F.col("inherited"))
     return (
-        join_summaries(in_slot, _inherited_states(events), ["sender", "slot"])
+        lookup(in_slot, _inherited_states(events), ["sender", "slot"])
         .where(F.isnotnull("chat_message_id"))
-        .withColumns({name: F.coalesce(name, F.when(alive, F.col(f"inherited.{name}"))) for name in _STATE})
+        .withColumns({name: F.coalesce(name, f"earlier_{name}.value", inherited[name]) for name in _STATE})
         .fillna({"step": IDLE})
         .select(*messages.columns, *_STATE, F.isnotnull("click").alias("sets_state"))
     )
@@ -81,32 +81,31 @@ def follow_dialogues(messages: DataFrame, open_dialogues: DataFrame) -> DataFram
 
 def consume_dialogues(
     name: str, data_dir: str, handle: Handler, output: Output, pace: Pace, compact: Sequence[Table] = ()
-) -> None:
-    """Call ``handle(turns, tag)`` with ``follow_dialogues`` of every micro-batch, keeping only unexpired state."""
-    open_dialogues = output.table(f"state/{name}_dialogues", _STATE_SCHEMA)
+) -> DataFrame:
+    """Call ``handle(turns, tag)`` with the turns that each micro-batch adds, changes or withdraws; return all.
+
+    A turn is a row of ``follow_dialogues``. One that is withdrawn has ``current`` false.
+    """
+    turns = Journal(output, f"{name}_turns", _TURNS_SCHEMA, ["delivery_id"], "received_at")
 
     def follow(batch: ChatBatch) -> None:
-        before = open_dialogues.read(before=batch.tag)
-        turns = materialize(follow_dialogues(batch.messages.drop("body_text"), before))
-        clicks = before.union(turns.where("sets_state").select(*_STATE_COLUMNS))
-        after = last_per_key(clicks.where(batch.still_matters("received_at")), ["sender"], _ORDER)
-        in_parallel(output.spark, lambda: handle(turns, batch.tag), lambda: open_dialogues.replace(after, batch.tag))
+        senders = batch.senders()
+        stored = turns.since(senders, batch.tag, CHAT_TIMEOUT)
+        clicks = stored.where("current AND sets_state AND received_at < since").select(*_STATE_COLUMNS)
+        fresh = follow_dialogues(batch.messages(senders).drop("body_text"), last_per_key(clicks, ["sender"], _ORDER))
+        changes = turns.differences(stored.where("received_at >= since"), fresh)
+        in_parallel(output.spark, lambda: handle(changes, batch.tag), lambda: turns.record(changes, batch.tag))
 
-    consume_chat(name, data_dir, follow, output, pace, compact)
+    consume_chat(name, data_dir, follow, output, pace, [turns.table, *compact])
+    return turns.read()
 
 
 def chat_session_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Each user's step and choices after every message; they are forgotten ten minutes after the last click."""
-    output = Output(spark, out_dir)
-    states = output.table("chat_states", _STATE_SCHEMA)
-
-    def save(turns: DataFrame, tag: str) -> None:
-        states.add(turns.select(*_STATE_COLUMNS), tag)
-
-    consume_dialogues("chat_state", data_dir, save, output, pace, [states])
-    return states.read()
+    turns = consume_dialogues("chat_state", data_dir, lambda turns, tag: None, Output(spark, out_dir), pace)
+    return turns.select(*_STATE_COLUMNS)
 
 
 def _with_effects(messages: DataFrame) -> DataFrame:

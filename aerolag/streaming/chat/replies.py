@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,12 @@ from aerolag.plans.serving.menus import airline_pages, time_pages
 from aerolag.plans.serving.places import HOME_COUNTRY, airports_in_country, rank_cities
 from aerolag.plans.serving.predictions import answer_requests
 from aerolag.plans.serving.schedules import departures_for
-from aerolag.sources.inputs import read_input
-from aerolag.sources.tables import Output
+from aerolag.sources.arrivals import NewFiles
+from aerolag.sources.inputs import DAYS, PREDICTION_KEY, SCHEMAS, read_input
+from aerolag.sources.scratch import materialize
+from aerolag.sources.tables import Output, distinct_days
 from aerolag.streaming.chat.dialogue import CHOICES, MENUS, chooses_from, clicked_button, consume_dialogues
+from aerolag.streaming.journal import Journal
 from aerolag.streaming.runner import CATCH_UP, Pace
 
 GREETING = "Hello! We tell you whether your flight is likely to leave late."
@@ -46,8 +50,8 @@ CONFIRMATIONS = {
 FLIGHT_DETAILS = "*Flight %s*, %s\nFrom %s (%s)\nTo %s (%s)\nLeaves at %s GMT"
 
 _ANSWERS_SCHEMA = """
-    delivery_id bigint, sender string, origin_city string, dest_city string, airline_name string,
-    dep_time string, outcome string, flight_id bigint, message string"""
+    delivery_id bigint, sender string, received_at timestamp, origin_city string, dest_city string,
+    airline_name string, dep_time string, outcome string, flight_id bigint, message string"""
 
 _REPLIES_SCHEMA = """
     delivery_id bigint, reply_no int, sender string, received_at timestamp,
@@ -76,15 +80,14 @@ def chat_prediction_answers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Answer every completed dialogue exactly once, from the user's choices, the schedule and the predictions."""
-    output = Output(spark, out_dir)
-    outbox = output.table("chat_answers", _ANSWERS_SCHEMA)
 
-    def answer(turns: DataFrame, tag: str) -> None:
-        answers = answer_dialogues(turns, *_departures_and_predictions(spark, data_dir, turns))
-        outbox.add(answers.select("delivery_id", "sender", *CHOICES, "outcome", "flight_id", "message"), tag)
+    def answer(turns: DataFrame, departures: DataFrame, predictions: DataFrame) -> DataFrame:
+        answers = answer_dialogues(turns, departures, predictions)
+        return answers.select("delivery_id", "sender", "received_at", *CHOICES, "outcome", "flight_id", "message")
 
-    consume_dialogues("chat_answers", data_dir, answer, output, pace)
-    return outbox.read()
+    output = Output(spark, out_dir)
+    outbox = Journal(output, "chat_answers", _ANSWERS_SCHEMA, ["delivery_id"], "received_at")
+    return _fill_outbox("chat_answers", outbox, answer, data_dir, output, pace).drop("received_at")
 
 
 def chat_bot_replies(
@@ -96,20 +99,42 @@ def chat_bot_replies(
     country_code: str = HOME_COUNTRY,
 ) -> DataFrame:
     """The service's whole side of the chat: greetings, paged menus, confirmations, flight details and predictions."""
-    output = Output(spark, out_dir)
-    outbox = output.table("chat_replies", _REPLIES_SCHEMA)
 
-    def reply(turns: DataFrame, tag: str) -> None:
+    def reply(turns: DataFrame, departures: DataFrame, predictions: DataFrame) -> DataFrame:
         cities = rank_cities(airports_in_country(read_input(spark, data_dir, "airports"), country_code))
-        outbox.add(compose_replies(turns, cities, *_departures_and_predictions(spark, data_dir, turns)), tag)
+        return compose_replies(turns, cities, materialize(departures), predictions)
 
-    consume_dialogues("chat_replies", data_dir, reply, output, pace)
-    return outbox.read()
+    output = Output(spark, out_dir)
+    outbox = Journal(output, "chat_replies", _REPLIES_SCHEMA, ["delivery_id", "reply_no"], "received_at")
+    return _fill_outbox("chat_replies", outbox, reply, data_dir, output, pace)
 
 
-def _departures_and_predictions(spark: SparkSession, data_dir: str, turns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    flights, airports = read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "airports")
-    return departures_for(_as_requests(turns), flights, airports), read_input(spark, data_dir, "past_predictions")
+def _fill_outbox(
+    name: str, outbox: Journal, respond: Callable[..., DataFrame], data_dir: str, output: Output, pace: Pace
+) -> DataFrame:
+    """Store ``respond(turns, departures, predictions)`` for every batch, and return the outbox.
+
+    If a late delivery changes a turn, its rows are corrected or withdrawn. The stored predictions are
+    taken in once, into a table by day of departure, of which a batch reads only its own days.
+    """
+    spark = output.spark
+    new_predictions = NewFiles(output, f"{name}_predictions", data_dir, "past_predictions")
+    predictions = output.table(
+        f"state/{name}_predictions", SCHEMAS["past_predictions"], PREDICTION_KEY, DAYS["past_predictions"]
+    )
+
+    def update(changes: DataFrame, tag: str) -> None:
+        if (arrived := new_predictions.rows(tag)) is not None:
+            predictions.add(arrived, tag)
+        turns = changes.where("current")
+        flights, airports = read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "airports")
+        departures = departures_for(_as_requests(turns), flights, airports)
+        fresh = respond(turns, departures, predictions.read(days=distinct_days(turns, F.to_date("received_at"))))
+        stale = outbox.since(changes.select("delivery_id", F.col("received_at").alias("since")), tag)
+        outbox.record(outbox.differences(stale, fresh.withColumn("current", F.lit(True))), tag)
+
+    consume_dialogues(name, data_dir, update, output, pace, [outbox.table, predictions, new_predictions.ledger])
+    return outbox.read()
 
 
 def _as_requests(turns: DataFrame) -> DataFrame:

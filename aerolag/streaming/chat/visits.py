@@ -2,39 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import period_start
 from aerolag.sources.tables import Output
 from aerolag.streaming.chat.deliveries import CHAT_TIMEOUT, ChatBatch, consume_chat
 from aerolag.streaming.chat.dialogue import MENUS, clicked_button
+from aerolag.streaming.journal import Journal
 from aerolag.streaming.runner import CATCH_UP, Pace
 
 _VISITS_SCHEMA = """
-    sender string, session_start timestamp, session_end timestamp,
-    message_count bigint, click_count bigint, furthest_step int"""
+    sender string, slot timestamp, session_start timestamp, session_end timestamp,
+    message_count bigint, click_count bigint, furthest_step int, is_last boolean"""
 
+# How the figures of two stretches of a visit are combined.
+_FIGURES = {
+    "session_start": F.min,
+    "session_end": F.max,
+    "message_count": F.sum,
+    "click_count": F.sum,
+    "furthest_step": F.max,
+}
 
-def extend_visits(messages: DataFrame, open_visits: DataFrame) -> DataFrame:
-    """The ``open_visits`` continued by ``messages``, and the visits that those begin.
+
+def extend_visits(messages: DataFrame, earlier_slots: DataFrame) -> DataFrame:
+    """Each sender's visit as it stands after every ``slot`` with messages, and whether that is its last.
 
     Messages in one slot of the timeout's length always share a visit. They are combined first, so even
-    the busiest sender brings only one row per slot to the window that finds the silences.
+    the busiest sender brings only one row per slot to the window that finds the silences. And however
+    long a visit is, one of its ``earlier_slots`` is enough to continue it.
     """
     progress = F.when(clicked_button() == "btn_yes", 1)
     for step, menu in enumerate(MENUS, start=2):
         progress = progress.when(clicked_button().startswith(f"sel_{menu}_"), step)
     is_click = F.col("message_type").eqNullSafe("interactive").cast("int")
-    singles = messages.where(F.isnotnull("sender")).select(
-        "sender", "received_at", "received_at", F.lit(1), is_click, progress.otherwise(0)
+    singles = zip(_FIGURES, ("received_at", "received_at", F.lit(1), is_click, progress.otherwise(0)), strict=True)
+    slots = messages.groupBy("sender", _slot("received_at").alias("slot")).agg(
+        *[_FIGURES[name](single).alias(name) for name, single in singles]
+    )
+    history = Window.partitionBy("sender").orderBy("slot")
+    after_silence = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(history)) >= CHAT_TIMEOUT
+    visit = Window.partitionBy("sender", "visit_no").orderBy("slot")
+    return (
+        slots.unionByName(earlier_slots.select(*slots.columns))
+        .withColumn("begins", after_silence)
+        .withColumn("visit_no", F.count_if("begins").over(history))
+        .select(
+            "sender",
+            "slot",
+            *[combine(name).over(visit).alias(name) for name, combine in _FIGURES.items()],
+            F.lead("slot").over(visit).isNull().alias("is_last"),
+        )
     )
-    slots = _combined(open_visits.union(singles).groupBy("sender", period_start("session_start", CHAT_TIMEOUT)))
-    history = Window.partitionBy("sender").orderBy("session_start")
-    previous_end = F.max("session_end").over(history.rowsBetween(Window.unboundedPreceding, -1))
-    after_silence = F.unix_micros("session_start") - F.unix_micros(previous_end) >= CHAT_TIMEOUT
-    numbered = slots.withColumn("begins", after_silence).withColumn("visit_no", F.count_if("begins").over(history))
-    return _combined(numbered.groupBy("sender", "visit_no")).drop("visit_no")
 
 
 def chat_sessions(
@@ -42,22 +62,17 @@ def chat_sessions(
 ) -> DataFrame:
     """One row per visit, ended by ten silent minutes or still open, with its furthest step toward a prediction."""
     output = Output(spark, out_dir)
-    visits = output.table("chat_sessions", _VISITS_SCHEMA, ["sender", "session_start"])
-    open_visits = output.table("state/chat_sessions_open", _VISITS_SCHEMA)
+    visits = Journal(output, "chat_sessions", _VISITS_SCHEMA, ["sender", "slot"], "slot")
 
     def update(batch: ChatBatch) -> None:
-        current = visits.add(extend_visits(batch.messages, open_visits.read(before=batch.tag)), batch.tag)
-        open_visits.replace(current.where(batch.still_matters("session_end")), batch.tag)
+        senders = batch.senders().withColumn("since", _slot("since"))
+        stale = visits.since(senders, batch.tag, CHAT_TIMEOUT)
+        fresh = extend_visits(batch.messages(senders), stale.where("current AND slot < since"))
+        visits.record(visits.differences(stale, fresh.withColumn("current", F.lit(True))), batch.tag)
 
-    consume_chat("chat_sessions", data_dir, update, output, pace, [visits])
-    return visits.read()
+    consume_chat("chat_sessions", data_dir, update, output, pace, [visits.table])
+    return visits.read().where("is_last").drop("slot", "is_last")
 
 
-def _combined(parts: GroupedData) -> DataFrame:
-    return parts.agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("message_count").alias("message_count"),
-        F.sum("click_count").alias("click_count"),
-        F.max("furthest_step").alias("furthest_step"),
-    )
+def _slot(time: str) -> Column:
+    return F.timestamp_micros(period_start(time, CHAT_TIMEOUT))

@@ -1,24 +1,40 @@
 """The topics as typed streams with watermarks, for consumers that prefer bounded state to completeness.
 
-The other streaming jobs take records of any age. Spark's stateful operators instead drop what is
-behind the watermark; ``flight_stream_lateness`` tells how much that would be.
+The other streaming jobs take records of any age. These drop, and count, what is behind the watermark.
+Spark moves a stream's watermark once per micro-batch, so what its own operators drop depends on how fast
+the log is read, and they do not say which records those were. The jobs here move it once per batch of
+the log itself, and get the same result whether they follow the log live or replay it in one go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
-from aerolag.functions.times import DAY, MINUTE, SECOND
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from aerolag.functions.times import DAY, MINUTE, SECOND, period_start
+from aerolag.operators.joins import lookup
 from aerolag.operators.keyed import last_per_key
-from aerolag.sources.inputs import FLIGHT_KEY, stream_input
+from aerolag.operators.running import id_blocks, maximum, running_before
+from aerolag.sources.inputs import DAYS, FLIGHT_KEY
 from aerolag.sources.messages import ARRIVAL, FLIGHT_RECORD, LIVE_FLIGHTS_TOPIC, WEATHER_RECORD, decode
 from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output
-from aerolag.streaming.runner import CATCH_UP, Pace, run_stream
+from aerolag.streaming.runner import CATCH_UP, Pace, consume_topics
 
 # How far each watermark trails the latest event time seen. Weather is fetched again a day back.
 FLIGHT_WATERMARK_DELAY = MINUTE
-WEATHER_WATERMARK_DELAY = 2 * DAY
+WEATHER_WATERMARK_DELAY = DAY
+
+BATCH_MINUTES = DAY // MINUTE
+
+_BATCHES_SCHEMA = """
+    batch_start timestamp, record_count bigint, dropped_records bigint, latest timestamp, watermark timestamp"""
+
+_STATUS_SCHEMA = """
+    flight_number string, sched_dep timestamp, origin string, dest string, delay_min int, flight_status string,
+    message_id bigint, record_pos int, late_records bigint"""
 
 
 def flight_events(messages: DataFrame, delay: int = FLIGHT_WATERMARK_DELAY) -> DataFrame:
@@ -31,6 +47,53 @@ def weather_events(messages: DataFrame, delay: int = WEATHER_WATERMARK_DELAY) ->
     return _watermarked(decode(messages, WEATHER_RECORD), "observed_at", delay)
 
 
+class Watermark:
+    """A watermark on the column ``time``, with a table of each batch's watermark and dropped records.
+
+    Messages are taken in the order of their ids. One begins a new batch if it was published in a later
+    period of ``batch_minutes`` than all before it. After each batch, the watermark is the latest time so
+    far less ``delay``; the records of later batches that lie strictly before it are late.
+    """
+
+    def __init__(self, output: Output, name: str, time: str, delay: int, batch_minutes: int) -> None:
+        self.batches = output.table(name, _BATCHES_SCHEMA)
+        self._time, self._delay, self._period = time, delay, batch_minutes * MINUTE
+
+    def judge(self, records: DataFrame, tag: str) -> DataFrame:
+        """Add ``is_late`` to the next records of the stream, and count them."""
+        records, earlier = materialize(records), self.batches.read(before=tag)
+        period = F.timestamp_micros(period_start("published_at", self._period)).alias("period")
+        messages = records.groupBy("message_id", period).agg(F.max(self._time).alias("latest"))
+        in_order = running_before(messages, [], ["message_id"], id_blocks("message_id"), {"begun": maximum("period")})
+        batch_start = F.greatest("period", "begun", earlier.agg(F.max("batch_start")).scalar())
+        batched = materialize(in_order.select("message_id", batch_start.alias("batch_start"), "latest"))
+
+        both = batched.drop("message_id").union(earlier.select("batch_start", "latest"))
+        limits = both.groupBy("batch_start").agg(F.max("latest").alias("latest"))
+        limits = limits.select("batch_start", self._after_batch(-1).alias("limit"))
+        judged = lookup(records, batched.drop("latest").join(limits, "batch_start"), ["message_id"], "inner")
+        judged = materialize(judged.withColumn("is_late", F.expr(f"({self._time} < limit) IS TRUE")).drop("limit"))
+
+        counted = earlier.drop("watermark").union(judged.selectExpr("batch_start", "1", "int(is_late)", self._time))
+        totals = counted.groupBy("batch_start").agg(
+            *[F.sum(name).alias(name) for name in ("record_count", "dropped_records")], F.max("latest").alias("latest")
+        )
+        self.batches.replace(totals.withColumn("watermark", self._after_batch(0)), tag)
+        return judged
+
+    def reached(self) -> Column:
+        """The watermark after all records so far."""
+        return self.batches.read().agg(F.max("watermark")).scalar()
+
+    def binding(self) -> Column:
+        """The watermark that holds for every record to come, even one that continues the last batch."""
+        return self.batches.read().select(self._after_batch(-1).alias("limit")).agg(F.max("limit")).scalar()
+
+    def _after_batch(self, offset: int) -> Column:
+        so_far = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, offset)
+        return F.timestamp_micros(F.unix_micros(F.max("latest").over(so_far)) - self._delay)
+
+
 def watermarked_flight_status(
     spark: SparkSession,
     data_dir: str,
@@ -38,25 +101,30 @@ def watermarked_flight_status(
     *,
     pace: Pace = CATCH_UP,
     delay_minutes: int = FLIGHT_WATERMARK_DELAY // MINUTE,
+    batch_minutes: int = BATCH_MINUTES,
 ) -> DataFrame:
     """Follow each live flight's status and delay until the watermark passes its scheduled departure.
 
-    Spark then releases the flight's state and ignores its later records, so the table shows what a
-    consumer with that watermark knows.
+    Its later records are only counted, in ``late_records``; a flight without any other has no status.
+    The table ``flight_watermarks`` has the counts by batch.
     """
     output = Output(spark, out_dir)
-    messages = stream_input(spark, data_dir, "topic_messages", pace.files_per_batch)
-    events = flight_events(messages, delay_minutes * MINUTE).dropna(subset=FLIGHT_KEY)
-    reports = events.select(*FLIGHT_KEY, "delay_min", "flight_status", *ARRIVAL)
-    latest = last_per_key(reports, FLIGHT_KEY, ARRIVAL).drop("record_pos")
-    table = output.table("flight_status", latest.schema, FLIGHT_KEY)
-
-    def save(changes: DataFrame, tag: str) -> None:
-        # The state store only advances when the batch is computed, even in a replay that writes nothing.
-        table.add(materialize(changes), tag)
-
-    run_stream("flight_status", latest, save, output, pace, [table])
-    return table.read()
+    table = output.table("flight_status", _STATUS_SCHEMA, FLIGHT_KEY, DAYS["flights"])
+    watermark = Watermark(output, "flight_watermarks", "sched_dep", delay_minutes * MINUTE, batch_minutes)
+
+    def combined(reports: DataFrame) -> DataFrame:
+        latest = last_per_key(reports, FLIGHT_KEY, ARRIVAL, all_late=F.sum("late_records"))
+        return latest.drop("late_records").withColumnRenamed("all_late", "late_records")
+
+    def save(events: DataFrame, tag: str) -> None:
+        judged = watermark.judge(events.dropna(subset=FLIGHT_KEY), tag)
+        timely = [f"if(is_late, NULL, {name}) AS {name}" for name in ("delay_min", "flight_status", *ARRIVAL)]
+        fresh = materialize(combined(judged.selectExpr(*FLIGHT_KEY, *timely, "int(is_late) AS late_records")))
+        table.add(combined(fresh.union(table.matching(fresh, tag))), tag)
+
+    events = partial(flight_events, delay=delay_minutes * MINUTE)
+    consume_topics("flight_status", data_dir, [LIVE_FLIGHTS_TOPIC], save, output, pace, [table], events)
+    return table.read().drop("record_pos")
 
 
 def _watermarked(records: DataFrame, time: str, delay: int) -> DataFrame:

@@ -8,32 +8,34 @@ time and split when one key is hot, and no record has to be dropped as late.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolag.operators.joins import measured
 from aerolag.session import in_parallel
+from aerolag.sources.arrivals import without_copies
 from aerolag.sources.inputs import stream_input
 from aerolag.sources.scratch import temporary_scratch
 from aerolag.sources.tables import Output, Table
-
-log = logging.getLogger(__name__)
+from aerolag.streaming.positions import EARLIEST, StartPosition
 
 Handler = Callable[[DataFrame, str], object]
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is cut into batches.
+    """How a stream is cut into batches, and where a new consumer of topics starts (see ``StartPosition``).
 
     Without an ``interval`` such as "30 seconds", a job stops once it has handled what had arrived.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    start: str | datetime = EARLIEST
 
     @property
     def trigger(self) -> dict[str, str | bool]:
@@ -60,9 +62,6 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("%s dropped %d rows behind its watermark in its latest batches", name, dropped)
 
 
 def consume_topics(
@@ -73,19 +72,29 @@ def consume_topics(
     output: Output,
     pace: Pace,
     compact: Sequence[Table] = (),
+    events: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """``run_stream`` over some topics, handing each message over once even if its copies span batches."""
-    stream = stream_input(output.spark, data_dir, "topic_messages", pace.files_per_batch)
+    """``run_stream`` over some topics, handing each message over once even if its copies span batches.
+
+    With ``events``, the stream is first turned into the messages' records.
+    """
+    spark = output.spark
+    stream = stream_input(spark, data_dir, "topic_messages", pace.files_per_batch).where(F.col("topic").isin(*topics))
+    position = StartPosition(output, name, data_dir, topics, pace.start)
     seen = output.table(f"state/{name}_seen", "message_id bigint")
 
-    def handle_unseen(messages: DataFrame, tag: str) -> None:
-        # Ids rise over time, so this filter skips nearly all files of the ledger.
-        earlier = seen.read(before=tag).where(F.col("message_id") >= messages.agg(F.min("message_id")).scalar())
-        unseen = messages.join(earlier, "message_id", "left_anti")
+    def handle_unseen(batch: DataFrame, tag: str) -> None:
+        cores = spark.sparkContext.defaultParallelism
+        messages = position.onward(batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch)
+        if seen.exists(before=tag):
+            # Ids rise over time, so this filter skips nearly all files of the ledger.
+            recent = seen.read(before=tag).where(F.col("message_id") >= messages.agg(F.min("message_id")).first()[0])
+            again = measured(recent.join(messages, "message_id", "left_semi"))
+            messages = messages.join(again, "message_id", "left_anti")
         in_parallel(
-            output.spark,
-            lambda: handle(unseen.distinct(), tag),
-            lambda: seen.add(unseen.select("message_id").distinct(), tag),
+            spark,
+            lambda: handle(messages.distinct() if events else without_copies(messages), tag),
+            lambda: seen.add(messages.select("message_id").distinct(), tag),
         )
 
-    run_stream(name, stream.where(F.col("topic").isin(*topics)), handle_unseen, output, pace, [seen, *compact])
+    run_stream(name, events(stream) if events else stream, handle_unseen, output, pace, [seen, *compact])

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.operators.joins import sized
-from aerolag.operators.spans import Spans
-from aerolag.plans.flights.cleaning import clean_flights
+from aerolag.plans.flights.cleaning import clean_flights, is_domestic
 from aerolag.plans.scoring.cascade import OUTCOME_COLUMNS, RULE_CASCADE, Cascade, publish_outcomes
 from aerolag.plans.scoring.live import SCHEDULE_RECORD
-from aerolag.plans.weather.matching import attach_weather, domestic_weather
-from aerolag.plans.weather.series import read_readings
-from aerolag.sources.inputs import input_version
+from aerolag.plans.weather.matching import FLIGHT_ENDS, MATCH_TOLERANCE, attach_weather, nearest_weather
+from aerolag.plans.weather.series import READING_KEY
+from aerolag.sources.arrivals import NewFiles
 from aerolag.sources.messages import ARRIVAL, decode
-from aerolag.sources.tables import Output
+from aerolag.sources.scratch import materialize
+from aerolag.sources.tables import Output, days_near
 from aerolag.streaming.runner import CATCH_UP, Pace, consume_topics
+from aerolag.streaming.weather import FeatureStore
 
 _OUTCOMES_SCHEMA = """
     message_id bigint, record_pos int, flight_number string, sched_dep timestamp, origin string, dest string,
@@ -36,22 +33,25 @@ def stream_cascade_scoring(
 ) -> DataFrame:
     """Score every live flight record against the stored weather, publishing each prediction exactly once.
 
-    The weather features are derived once, and again only when the files of the stored weather change.
+    Each batch takes in the files of stored weather that are new, and reads the features of its own days only.
     """
     output = Output(spark, out_dir)
-    derived = output.table("state/scoring_weather")
+    new_weather = NewFiles(output, "scoring_weather", data_dir, "weather_hours")
+    store = FeatureStore(output, "scoring_weather")
     outcomes = output.table("stream_outcomes", _OUTCOMES_SCHEMA)
 
-    def current_weather() -> Spans:
-        version = repr([input_version(spark, data_dir, "weather_hours"), *cascade.weather_features])
-        weather = domestic_weather(read_readings(spark, data_dir), cascade.weather_features)
-        return replace(weather, pieces=sized(derived.replace(weather.pieces, sha256(version.encode()).hexdigest())))
-
     def score(messages: DataFrame, tag: str) -> None:
-        scored = cascade.apply(attach_weather(clean_flights(decode(messages, SCHEDULE_RECORD)), current_weather()))
+        if (arrived := new_weather.rows(tag)) is not None:
+            store.update(arrived.where(is_domestic("iata_code")), ["weather_id"], tag)
+        flights = materialize(clean_flights(decode(messages, SCHEDULE_RECORD)))
+        ends = flights.select(F.explode(F.array(*FLIGHT_ENDS.values())).alias("time"))
+        features = store.features.read(days=days_near(ends, "time", MATCH_TOLERANCE))
+        weather = nearest_weather(features.select(*READING_KEY, *cascade.weather_features)).measured()
+        scored = cascade.apply(attach_weather(flights, weather))
         saved = outcomes.add(scored.select(*OUTCOME_COLUMNS, "origin_observed_at"), tag)
         publish_outcomes(saved, output, F.current_timestamp(), tag)
 
-    consume_topics("cascade_scoring", data_dir, SCHEDULE_RECORD.topics, score, output, pace, [outcomes])
+    compacted = [outcomes, new_weather.ledger, *store.tables]
+    consume_topics("cascade_scoring", data_dir, SCHEDULE_RECORD.topics, score, output, pace, compacted)
     published = outcomes.read().where(F.isnull("error_reason"))
     return published.select(*ARRIVAL, "unique_key", "origin_observed_at", "stage", "prediction")

@@ -5,21 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.operators.joins import sized, within_range_of
 from aerolag.plans.features.smoothing import add_up, delay_totals, fit_smoothing
 from aerolag.plans.flights.cleaning import clean_flights
-from aerolag.sources.inputs import FLIGHT_KEY
 from aerolag.sources.messages import FLIGHT_RECORD
 from aerolag.sources.tables import Output
 from aerolag.streaming.runner import CATCH_UP, Pace, consume_topics
 from aerolag.streaming.upserts import flight_upsert
 
 
-def revise_totals(totals: DataFrame, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The delay totals of ``stored`` after upserting ``changes``: new versions are added, old ones taken out."""
-    replaced = stored.where(within_range_of("sched_dep", changes)).join(
-        sized(changes.select(*FLIGHT_KEY)), list(FLIGHT_KEY), "left_semi"
-    )
+def revise_totals(totals: DataFrame, replaced: DataFrame, changes: DataFrame) -> DataFrame:
+    """The delay totals after an upsert: the ``changes`` are added, and the versions that they replace taken out."""
     withdrawn = _totals(replaced).withColumns({name: -F.col(name) for name in ("flight_count", "delay_sum")})
     return add_up(totals.union(_totals(changes)).union(withdrawn)).where("flight_count > 0")
 
@@ -39,12 +34,13 @@ def incremental_smoothing_refresh(
     fitted = output.table("current_delay_smoothing")
 
     def refresh(messages: DataFrame, tag: str) -> None:
-        stored = upsert.table.read(before=tag)
-        revised = revise_totals(totals.read(before=tag), stored, upsert.apply(messages, tag))
+        changes = upsert.apply(messages, tag)
+        revised = revise_totals(totals.read(before=tag), upsert.table.matching(changes, tag), changes)
         fitted.replace(fit_smoothing(totals.replace(revised, tag)), tag)
 
     fitted.replace(fit_smoothing(totals.replace(_totals(upsert.table.read()), "start")), "start")
-    consume_topics("smoothing", data_dir, FLIGHT_RECORD.topics, refresh, output, pace, [upsert.table])
+    compacted = [upsert.table, upsert.quarantine]
+    consume_topics("smoothing", data_dir, FLIGHT_RECORD.topics, refresh, output, pace, compacted)
     return fitted.read()
 
 

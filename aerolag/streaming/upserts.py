@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ from aerolag.sources.scratch import cached
 from aerolag.sources.tables import Output, Table
 from aerolag.streaming.runner import CATCH_UP, Pace, consume_topics
 
+_COUNTS_SCHEMA = "message_count bigint, first_message_id bigint, accepted_records bigint, rejected_records bigint"
+_BATCH_COUNTS = (
+    "count_if(record_pos <= 0) AS message_count",
+    "min(message_id) AS first_message_id",
+    "count_if(reason IS NULL) AS accepted_records",
+    "count_if(reason IS NOT NULL AND problem IS NULL) AS rejected_records",
+)
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -33,6 +42,8 @@ class Upsert:
     screen: Callable[[DataFrame], DataFrame]
     table: Table
     quarantine: Table
+    # If given, gets one row per batch with its numbers of messages and records.
+    counts: Table | None = None
 
     def apply(self, messages: DataFrame, tag: str) -> DataFrame:
         """Upsert each key's last acceptable record, quarantine all that is unusable, and return the changes."""
@@ -43,10 +54,11 @@ class Upsert:
         with cached(judged.drop("as_sent")) as judged:
             accepted = judged.where(F.isnull("reason"))
             rejected = judged.where(F.isnotnull("reason")).select(*ARRIVAL, "topic", "reason", "source_text")
-            changes, _ = in_parallel(
+            changes, *_ = in_parallel(
                 self.table.spark,
-                lambda: self.table.add(as_changes(accepted, self.table), tag),
+                lambda: self.table.add(as_changes(accepted, self.table, tag), tag),
                 lambda: self.quarantine.add(rejected, tag),
+                lambda: self.counts and self.counts.add(judged.selectExpr(*_BATCH_COUNTS), tag),
             )
         return changes
 
@@ -66,6 +78,20 @@ def flight_upsert(output: Output, data_dir: str) -> Upsert:
     )
 
 
+def weather_upsert(output: Output, data_dir: str) -> Upsert:
+    return Upsert(
+        WEATHER_RECORD,
+        lambda records: screen_weather(records, read_input(output.spark, data_dir, "airports")),
+        output.working_copy(data_dir, "weather_hours"),
+        output.table("quarantined_weather"),
+    )
+
+
+def prediction_upsert(output: Output, data_dir: str) -> Upsert:
+    table = output.working_copy(data_dir, "past_predictions")
+    return Upsert(PREDICTION_RECORD, screen_predictions, table, output.table("quarantined_predictions"))
+
+
 def flight_stream_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -79,13 +105,7 @@ def weather_stream_upsert(
 ) -> DataFrame:
     """Apply the weather topic to the stored hourly weather, however late a revision comes."""
     output = Output(spark, out_dir)
-    upsert = Upsert(
-        WEATHER_RECORD,
-        lambda records: screen_weather(records, read_input(spark, data_dir, "airports")),
-        output.working_copy(data_dir, "weather_hours"),
-        output.table("quarantined_weather"),
-    )
-    return upsert.run("weather_upsert", data_dir, output, pace)
+    return weather_upsert(output, data_dir).run("weather_upsert", data_dir, output, pace)
 
 
 def prediction_stream_upsert(
@@ -93,6 +113,41 @@ def prediction_stream_upsert(
 ) -> DataFrame:
     """Apply the prediction topic to the stored predictions; a flight keeps each outcome that it was ever given."""
     output = Output(spark, out_dir)
-    table = output.working_copy(data_dir, "past_predictions")
-    upsert = Upsert(PREDICTION_RECORD, screen_predictions, table, output.table("quarantined_predictions"))
-    return upsert.run("prediction_upsert", data_dir, output, pace)
+    return prediction_upsert(output, data_dir).run("prediction_upsert", data_dir, output, pace)
+
+
+def storage_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP, log_dir: str | None = None
+) -> DataFrame:
+    """Run the storage consumers of all four topics as one service, and account for what it has saved so far.
+
+    It starts where ``pace`` says. The messages are those of the data folder ``log_dir``, if one is given.
+    Returns one row per stored table. A row counts as updated if a message set it, changed or not.
+    """
+    output = Output(spark, out_dir)
+    makers = {"flights": flight_upsert, "weather_hours": weather_upsert, "past_predictions": prediction_upsert}
+    upserts = {
+        name: replace(make(output, data_dir), counts=output.table(f"state/sync_{name}_counts", _COUNTS_SCHEMA))
+        for name, make in makers.items()
+    }
+
+    def save(messages: DataFrame, tag: str) -> None:
+        in_parallel(spark, *[partial(upsert.apply, messages, tag) for upsert in upserts.values()])
+
+    def account(name: str, upsert: Upsert) -> DataFrame:
+        row_id = upsert.table.row_id
+        was_stored = F.col(row_id) <= read_input(spark, data_dir, name).agg(F.max(row_id)).first()[0]
+        stored = upsert.table.read().agg(
+            (F.count("*") - F.count_if(was_stored)).alias("inserted_rows"),
+            F.count_if(was_stored & F.isnotnull("last_message_id")).alias("updated_rows"),
+            F.count("*").alias("final_rows"),
+        )
+        parts = upsert.counts.read().unionByName(stored, allowMissingColumns=True)
+        totals = {column: F.zeroifnull(F.sum(column)) for column in parts.columns}
+        totals["first_message_id"] = F.min("first_message_id")
+        return parts.agg(F.lit(name).alias("table_name"), *[total.alias(column) for column, total in totals.items()])
+
+    topics = [topic for upsert in upserts.values() for topic in upsert.record.topics]
+    tables = [table for upsert in upserts.values() for table in (upsert.table, upsert.quarantine, upsert.counts)]
+    consume_topics("storage_sync", log_dir or data_dir, topics, save, output, pace, tables)
+    return reduce(DataFrame.union, [account(name, upsert) for name, upsert in upserts.items()])

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.weather import plausible_wind
-from aerolag.operators.joins import measured, within_range_of
+from aerolag.operators.joins import measured
 from aerolag.operators.running import total
 from aerolag.operators.spans import rows_near, window_spans
 from aerolag.plans.scoring.live import usable_weather
 from aerolag.plans.weather.matching import MATCH_TOLERANCE, nearest_weather
 from aerolag.plans.weather.series import EARLIER_READINGS, MEASURES, READING_KEY, derive_features, latest_readings
 from aerolag.session import in_parallel
-from aerolag.sources.inputs import FLIGHT_KEY
+from aerolag.sources.inputs import DAYS, FLIGHT_KEY
 from aerolag.sources.messages import ARRIVAL, FLIGHT_RECORD, LIVE_FLIGHTS_TOPIC, WEATHER_RECORD, WEATHER_TOPIC, decode
 from aerolag.sources.scratch import materialize
-from aerolag.sources.tables import Output
+from aerolag.sources.tables import Output, Table, days_near, distinct_days
 from aerolag.streaming.runner import CATCH_UP, Pace, consume_topics
 
 _READINGS_SCHEMA = """
     iata_code string, observed_at timestamp, visibility double, precipitation double,
     precipitation_probability double, wind_speed double, wind_direction int, temperature double,
-    humidity double, pressure double, cloud_cover double"""
+    humidity double, pressure double, cloud_cover double, arrival array<bigint>"""
 
 _FEATURES_SCHEMA = """
     iata_code string, observed_at timestamp, visibility_km double, precip_mm double, precip_prob_pct double,
@@ -50,8 +52,7 @@ def repair_features(features: DataFrame, readings: DataFrame, changed: DataFrame
     fill and the rolling values need from them.
     """
     since = measured(changed.groupBy("iata_code").agg(F.min("observed_at").alias("since")))
-    earliest = F.lit(since.agg(F.min(F.unix_micros("since"))).first()[0]).cast("long")
-    affected = readings.where(F.col("observed_at") >= F.timestamp_micros(earliest)).join(since, "iata_code")
+    affected = readings.join(since, "iata_code")
     # Spark applies this limit in every task before it shuffles.
     recency = F.row_number().over(Window.partitionBy("iata_code").orderBy(F.desc("observed_at")))
     lead_in = (
@@ -66,20 +67,57 @@ def repair_features(features: DataFrame, readings: DataFrame, changed: DataFrame
     return derive_features(series).join(since, "iata_code").where("observed_at >= since").drop("since")
 
 
+def store_readings(weather: DataFrame, arrival: Sequence[str], readings: Table, tag: str) -> DataFrame:
+    """Upsert, and return, each airport and time's last reading by ``arrival``, unless a later one is stored."""
+    sent = materialize(latest_readings(weather, arrival).withColumn("arrival", F.array(*arrival)).drop(*arrival))
+    stored = readings.matching(sent, tag).select(*READING_KEY, F.col("arrival").alias("stored"))
+    newer = sent.join(stored, list(READING_KEY), "left").where("(stored > arrival) IS NOT TRUE")
+    return readings.add(newer.drop("stored"), tag)
+
+
+class FeatureStore:
+    """Weather features that are kept current as readings arrive, in any order.
+
+    It knows on which days each airport has readings. So an update opens only the days from a change on and
+    the airport's last days before it, however long ago those were.
+    """
+
+    def __init__(self, output: Output, name: str) -> None:
+        self.features = output.table(name, _FEATURES_SCHEMA, READING_KEY, DAYS["weather_hours"])
+        self._readings = output.table(f"state/{name}_readings", _READINGS_SCHEMA, READING_KEY, DAYS["weather_hours"])
+        self._calendar = output.table(f"state/{name}_days", "iata_code string, days array<date>", ["iata_code"])
+        self.tables = [self.features, self._readings, self._calendar]
+
+    def update(self, weather: DataFrame, arrival: Sequence[str], tag: str) -> None:
+        changed = store_readings(weather, arrival, self._readings, tag)
+        calendar = materialize(
+            changed.groupBy("iata_code")
+            .agg(F.collect_set(F.to_date("observed_at")).alias("changed"))
+            .join(self._calendar.read(before=tag), "iata_code", "left")
+            .withColumn("days", F.expr("sort_array(array_union(changed, coalesce(days, changed)))"))
+        )
+        first = F.greatest(F.expr("array_position(days, array_min(changed))") - EARLIER_READINGS, F.lit(1))
+        days = distinct_days(calendar, F.explode(F.slice("days", first.cast("int"), F.size("days"))))
+        repaired = repair_features(self.features.read(tag, days), self._readings.read(days=days), changed)
+        in_parallel(
+            self.features.spark,
+            lambda: self.features.add(repaired, tag),
+            lambda: self._calendar.add(calendar.drop("changed"), tag),
+        )
+
+
 def stream_weather_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the weather features current from the topic, repairing later hours as far as a change reaches."""
     output = Output(spark, out_dir)
-    readings = output.table("state/feature_readings", _READINGS_SCHEMA, READING_KEY)
-    features = output.table("weather_features", _FEATURES_SCHEMA, READING_KEY)
+    store = FeatureStore(output, "weather_features")
 
     def update(messages: DataFrame, tag: str) -> None:
-        changed = readings.add(latest_readings(usable_weather(messages), ARRIVAL).drop(*ARRIVAL), tag)
-        features.add(repair_features(features.read(before=tag), readings.read(), changed), tag)
+        store.update(usable_weather(messages), ARRIVAL, tag)
 
-    consume_topics("weather_features", data_dir, [WEATHER_TOPIC], update, output, pace, [readings, features])
-    return features.read()
+    consume_topics("weather_features", data_dir, [WEATHER_TOPIC], update, output, pace, store.tables)
+    return store.features.read()
 
 
 def match_readings(flights: DataFrame, readings: DataFrame) -> DataFrame:
@@ -100,18 +138,20 @@ def stream_flight_weather_join(
     A batch rematches its own flights and the stored ones that depart near one of its readings.
     """
     output = Output(spark, out_dir)
-    readings = output.table("state/match_readings", _READINGS_SCHEMA, READING_KEY)
-    matches = output.table("flight_weather_matches", _MATCHES_SCHEMA, FLIGHT_KEY)
+    readings = output.table("state/match_readings", _READINGS_SCHEMA, READING_KEY, DAYS["weather_hours"])
+    matches = output.table("flight_weather_matches", _MATCHES_SCHEMA, FLIGHT_KEY, DAYS["flights"])
     flight_record = FLIGHT_RECORD.on(LIVE_FLIGHTS_TOPIC).only(FLIGHT_KEY)
 
     def update(messages: DataFrame, tag: str) -> None:
-        sent = latest_readings(decode(messages, WEATHER_RECORD), ARRIVAL).drop(*ARRIVAL)
-        changed = readings.add(sent, tag).withColumnRenamed("iata_code", "origin")
-        stored = matches.read(before=tag).where(within_range_of("sched_dep", changed, "observed_at", MATCH_TOLERANCE))
+        changed = store_readings(decode(messages, WEATHER_RECORD), ARRIVAL, readings, tag)
+        changed = changed.withColumnRenamed("iata_code", "origin")
+        stored = matches.read(tag, days_near(changed, "observed_at", MATCH_TOLERANCE))
         stale = rows_near(stored, "sched_dep", changed, "observed_at", ["origin"], MATCH_TOLERANCE)
         arrived = decode(messages, flight_record).select(*FLIGHT_KEY).dropna()
         flights = materialize(arrived.union(stale.select(*FLIGHT_KEY)).distinct())
-        around = readings.read().where(within_range_of("observed_at", flights, "sched_dep", MATCH_TOLERANCE))
+        same_days = readings.read(days=days_near(flights, "sched_dep", MATCH_TOLERANCE))
+        origins = flights.withColumnRenamed("origin", "iata_code")
+        around = rows_near(same_days, "observed_at", origins, "sched_dep", ["iata_code"], MATCH_TOLERANCE)
         matches.add(match_readings(flights, around), tag)
 
     topics = [LIVE_FLIGHTS_TOPIC, WEATHER_TOPIC]
@@ -125,7 +165,7 @@ def stream_hourly_weather_rollup(
     """Roll the weather topic up by airport and hour, showing how often and how widely each hour was revised."""
     output = Output(spark, out_dir)
     hour = ["iata_code", "hour_start"]
-    rollup = output.table("hourly_weather_rollup", _ROLLUP_SCHEMA, hour)
+    rollup = output.table("hourly_weather_rollup", _ROLLUP_SCHEMA, hour, "to_date(hour_start)")
     wind = plausible_wind(F.col("wind_speed"))
     # Per column: what one record contributes, and how contributions are combined.
     measures = {
@@ -146,8 +186,7 @@ def stream_hourly_weather_rollup(
             .groupBy("iata_code", F.date_trunc("hour", "observed_at").alias("hour_start"))
             .agg(*[combine(value).alias(name) for name, (value, combine) in measures.items()])
         )
-        earlier = rollup.read(before=tag).where(within_range_of("hour_start", fresh)).join(fresh, hour, "left_semi")
-        both = fresh.unionByName(earlier).groupBy(*hour)
+        both = fresh.unionByName(rollup.matching(fresh, tag)).groupBy(*hour)
         rollup.add(both.agg(*[combine(name).alias(name) for name, (_, combine) in measures.items()]), tag)
 
     consume_topics("weather_rollup", data_dir, [WEATHER_TOPIC], update, output, pace, [rollup])

@@ -1,7 +1,5 @@
 """Every job that SQL can state gives the rows of its statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from aerolag import jobs
@@ -10,6 +8,7 @@ from aerolag.operators.joins import BROADCAST_LIMIT_SETTING
 from aerolag.statements import statement_names
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.data import write_tables
+from tests.support.together import started_together
 
 STATED_JOBS = sorted(set(jobs.__all__) & set(statement_names()))
 
@@ -48,18 +47,9 @@ def untrained_dir(spark, awkward, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The selected cases, started together: on so few rows, a job alone leaves most cores idle."""
-
-    def run(data_dir, name):
-        return rows_of(getattr(jobs, name)(spark, data_dir))
-
-    selected = [item.callspec.params for item in request.session.items if item.function is test_same_rows_as_sql]
-    with ThreadPoolExecutor(5) as pool:
-        yield {
-            (case["folder"], case["name"]): pool.submit(run, request.getfixturevalue(case["folder"]), case["name"])
-            for case in selected
-        }
-        pool.shutdown(cancel_futures=True)
+    folders = {folder: request.getfixturevalue(folder) for folder, _ in CASES}
+    with started_together(request, lambda folder, name: rows_of(getattr(jobs, name)(spark, folders[folder]))) as runs:
+        yield runs
 
 
 @pytest.mark.parametrize(("folder", "name"), CASES)

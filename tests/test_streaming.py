@@ -1,130 +1,91 @@
-"""Streaming jobs give the batch answer however their input is cut, stopped and replayed."""
+"""Late and disordered input, start positions, watermarks and quarantine."""
 
 import json
 import os
-from collections import Counter
-from itertools import pairwise
-from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from aerolag import jobs
-from aerolag.sources.inputs import input_path, stream_input
-from aerolag.sources.tables import Output, Table
-from aerolag.sources.topics import TopicLog
+from aerolag.sources.inputs import stream_input
+from aerolag.sources.tables import Output
 from aerolag.streaming.event_time import flight_events, weather_events
 from aerolag.streaming.runner import Pace
-from tests.support import chat
+from tests.support.arrivals import Arrivals
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from tests.support.data import at, message, reading, write_rows
-
-# Each job, and one of its tables after whose write the second batch is made to fail.
-MESSAGE_JOBS = {
-    "flight_stream_upsert": "flights",
-    "weather_stream_upsert": "quarantined_weather",
-    "prediction_stream_upsert": "past_predictions",
-    "incremental_smoothing_refresh": "delay_totals",
-    "stream_weather_features": "feature_readings",
-    "stream_flight_weather_join": "match_readings",
-    "stream_hourly_weather_rollup": "hourly_weather_rollup",
-    "flight_stream_lateness": "flight_lateness",
-}
-
-
-class Arrivals:
-    """A data folder in which one table arrives as three files, each repeating the last rows of the one before."""
-
-    def __init__(self, folder: Path, tables: dict[str, list[dict]], name: str) -> None:
-        self.data_dir, self.name, self.arrived = str(folder / "data"), name, 0
-        for other in tables.keys() - {name}:
-            write_rows(Path(input_path(self.data_dir, other)), other, tables[other])
-        rows = tables[name]
-        cuts = [0, len(rows) // 3, 2 * len(rows) // 3, len(rows)]
-        self.files = [rows[max(start - 8, 0) : end] for start, end in pairwise(cuts)]
-
-    def land(self, count: int) -> None:
-        for number in range(self.arrived, self.arrived + count):
-            path = Path(input_path(self.data_dir, self.name), f"part-{number}.parquet")
-            write_rows(path, self.name, self.files[number])
-            os.utime(path, (1_700_000_000 + number,) * 2)
-        self.arrived += count
-
-
-@pytest.fixture
-def interrupted_run(spark, awkward, tmp_path, out_dir, monkeypatch):
-    """Run a job over two files, fail just after one write of the second batch, and resume with a third file."""
-
-    def run(name, source, failing_table):
-        job, arrivals, reveal = getattr(jobs, name), Arrivals(tmp_path, awkward, source), Table._reveal
-
-        def reveal_then_fail(table, staged, commit):
-            reveal(table, staged, commit)
-            if table.folder.endswith(f"/{failing_table}") and commit.tag.endswith("-1"):
-                raise OSError("the job was stopped")
-            return commit
-
-        arrivals.land(2)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="was stopped"):
-            patch.setattr(Table, "_reveal", reveal_then_fail)
-            job(spark, arrivals.data_dir, out_dir, pace=Pace(files_per_batch=1))
-        arrivals.land(1)
-        return job(spark, arrivals.data_dir, out_dir, pace=Pace(files_per_batch=1))
-
-    return run
-
-
-@pytest.mark.parametrize("name", MESSAGE_JOBS)
-def test_message_jobs_resume_without_losing_or_doubling(interrupted_run, awkward_dir, name):
-    assert_same_rows(interrupted_run(name, "topic_messages", MESSAGE_JOBS[name]), sql_rows(awkward_dir, name))
-
-
-def test_each_streamed_flight_is_published_or_rejected_once(spark, interrupted_run, awkward_dir, out_dir):
-    expected = sql_rows(awkward_dir, "stream_cascade_scoring")
-    assert_same_rows(interrupted_run("stream_cascade_scoring", "topic_messages", "topic_messages"), expected)
-    output = Output(spark, out_dir)
-    sent = [json.loads(row["payload"]) for row in rows_of(TopicLog(output).read())]
-    assert Counter((row["unique_key"], row["stage"], row["prediction"]) for row in sent) == Counter(
-        (row["unique_key"], row["stage"], row["prediction"]) for row in expected
-    )
-    rejects = output.table("rejected_flights").read()
-    assert rejects.count() == rejects.where("error_reason = 'missing_key'").distinct().count() > 0
-
-
-def test_remembered_message_ids_survive_a_stop_and_are_released(spark, interrupted_run, awkward_dir, out_dir):
-    expected = sql_rows(awkward_dir, "chat_message_dedup")
-    assert_same_rows(interrupted_run("chat_message_dedup", "chat_events", "chat_dedup_message_ids"), expected)
-    assert 0 < Output(spark, out_dir).table("state/chat_dedup_message_ids").read().count() < len(expected) / 10
-
-
-def test_open_visits_survive_a_stop(interrupted_run, awkward_dir):
-    result = interrupted_run("chat_sessions", "chat_events", "chat_sessions")
-    assert_same_rows(result, sql_rows(awkward_dir, "chat_sessions"))
-
-
-def test_open_dialogues_survive_a_stop(interrupted_run, awkward):
-    result = interrupted_run("chat_session_state", "chat_events", "chat_state_dialogues")
-    assert_same_rows(result, chat.states(awkward["chat_events"]))
-
-
-def test_no_click_is_answered_twice_or_lost(interrupted_run, awkward):
-    expected = chat.answers(awkward)
-    assert {row["outcome"] for row in expected} == {"ok", "no_prediction", "no_flight"}
-    assert_same_rows(interrupted_run("chat_prediction_answers", "chat_events", "chat_answers"), expected)
-
-
-def test_flight_status_ignores_records_behind_the_watermark(spark, tmp_path, out_dir, caplog):
+from tests.support.data import at, message, reading, write_rows, write_tables
+
+
+def test_a_delivery_from_behind_the_clock_corrects_what_was_stored(spark, tmp_path, out_dir):
+    # Deliveries made up for the test.
+    def click(delivery_id, time, message_id, sender, button):
+        head = {"delivery_id": delivery_id, "received_at": at(f"2025-11-03T{time}"), "chat_message_id": message_id}
+        return head | {"sender": sender, "message_type": "interactive", "button_id": button}
+
+    arrivals = [
+        [click(1, "10:00:05", "a", "ada", "sel_origin_Lagos"), click(2, "12:00", "b", "bo", "btn_no")],
+        [
+            click(3, "10:00:00", "a", "ada", "sel_origin_Lagos"),
+            click(4, "10:01", "a", "ada", "sel_origin_Lagos"),
+            click(5, "10:02", "c", "ada", "sel_dest_Abuja"),
+        ],
+    ]
+    for number, events in enumerate(arrivals):
+        write_rows(tmp_path / "chat_events.parquet" / f"{number}.parquet", "chat_events", events)
+        states = jobs.chat_session_state(spark, str(tmp_path), out_dir)
+    expected = [(2, None, None), (3, "Lagos", None), (5, "Lagos", "Abuja")]
+    assert sorted(states.select("delivery_id", "origin_city", "dest_city").collect()) == expected
+    for live in ("state/chat_state_deliveries_live", "state/chat_state_turns_live"):
+        assert Output(spark, out_dir).table(live).read().select("delivery_id").collect() == [(2,)]
+
+
+def test_flight_status_counts_each_record_behind_the_watermark_across_restarts(spark, tmp_path, out_dir):
     def record(hour, status):
         trip = {"flightID": "Q71", "originAirportIata": "LOS", "destinationAirportIata": "ABV"}
         return trip | {"scheduledDepartureTime": f"2025-11-03T{hour}:00:00Z", "status": status}
 
-    for number, status in enumerate(["scheduled", "cancelled"]):
-        sent = message(number, "flights", json.dumps([record(10, status), record(11, status)]))
+    arrivals = [[record(10, "scheduled"), record(11, "scheduled")], [*[record(10, "gone")] * 5, record(11, "gone")], []]
+    for number, records in enumerate(arrivals):
+        sent = message(number, "flights", json.dumps(records), at(f"2025-11-0{number + 1}"))
         write_rows(tmp_path / "topic_messages.parquet" / f"{number}.parquet", "topic_messages", [sent])
         table = jobs.watermarked_flight_status(spark, str(tmp_path), out_dir)
-    assert [row.flight_status for row in table.orderBy("sched_dep").collect()] == ["scheduled", "cancelled"]
-    assert "dropped 1 rows" in caplog.text
+    statuses = table.orderBy("sched_dep").select("flight_status", "late_records")
+    assert statuses.collect() == [("scheduled", 5), ("gone", 0)]
+    batches = Output(spark, out_dir).table("flight_watermarks").read().orderBy("batch_start")
+    assert batches.select("record_count", "dropped_records").collect() == [(2, 0), (6, 5)]
+
+
+@pytest.mark.parametrize("name", ["flight_stream_upsert", "stream_weather_features"])
+def test_the_highest_message_id_wins_in_any_order_of_files(spark, awkward, awkward_dir, tmp_path, out_dir, name):
+    arrivals = Arrivals(tmp_path, awkward, "topic_messages")
+    arrivals.files.reverse()
+    arrivals.land(3)
+    result = getattr(jobs, name)(spark, arrivals.data_dir, out_dir, pace=Pace(files_per_batch=2))
+    assert_same_rows(result, sql_rows(awkward_dir, name))
+
+
+@pytest.mark.parametrize(
+    ("start", "counts"),
+    [
+        ("earliest", (6, 1, 4, 1, 3, 1, 4)),
+        ("latest", (3, 4, 1, 1, 1, 0, 2)),
+        (at("2025-11-02"), (5, 2, 3, 1, 2, 1, 3)),
+    ],
+)
+def test_the_storage_service_keeps_the_position_of_its_first_start(spark, tmp_path, out_dir, start, counts):
+    def guess(message_id, day, stage=1):
+        record = {"unique_key": f"k{message_id}", "stage": stage, "prediction": 0, "timestamp": "2025-11-03T07:45"}
+        return message(message_id, "predictions", json.dumps(record), at(f"2025-11-0{day}"))
+
+    stored = {"prediction_id": 7, "unique_key": "k3", "predicted_at": at("2025-10-01"), "stage": 1, "prediction": 0}
+    data_dir, log = write_tables(tmp_path / "data", past_predictions=[stored]), tmp_path / "log"
+    early = [guess(1, 1), guess(2, 2), guess(3, 1)]
+    later = [guess(4, 1), guess(4, 1), guess(5, 3, stage="2d"), message(6, "predictions", "cut off")]
+    for number, (messages, asked) in enumerate([(early, start), (later, "latest")]):
+        write_rows(log / "topic_messages.parquet" / f"{number}.parquet", "topic_messages", messages)
+        account = jobs.storage_sync(spark, data_dir, out_dir, pace=Pace(start=asked), log_dir=str(log))
+    nothing = (0, None, 0, 0, 0, 0, 0)
+    assert account.collect() == [("flights", *nothing), ("weather_hours", *nothing), ("past_predictions", *counts)]
 
 
 def test_stream_scoring_picks_up_newly_stored_weather(spark, tmp_path, out_dir):

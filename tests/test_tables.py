@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolag import jobs
 from aerolag.sources import tables
 from aerolag.sources.export import export_table
+from aerolag.sources.files import SharedPath
 from aerolag.sources.inputs import FLIGHT_KEY
 from aerolag.sources.scratch import materialize, shared_root, temporary_scratch
 from aerolag.sources.tables import Output, Table
@@ -121,3 +122,35 @@ def test_an_exported_table_keeps_stored_ids_and_numbers_new_rows(spark, awkward,
     assert len(set(ids.values())) == len(exported)
     expected = sql_rows(awkward_dir, "flight_stream_upsert")
     assert_same_rows(exported, [{name: row[name] for name in exported[0]} for row in expected])
+
+
+def test_an_upsert_leaves_every_flight_an_id_for_the_airline_repair(spark, awkward, awkward_dir, out_dir):
+    jobs.flight_stream_upsert(spark, awkward_dir, out_dir)
+    repaired = [row.flight_id for row in jobs.airline_icao_backfill(spark, awkward_dir, out_dir).collect()]
+    assert None not in repaired and len(set(repaired)) == len(repaired)
+    assert set(repaired) - {row["flight_id"] for row in awkward["flights"]}
+
+
+def test_compaction_rewrites_only_the_days_that_changed(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 2)
+    days = {f"2025-11-0{day}": 0 for day in range(1, 6)}
+    table = Table(spark, out_dir, key=["k"], day="date(k)", seed=pairs(spark, **days))
+    for value in (1, 2):
+        table.add(pairs(spark, **{"2025-11-02": value}))
+    table.compact()
+    assert content(Table(spark, out_dir).read()) == sorted((days | {"2025-11-02": 2}).items())
+    commits = sorted(Path(file).parents[2].name for file in table.read().inputFiles())
+    assert commits == ["commit-00000000"] * 4 + ["commit-00000003"]
+    assert len(table.read(days={"2025-11-04"}).inputFiles()) == 1
+
+
+def test_a_long_history_of_commits_is_never_listed(spark, out_dir, monkeypatch):
+    for number in range(12):
+        Table(spark, out_dir).replace(pairs(spark, a=number), f"step-{number}")
+    listed, names = [], SharedPath.names
+    monkeypatch.setattr(SharedPath, "names", lambda path: listed.extend(found := names(path)) or found)
+    table = Table(spark, out_dir)
+    table.add(pairs(spark, b=1), "next")
+    assert content(table.read()) == [("a", 11), ("b", 1)]
+    assert content(table.read(before="step-3")) == [("a", 2)]
+    assert listed == ["3"]
