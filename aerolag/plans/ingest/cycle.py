@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from itertools import batched
 
@@ -9,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import epoch_millis
+from aerolag.operators.joins import measured
 from aerolag.plans.ingest.answers import flight_messages, weather_messages
-from aerolag.sources.files import SharedPath
+from aerolag.sources.files import SharedPath, join
 from aerolag.sources.inputs import read_input
 from aerolag.sources.markers import write_marker
 from aerolag.sources.messages import HISTORICAL_FLIGHTS_TOPIC, LIVE_FLIGHTS_TOPIC, WEATHER_TOPIC
-from aerolag.sources.scratch import materialize
+from aerolag.sources.scratch import materialize, new_folder
 from aerolag.sources.tables import Output
 from aerolag.sources.topics import TopicLog
 
 AIRPORTS_PER_BATCH = 100
+BATCHES_PER_COMMIT = 4
 
 _COUNTS = {
     WEATHER_TOPIC: "weather_records",
@@ -33,47 +37,63 @@ def airport_batches(airports: DataFrame) -> DataFrame:
     return airports.select("iata_code", F.floor(position / AIRPORTS_PER_BATCH).cast("int").alias("batch_no"))
 
 
+class StagedBatches:
+    """The messages of all answers that are not published yet, made in one pass and stored by airport batch."""
+
+    def __init__(self, data_dir: str, flight_answers: DataFrame, topics: TopicLog) -> None:
+        spark = flight_answers.sparkSession
+        airports = read_input(spark, data_dir, "airports")
+        weather_answers = read_input(spark, data_dir, "weather_responses")
+        self.batches = materialize(airport_batches(airports))
+        self.numbers = range(math.ceil(self.batches.count() / AIRPORTS_PER_BATCH))
+
+        def in_batches(messages: DataFrame, answers: DataFrame, airport: str) -> DataFrame:
+            owners = answers.select(F.col("response_id").alias("source_id"), F.col(airport).alias("iata_code"))
+            return messages.join(measured(owners.join(self.batches, "iata_code").drop("iata_code")), "source_id")
+
+        weather = in_batches(weather_messages(weather_answers, topics), weather_answers, "iata_code")
+        flights = in_batches(flight_messages(flight_answers, airports, topics), flight_answers, "airport_iata")
+        self._folder = new_folder(spark, "batches")
+        weather.union(flights).write.parquet(self._folder, partitionBy="batch_no")
+        self._reader = spark.read.schema(weather.drop("batch_no").schema)
+        self._filled = set(SharedPath(spark, self._folder).names())
+
+    def messages(self, numbers: Sequence[int]) -> DataFrame | None:
+        """The messages of some batches in the order of their answers; None if they have none."""
+        folders = [join(self._folder, name) for name in self._filled & {f"batch_no={number}" for number in numbers}]
+        return self._reader.parquet(*folders).orderBy("source_id", "topic", "part_no") if folders else None
+
+
 def combined_ingest_cycle(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     cycle: int = 1,
-    batches_per_commit: int | None = None,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
 ) -> DataFrame:
     """Publish weather, timetables and history for all airports, and account for each airport.
 
-    Batches of airports are published side by side, all at once or ``batches_per_commit`` at a time. Only
-    after their messages do they get a marker file for the scoring job and rows in ``batch_markers``.
+    Batches of airports are published ``batches_per_commit`` at a time. Only after its messages does a
+    batch get its marker for the scoring job, the file ``markers/cycle-C-batch-N`` with its start time.
     Running the same ``cycle`` again skips the batches that are marked.
     """
     output = Output(spark, out_dir)
     topics = TopicLog(output)
-    markers = output.table("batch_markers", "cycle int, batch_no int, started_at_millis bigint, marker_file string")
-    airports = read_input(spark, data_dir, "airports")
-    flight_answers = read_input(spark, data_dir, "flight_responses").withColumnRenamed("airport_iata", "iata_code")
-    weather_answers = read_input(spark, data_dir, "weather_responses")
-
-    batches = materialize(airport_batches(airports))
-    unmarked = batches.select("batch_no").subtract(markers.read().where(F.col("cycle") == cycle).select("batch_no"))
-    pending = sorted(row.batch_no for row in unmarked.collect())
-    for numbers in batched(pending, batches_per_commit or max(len(pending), 1)):
-        started = _first_attempt(output, cycle, numbers[0])
-        members = batches.where(F.col("batch_no").isin(*numbers))
-        their_flights = flight_answers.join(members, "iata_code", "left_semi")
-        their_weather = weather_answers.join(members, "iata_code", "left_semi")
-        topics.publish(flight_messages(their_flights, airports, topics).union(weather_messages(their_weather, topics)))
-
-        marker_file = output.path("markers", f"cycle-{cycle}-batches-{numbers[0]}-{numbers[-1]}")
-        write_marker(spark, marker_file, str(started))
-        marked = members.select(
-            F.lit(cycle).alias("cycle"),
-            "batch_no",
-            F.lit(started).alias("started_at_millis"),
-            F.lit(marker_file).alias("marker_file"),
-        )
-        markers.add(marked.distinct())
-    return _account(batches, flight_answers, weather_answers, topics.read())
+    flight_answers = read_input(spark, data_dir, "flight_responses")
+    staged = StagedBatches(data_dir, flight_answers, topics)
+
+    marker_files = {number: output.path("markers", f"cycle-{cycle}-batch-{number}") for number in staged.numbers}
+    pending = [number for number, path in marker_files.items() if not SharedPath(spark, path).exists()]
+    for numbers in batched(pending, batches_per_commit):
+        starts = [_first_attempt(output, cycle, number) for number in numbers]
+        if (messages := staged.messages(numbers)) is not None:
+            topics.publish(messages)
+        for number, start in zip(numbers, starts, strict=True):
+            write_marker(spark, marker_files[number], str(start))
+
+    by_airport = flight_answers.withColumnRenamed("airport_iata", "iata_code")
+    return _account(staged.batches, by_airport, read_input(spark, data_dir, "weather_responses"), topics.read())
 
 
 def _first_attempt(output: Output, cycle: int, batch_no: int) -> int:

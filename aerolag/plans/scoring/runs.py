@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 
 from aerolag.plans.flights.labels import training_flights
 from aerolag.plans.models.stages import STAGES, deploy_stage
+from aerolag.plans.models.training import labelled_with_weather
 from aerolag.plans.scoring.cascade import OUTCOME_COLUMNS, RULE_CASCADE, Cascade, publish_outcomes
 from aerolag.plans.scoring.live import LiveBatch
-from aerolag.plans.weather.matching import read_flights_with_weather
 from aerolag.session import in_parallel
-from aerolag.sources.inputs import read_spread
+from aerolag.sources.inputs import FLIGHT_KEY, read_spread
 from aerolag.sources.markers import Marker
 from aerolag.sources.messages import ARRIVAL
 from aerolag.sources.scratch import materialize
@@ -22,9 +23,10 @@ from aerolag.sources.tables import Output
 
 log = logging.getLogger(__name__)
 
-_SCORES_SCHEMA = """
-    flight_number string, sched_dep timestamp, origin string, dest string, unique_key string,
-    delay_score double, severe_score double, stage int, prediction int"""
+MODEL_OUTCOMES_SCHEMA = """
+    message_id bigint, record_pos int, flight_number string, sched_dep timestamp, origin string, dest string,
+    unique_key string, stage int, prediction int, failed_stage int, error_reason string,
+    origin_observed_at timestamp, dest_observed_at timestamp, delay_score double, severe_score double"""
 
 
 def run_counts() -> list[Column]:
@@ -36,6 +38,25 @@ def run_counts() -> list[Column]:
     ]
 
 
+def trained_cascade(data_dir: str, output: Output, model_dir: str | None) -> Cascade:
+    """The models in ``model_dir``, or else those in the output folder, which the first run there trains."""
+    spark = output.spark
+    if model_dir:
+        return Cascade.load(Output(spark, model_dir))
+    models = Output(spark, output.path("models"))
+    with suppress(FileNotFoundError):
+        return Cascade.load(models)
+    train = training_flights(labelled_with_weather(spark, data_dir))
+    return Cascade(*in_parallel(spark, *[partial(deploy_stage, stage, train, models) for stage in STAGES]))
+
+
+def model_outcomes(cascade: Cascade, flights: DataFrame) -> DataFrame:
+    """Trained models' outcomes with the scores behind them; stage 2's score is null unless it decided."""
+    severe_score = F.when(F.col("stage") == 2, F.col("severe_score")).alias("severe_score")
+    matched = ["origin_observed_at", "dest_observed_at"]
+    return cascade.apply(flights).select(*OUTCOME_COLUMNS, *matched, "delay_score", severe_score)
+
+
 def batch_delay_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -47,29 +68,26 @@ def batch_delay_scoring(
     """The main job: predict delay and then severity for the flights on the topics, and publish the outcomes.
 
     The read starts two minutes before the batch marker, or at the beginning without one, and the marker
-    is cleared at the end. Nothing is written if either topic has no records. Without ``model_dir``, both
-    stages are first trained on the stored flights.
+    is cleared at the end. Nothing is written for a marker that was cleared before, or if either topic has
+    no records. Without ``model_dir``, the output folder's own models are used; see ``trained_cascade``.
     """
     output = Output(spark, out_dir)
     marker = Marker(spark, marker_file)
-    batch = LiveBatch(read_spread(spark, data_dir, "topic_messages").where(marker.covers()))
-    result = spark.createDataFrame([], _SCORES_SCHEMA)
-    if batch.is_empty:
+    outcomes = spark.createDataFrame([], MODEL_OUTCOMES_SCHEMA)
+    if marker.is_handled:
+        log.warning("The batch of %s has been scored already", marker_file)
+    elif (batch := LiveBatch(read_spread(spark, data_dir, "topic_messages").where(marker.covers()))).is_empty:
         log.warning("No flight records or no weather records: nothing to score")
     else:
         cascade, flights = in_parallel(
-            spark,
-            lambda: Cascade.load(Output(spark, model_dir)) if model_dir else _train_cascade(data_dir, output),
-            batch.flights_with_weather,
+            spark, lambda: trained_cascade(data_dir, output, model_dir), batch.flights_with_weather
         )
-        severe_score = F.when(F.col("stage") == 2, F.col("severe_score")).alias("severe_score")
-        outcomes = materialize(cascade.apply(flights).select(*OUTCOME_COLUMNS, "delay_score", severe_score))
-        tag = "" if marker.millis is None else f"marker-{marker.millis}"
-        publish_outcomes(outcomes, output, F.current_timestamp(), tag)
+        outcomes = materialize(model_outcomes(cascade, flights))
+        publish_outcomes(outcomes, output, F.current_timestamp(), marker.tag)
         log.info("Scoring finished: %s", outcomes.agg(*run_counts()).first().asDict())
-        result = outcomes.where(F.isnull("error_reason")).select(*result.columns)
     marker.clear()
-    return result
+    scored = outcomes.where(F.isnull("error_reason"))
+    return scored.select(*FLIGHT_KEY, "unique_key", "delay_score", "severe_score", "stage", "prediction")
 
 
 def rule_cascade_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,10 +114,3 @@ def scoring_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _baseline_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = LiveBatch(read_spread(spark, data_dir, "topic_messages"))
     return RULE_CASCADE.apply(batch.flights_with_weather(RULE_CASCADE.weather_features))
-
-
-def _train_cascade(data_dir: str, output: Output) -> Cascade:
-    spark = output.spark
-    train = training_flights(read_flights_with_weather(spark, data_dir))
-    models = Output(spark, output.path("models"))
-    return Cascade(*in_parallel(spark, *[partial(deploy_stage, stage, train, models) for stage in STAGES]))

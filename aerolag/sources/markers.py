@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from zlib import crc32
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +27,26 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 class Marker:
     """A marker file as it was when opened.
 
-    The file belongs to the job that wrote it, so it is cleared by leaving a receipt beside it. A cleared
-    marker counts as missing until another time is written to it.
+    The file belongs to the job that wrote it, so it is cleared by leaving a receipt beside it. It then
+    counts as handled until another time is written to it.
     """
 
     def __init__(self, spark: SparkSession, path: str | None) -> None:
         self.path = path
         self.text: str | None = None
         self.millis: int | None = None
+        self.is_handled = False
         if path and SharedPath(spark, path).exists():
             self.text = SharedPath(spark, path).read_text()
         if self.text and _EPOCH_MILLIS.fullmatch(self.text):
-            self._receipt = SharedPath(spark, f"{path}.cleared-{int(self.text)}")
-            self.millis = None if self._receipt.exists() else int(self.text)
+            self.millis = int(self.text)
+            self._receipt = SharedPath(spark, f"{path}.cleared-{self.millis}")
+            self.is_handled = self._receipt.exists()
+
+    @property
+    def tag(self) -> str:
+        """The tag under which the marked batch's results are written once; none without a usable marker."""
+        return "" if self.millis is None else f"marker-{self.millis}-{crc32(self.path.rpartition('/')[2].encode())}"
 
     def covers(self) -> Column:
         """Whether a message belongs to the marked batch; without a usable marker, all do."""
@@ -51,4 +59,4 @@ class Marker:
         """Record that the marked batch has been handled."""
         if self.millis is not None:
             self._receipt.create_if_absent("")
-            self.millis = None
+            self.is_handled = True

@@ -5,6 +5,7 @@ import time
 from datetime import date, timedelta
 from itertools import batched, groupby
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,6 @@ from pyspark.errors import PySparkException
 from aerolag import jobs
 from aerolag.plans.ingest import cycle
 from aerolag.plans.ingest.answers import weather_messages, weather_records
-from aerolag.plans.topics.envelopes import flight_envelopes
 from aerolag.sources.export import deliver_messages
 from aerolag.sources.inputs import read_input
 from aerolag.sources.messages import FLIGHT_RECORD, WEATHER_RECORD, decode
@@ -75,24 +75,37 @@ def test_an_answer_too_large_for_one_message_is_split_in_order(spark, awkward_di
 
 def test_a_stopped_cycle_skips_marked_batches_and_publishes_nothing_twice(spark, awkward_dir, out_dir, monkeypatch):
     def fail_on_the_second_batch(session, path, text, write=cycle.write_marker):
-        if path.endswith("batches-1-1"):
+        if path.endswith("batch-1"):
             raise OSError("the job was stopped")
         write(session, path, text)
 
-    markers = Output(spark, out_dir).table("batch_markers")
+    def markers():
+        return {path.name: int(path.read_text()) for path in sorted(Path(out_dir, "markers").glob("cycle-*"))}
+
     with monkeypatch.context() as patch, pytest.raises(OSError, match="was stopped"):
         patch.setattr(cycle, "write_marker", fail_on_the_second_batch)
-        jobs.combined_ingest_cycle(spark, awkward_dir, out_dir, batches_per_commit=1)
-    stopped_at = time.time()
-    (first,) = rows_of(markers.read())
+        jobs.combined_ingest_cycle(spark, awkward_dir, out_dir)
+    stopped_at, first = time.time(), markers()
+    assert list(first) == ["cycle-1-batch-0"]
 
     account = jobs.combined_ingest_cycle(spark, awkward_dir, out_dir)
     assert_same_rows(account, sql_rows(awkward_dir, "combined_ingest_cycle"))
-    marked = rows_of(markers.read().orderBy("batch_no"))
-    assert [row["batch_no"] for row in marked] == [0, 1, 2]
-    assert marked[0] == first
-    assert first["started_at_millis"] < marked[1]["started_at_millis"] < stopped_at * 1000
-    assert all(Path(row["marker_file"]).read_text() == str(row["started_at_millis"]) for row in marked)
+    assert list(markers()) == [f"cycle-1-batch-{number}" for number in range(3)]
+    assert first.items() < markers().items() and markers()["cycle-1-batch-1"] < stopped_at * 1000
+
+
+def test_a_cycle_stopped_near_its_end_has_finished_its_earlier_batches(spark, small_dir, out_dir, monkeypatch):
+    def fail_on_the_second_commit(topics, messages, publish=TopicLog.publish):
+        if topics.table.exists():
+            raise OSError("the job was stopped")
+        publish(topics, messages)
+
+    monkeypatch.setattr(TopicLog, "publish", fail_on_the_second_commit)
+    with pytest.raises(OSError, match="was stopped"):
+        jobs.combined_ingest_cycle(spark, small_dir, out_dir)
+    marked = sorted(int(path.name.rpartition("-")[2]) for path in Path(out_dir, "markers").glob("cycle-*"))
+    assert marked == list(range(len(marked)))
+    assert 0 < len(marked) < read_input(spark, small_dir, "airports").count() / cycle.AIRPORTS_PER_BATCH
 
 
 def test_tracked_flights_that_are_held_are_not_added_again(spark, awkward, awkward_dir, tmp_path, out_dir):
@@ -147,9 +160,27 @@ def test_envelopes_give_back_every_flight_once_in_order(spark, awkward, awkward_
     assert [(*row[:-1], json.loads(row.payload)) for row in envelopes] == expected
 
 
-def test_an_oversized_envelope_is_refused(spark, awkward_dir):
-    with pytest.raises(PySparkException, match="lower flights_per_message"):
-        flight_envelopes(read_input(spark, awkward_dir, "flights"), max_bytes=1000).collect()
+def test_long_texts_make_shorter_envelopes_and_a_flight_too_large_is_rejected_whole(spark, tmp_path, out_dir):
+    random = Random(4)
+    names = ["é" * random.choice([0, 0, 0, 0, 40, 300, 600]) for _ in range(90)]
+    names[20], names[21] = "x" * 10_000, "y" * 2_000
+    flights = [flight(number, at("2025-11-03T07:45"), airline_name=name) for number, name in enumerate(names)]
+    pieces, load = [], 0
+    for row in flights:
+        weight = 1000 + 6 * sum(len(value.encode()) for value in row.values() if isinstance(value, str))
+        if not pieces or len(pieces[-1]) == 4 or load + weight >= 10_000:
+            pieces, load = [*pieces, []], 0
+        pieces[-1].append(row["airline_name"])
+        load += weight
+
+    data_dir = write_tables(tmp_path, flights=[*flights, flight(99, at("2025-11-03"), origin="ZZZ")])
+    envelopes = jobs.flight_envelope_publish(spark, data_dir, out_dir, flights_per_message=4, max_bytes=10_000)
+    decoded = [(row.piece_no, json.loads(row.payload)) for row in sorted(envelopes.collect())]
+    sent = [(piece_no, [record["airlineName"] for record in records]) for piece_no, records in decoded]
+    assert sent == [*enumerate(pieces), (0, ["QUILL AIR"])]
+    output = Output(spark, out_dir)
+    assert output.table("rejected_envelopes").read().select("first_flight_id", "record_count").collect() == [(20, 1)]
+    assert output.table("flight_envelopes").read().count() == len(pieces)
 
 
 def test_fetch_plans_take_their_present_and_look_back_as_parameters(spark, tmp_path, out_dir):

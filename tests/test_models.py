@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from aerolag import jobs
 from aerolag.plans.features.matrix import MODEL_FEATURES, feature_values
 from aerolag.plans.flights.labels import SPLIT_AT, held_out_flights, training_flights
+from aerolag.plans.models import stages
 from aerolag.plans.models.evaluation import threshold_for_recall
 from aerolag.plans.models.stages import DELAY_STAGE, SEVERITY_STAGE, STAGES, StageModel, train_stage
 from aerolag.plans.models.training import held_out_scores
 from aerolag.plans.scoring.cascade import Cascade
 from aerolag.plans.scoring.imported import ImportedScorer
 from aerolag.plans.weather.matching import read_flights_with_weather
+from aerolag.sources.export import deliver_messages
+from aerolag.sources.markers import Marker
 from aerolag.sources.tables import Output
 from aerolag.sources.topics import TopicLog
 from tests.support.compare import area_under_roc, assert_same_rows, rows_of, sql_rows
@@ -144,6 +147,46 @@ def test_batch_scoring_starts_at_the_marker_and_then_clears_it(spark, awkward, a
     assert list(tmp_path.glob("marker.cleared-*"))
 
 
+def test_an_ingest_marker_is_scored_once(spark, awkward_dir, model_dir, tmp_path, out_dir):
+    ingested, log_dir = str(tmp_path / "ingested"), str(tmp_path / "log")
+    jobs.combined_ingest_cycle(spark, awkward_dir, ingested)
+    deliver_messages(spark, ingested, log_dir)
+    options = {"model_dir": model_dir, "marker_file": f"{ingested}/markers/cycle-1-batch-0"}
+    first, again = (jobs.batch_delay_scoring(spark, log_dir, out_dir, **options).count() for _ in range(2))
+    assert again == 0 < first == TopicLog(Output(spark, out_dir)).read().count()
+
+
+def test_each_airport_batch_is_scored_alone_and_once(spark, awkward, model_dir, tmp_path, out_dir, monkeypatch):
+    def clear_or_stop(marker, clear=Marker.clear):
+        if marker.path.endswith("batch-2"):
+            raise OSError("the job was stopped")
+        clear(marker)
+
+    airports = [row | {"airport_id": 10**9} if row["iata_code"] == "LOS" else row for row in awkward["airports"]]
+    data_dir = write_tables(tmp_path / "all", **awkward | {"airports": airports})
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="was stopped"):
+        patch.setattr(Marker, "clear", clear_or_stop)
+        jobs.airport_batch_scoring_cycle(spark, data_dir, out_dir, model_dir=model_dir)
+    scored = jobs.airport_batch_scoring_cycle(spark, data_dir, out_dir, model_dir=model_dir)
+    output = Output(spark, out_dir)
+    assert TopicLog(output).read().where("topic = 'predictions'").count() == scored.count()
+    successes = dict(output.table("batch_scoring_report").read().select("batch_no", "success_count").collect())
+    assert successes == {1: 0} | dict(scored.groupBy("batch_no").count().collect()) and successes[0] and successes[2]
+
+    codes = {row["iata_code"] for row in sorted(airports, key=lambda row: row["airport_id"])[200:]}
+    own_answers = write_tables(
+        tmp_path / "own",
+        airports=airports,
+        flight_responses=[row for row in awkward["flight_responses"] if row["airport_iata"] in codes],
+        weather_responses=[row for row in awkward["weather_responses"] if row["iata_code"] in codes],
+    )
+    for ingest in (jobs.daily_flight_ingest, jobs.weather_ingest):
+        ingest(spark, own_answers, str(tmp_path / "ingested"))
+    deliver_messages(spark, str(tmp_path / "ingested"), str(tmp_path / "log"))
+    alone = jobs.batch_delay_scoring(spark, str(tmp_path / "log"), model_dir=model_dir)
+    assert_same_rows(scored.where("batch_no = 2").select(*alone.columns), rows_of(alone))
+
+
 def test_the_family_with_more_recall_is_saved(spark, medium_dir, out_dir):
     rows = rows_of(jobs.model_family_comparison(spark, medium_dir, out_dir))
     recalls = {}
@@ -172,6 +215,31 @@ def test_a_recall_that_is_met_exactly_is_enough(spark):
     assert threshold_for_recall(scored.limit(0), "label", "score", 0.764) is None
 
 
+def test_later_labels_do_not_change_a_backtest_score(spark, small_dir, tmp_path):
+    def scores_until_june(data_dir):
+        return jobs.walk_forward_backtest(spark, data_dir).where("quarter_start < '2025-07-01'").drop("is_delayed")
+
+    flights = read_rows(small_dir, "flights")
+    for row in flights:
+        if row["sched_dep"] >= at("2025-04-01") and row["delay_min"] is not None:
+            row["delay_min"] = 200 - row["delay_min"]
+    changed = write_tables(tmp_path, flights=flights, weather_hours=read_rows(small_dir, "weather_hours"))
+    expected = rows_of(scores_until_june(small_dir))
+    assert len({row["delay_score"] for row in expected if row["quarter_start"].month == 4}) > 1
+    assert_same_rows(scores_until_june(changed), expected)
+
+
+def test_the_trees_are_trained_on_the_rows_of_the_feature_matrix(spark, small_dir, monkeypatch):
+    vectors = []
+    monkeypatch.setattr(stages, "_fit_classifier", lambda family, trees, examples: vectors.extend(examples.collect()))
+    jobs.recall_threshold_tuning(spark, small_dir)
+    train = {row["flight_id"] for row in sql_rows(small_dir, "labelled_flight_split") if row["split_name"] == "train"}
+    stated = sql_rows(small_dir, "model_feature_matrix")
+    matrix = [[row[name] for name in MODEL_FEATURES] for row in stated if row["flight_id"] in train]
+    seen = [row["_vector"].toArray() for row in vectors]
+    assert np.allclose(*(sorted(np.round(rows, 6).tolist()) for rows in (seen, matrix)), atol=1e-5)
+
+
 def test_each_backtest_quarter_learns_from_earlier_flights_only(spark, medium_dir, labelled):
     rows = rows_of(jobs.walk_forward_backtest(spark, medium_dir))
     assert len(rows) == sum(row["sched_dep"] >= at("2025-01-01") for row in labelled)

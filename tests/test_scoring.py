@@ -66,13 +66,13 @@ def test_an_unusable_marker_warns_and_covers_everything(spark, tmp_path, caplog,
     assert "from the beginning" in caplog.text
 
 
-def test_a_cleared_marker_counts_as_missing_until_it_holds_another_time(spark, tmp_path):
+def test_a_cleared_marker_counts_as_handled_until_it_holds_another_time(spark, tmp_path):
     path = tmp_path / "marker"
     path.write_text("1000")
     Marker(spark, str(path)).clear()
-    assert Marker(spark, str(path)).millis is None
+    assert Marker(spark, str(path)).is_handled
     path.write_text("2000")
-    assert Marker(spark, str(path)).millis == 2000
+    assert not Marker(spark, str(path)).is_handled
 
 
 def test_a_stopped_refresh_resumes_at_its_first_unfinished_stage(spark, awkward_dir, out_dir, monkeypatch):
@@ -99,3 +99,18 @@ def test_the_refresh_takes_its_run_time_and_scorers_as_parameters(spark, awkward
     table = jobs.ingest_to_prediction_refresh(spark, awkward_dir, run_time=run_time, cascade=Cascade(always, always))
     refreshed = rows_of(table.where("refreshed").select("stage", "prediction", "predicted_at").distinct())
     assert refreshed == [{"stage": 2, "prediction": 1, "predicted_at": run_time}]
+
+
+def test_a_later_refresh_scores_only_what_new_answers_affect(spark, awkward, awkward_dir, tmp_path, out_dir):
+    def outcomes(rows):
+        return {(row["unique_key"], row["stage"], row["prediction"]) for row in rows}
+
+    earlier = awkward | {name: awkward[name][:-3] for name in ("flight_responses", "weather_responses")}
+    jobs.ingest_to_prediction_refresh(spark, write_tables(tmp_path, **earlier), out_dir)
+    second, third = (
+        rows_of(jobs.ingest_to_prediction_refresh(spark, awkward_dir, out_dir, run_time=at(f"2026-02-0{day}")))
+        for day in (1, 2)
+    )
+    from_scratch = outcomes(row for row in sql_rows(awkward_dir, "ingest_to_prediction_refresh") if row["refreshed"])
+    assert set() < outcomes(row for row in second if row["refreshed"]) < from_scratch <= outcomes(second)
+    assert not any(row["refreshed"] for row in third)
