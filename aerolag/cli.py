@@ -6,16 +6,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, datetime
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolag import jobs
+from aerolag.plans.models.stages import Trees
 from aerolag.plans.scoring.cascade import Cascade
 from aerolag.session import start_session
 from aerolag.sources.scratch import temporary_scratch
 from aerolag.sources.tables import Output
+from aerolag.streaming.positions import EARLIEST, parse_start
 from aerolag.streaming.runner import Pace
 
 # How an option is read, by the annotation of its parameter.
@@ -32,30 +36,35 @@ _OPTION_TYPES: dict[str, dict[str, Any]] = {
 _PRESENT = ("now", "run_time")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="aerolag", description="Flight-delay data jobs on Apache Spark.")
+def build_parser(catalog: ModuleType = jobs) -> argparse.ArgumentParser:
+    """The commands for all the jobs that the module ``catalog`` exports."""
+    parser = argparse.ArgumentParser(prog=catalog.__package__, description="Data jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+    for name in catalog.__all__:
+        job = getattr(catalog, name)
         description = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
+        _add_options(command, job)
     return parser
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Call the chosen job with the options that were given."""
-    job = getattr(jobs, options.job)
+    job = options.function
     parameters = inspect.signature(job).parameters
     arguments = {name: value for name, value in vars(options).items() if name in parameters and value is not None}
     if "pace" in parameters:
-        arguments["pace"] = Pace(options.files_per_batch, options.interval)
+        arguments["pace"] = Pace(options.files_per_batch, options.interval, options.start)
+    if "trees" in parameters:
+        arguments["trees"] = Trees(**{field.name: getattr(options, field.name) for field in fields(Trees)})
     if "cascade" in parameters and options.model_dir:
         arguments["cascade"] = Cascade.load(Output(spark, options.model_dir))
     return job(spark, **arguments)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, catalog: ModuleType = jobs) -> None:
+    options = build_parser(catalog).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("aerolag").setLevel(logging.INFO)
     spark = start_session()
@@ -74,6 +83,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         if parameter.name == "pace":
             command.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
             command.add_argument("--interval", help='keep running, with a micro-batch every "30 seconds" or the like')
+            command.add_argument(
+                "--start", type=parse_start, default=EARLIEST, help="where a new consumer starts: latest, or a time"
+            )
+        elif parameter.name == "trees":
+            for field in fields(Trees):
+                name, default = f"--{field.name.replace('_', '-')}", field.default
+                command.add_argument(name, type=type(default), default=default, help=f"default: {default}")
         elif parameter.name == "cascade":
             command.add_argument("--model-dir", help="score with these trained models, not the weather baseline")
         elif parameter.name in _PRESENT:

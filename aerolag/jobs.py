@@ -8,6 +8,7 @@ from aerolag.plans.features.history import network_stress_features, time_aware_t
 from aerolag.plans.features.matrix import feature_imputation_report, model_feature_matrix
 from aerolag.plans.features.ordinal import ordinal_encoding
 from aerolag.plans.features.routes import route_frequency
+from aerolag.plans.features.skew import training_serving_skew
 from aerolag.plans.features.smoothing import delay_smoothing_fit, smoothing_strength_search
 from aerolag.plans.features.target_encoding import target_encoding_apply, target_encoding_fit
 from aerolag.plans.flights.airline_codes import airline_code_groups, airline_icao_backfill
@@ -27,6 +28,7 @@ from aerolag.plans.models.selection import model_family_comparison, recall_thres
 from aerolag.plans.models.training import delay_classifier_scores, severity_classifier_scores, two_stage_model_training
 from aerolag.plans.reports.predictions import prediction_coverage, prediction_outcome_report
 from aerolag.plans.reports.traffic import approx_delay_percentiles, approx_distinct_traffic, delay_by_weather
+from aerolag.plans.scoring.cycle import airport_batch_scoring_cycle
 from aerolag.plans.scoring.live import live_flight_weather_merge
 from aerolag.plans.scoring.refresh import ingest_to_prediction_refresh
 from aerolag.plans.scoring.runs import batch_delay_scoring, rule_cascade_scoring, scoring_run_summary
@@ -59,13 +61,20 @@ from aerolag.streaming.event_time import watermarked_flight_status
 from aerolag.streaming.lateness import flight_stream_lateness
 from aerolag.streaming.scoring import stream_cascade_scoring
 from aerolag.streaming.smoothing import incremental_smoothing_refresh
-from aerolag.streaming.upserts import flight_stream_upsert, prediction_stream_upsert, weather_stream_upsert
+from aerolag.streaming.spells import watermarked_weather_spells
+from aerolag.streaming.upserts import (
+    flight_stream_upsert,
+    prediction_stream_upsert,
+    storage_sync,
+    weather_stream_upsert,
+)
 from aerolag.streaming.weather import stream_flight_weather_join, stream_hourly_weather_rollup, stream_weather_features
 
 __all__ = [
     "airline_code_groups",
     "airline_icao_backfill",
     "airline_options_page",
+    "airport_batch_scoring_cycle",
     "airport_city_update",
     "airport_country_backfill",
     "airport_directory_import",
@@ -125,6 +134,7 @@ __all__ = [
     "scoring_run_summary",
     "severity_classifier_scores",
     "smoothing_strength_search",
+    "storage_sync",
     "stream_cascade_scoring",
     "stream_flight_weather_join",
     "stream_hourly_weather_rollup",
@@ -136,9 +146,11 @@ __all__ = [
     "tracked_departure_match",
     "tracked_flight_fetch_plan",
     "tracked_flight_ingest",
+    "training_serving_skew",
     "two_stage_model_training",
     "walk_forward_backtest",
     "watermarked_flight_status",
+    "watermarked_weather_spells",
     "weather_features",
     "weather_fetch_plan",
     "weather_forward_fill",

@@ -43,9 +43,11 @@ WEATHER_FEATURES = (
 )
 
 # When each warning flag is raised.
+LOW_VISIBILITY_KM = 2
+HIGH_WIND_KMPH = 50
 WARNINGS = {
-    "low_visibility_flag": "visibility_km < 2",
-    "high_wind_flag": "wind_speed_kmph > 50",
+    "low_visibility_flag": f"visibility_km < {LOW_VISIBILITY_KM}",
+    "high_wind_flag": f"wind_speed_kmph > {HIGH_WIND_KMPH}",
     "high_humidity_flag": "humidity_pct > 60",
 }
 
