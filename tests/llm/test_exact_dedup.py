@@ -5,7 +5,7 @@ import pytest
 
 from aerolag.llm.corpus import read_table
 from aerolag.llm.exact_dedup import COPY_GROUPS_SQL, drop_copies, exact_copies, heavy_hitters, mark_copies, misra_gries
-from tests.llm.support import documents, odd_rows, table, tuples
+from tests.llm.support import documents, odd_rows, tuples
 from tests.support.compare import assert_same_rows, final_plan
 
 ROWS = [
@@ -40,7 +40,7 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
 def test_merged_summaries_keep_their_size_and_error_bounds(spark):
     chance = random.Random(1)
     values = [str(int(400 ** chance.random())) for _ in range(3000)]
-    digests = table(spark, "doc_id long, digest string", list(enumerate(values)), partitions=5)
+    digests = documents(spark, list(enumerate(values)), partitions=5).selectExpr("doc_id", "text AS digest")
     summary = dict(misra_gries(digests, 15).collect())
     assert len(summary) <= 15
     assert all(0 <= count - summary.get(value, 0) <= 3000 / 16 for value, count in Counter(values).items())
