@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 
 class Zone(IntEnum):
@@ -32,7 +34,8 @@ _SIBLINGS = set("dd dt li td th tr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = """address article blockquote body caption center details div dl fieldset figcaption figure hgroup hr
     html legend main ol p pre section summary table tbody tfoot thead ul"""
-_BLOCKS = _FURNITURE | _SIBLINGS | _HEADINGS | set(_CONTAINERS.split())
+_DOCUMENT = "#document"
+_BLOCKS = _FURNITURE | _SIBLINGS | _HEADINGS | {_DOCUMENT, *_CONTAINERS.split()}
 
 # Words of class names, ids and roles that sites commonly give to what surrounds an article.
 _FURNITURE_NAMES = set(
@@ -41,6 +44,7 @@ _FURNITURE_NAMES = set(
     menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies share
     sharing sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_NAMES = ("article", "entry", "post", "story")
 # Class names such as "has-sidebar" or "tag-social" describe the article, not a part of the page.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 
@@ -56,8 +60,19 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-def visible_blocks(html: str) -> list[tuple[Zone, str]]:
-    """The page's blocks in order, with character references decoded and white space made single spaces."""
+@dataclass
+class Outline:
+    """A page's visible text, with character references decoded and white space made single spaces."""
+
+    blocks: list[str] = field(default_factory=list)
+    zones: list[int] = field(default_factory=list)
+    # The numbers of the blocks that are top-level headings.
+    titles: list[int] = field(default_factory=list)
+    # For each element around several blocks, inner ones first: the number of its first, and that after its last.
+    containers: list[tuple[int, int]] = field(default_factory=list)
+
+
+def outline_of(html: str) -> Outline:
     page = _Page()
     position = 0
     for markup in _MARKUP.finditer(html):
@@ -70,23 +85,30 @@ def visible_blocks(html: str) -> list[tuple[Zone, str]]:
         elif name:
             page.open(name.lower(), attributes)
     page.add_text(html[position:])
-    page.end_block()
-    return page.blocks
+    page.close(_DOCUMENT)
+    return page.outline
+
+
+class _Element(NamedTuple):
+    name: str
+    zone: Zone
+    heading_zone: Zone
+    is_hidden: bool
+    first_block: int
 
 
 class _Page:
-    """The open elements of a page that is being read, and its blocks so far."""
+    """The open elements of a page that is being read, and its outline so far."""
 
     def __init__(self) -> None:
-        self.blocks: list[tuple[Zone, str]] = []
-        # For each open element: its name, the zone of its text, that of its headings, and whether it is hidden.
-        self._stack = [("", Zone.UNMARKED, Zone.UNMARKED, False)]
-        self._open: dict[str, int] = defaultdict(int)
+        self.outline = Outline()
+        self._stack = [_Element(_DOCUMENT, Zone.UNMARKED, Zone.UNMARKED, False, 0)]
+        self._open: dict[str, int] = defaultdict(int, {_DOCUMENT: 1})
         self._parts: list[str] = []
         self._linked = 0
 
     def add_text(self, text: str) -> None:
-        if not self._stack[-1][3]:
+        if not self._stack[-1].is_hidden:
             # Python refuses to read a number of thousands of digits, and eight are already out of range.
             self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if self._open["a"]:
@@ -95,27 +117,31 @@ class _Page:
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                zone = self._stack[-1][1]
+                zone = self._stack[-1].zone
                 is_link_list = zone == Zone.UNMARKED and 2 * self._linked > len(text) and not self._open["h1"]
-                self.blocks.append((Zone.FURNITURE if is_link_list else zone, text))
+                if self._open["h1"]:
+                    self.outline.titles.append(len(self.outline.blocks))
+                self.outline.blocks.append(text)
+                self.outline.zones.append(Zone.FURNITURE if is_link_list else zone)
             self._parts, self._linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
             self.close("p")
-            if name in _SIBLINGS and self._stack[-1][0] == name:
+            if name in _SIBLINGS and self._stack[-1].name == name:
                 self.close(name)
         elif name == "br":
             self.add_text(" ")
         if name in _VOID or (name not in _BLOCKS and name != "a" and attributes.endswith("/")):
             return
-        _, zone, heading_zone, is_hidden = self._stack[-1]
+        _, zone, heading_zone, is_hidden, _ = self._stack[-1]
         role, hides = _role(name, attributes)
         if name in _HEADINGS and role != Zone.FURNITURE:
             zone = heading_zone
         elif role == Zone.FURNITURE:
             # The header of an article holds its title.
-            holds_title = zone >= Zone.MAIN and "header" in (name + attributes).lower()
+            tag = (name + attributes).lower()
+            holds_title = "header" in tag and (zone >= Zone.MAIN or any(word in tag for word in _ARTICLE_NAMES))
             zone, heading_zone = role, zone if holds_title else role
         elif role == Zone.ARTICLE:
             # An article within another is a reader's comment or a teaser.
@@ -123,7 +149,7 @@ class _Page:
             zone = heading_zone = Zone.ARTICLE_IN_FURNITURE if is_aside else role
         elif role == Zone.MAIN:
             zone = heading_zone = max(zone, role)
-        self._stack.append((name, zone, heading_zone, is_hidden or hides))
+        self._stack.append(_Element(name, zone, heading_zone, is_hidden or hides, len(self.outline.blocks)))
         self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -131,9 +157,12 @@ class _Page:
             self.end_block()
         remaining = self._open[name] - 1
         while 0 <= remaining < self._open[name]:
-            if self._stack[-1][0] in _BLOCKS:
+            if self._stack[-1].name in _BLOCKS:
                 self.end_block()
-            self._open[self._stack.pop()[0]] -= 1
+            element = self._stack.pop()
+            self._open[element.name] -= 1
+            if element.name in _BLOCKS and len(self.outline.blocks) > element.first_block + 1:
+                self.outline.containers.append((element.first_block, len(self.outline.blocks)))
 
 
 @lru_cache(maxsize=1024)

@@ -1,8 +1,9 @@
 """The main text of web pages: what is left once the boilerplate of their host is removed.
 
 The word streams of a host's pages are concatenated, and a suffix array finds the long runs that distinct
-pages repeat. Covered boilerplate goes and unique runs stay. Markup then removes what repetition cannot
-reveal, such as a comment, or the menu of a host with one page.
+pages repeat. Covered boilerplate goes and unique runs stay. Repetition alone would keep a comment, or the
+menu of a host with one page, and would take a quoted passage out of an article. So the text is confined
+to the article: the one that the markup names, or else the element that holds the page's unique words.
 
 A large host is cut into shards with a suffix array each, and yet the result is that of a single array.
 A run on a given share of the host's pages is on that share of the pages of some shard, which nominates
@@ -12,6 +13,7 @@ it. All shards then count the pages with each nominee, and the sums decide.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.llm.corpus import read_table, whole_text
-from aerolag.llm.html_blocks import Zone, visible_blocks
+from aerolag.llm.html_blocks import Outline, Zone, outline_of
 from aerolag.llm.suffixes import repeated_windows
 from aerolag.llm.words import as_list, bounds_of, ngram_hashes, split_words
 from aerolag.llm.workers import map_column
@@ -41,10 +43,10 @@ _SHARD = ("host", "shard")
 class Boilerplate:
     """When a repeated run of at least ``min_words`` words is boilerplate.
 
-    Where markup does not say what the article is, it has to be on ``common_share`` of the host's pages,
-    and on two. Inside a marked article, and on a page that would otherwise be left without a unique run,
-    repeats are more likely quotes and copies: there it has to be on ``template_share`` of the pages, and
-    on ``template_pages``. If even that leaves no unique run, the page is a copy and loses nothing by it.
+    On a page whose article cannot be told from the rest, it has to be on ``common_share`` of the host's
+    pages, and on two. Inside an article, repeats are more likely quotes and copies: there it has to be on
+    ``template_share`` of the pages, and on ``template_pages`` if markup names the article. A page that
+    would be left without a unique run is a copy of another, and keeps its text.
     """
 
     min_words: int = 8
@@ -56,7 +58,7 @@ class Boilerplate:
         return max(2, math.ceil(self.common_share * host_pages))
 
     def template(self, host_pages: int) -> int:
-        return max(self.template_pages, math.ceil(self.template_share * host_pages), self.common(host_pages))
+        return max(self.common(host_pages), math.ceil(self.template_share * host_pages))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate(), shard
     shards = F.ceil(F.greatest(host_pages / shard_pages, F.sum(F.octet_length("html")) / SHARD_HTML_BYTES))
     hosts = sized(materialize(located.groupBy("host").agg(host_pages.alias("host_pages"), shards.alias("shards"))))
 
-    parsed = map_column(located, "html", _parse, "zones binary, blocks binary")
+    parsed = map_column(located, "html", _parse, "blocks binary, zones binary, titles binary, containers binary")
     # The three steps below read this one shuffle.
     sharded = parsed.join(hosts, "host").withColumn("shard", F.pmod("page", "shards")).repartition(*_SHARD)
 
@@ -115,12 +117,14 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate(), shard
 
 
 def _parse(pages: pa.Array) -> list[list[bytes]]:
-    """Each page's zones, and its blocks as compressed lines: text shrinks far more so than in a shuffle file."""
+    """Each page's outline. Its blocks are compressed lines, since text shrinks far more so than in a shuffle file."""
     compress = zstandard.ZstdCompressor().compress
-    parsed = [visible_blocks(html) for html in as_list(pages)]
+    outlines = [outline_of(html) for html in as_list(pages)]
     return [
-        [bytes(zone for zone, _ in blocks) for blocks in parsed],
-        [compress("\n".join(text for _, text in blocks).encode()) for blocks in parsed],
+        [compress("\n".join(outline.blocks).encode()) for outline in outlines],
+        [bytes(outline.zones) for outline in outlines],
+        [np.array(outline.titles, np.int32).tobytes() for outline in outlines],
+        [np.array(outline.containers, np.int32).tobytes() for outline in outlines],
     ]
 
 
@@ -153,45 +157,65 @@ class _Shard:
     def main_texts(self, runs: pa.ChunkedArray, pages: np.ndarray) -> tuple[list[str], np.ndarray]:
         """Each row's main text and its number of common words, given on how many ``pages`` the ``runs`` are."""
         starts, numbers = self._find(runs)
-        common = self._covered(starts[pages[numbers] >= self._rule.common(self._host_pages)])
-        template = self._covered(starts[pages[numbers] >= self._rule.template(self._host_pages)])
-        rows = zip(as_list(self._rows["zones"]), self._texts, pairwise(self._bounds.tolist()), strict=True)
-        texts = [
-            _main_text(zones, text.decode().split("\n"), common[start:end], template[start:end], self._rule.min_words)
-            for zones, text, (start, end) in rows
-        ]
-        return texts, np.diff(bounds_of(common)[self._bounds])
+        support = np.zeros(len(self._words), np.int64)
+        for shift in range(self._rule.min_words):
+            support[starts + shift] = np.maximum(support[starts + shift], pages[numbers])
+        own = zip(self._outlines(), pairwise(self._bounds.tolist()), strict=True)
+        texts = [self._main_text(outline, support[start:end]) for outline, (start, end) in own]
+        return texts, np.diff(bounds_of(support >= self._rule.common(self._host_pages))[self._bounds])
 
     def _find(self, runs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         numbers = pc.index_in(self._runs, runs.combine_chunks()).fill_null(-1).to_numpy()
         return self._run_starts[numbers >= 0], numbers[numbers >= 0]
 
-    def _covered(self, starts: np.ndarray) -> np.ndarray:
-        covered = np.zeros(len(self._words), bool)
-        for shift in range(self._rule.min_words):
-            covered[starts + shift] = True
-        return covered
-
-
-def _main_text(zones: bytes, blocks: list[str], common: np.ndarray, template: np.ndarray, min_words: int) -> str:
-    """Join the unique runs of the blocks in a page's best zone."""
-    best = max(zones, default=Zone.FURNITURE)
-    if best == Zone.FURNITURE:
-        return ""
-    chosen = [place for place, zone in enumerate(zones) if zone == best]
-    for covered in (common, template) if best == Zone.UNMARKED else (template,):
-        if not covered.any():
-            break
-        bounds = bounds_of([block.count(" ") + 1 for block in blocks])
-        left = [_unique_runs(blocks[place], covered[bounds[place] : bounds[place + 1]], min_words) for place in chosen]
-        if sum(len(block.split()) for block in left) >= min_words:
-            return "\n".join(filter(None, left))
-    return "\n".join(blocks[place] for place in chosen)
+    def _outlines(self) -> Iterator[Outline]:
+        columns = (as_list(self._rows[name]) for name in ("zones", "titles", "containers"))
+        for text, zones, titles, containers in zip(self._texts, *columns, strict=True):
+            spans = np.frombuffer(containers, np.int32).reshape(-1, 2).tolist()
+            yield Outline(text.decode().split("\n"), list(zones), np.frombuffer(titles, np.int32).tolist(), spans)
+
+    def _main_text(self, page: Outline, support: np.ndarray) -> str:
+        """Join the unique runs of the article; ``support`` is on how many pages each word's runs are at most."""
+        zone = max(page.zones, default=Zone.FURNITURE)
+        if zone == Zone.FURNITURE:
+            return ""
+        rule, bounds = self._rule, bounds_of([block.count(" ") + 1 for block in page.blocks])
+        chosen = [place for place, own in enumerate(page.zones) if own == zone]
+        levels = [rule.common(self._host_pages), rule.template(self._host_pages)]
+        if zone != Zone.UNMARKED:
+            levels = [max(*levels, rule.template_pages)]
+        else:
+            in_zone = np.array(page.zones) == zone
+            counts = (np.diff(bounds_of(support < level)[bounds]) * in_zone for level in (*levels, math.inf))
+            unique = next((each for each in counts if each.sum() >= rule.min_words), in_zone)
+            article = _article_among(page, unique)
+            if not all(place in article for place in chosen):
+                chosen, levels = [place for place in chosen if place in article], levels[1:]
+
+        for covered in (support >= level for level in levels if support.max() >= level):
+            left = [_unique_runs(page.blocks[n], covered[bounds[n] : bounds[n + 1]], rule.min_words) for n in chosen]
+            if sum(len(block.split()) for block in left) >= rule.min_words:
+                return "\n".join(filter(None, left))
+        return "\n".join(page.blocks[place] for place in chosen)
+
+
+def _article_among(page: Outline, unique_words: np.ndarray) -> range:
+    """The blocks of the innermost element with the page's own title and a third of its unique words.
+
+    Without such a title, the element needs most of them.
+    """
+    before = bounds_of(unique_words)
+    title = next((place for place in page.titles if unique_words[place]), None)
+    needed = before[-1] * (0.8 if title is None else 1 / 3)
+    for first, end in page.containers:
+        if before[end] - before[first] >= needed and (title is None or first <= title < end):
+            return range(first, end)
+    return range(len(page.blocks))
 
 
 def _unique_runs(block: str, covered: np.ndarray, min_words: int) -> str:
-    """A block that is mostly its own stays whole. Of any other, short gaps such as dates go with the boilerplate."""
-    if 2 * np.count_nonzero(covered) < len(covered):
+    """A block stays whole unless most of it is covered. Then short gaps, such as dates, go with the boilerplate."""
+    if 2 * np.count_nonzero(covered) <= len(covered):
         return block
     marked = zip(covered.tolist(), block.split(" "), strict=True)
     runs = ([word for _, word in run] for is_covered, run in groupby(marked, lambda pair: pair[0]) if not is_covered)

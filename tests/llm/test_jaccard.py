@@ -46,7 +46,7 @@ def test_classes_and_links_match_brute_force_however_crowds_are_cut(spark, home_
 
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     text = prose(random.Random(10), 80)
-    docs = documents(spark, [(3, text), (2, text + " more"), (2, text + " more"), (None, text), (2, "other"), (5, None)])
+    docs = documents(spark, [(3, text), *[(2, text + " more")] * 2, (None, text), (2, "other"), (5, None)])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert tuples(kept.select("doc_id", "text")) == Counter([(2, text + " more"), (2, "other"), (5, None)])

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from aerolag.llm.corpus import read_table
-from aerolag.llm.html_blocks import Zone, visible_blocks
+from aerolag.llm.html_blocks import Zone, outline_of
 from aerolag.llm.main_text import extract_main_text, page_main_text
 from aerolag.llm.suffixes import repeated_windows, suffix_array
 from tests.llm.support import prose, table, tuples
@@ -19,8 +19,8 @@ NOTICE = "We use small files to remember you and your choices here"
 
 
 def best_blocks(page):
-    blocks = visible_blocks(page)
-    return [text for zone, text in blocks if zone == max(blocks)[0] != Zone.FURNITURE]
+    outline = outline_of(page)
+    return [text for zone, text in zip(outline.zones, outline.blocks) if zone == max(outline.zones) != Zone.FURNITURE]
 
 
 @pytest.mark.parametrize(
@@ -71,13 +71,17 @@ def test_repetition_finds_boilerplate_that_markup_does_not_name(spark, shard_pag
         quoted = [quote] if number % 2 else []
         article = "".join(f"<p>{block}" for block in (story, *quoted, NOTICE))
         add("Marked.test:80" if number % 2 else "marked.test", f"<article>{article}", "\n".join([story, *quoted]))
+        title, comment = f"Title {number}", prose(chance, 30)
+        body = "".join(f"<p>{block}" for block in (story, *quoted))
+        layout = f"<table><tr><td>{NOTICE}<td><div><h1>{title}</h1>{body}</div><div><p>{comment}</div></table>"
+        add("nested.test", layout, "\n".join([title, story, *quoted]))
     for _ in range(2):
         add("plain.test", f"<div>{NOTICE}</div><div>{copied}</div>", copied)
     for _ in range(6):
         add("mirror.test", f"<p>{copied}", copied)
     add("alone.test", f"<p>{NOTICE}<p>{teaser}", f"{NOTICE}\n{teaser}")
-    long_text = prose(chance, 60_000)
-    cases += [(900, None, None, ""), (901, "::", "", ""), (None, None, f"<p>😀 {long_text}", f"😀 {long_text}"), cases[0]]
+    long_text = f"😀 {prose(chance, 60_000)}"
+    cases += [(900, None, None, ""), (901, "::", "", ""), (None, None, f"<p>{long_text}", long_text), cases[0]]
 
     result = extract_main_text(table(spark, SCHEMA, [case[:3] for case in cases]), shard_pages=shard_pages)
     assert tuples(result.drop("n_repeated_words")) == Counter((n, url, text, len(text)) for n, url, _, text in cases)

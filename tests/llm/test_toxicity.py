@@ -62,7 +62,8 @@ def test_held_out_accuracy(spark, medium_dir):
     rows = rows_of(scores)
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
     held_out = [row for row in rows if row["held_out"] and row["toxic"] is not None]
-    assert {row["doc_id"] for row in held_out}.isdisjoint(row.doc_id for row in training_labels(spark, medium_dir).collect())
+    learned = {row.doc_id for row in training_labels(spark, medium_dir).collect()}
+    assert learned.isdisjoint(row["doc_id"] for row in held_out)
     assert area_under_roc(held_out, "toxic", "score") > 0.8
     assert np.mean([row["predicted"] == row["toxic"] for row in held_out]) > 0.92
 
