@@ -55,7 +55,7 @@ def land(folder, name, days):
 @pytest.fixture(scope="module")
 def rows_opened(spark, request, tmp_path_factory):
     """For each job, the stored rows in the files that today's batch opens after 3 and after 30 earlier days."""
-    read_so_far, read_by_batch = defaultdict(set), {}
+    root, read_so_far, read_by_batch = tmp_path_factory.mktemp("batches"), defaultdict(set), {}
 
     def folder_of(path):
         return next((parent for parent in Path(path).parents if parent.name.startswith("history")), None)
@@ -70,7 +70,7 @@ def rows_opened(spark, request, tmp_path_factory):
         read_by_batch[folder_of(table.folder)] = set(read_so_far[folder_of(table.folder)])
 
     def after(days, job):
-        folder = tmp_path_factory.mktemp(f"history-{job.__name__}-{days}", numbered=False)
+        folder = root / f"history-{job.__name__}-{days}"
         write_rows(folder / "airports.parquet", "airports", [airport(1, "LOS", "Lagos"), airport(2, "ABV", "Abuja")])
         write_rows(folder / "flights.parquet", "flights", [flight(1, TODAY)])
         for name, backs in (("old", range(days, 0, -1)), ("new", [0])):

@@ -1,6 +1,7 @@
 """Training and scoring: held-out accuracy, saved models, and that no label leaks into a score."""
 
 import json
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -216,17 +217,17 @@ def test_a_recall_that_is_met_exactly_is_enough(spark):
 
 
 def test_later_labels_do_not_change_a_backtest_score(spark, small_dir, tmp_path):
-    def scores_until_june(data_dir):
-        return jobs.walk_forward_backtest(spark, data_dir).where("quarter_start < '2025-07-01'").drop("is_delayed")
+    original = rows_of(jobs.walk_forward_backtest(spark, small_dir).drop("is_delayed"))
+    varieties = Counter(quarter for quarter, _ in {(row["quarter_start"], row["delay_score"]) for row in original})
+    quarter = min(quarter for quarter, count in varieties.items() if count > 1)
 
     flights = read_rows(small_dir, "flights")
     for row in flights:
-        if row["sched_dep"] >= at("2025-04-01") and row["delay_min"] is not None:
-            row["delay_min"] = 200 - row["delay_min"]
+        if row["sched_dep"].date() >= quarter and row["delay_min"] is not None:
+            row["delay_min"] = 40 - row["delay_min"]
     changed = write_tables(tmp_path, flights=flights, weather_hours=read_rows(small_dir, "weather_hours"))
-    expected = rows_of(scores_until_june(small_dir))
-    assert len({row["delay_score"] for row in expected if row["quarter_start"].month == 4}) > 1
-    assert_same_rows(scores_until_june(changed), expected)
+    again = jobs.walk_forward_backtest(spark, changed).where(F.col("quarter_start") <= quarter).drop("is_delayed")
+    assert_same_rows(again, [row for row in original if row["quarter_start"] <= quarter])
 
 
 def test_the_trees_are_trained_on_the_rows_of_the_feature_matrix(spark, small_dir, monkeypatch):

@@ -55,7 +55,7 @@ def disordered(events):
 @pytest.fixture(scope="module")
 def interrupted(spark, awkward, request, tmp_path_factory):
     """Each job run over two files, failed just after one write of the second batch, and resumed with a third."""
-    failing = {}
+    root, failing = tmp_path_factory.mktemp("interrupted"), {}
 
     def reveal_then_fail(table, staged, commit, reveal=Table._reveal):
         reveal(table, staged, commit)
@@ -66,7 +66,7 @@ def interrupted(spark, awkward, request, tmp_path_factory):
 
     def run(name, order):
         tables = awkward | ({"chat_events": disordered(awkward["chat_events"])} if order == "disordered" else {})
-        folder = tmp_path_factory.mktemp(f"{name}-{ORDERS.index(order)}", numbered=False)
+        folder = root / f"{name}-{ORDERS.index(order)}"
         arrivals = Arrivals(folder, tables, "chat_events" if name in CHAT_JOBS else "topic_messages")
         job, output = getattr(jobs, name), Output(spark, folder / "out")
         arrivals.land(2)
