@@ -31,36 +31,42 @@ from aerolag.llm.workers import as_lists
 MIN_COSINE = 0.95
 RECALL = 0.995
 
-_BOOK_WORDS = 128
-_FILTERS_PER_CODE = 4
-_TRIAL_PAIRS = 4096
-_VECTORS_AT_ONCE = 1024
+_MAX_BOOK_WORDS = 1024
+_FILTERS_PER_CODE = 2
+_VECTORS_AT_ONCE = 256
+_TRIAL_MEETINGS, _MAX_TRIAL_PAIRS = 400, 2**18
 
 
 @dataclass(frozen=True)
 class CapFilters:
-    """Links vectors of one length whose cosine is ``min_cosine`` or more, through ``codes`` of ``books`` each."""
+    """Links vectors of one length whose cosine is ``min_cosine`` or more, by ``codes`` of ``books`` of ``words``."""
 
     min_cosine: float
-    books: int
     codes: int
+    books: int
+    words: int
     seed: int = 0
 
     @classmethod
     def planned(cls, vectors: int, min_cosine: float, recall: float, seed: int = 0) -> CapFilters:
         """Filters for so many vectors, which find a pair right at ``min_cosine`` with probability ``recall``.
 
-        A code gets a thousand directions for every pair of vectors, so that unrelated ones seldom meet.
+        More directions make unrelated vectors meet less often, but near ones too, which then takes more
+        codes. So the directions grow faster than the vectors and slower than their pairs. They come from
+        as few books as will do, because directions that share words tend to be passed, or missed, together.
         """
         if not (0 < min_cosine < 1 and 0 < recall < 1):
             raise ValueError("min_cosine and recall must lie between 0 and 1")
-        books = math.ceil(math.log(1000 * max(vectors, 100) ** 2, _BOOK_WORDS))
-        random = np.random.default_rng(seed)
-        met = sum(_pairs_meeting(random, books, min_cosine) for _ in range(_TRIAL_PAIRS // _VECTORS_AT_ONCE))
+        directions = 6000 * max(vectors, 100) ** 1.5
+        books = math.ceil(math.log(directions, _MAX_BOOK_WORDS))
+        words = math.ceil(directions ** (1 / books))
+        random, met, tried = np.random.default_rng(seed), 0, 0
+        while met < _TRIAL_MEETINGS and tried < _MAX_TRIAL_PAIRS:
+            met, tried = met + _pairs_meeting(random, books, words, min_cosine), tried + _VECTORS_AT_ONCE
         surely_met = met - 2 * math.sqrt(met)
         if surely_met <= 0:
             raise ValueError(f"a cosine of {min_cosine} is too low for filters made for near duplicates")
-        return cls(min_cosine, books, math.ceil(math.log1p(-recall) / math.log1p(-surely_met / _TRIAL_PAIRS)), seed)
+        return cls(min_cosine, math.ceil(math.log1p(-recall) / math.log1p(-surely_met / tried)), books, words, seed)
 
     def contents(self, values: pa.Array) -> list[bytes]:
         """Each vector as doubles, scaled by a power of two so that its norm can be taken; empty if unusable."""
@@ -75,6 +81,7 @@ class CapFilters:
     def buckets(self, contents: list[bytes]) -> pa.Array:
         """All filters of all codes that each vector passes."""
         lengths = np.array([len(content) // 8 for content in contents])
+        height = _height(self.books, self.words)
         holders, filters = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for length in np.unique(lengths[lengths > 0]).tolist():
             members = np.flatnonzero(lengths == length)
@@ -82,11 +89,11 @@ class CapFilters:
             units = (vectors / norms[:, None]).astype(np.float32)
             for code in range(self.codes):
                 random = np.random.default_rng([self.seed, length, code])
-                words = random.standard_normal((length, self.books * _BOOK_WORDS), np.float32)
+                words = random.standard_normal((length, self.books * self.words), np.float32)
                 code_name = random.integers(2**64, dtype=np.uint64)
                 for first in range(0, len(members), _VECTORS_AT_ONCE):
                     products = units[first : first + _VECTORS_AT_ONCE] @ words
-                    found, names = list_decode(products.reshape(-1, self.books, _BOOK_WORDS), _height(self.books))
+                    found, names = list_decode(products.reshape(-1, self.books, self.words), height)
                     holders.append(members[first + found])
                     filters.append(names ^ code_name)
         holders, filters = np.concatenate(holders), np.concatenate(filters)
@@ -149,16 +156,16 @@ def list_decode(products: np.ndarray, height: float) -> tuple[np.ndarray, np.nda
     return passing[vectors], names
 
 
-def _height(books: int) -> float:
+def _height(books: int, words: int) -> float:
     """The height at which a unit vector passes ``_FILTERS_PER_CODE`` filters of a code, on average."""
-    return -math.sqrt(books) * NormalDist().inv_cdf(_FILTERS_PER_CODE / _BOOK_WORDS**books)
+    return -math.sqrt(books) * NormalDist().inv_cdf(_FILTERS_PER_CODE / words**books)
 
 
-def _pairs_meeting(random: np.random.Generator, books: int, cosine: float) -> int:
+def _pairs_meeting(random: np.random.Generator, books: int, words: int, cosine: float) -> int:
     """How many of ``_VECTORS_AT_ONCE`` pairs at ``cosine``, each under a code of its own, share a filter."""
-    first, noise = random.standard_normal((2, _VECTORS_AT_ONCE, books, _BOOK_WORDS), np.float32)
+    first, noise = random.standard_normal((2, _VECTORS_AT_ONCE, books, words), np.float32)
     passed = [
-        set(zip(*(column.tolist() for column in list_decode(products, _height(books))), strict=True))
+        set(zip(*(column.tolist() for column in list_decode(products, _height(books, words))), strict=True))
         for products in (first, cosine * first + math.sqrt(1 - cosine**2) * noise)
     ]
     return len({pair for pair, _ in passed[0] & passed[1]})
