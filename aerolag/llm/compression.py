@@ -106,7 +106,8 @@ class _Examples:
     words: np.ndarray
     bounds: np.ndarray
     labels: np.ndarray
-    distinct_terms: list[np.ndarray]
+    # For each text, the terms of each of its distinct words: a beginning counts for every word that has it.
+    uses: list[np.ndarray]
 
     @classmethod
     def of(cls, texts: pa.Array, labels: np.ndarray) -> _Examples:
@@ -131,7 +132,7 @@ class _Examples:
             np.concatenate([np.zeros(0, np.int32), *each_text]),
             bounds_of([len(words) for words in each_text]),
             np.array([label for label, _ in kept], bool),
-            [pc.unique(word_terms[words].ravel()).to_numpy() for words in each_text],
+            [own[np.diff(own, prepend=-1) != 0] for own in (word_terms[np.unique(words)] for words in each_text)],
         )
 
     def only(self, term_numbers: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -142,7 +143,7 @@ class _Examples:
         """Dictionaries from the ``chosen`` texts, and the number of the term of every word of all texts."""
         counts = np.zeros((2, len(self.terms)), np.int32)
         for text in np.flatnonzero(chosen):
-            counts[int(self.labels[text]), self.distinct_terms[text]] += 1
+            np.add.at(counts[int(self.labels[text])], self.uses[text], np.int32(1))
         telling, leanings = _telling_terms(counts)
         terms = tuple(as_list(self.terms.take(telling)))
         numbers = np.full(len(self.terms), _MAX_TERMS, np.int16)
@@ -164,7 +165,7 @@ def _terms_of(vocabulary: list[bytes] | pa.Array) -> list[pa.Array]:
 
 
 def _telling_terms(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From the number of texts of each class with each term: the telling terms in order, and their classes."""
+    """From how often each class uses each term: the telling terms in order, and their classes."""
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     repeated = np.flatnonzero(counts.max(axis=0) > 1)
     seen = counts[:, repeated]
