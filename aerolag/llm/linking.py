@@ -29,8 +29,8 @@ from aerolag.operators.components import component_roots
 from aerolag.operators.joins import lookup, sized
 from aerolag.sources.scratch import materialize
 
-HOME_ITEMS = 2048
-HOME_BYTES = 2**23
+HOME_ITEMS = 1024
+HOME_BYTES = 2**22
 
 
 class Similarity(Protocol):

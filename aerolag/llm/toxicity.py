@@ -6,6 +6,8 @@ window of every document is then scored where it is read, without a shuffle.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,10 +61,19 @@ def fit_toxicity(
         .agg(F.min("text").alias("text"))
         .withColumn("bytes", F.sum(size).over(so_far))
         .where(F.col("bytes") <= bytes_per_class)
-        .toArrow()
-        .sort_by("doc_id")
     )
-    return CompressionClassifier.fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy() == 1)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("doc_id")
+        model = CompressionClassifier.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1)
+        return pa.table({"model": [pickle.dumps(model)]})
+
+    # The sample is trained on in one task, and only the small model comes back.
+    prepare_workers(docs.sparkSession)
+    fitted = examples.groupBy().applyInArrow(fit, "model binary").first()
+    if fitted is None:
+        return CompressionClassifier.fit(pa.array([], pa.string()), np.zeros(0, bool))
+    return pickle.loads(fitted.model)
 
 
 def score_toxicity(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
