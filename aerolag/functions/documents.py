@@ -33,14 +33,20 @@ def json_records(document: Column, fields: Iterable[str]) -> Column:
 def flat_json_records(document: Column, fields: Sequence[str]) -> Column:
     """Like ``json_records``, but a field that holds an object or array is null. Their JSON is in ``nested_values``."""
 
-    def flatten(record: Column) -> Column:
-        is_nested = {name: F.to_json(record[name]).rlike(r"\A[\[{]") for name in fields}
-        texts = [F.when(~is_nested[name], record[name].try_cast("string")).alias(name) for name in fields]
-        nested = F.to_json(F.struct(*[F.when(is_nested[name], record[name]).alias(name) for name in fields]))
-        return F.struct(*texts, F.when(nested != "{}", nested).alias("nested_values"))
+    def split_values(record: Column) -> Column:
+        return F.transform(F.array(*[record[name] for name in fields]), text_or_nested)
+
+    def text_or_nested(value: Column) -> Column:
+        is_nested = F.to_json(value).rlike(r"\A[\[{]")
+        text = F.when(~is_nested, value.try_cast("string"))
+        return F.struct(text.alias("text"), F.when(is_nested, value).alias("nested"))
+
+    def as_record(values: Column) -> Column:
+        texts = [values[place]["text"].alias(name) for place, name in enumerate(fields)]
+        return F.struct(*texts, F.to_json(F.filter(values["nested"], F.isnotnull)).alias("nested_values"))
 
     # Only a variant tells an object from a text that looks like one. It is slower, so few documents get it.
-    typed = F.transform(_whole_records(document, fields, "variant"), flatten)
+    typed = F.transform(F.transform(_whole_records(document, fields, "variant"), split_values), as_record)
     return F.when(document.rlike(r":\s*+[\[{]"), typed).otherwise(json_records(document, [*fields, "nested_values"]))
 
 

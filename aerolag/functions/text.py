@@ -32,10 +32,15 @@ def parse_decimal(text: Column | str) -> Column:
     return finite(F.regexp_extract(text, _DECIMAL, 1).try_cast("double"))
 
 
+def parse_double(text: Column) -> Column:
+    """A decimal number. The cast alone would also take hexadecimal, or a suffix as in ``12d``."""
+    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+
+
 def parse_integer(text: Column) -> Column:
     """A whole decimal number, also if it is written like ``12.0``; null for anything else."""
-    number = parse_decimal(text)
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (number == F.rint(number)), number.try_cast("int"))
 
 
 def first_that_applies(cases: dict[str, Column]) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,14 +59,10 @@ class Encoders:
         self._lookups = Lookups(entries.union(vocabularies), [*CLOSED_DIMENSIONS, MEDIAN, *CLOSED_VOCABULARIES])
 
     @classmethod
-    def fit(cls, train: DataFrame, train_with_weather: DataFrame, output: Output) -> Encoders:
-        """Fit on labelled flights, and save the fitted tables in ``output``. Only the rain classes need weather."""
-        tables = in_parallel(
-            output.spark,
-            lambda: output.save("target_encodings", fit_target_encodings(calendar_totals(train))),
-            lambda: output.save("vocabularies", fit_vocabularies(train_with_weather)),
-        )
-        return cls(*tables)
+    def fit(cls, train: DataFrame, output: Output) -> Encoders:
+        """Fit on labelled flights with weather, and save the fitted tables in ``output``."""
+        fits = (partial(save, train, output) for save in (_save_target_encodings, _save_vocabularies))
+        return cls(*in_parallel(output.spark, *fits))
 
     @classmethod
     def load(cls, output: Output) -> Encoders:
@@ -88,9 +85,20 @@ class Encoders:
 
 
 def stored_flights_and_encoders(data_dir: str, output: Output, split_at: datetime) -> tuple[DataFrame, Encoders]:
-    """The stored flights with weather, and encoders fitted on the training flights among them."""
-    cleaned, flights = read_clean_flights(output.spark, data_dir), read_flights_with_weather(output.spark, data_dir)
-    return flights, Encoders.fit(training_flights(cleaned, split_at), training_flights(flights, split_at), output)
+    """The stored flights with weather, and encoders fitted on the training flights among them.
+
+    The target encodings need no weather, so they are fitted while it is being prepared.
+    """
+
+    def with_weather() -> tuple[DataFrame, DataFrame]:
+        flights = read_flights_with_weather(output.spark, data_dir)
+        return flights, _save_vocabularies(training_flights(flights, split_at), output)
+
+    train = training_flights(read_clean_flights(output.spark, data_dir), split_at)
+    (flights, vocabularies), encodings = in_parallel(
+        output.spark, with_weather, lambda: _save_target_encodings(train, output)
+    )
+    return flights, Encoders(encodings, vocabularies)
 
 
 def model_feature_matrix(
@@ -124,3 +132,11 @@ def feature_imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "(flight_count - present) / flight_count AS missing_share",
         )
     )
+
+
+def _save_target_encodings(train: DataFrame, output: Output) -> DataFrame:
+    return output.save("target_encodings", fit_target_encodings(calendar_totals(train)))
+
+
+def _save_vocabularies(train: DataFrame, output: Output) -> DataFrame:
+    return output.save("vocabularies", fit_vocabularies(train))

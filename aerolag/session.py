@@ -29,7 +29,8 @@ TUNING_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # A small shuffle block of compressed JSON or sorted series still holds much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Without a limit, listing a table starts one task for each of its days.
+    # Listing a table's days should take no job, or at least not one with a task for each day.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 

@@ -27,6 +27,9 @@ class NewFiles:
 
 def without_copies(messages: DataFrame) -> DataFrame:
     """Each distinct row once. Only the rows of a repeated ``message_id`` are shuffled for it, not all payloads."""
+    if messages.rdd.getNumPartitions() < messages.sparkSession.sparkContext.defaultParallelism:
+        # So little input has to be shuffled anyway, to be decoded by all cores.
+        return messages.distinct()
     repeated = measured(messages.groupBy("message_id").count().where("count > 1").drop("count"))
     copies = messages.join(repeated, "message_id", "left_semi")
     return messages.join(repeated, "message_id", "left_anti").union(copies.distinct())

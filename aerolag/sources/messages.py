@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.documents import flat_json_records
-from aerolag.functions.text import all_that_apply, first_that_applies, parse_decimal, parse_integer
+from aerolag.functions.text import all_that_apply, first_that_applies, parse_double, parse_integer
 from aerolag.functions.times import ISO_MICROS, ISO_MILLIS, parse_instant
 
 LIVE_FLIGHTS_TOPIC = "flights"
@@ -38,7 +38,7 @@ class Field:
         if self.type == "timestamp":
             return parse_instant(text)
         if self.type == "double":
-            return parse_decimal(text)
+            return parse_double(text)
         return parse_integer(text) if self.type == "int" else text
 
 

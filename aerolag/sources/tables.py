@@ -136,6 +136,14 @@ class Table:
         """Make ``rows`` the whole content. Returns them as stored."""
         return self._write(rows, tag, afresh=True)
 
+    def copy_seed(self) -> None:
+        """Store the seed, unless that is done. The first write would, but this can run while its rows are made."""
+        if self._seed is None or self.exists():
+            return
+        copy, last_id = in_parallel(self.spark, lambda: self._stage(self._seed), lambda: self._last_id(self._seed))
+        schema = self._seed.schema.jsonValue()
+        self._reveal(copy, Commit(0, schema=schema, key=self.key, settled=self._folders(copy, 0), last_id=last_id))
+
     def compact(self) -> None:
         """Fold piled-up changes, so that reads stay cheap in a long-running job. Unchanged days stay as they are."""
         state = self._state()
@@ -154,19 +162,12 @@ class Table:
         self.schema = self.schema or rows.schema
         if self.has(tag):
             return self.written(tag)
-        state = self._state()
-        copies_seed = state.version < 0 and self._seed is not None
-        state = replace(state, schema=rows.schema.jsonValue(), key=self.key or state.key)
+        self.copy_seed()
+        state = replace(self._state(), schema=rows.schema.jsonValue())
         if self.row_id:
-            state = replace(state, last_id=self._last_id(self._seed)) if copies_seed else state
             new_id = F.monotonically_increasing_id() + (state.last_id + 1)
             rows = rows.withColumn(self.row_id, F.coalesce(self.row_id, new_id))
-        if copies_seed:
-            copy, staged = in_parallel(self.spark, lambda: self._stage(self._seed), lambda: self._stage(rows))
-            state = self._reveal(copy, replace(state, version=0, settled=self._folders(copy, 0)))
-        else:
-            staged = self._stage(rows)
-
+        staged = self._stage(rows)
         written = self._folders(staged, state.version + 1)
         if self.row_id and written:
             stored = self.spark.read.schema(f"{self.row_id} bigint").parquet(join(staged, "rows"))
@@ -175,8 +176,8 @@ class Table:
             state = replace(state, settled=written, changes=[])
         elif written:
             state = replace(state, changes=[*state.changes, written])
-        commit = self._reveal(staged, replace(state, version=state.version + 1, tag=tag, written=written))
-        return self._scan(commit, written)
+        commit = replace(state, version=state.version + 1, tag=tag, key=self.key or state.key, written=written)
+        return self._scan(self._reveal(staged, commit), written)
 
     def _stage(self, rows: DataFrame, name: str = "rows") -> str:
         staged = join(self.folder, f"_staged-{uuid.uuid4().hex}")
@@ -242,7 +243,7 @@ class Table:
         return F.expr(f"coalesce(string({self.day}), 'none')")
 
     def _last_id(self, rows: DataFrame) -> int:
-        return rows.agg(F.max(self.row_id)).first()[0] or 0
+        return (rows.agg(F.max(self.row_id)).first()[0] or 0) if self.row_id else 0
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(self._path(folder).size() for folder in folders)

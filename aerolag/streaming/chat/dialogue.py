@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.times import SECOND, period_start
 from aerolag.operators.joins import lookup
 from aerolag.operators.keyed import last_per_key
-from aerolag.operators.running import maximum, running_before
+from aerolag.operators.running import join_summaries, maximum, running_before
 from aerolag.session import in_parallel
 from aerolag.sources.tables import Output, Table
 from aerolag.streaming.chat.deliveries import CHAT_TIMEOUT, ChatBatch, consume_chat
@@ -32,6 +32,10 @@ MENUS = {
 
 CHOICES = tuple(field for field, _ in MENUS.values())
 
+# One task sorts a sender's messages of one slot, unless some slot has more than this.
+CROWDED_SLOT = 100_000
+
+_SLOT = ("sender", "slot")
 _STATE = ("step", *CHOICES)
 _ORDER = ("received_at", "delivery_id")
 _STATE_COLUMNS = ("delivery_id", "sender", "received_at", *_STATE)
@@ -56,7 +60,8 @@ def follow_dialogues(messages: DataFrame, open_dialogues: DataFrame) -> DataFram
 
     ``open_dialogues`` are the senders' states at their last click before these messages. Time is cut into
     slots as long as the timeout, so state cannot expire between two clicks of one slot. Windows over
-    messages stay inside a second, and only one row per slot is followed through a sender's history.
+    messages stay inside a slot, or a second if slots are crowded. Only one row per slot is followed
+    through a sender's history.
     """
     events = (
         _with_effects(messages.where(F.isnotnull("sender")))
@@ -67,11 +72,13 @@ def follow_dialogues(messages: DataFrame, open_dialogues: DataFrame) -> DataFram
     # The latest of the values that are set is the greatest of them once their order is put in front.
     stamped = {name: f"if({name} IS NULL, NULL, struct({', '.join(_ORDER)}, {name} AS value))" for name in _STATE}
     so_far = {f"earlier_{name}": maximum(value) for name, value in stamped.items()} | {"negated": maximum("-click")}
-    in_slot = running_before(events, ["sender", "slot"], _ORDER, [period_start("received_at", SECOND)], so_far)
+    is_roomy = events.groupBy(*_SLOT).count().where(F.col("count") > CROWDED_SLOT).isEmpty()
+    blocks, attach = ([], join_summaries) if is_roomy else ([period_start("received_at", SECOND)], lookup)
+    in_slot = running_before(events, _SLOT, _ORDER, blocks, so_far)
     resumed_at = F.coalesce(-F.col("negated"), F.unix_micros("received_at"))
     inherited = F.when(resumed_at - F.col("inherited.last_click") < CHAT_TIMEOUT, F.col("inherited"))
     return (
-        lookup(in_slot, _inherited_states(events), ["sender", "slot"])
+        attach(in_slot, _inherited_states(events), _SLOT)
         .where(F.isnotnull("chat_message_id"))
         .withColumns({name: F.coalesce(name, f"earlier_{name}.value", inherited[name]) for name in _STATE})
         .fillna({"step": IDLE})
@@ -121,7 +128,7 @@ def _with_effects(messages: DataFrame) -> DataFrame:
 
 def _inherited_states(events: DataFrame) -> DataFrame:
     """Per sender and slot, the state and time of the last click before the slot."""
-    slots = events.groupBy("sender", "slot").agg(
+    slots = events.groupBy(*_SLOT).agg(
         F.min("click").alias("first_click"),
         F.max("click").alias("last_click"),
         *[F.max_by(name, F.when(F.isnotnull(name), F.struct(*_ORDER))).alias(name) for name in _STATE],

@@ -84,8 +84,7 @@ def consume_topics(
     seen = output.table(f"state/{name}_seen", "message_id bigint")
 
     def handle_unseen(batch: DataFrame, tag: str) -> None:
-        cores = spark.sparkContext.defaultParallelism
-        messages = position.onward(batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch)
+        messages = position.onward(batch)
         if seen.exists(before=tag):
             # Ids rise over time, so this filter skips nearly all files of the ledger.
             recent = seen.read(before=tag).where(F.col("message_id") >= messages.agg(F.min("message_id")).first()[0])

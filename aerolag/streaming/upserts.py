@@ -56,11 +56,12 @@ class Upsert:
             rejected = judged.where(F.isnotnull("reason")).select(*ARRIVAL, "topic", "reason", "source_text")
             changes, *_ = in_parallel(
                 self.table.spark,
-                lambda: self.table.add(as_changes(accepted, self.table, tag), tag),
+                lambda: as_changes(accepted, self.table, tag),
+                self.table.copy_seed,
                 lambda: self.quarantine.add(rejected, tag),
                 lambda: self.counts and self.counts.add(judged.selectExpr(*_BATCH_COUNTS), tag),
             )
-        return changes
+        return self.table.add(changes, tag)
 
     def run(self, name: str, data_dir: str, output: Output, pace: Pace) -> DataFrame:
         """Consume the topics and return the table."""

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 
 from aerolag import jobs
+from aerolag.streaming.chat import dialogue
 from tests.support import chat
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.data import airport, at, flight, read_rows, write_tables
@@ -50,6 +51,11 @@ def test_dialogue_states(spark, request, folder):
     assert_same_rows(jobs.chat_session_state(spark, data_dir), chat.states(read_rows(data_dir, "chat_events")))
 
 
+def test_dialogue_states_when_a_burst_is_cut_into_seconds(spark, awkward, awkward_dir, monkeypatch):
+    monkeypatch.setattr(dialogue, "CROWDED_SLOT", 5)
+    assert_same_rows(jobs.chat_session_state(spark, awkward_dir), chat.states(awkward["chat_events"]))
+
+
 def test_answers_on_sample_data(spark, small_dir):
     tables = {name: read_rows(small_dir, name) for name in ("chat_events", "airports", "flights", "past_predictions")}
     assert_same_rows(jobs.chat_prediction_answers(spark, small_dir), chat.answers(tables))

@@ -13,6 +13,7 @@ from aerolag.operators.joins import BROADCAST_LIMIT_SETTING, lookup, measured, w
 from aerolag.operators.spans import nearest_spans
 from aerolag.plans.features import target_encoding
 from aerolag.plans.ingest.answers import flight_messages
+from aerolag.sources.arrivals import without_copies
 from aerolag.sources.inputs import read_input
 from aerolag.sources.scratch import materialize
 from aerolag.sources.tables import Output, Table
@@ -155,3 +156,11 @@ def test_menus_of_thousands_of_airlines_and_of_one_that_hides_the_others(spark,
         ],
     )
     assert_same_rows(jobs.airline_options_page(spark, data_dir), sql_rows(data_dir, "airline_options_page"))
+
+
+def test_of_a_large_log_only_the_repeated_messages_are_shuffled(spark, capsys):
+    rows = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    once = without_copies(rows.selectExpr("greatest(id, 300) AS message_id", "'text' AS payload"))
+    assert sorted(row.message_id for row in once.collect()) == list(range(300, 1000))
+    above, _, below = final_plan(once, capsys).partition("Exchange hashpartitioning")
+    assert "LeftAnti" in above and "LeftSemi" in below and "Exchange hashpartitioning" not in below
