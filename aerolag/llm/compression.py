@@ -141,10 +141,11 @@ class _Examples:
 
     def train(self, chosen: np.ndarray) -> tuple[Dictionaries, np.ndarray]:
         """Dictionaries from the ``chosen`` texts, and the number of the term of every word of all texts."""
-        counts = np.zeros((2, len(self.terms)), np.int32)
+        counts, texts_with = np.zeros((2, 2, len(self.terms)), np.int32)
         for text in np.flatnonzero(chosen):
             np.add.at(counts[int(self.labels[text])], self.uses[text], np.int32(1))
-        telling, leanings = _telling_terms(counts)
+            texts_with[int(self.labels[text]), self.uses[text]] += 1
+        telling, leanings = _telling_terms(counts, np.flatnonzero(texts_with.max(axis=0) > 1))
         terms = tuple(as_list(self.terms.take(telling)))
         numbers = np.full(len(self.terms), _MAX_TERMS, np.int16)
         numbers[telling] = np.arange(len(telling))
@@ -164,10 +165,9 @@ def _terms_of(vocabulary: list[bytes] | pa.Array) -> list[pa.Array]:
     return [pc.binary_slice(ended, 0, length) for length in _TERM_BYTES]
 
 
-def _telling_terms(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From how often each class uses each term: the telling terms in order, and their classes."""
+def _telling_terms(counts: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The telling terms in order, and their classes, among those ``repeated`` in several texts of a class."""
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    repeated = np.flatnonzero(counts.max(axis=0) > 1)
     seen = counts[:, repeated]
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
     rates = seen / shares
