@@ -22,11 +22,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.llm.corpus import read_table, whole_text
-from aerolag.llm.words import bounds_of, cut_bytes, hash_each, ngram_hashes, owners, split_words, text_bytes
+from aerolag.llm.words import as_list, bounds_of, cut_bytes, hash_each, ngram_hashes, owners, split_words, text_bytes
 from aerolag.llm.workers import prepare_workers, short_lived_shuffles, slices
 from aerolag.sources.scratch import materialize
 
@@ -106,14 +107,14 @@ def word_blocks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch["text"], _BLOCK_BYTES):
                 words = split_words(batch["text"][part])
-                vocabulary, numbers = np.unique(hash_each(words.vocabulary), return_inverse=True)
+                vocabulary = pa.array(hash_each(words.vocabulary)).dictionary_encode()
                 whole = pa.array([0, len(words.bounds) - 1], pa.int32())
                 columns = {
                     "doc_ids": pa.ListArray.from_arrays(whole, batch["doc_id"][part]),
                     "lengths": pa.ListArray.from_arrays(whole, np.diff(words.bounds)),
                     "n_words": [len(words.indices)],
-                    "vocabulary": [vocabulary.tobytes()],
-                    "indices": [numbers.astype(np.int32)[words.indices].tobytes()],
+                    "vocabulary": [vocabulary.dictionary.to_numpy().tobytes()],
+                    "indices": [_pack(vocabulary.indices.to_numpy()[words.indices])],
                 }
                 yield pa.record_batch(columns)
 
@@ -162,8 +163,8 @@ def _join_counts(ngrams: DataFrame, counts: DataFrame) -> DataFrame:
     def join_shard(runs: pa.Table, table: pa.Table) -> pa.Table:
         grams, offsets = text_bytes(runs["grams"].combine_chunks())
         matches = pc.index_in(np.frombuffer(grams, np.int64), table["gram"].combine_chunks())
-        totals = table["count"].take(matches).fill_null(0).to_numpy()
-        return runs.select(["block", "shard"]).append_column("totals", cut_bytes(totals, offsets).cast(pa.binary()))
+        totals = np.split(table["count"].take(matches).fill_null(0).to_numpy(), offsets // 8)[1:-1]
+        return runs.select(["block", "shard"]).append_column("totals", pa.array(map(_pack, totals), pa.binary()))
 
     shards = ngrams.groupBy("shard").cogroup(counts.groupBy("shard"))
     return shards.applyInArrow(join_shard, "block long, shard int, totals binary")
@@ -173,8 +174,8 @@ def _sum_per_document(blocks: DataFrame, joined: DataFrame, order: int, alpha: f
     def score_block(block: pa.Table, runs: pa.Table) -> pa.Table:
         ngrams = _ngrams_of(block, order)
         _, ranks = np.unique(np.concatenate([hashes for hashes, _ in ngrams]), return_inverse=True)
-        totals = _values(runs.sort_by("shard")["totals"], np.int64)[ranks]
-        counts = np.split(totals, np.cumsum([len(starts) for _, starts in ngrams]))
+        totals = np.concatenate([np.zeros(0, np.int64), *map(_unpack, as_list(runs.sort_by("shard")["totals"]))])
+        counts = np.split(totals[ranks], np.cumsum([len(starts) for _, starts in ngrams]))
 
         scores = (counts[0] + 1) / (all_words + 1)
         context_counts = counts[0].copy()
@@ -195,11 +196,23 @@ def _sum_per_document(blocks: DataFrame, joined: DataFrame, order: int, alpha: f
 def _ngrams_of(block: pa.RecordBatch | pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``order``, the hashes of a block's n-grams and where they start."""
     vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), np.uint64)
-    words = vocabulary[np.frombuffer(block["indices"][0].as_py(), np.int32)]
+    words = vocabulary[_unpack(block["indices"][0].as_py())]
     bounds = bounds_of(block["lengths"][0].values.to_numpy())
     return [ngram_hashes(words, bounds, n) for n in range(1, order + 1)]
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Non-negative integers, mostly small ones, compressed one byte plane after another."""
+    planes = max(-(-int(numbers.max(initial=0)).bit_length() // 8), 1)
+    by_plane = numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :planes].T
+    return bytes([planes]) + zstandard.compress(by_plane.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+
+
 def _values(runs: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(text_bytes(runs.combine_chunks())[0], dtype)
 
