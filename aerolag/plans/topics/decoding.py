@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerolag.plans.flights.cleaning import cleaning_rules
 from aerolag.sources.arrivals import without_copies
-from aerolag.sources.inputs import read_spread
+from aerolag.sources.inputs import read_input, read_spread
 from aerolag.sources.messages import (
     ARRIVAL,
     FLIGHT_RECORD,
@@ -28,7 +28,7 @@ from aerolag.sources.tables import Output
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log with each message once; rows that share an id are copies."""
-    return without_copies(read_spread(spark, data_dir, "topic_messages"))
+    return without_copies(read_input(spark, data_dir, "topic_messages"))
 
 
 def dead_letters(messages: DataFrame, record: RecordFormat) -> DataFrame:
