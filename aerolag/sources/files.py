@@ -42,13 +42,16 @@ class SharedPath:
         """Bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode(errors="replace")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode(errors="replace")
+
     def create_if_absent(self, content: str | bytes) -> None:
         """Write a new file, which appears whole or not at all; an existing one is left as it is."""
         if self.exists():
