@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aerolag.llm.bins import best_fit_decreasing, lower_bound
 from aerolag.llm.corpus import read_table, whole_text
-from aerolag.llm.tokenizing import encoder_for, read_definition, tokenizer_file
+from aerolag.llm.tokenizing import Vocabulary, tokenizer_file
 from aerolag.llm.words import bounds_of, cut_bytes, ranges
 from aerolag.llm.workers import map_column, prepare_workers
 from aerolag.sources.scratch import materialize
@@ -60,10 +60,10 @@ def cut_into_pieces(
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` as little-endian uint32. A null or
     empty text is one piece holding ``end_id``. Every row counts, also if its id is null or repeated.
     """
-    definition = read_definition(docs.sparkSession, vocabulary_file)
+    vocabulary = Vocabulary.read(docs.sparkSession, vocabulary_file)
 
     def cut(texts: pa.Array) -> list[pa.Array]:
-        ids, bounds = encoder_for(definition).encode(texts)
+        ids, bounds = vocabulary.encode(texts)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         counts = -(-np.diff(bounds) // capacity)
         starts = np.repeat(bounds[:-1], counts) + capacity * ranges(0, counts)

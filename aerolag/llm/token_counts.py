@@ -7,16 +7,14 @@ append the same entry, which readers take once.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 import numpy as np
-import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.llm.corpus import read_table, whole_text
-from aerolag.llm.tokenizing import encoder_for, read_definition, tokenizer_file
+from aerolag.llm.tokenizing import Vocabulary, tokenizer_file
 from aerolag.llm.workers import map_column
 from aerolag.operators.joins import lookup, sized
 from aerolag.sources.files import SharedPath, join
@@ -43,9 +41,8 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, cache_dir: str, content:
     part, so they may be null or repeated. An empty table gives an empty result and adds nothing.
     """
     spark = docs.sparkSession
-    definition = read_definition(spark, vocabulary_file)
-    version = hashlib.sha256(f"{tokenizers.__version__}\n{definition}".encode()).hexdigest()
-    folder = join(cache_dir, f"tokenizer={version}")
+    vocabulary = Vocabulary.read(spark, vocabulary_file)
+    folder = join(cache_dir, f"tokenizer={vocabulary.version()}")
 
     texts = docs.select("doc_id", (whole_text() if content is None else content).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -54,12 +51,12 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, cache_dir: str, content:
     misses, miss_count = materialize_and_count(unknown)
     if miss_count:
         distinct = texts.drop("doc_id").join(sized(misses), "digest", "left_semi").dropDuplicates(["digest"])
-        _append(_encode(distinct, definition), folder)
+        _append(_encode(distinct, vocabulary), folder)
     return lookup(digests, _stored(spark, folder), ["digest"]).select("doc_id", "n_bytes", "n_tokens")
 
 
-def _encode(texts: DataFrame, definition: str) -> DataFrame:
-    return map_column(texts, "text", lambda part: [np.diff(encoder_for(definition).encode(part)[1])], "n_tokens long")
+def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    return map_column(texts, "text", lambda part: [np.diff(vocabulary.encode(part)[1])], "n_tokens long")
 
 
 def _append(counts: DataFrame, folder: str) -> None:

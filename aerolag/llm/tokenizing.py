@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` vocabulary file, exactly as that library gives them.
+"""Token ids from a ``tokenizers`` or ``sentencepiece`` vocabulary file, exactly as its library gives them.
 
 Most of a corpus is words that were seen before. Where the tokenizer is known never to join across a
 place, texts are cut there and each distinct fragment is encoded once. Other tokenizers get whole texts.
@@ -6,16 +6,19 @@ place, texts are cut there and each distinct fragment is encoded once. Other tok
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
+import tokenizers
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from aerolag.llm.words import as_list, bounds_of, cut_bytes, text_bytes
 from aerolag.sources.files import SharedPath
@@ -51,31 +54,60 @@ def tokenizer_file(name: str) -> str:
     return f"file://{Path(os.environ['TOKENIZER_DIR'], name).absolute()}"
 
 
-def read_definition(spark: SparkSession, path: str) -> str:
-    """The text of a vocabulary file. Tasks get this text, so executors do not need the file."""
-    return SharedPath(spark, path).read_text()
+@dataclass(frozen=True)
+class Vocabulary:
+    """The content of a vocabulary file. Tasks get this, so executors do not need the file."""
+
+    content: bytes
+    is_sentencepiece: bool
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Vocabulary:
+        """A ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``."""
+        if not path.endswith((".json", ".model")):
+            raise ValueError(f"{path} is neither a .json nor a .model vocabulary")
+        return cls(SharedPath(spark, path).read_bytes(), path.endswith(".model"))
+
+    def version(self) -> str:
+        """A digest of all that decides the ids: the file and the release of its library."""
+        library = sentencepiece if self.is_sentencepiece else tokenizers
+        return hashlib.sha256(f"{library.__version__}\n".encode() + self.content).hexdigest()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, as little-endian uint32, and the bounds of each text's."""
+        return _encoder_for(self).encode(texts)
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
+def _encoder_for(vocabulary: Vocabulary) -> Encoder | PieceEncoder:
     """This process's encoder, which keeps its fragments from one task to the next."""
-    return Encoder(definition)
+    return PieceEncoder(vocabulary.content) if vocabulary.is_sentencepiece else Encoder(vocabulary.content.decode())
+
+
+class PieceEncoder:
+    """Encodes whole texts with ``sentencepiece``, without begin or end tokens."""
+
+    def __init__(self, model: bytes) -> None:
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        each = [np.array(self._processor.encode(text), "<u4") for text in as_list(texts)]
+        return np.concatenate([np.zeros(0, "<u4"), *each]), bounds_of(list(map(len, each)))
 
 
 class Encoder:
-    """Encodes whole texts without added special tokens, truncation or padding."""
+    """Encodes whole texts with ``tokenizers``, without added special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_texts = _may_cut(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, as little-endian uint32, and the bounds of each text's."""
         data, offsets = text_bytes(texts)
         is_cut = _safe_cuts(data) if self._cuts_texts else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True

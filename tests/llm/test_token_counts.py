@@ -8,11 +8,12 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from aerolag.llm.corpus import read_table
 from aerolag.llm.token_counts import VOCABULARY, count_tokens, document_token_counts
-from aerolag.llm.tokenizing import Encoder, tokenizer_file
+from aerolag.llm.tokenizing import Encoder, Vocabulary, tokenizer_file
 from tests.llm.support import documents, odd_rows, tuples
 
 AWKWARD = [
@@ -47,6 +48,23 @@ def test_fragments_give_the_ids_of_whole_texts(name):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [encoding.ids for encoding in whole]
 
 
+def test_a_sentencepiece_model_gives_the_ids_and_counts_of_its_library(spark, tmp_path):
+    name, chance = "piece_bpe_32k.model", random.Random(25)
+    library = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], name)))
+    texts = ["".join(chance.choices([*AWKWARD, "<s>", "</s>"], k=chance.randrange(12))) for _ in range(300)]
+    ids, bounds = Vocabulary.read(spark, tokenizer_file(name)).encode(pa.array(texts))
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == library.encode(texts)
+
+    rows = [*enumerate(texts), *odd_rows()]
+    expected = Counter((n, len((text or "").encode()), len(library.encode(text or ""))) for n, text in rows)
+    assert tuples(count_tokens(documents(spark, rows), tokenizer_file(name), str(tmp_path))) == expected
+
+
+def test_an_unknown_kind_of_vocabulary_is_refused(spark):
+    with pytest.raises(ValueError, match="neither"):
+        Vocabulary.read(spark, "words.txt")
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     def count(rows, name=VOCABULARY):
         assert tuples(count_tokens(documents(spark, rows), tokenizer_file(name), cache)) == expected_counts(rows, name)
