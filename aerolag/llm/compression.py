@@ -2,7 +2,7 @@
 
 A window of words is compressed with each class's dictionary. The bytes that the positive dictionary
 saves over the negative one are the window's gain, and a window with enough gain is a hit. A logistic
-curve turns a text's hits into a probability. The least gain and the curve are calibrated on examples
+curve turns a text's hits into a probability. The curve and the thresholds are calibrated on examples
 that the dictionaries have not seen.
 
 Most words are alike in both classes, and the chance matches that they find in a dictionary drown the few
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ PASSAGE_WINDOWS = 64
 
 _TERM_BYTES = (4, 5, 6, 7, 8, 32)
 _MAX_TERMS = 4096
-# A term is telling from this log-likelihood ratio statistic, and this ratio of its rates in the classes.
-_MIN_EVIDENCE, _MIN_RATE_RATIO = 13.0, 10.0
+# A term is telling from this ratio of its rates in the classes, and from one of these log-likelihood ratio
+# statistics. Few examples need a low one; among the terms of many, chance alone would reach it.
+_MIN_RATE_RATIO = 10.0
+_LEAST_STRENGTHS = (13.0, 20.0, 40.0)
 _DICTIONARY_BYTES = 2**17
 _LEVEL = 6
 # zstandard stores a tiny input as it is, unless some of it is sure to compress.
@@ -76,17 +79,21 @@ class CompressionClassifier:
         examples = _Examples.of(texts, labels)
         folds = np.empty(len(examples.labels), np.int64)
         folds[np.argsort(examples.labels, kind="stable")] = np.arange(len(folds)) % _FOLDS
-        unseen = []
+        unseen = {strength: [] for strength in _LEAST_STRENGTHS}
         for fold in range(_FOLDS):
-            dictionaries, term_numbers = examples.train(folds != fold)
-            unseen.append(dictionaries.gains(examples.only(term_numbers, folds == fold), examples.bounds))
-        gains = [np.concatenate(column) for column in zip(*unseen, strict=True)]
-
-        curves = {
-            least: _fit_logistic(_evidence(*gains, examples.bounds, least), examples.labels) for least in _LEAST_GAINS
-        }
-        least_gain = min(curves, key=lambda least: curves[least][0])
-        return cls(examples.train(folds >= 0)[0], least_gain, tuple(curves[least_gain][1]))
+            telling = examples.telling_terms(folds != fold)
+            for strength, gains in unseen.items():
+                dictionaries, term_numbers = examples.train(folds != fold, telling.at_least(strength))
+                gains.append(dictionaries.gains(examples.only(term_numbers, folds == fold), examples.bounds))
+
+        curves = {}
+        for strength, by_fold in unseen.items():
+            gains = [np.concatenate(column) for column in zip(*by_fold, strict=True)]
+            for gain in _LEAST_GAINS:
+                curves[strength, gain] = _fit_logistic(_evidence(*gains, examples.bounds, gain), examples.labels)
+        strength, gain = min(curves, key=lambda thresholds: curves[thresholds][0])
+        dictionaries, _ = examples.train(folds >= 0, examples.telling_terms(folds >= 0).at_least(strength))
+        return cls(dictionaries, gain, tuple(curves[strength, gain][1]))
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, the probability of the positive class."""
@@ -97,6 +104,17 @@ class CompressionClassifier:
         return _logistic(_evidence(*gains, words.bounds, self.least_gain) @ self.weights)
 
 
+class _Telling(NamedTuple):
+    """Telling terms in order: their places among all terms, the class that each leans to, and how strongly."""
+
+    places: np.ndarray
+    leanings: np.ndarray
+    strengths: np.ndarray
+
+    def at_least(self, strength: float) -> _Telling:
+        return _Telling(*(column[self.strengths >= strength] for column in self))
+
+
 @dataclass(frozen=True)
 class _Examples:
     """Training texts as numbers: ``words`` index the rows of ``word_terms``, whose entries index ``terms``."""
@@ -106,8 +124,7 @@ class _Examples:
     words: np.ndarray
     bounds: np.ndarray
     labels: np.ndarray
-    # For each text, the terms of each of its distinct words: a beginning counts for every word that has it.
-    uses: list[np.ndarray]
+    distinct_words: list[np.ndarray]
 
     @classmethod
     def of(cls, texts: pa.Array, labels: np.ndarray) -> _Examples:
@@ -132,32 +149,56 @@ class _Examples:
             np.concatenate([np.zeros(0, np.int32), *each_text]),
             bounds_of([len(words) for words in each_text]),
             np.array([label for label, _ in kept], bool),
-            [own[np.diff(own, prepend=-1) != 0] for own in (word_terms[np.unique(words)] for words in each_text)],
+            [np.unique(words) for words in each_text],
         )
 
     def only(self, term_numbers: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """Blank the terms of all texts but the ``chosen``."""
         return np.where(np.repeat(chosen, np.diff(self.bounds)), term_numbers, _MAX_TERMS)
 
-    def train(self, chosen: np.ndarray) -> tuple[Dictionaries, np.ndarray]:
-        """Dictionaries from the ``chosen`` texts, and the number of the term of every word of all texts."""
-        counts, texts_with = np.zeros((2, 2, len(self.terms)), np.int32)
-        for text in np.flatnonzero(chosen):
-            np.add.at(counts[int(self.labels[text])], self.uses[text], np.int32(1))
-            texts_with[int(self.labels[text]), self.uses[text]] += 1
-        telling, leanings = _telling_terms(counts, np.flatnonzero(texts_with.max(axis=0) > 1))
-        terms = tuple(as_list(self.terms.take(telling)))
-        numbers = np.full(len(self.terms), _MAX_TERMS, np.int16)
-        numbers[telling] = np.arange(len(telling))
-        term_numbers = numbers[self.word_terms].min(axis=1)[self.words]
+    def telling_terms(self, chosen: np.ndarray) -> _Telling:
+        """The terms that several ``chosen`` texts of one class use, and far more than those of the other.
 
+        A text counts once for each of its distinct words with the term. A word then goes to its strongest
+        term, the longest of equals, and a term has to be telling by the words that are left to it. So the
+        first letters of a telling word do not taint the harmless words that begin alike.
+        """
+        uses, texts_with = np.zeros((2, len(self.word_terms)), np.int32), np.zeros((2, len(self.terms)), np.int32)
+        for text in np.flatnonzero(chosen):
+            uses[int(self.labels[text]), self.distinct_words[text]] += 1
+            texts_with[int(self.labels[text]), self.word_terms[self.distinct_words[text]]] += 1
+        shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
+        words, columns = np.nonzero(np.diff(self.word_terms, prepend=-1))
+        places = np.flatnonzero(texts_with.max(axis=0) > 1)
+        counts = _sum_by(self.word_terms[words, columns], uses[:, words], len(self.terms))[:, places]
+        strengths = _strengths(counts, shares)
+        order = np.lexsort([-pc.binary_length(self.terms.take(places)).to_numpy(), -strengths])
+        places = places[order[strengths[order] >= _LEAST_STRENGTHS[0]]][:_MAX_TERMS]
+        while True:
+            counts = _sum_by(self._first_terms(places), uses, _MAX_TERMS + 1)[:, : len(places)]
+            strengths = _strengths(counts, shares)
+            is_refuted = counts.any(axis=0) & (strengths < _LEAST_STRENGTHS[0])
+            if not is_refuted.any():
+                return _Telling(places, counts[1] / shares[1] > counts[0] / shares[0], strengths)
+            places = places[~is_refuted]
+
+    def train(self, chosen: np.ndarray, telling: _Telling) -> tuple[Dictionaries, np.ndarray]:
+        """Dictionaries from the ``chosen`` texts, and the number of the term of every word of all texts."""
+        terms = tuple(as_list(self.terms.take(telling.places)))
+        term_numbers = self._first_terms(telling.places)[self.words]
         contents = []
         for label in (False, True):
-            is_own = np.pad(leanings == label, (0, _MAX_TERMS + 1 - len(terms)))[term_numbers]
+            is_own = np.pad(telling.leanings == label, (0, _MAX_TERMS + 1 - len(terms)))[term_numbers]
             own = self.only(np.where(is_own, term_numbers, _MAX_TERMS), chosen & (self.labels == label))
             contents.append(_train_dictionary(list(dict.fromkeys(_spell_windows(terms, own, self.bounds)[2]))))
         return Dictionaries(terms, *contents), term_numbers
 
+    def _first_terms(self, places: np.ndarray) -> np.ndarray:
+        """For each distinct word, the number of the first of the terms at ``places`` that it has."""
+        numbers = np.full(len(self.terms), _MAX_TERMS, np.int16)
+        numbers[places] = np.arange(len(places))
+        return numbers[self.word_terms].min(axis=1)
+
 
 def _terms_of(vocabulary: list[bytes] | pa.Array) -> list[pa.Array]:
     """The beginnings of each word; a space marks those that reach its end."""
@@ -165,15 +206,16 @@ def _terms_of(vocabulary: list[bytes] | pa.Array) -> list[pa.Array]:
     return [pc.binary_slice(ended, 0, length) for length in _TERM_BYTES]
 
 
-def _telling_terms(counts: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The telling terms in order, and their classes, among those ``repeated`` in several texts of a class."""
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    seen = counts[:, repeated]
-    evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
-    rates = seen / shares
-    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (rates.max(axis=0) >= _MIN_RATE_RATIO * rates.min(axis=0)))
-    telling = telling[np.argsort(-evidence[telling], kind="stable")][:_MAX_TERMS]
-    return repeated[telling], rates[1, telling] > rates[0, telling]
+def _sum_by(groups: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """For each class, the sum of its ``counts`` in each of ``size`` groups."""
+    return np.array([np.bincount(groups, own, size) for own in counts], np.int32)
+
+
+def _strengths(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How far each term's counts are from the classes' ``shares`` of all words; 0 unless its rates differ enough."""
+    expected = shares * np.maximum(counts.sum(axis=0), 1)
+    statistics, rates = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0), counts / shares
+    return np.where(rates.max(axis=0) >= _MIN_RATE_RATIO * rates.min(axis=0), statistics, 0)
 
 
 def _train_dictionary(windows: list[bytes]) -> bytes:

@@ -57,6 +57,15 @@ def test_copies_of_one_toxic_example_do_not_taint_its_other_words():
     assert fitted.score(pa.array([harmless]))[0] < 0.5
 
 
+def test_harmless_words_that_begin_like_an_abusive_one_are_no_hits():
+    chance = random.Random(24)
+    alike = ["vashes", "vashing", "vashy"]
+    texts = [f"{text_of(chance, n % 5 == 0)} {alike[n % 3] if n % 50 == 1 else ''}" for n in range(300)]
+    fitted = CompressionClassifier.fit(pa.array(texts), np.arange(300) % 5 == 0)
+    probes = [" ".join(f"{word} {prose(chance, 15)}" for word in chosen) for chosen in (alike, ["vashrag"] * 3)]
+    assert (fitted.score(pa.array(probes)) >= 0.5).tolist() == [False, True]
+
+
 def test_held_out_accuracy(spark, medium_dir):
     scores = toxicity_scores(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id", "left")
     rows = rows_of(scores)
