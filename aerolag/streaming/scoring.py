@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from aerolag.plans.flights.cleaning import clean_flights, is_domestic
 from aerolag.plans.scoring.cascade import OUTCOME_COLUMNS, RULE_CASCADE, Cascade, publish_outcomes
 from aerolag.plans.scoring.live import SCHEDULE_RECORD
-from aerolag.plans.weather.matching import FLIGHT_ENDS, MATCH_TOLERANCE, attach_weather, nearest_weather
-from aerolag.plans.weather.series import READING_KEY
+from aerolag.plans.weather.store import FeatureStore
 from aerolag.sources.arrivals import NewFiles
 from aerolag.sources.messages import ARRIVAL, decode
 from aerolag.sources.scratch import materialize
-from aerolag.sources.tables import Output, days_near
+from aerolag.sources.tables import Output
 from aerolag.streaming.runner import CATCH_UP, Pace, consume_topics
-from aerolag.streaming.weather import FeatureStore
 
 _OUTCOMES_SCHEMA = """
     message_id bigint, record_pos int, flight_number string, sched_dep timestamp, origin string, dest string,
@@ -44,10 +42,7 @@ def stream_cascade_scoring(
         if (arrived := new_weather.rows(tag)) is not None:
             store.update(arrived.where(is_domestic("iata_code")), ["weather_id"], tag)
         flights = materialize(clean_flights(decode(messages, SCHEDULE_RECORD)))
-        ends = flights.select(F.explode(F.array(*FLIGHT_ENDS.values())).alias("time"))
-        features = store.features.read(days=days_near(ends, "time", MATCH_TOLERANCE))
-        weather = nearest_weather(features.select(*READING_KEY, *cascade.weather_features)).measured()
-        scored = cascade.apply(attach_weather(flights, weather))
+        scored = cascade.apply(store.attach_to(flights, cascade.weather_features))
         saved = outcomes.add(scored.select(*OUTCOME_COLUMNS, "origin_observed_at"), tag)
         publish_outcomes(saved, output, F.current_timestamp(), tag)
 
