@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerolag.operators.joins import measured
 from aerolag.operators.keyed import last_per_key
-from aerolag.plans.flights.cleaning import clean_flights
+from aerolag.plans.flights.cleaning import clean_flights, cleaning_rules, is_domestic
 from aerolag.plans.weather.matching import (
     FLIGHT_ENDS,
     MATCH_TOLERANCE,
@@ -18,13 +20,20 @@ from aerolag.plans.weather.matching import (
     matched_columns,
 )
 from aerolag.plans.weather.series import READING_KEY, WEATHER_FEATURES, latest_readings
+from aerolag.plans.weather.store import FeatureStore
 from aerolag.session import in_parallel
-from aerolag.sources.inputs import FLIGHT_KEY, read_spread
+from aerolag.sources.inputs import DAYS, FLIGHT_KEY, read_spread
 from aerolag.sources.messages import ARRIVAL, FLIGHT_RECORD, LIVE_FLIGHTS_TOPIC, WEATHER_RECORD, decode
+from aerolag.sources.scratch import materialize
+from aerolag.sources.tables import Output, days_near, distinct_days
 
 # Delay, status and actual times are never read, so they cannot leak into a score.
 SCHEDULE_RECORD = FLIGHT_RECORD.on(LIVE_FLIGHTS_TOPIC).only([*FLIGHT_KEY, "airline_name", "airline_iata", "sched_arr"])
 
+_FLIGHTS_SCHEMA = """
+    message_id bigint, record_pos int, flight_number string, sched_dep timestamp, origin string, dest string,
+    airline_name string, airline_iata string, sched_arr timestamp"""
+
 
 def usable_weather(messages: DataFrame) -> DataFrame:
     """The weather records that say where and when they were taken."""
@@ -36,29 +45,75 @@ class LiveBatch:
 
     def __init__(self, messages: DataFrame) -> None:
         self._flights = decode(messages, SCHEDULE_RECORD).dropna(subset=FLIGHT_KEY)
-        self._weather = usable_weather(messages)
-        self.is_empty = any(in_parallel(messages.sparkSession, self._flights.isEmpty, self._weather.isEmpty))
+        self.weather = usable_weather(messages)
 
-    def flights_with_weather(self, features: Sequence[str] = WEATHER_FEATURES, after: int | None = None) -> DataFrame:
-        """The cleaned flights with ``features`` at both ends; none if either topic has no records.
+    @cached_property
+    def is_empty(self) -> bool:
+        """Whether either topic has no records."""
+        return any(in_parallel(self.weather.sparkSession, self._flights.isEmpty, self.weather.isEmpty))
 
-        With the message id ``after``, only the flights that later messages revise or bring weather for.
-        """
-        flights = clean_flights(last_per_key(self._flights.drop("topic", "published_at"), FLIGHT_KEY, ARRIVAL))
-        if after is not None:
-            flights = self._affected(flights, after)
-        weather = domestic_weather(latest_readings(self._weather, ARRIVAL), features).measured()
-        merged = attach_weather(flights, weather)
+    def latest_flights(self) -> DataFrame:
+        """The last record of each flight, not yet cleaned."""
+        return last_per_key(self._flights.drop("topic", "published_at"), FLIGHT_KEY, ARRIVAL)
+
+    def flights_with_weather(self, features: Sequence[str] = WEATHER_FEATURES) -> DataFrame:
+        """The cleaned flights with ``features`` at both ends; none if either topic has no records."""
+        weather = domestic_weather(latest_readings(self.weather, ARRIVAL), features).measured()
+        merged = attach_weather(clean_flights(self.latest_flights()), weather)
         return merged.limit(0) if self.is_empty else merged
 
-    def _affected(self, flights: DataFrame, after: int) -> DataFrame:
-        """A reading may change the features of all later ones at its airport, since gaps are filled from it."""
-        since = self._weather.where(F.col("message_id") > after).groupBy("iata_code").agg(F.min("observed_at"))
-        since, columns, is_affected = measured(since.toDF("airport", "since")), flights.columns, F.lit(False)
+
+class LiveState:
+    """The domestic flights and weather of a growing log, kept by day so that each message is decoded only once."""
+
+    def __init__(self, output: Output, name: str) -> None:
+        self._weather = FeatureStore(output, f"{name}_weather")
+        self._flights = output.table(f"state/{name}_flights", _FLIGHTS_SCHEMA, FLIGHT_KEY, DAYS["flights"])
+        # On which days the flights of each departure day have an end; an arrival may be dated anywhere.
+        self._ends = output.table(f"state/{name}_ends", "dep_day date, end_day date", ["dep_day", "end_day"])
+        self._position = output.table(f"state/{name}_position", "message_id bigint")
+
+    def advance(self, log: DataFrame, features: Sequence[str], tag: str) -> DataFrame:
+        """Take in the new messages of ``log``. Returns, as ``LiveBatch`` would, the flights that they affect.
+
+        Those are the flights that they revise or bring weather for. Nothing is taken in until both topics
+        have records. A call that is repeated with its ``tag`` gives the same flights.
+        """
+        for table in (self._flights, self._ends, *self._weather.tables):
+            table.compact()
+        start = self._position.read(before=tag).agg(F.max("message_id")).first()[0]
+        if start is None and (first := LiveBatch(log)).is_empty:
+            return first.flights_with_weather(features)
+        end = self._position.replace(log.agg(F.max("message_id").alias("message_id")), tag).first()[0]
+        unread = log if start is None else log.where(F.col("message_id") > start)
+        batch = LiveBatch(unread.where(F.col("message_id") <= end))
+        revised, repaired = in_parallel(
+            log.sparkSession,
+            lambda: self._store_flights(batch.latest_flights(), tag),
+            lambda: self._weather.update(batch.weather.where(is_domestic("iata_code")), ARRIVAL, tag),
+        )
+        others = self._flights_near(repaired, tag).join(revised, list(FLIGHT_KEY), "left_anti")
+        return self._weather.attach_to(materialize(clean_flights(revised.unionByName(others))), features)
+
+    def _store_flights(self, flights: DataFrame, tag: str) -> DataFrame:
+        """Flights are stored uncleaned, since a revision may make one fail a rule that it has passed."""
+        domestic = flights.where(cleaning_rules()["domestic"])
+        stored = self._flights.add(domestic.select(*StructType.fromDDL(_FLIGHTS_SCHEMA).names), tag)
+        end_day = F.explode(F.array(*map(F.to_date, FLIGHT_ENDS.values())))
+        ends = stored.select(F.expr(DAYS["flights"]).alias("dep_day"), end_day.alias("end_day"))
+        self._ends.add(ends.dropna().distinct(), tag)
+        return stored
+
+    def _flights_near(self, repaired: DataFrame, tag: str) -> DataFrame:
+        """The earlier flights with an end at which ``repaired`` features may be the nearest."""
+        is_near = F.col("end_day").cast("string").isin(*days_near(repaired, "observed_at", MATCH_TOLERANCE))
+        flights = self._flights.read(tag, distinct_days(self._ends.read(tag).where(is_near), F.col("dep_day")))
+        since = measured(repaired.groupBy("iata_code").agg(F.min("observed_at").alias("since")))
+        columns, is_affected = flights.columns, F.lit(False)
         for end, time in FLIGHT_ENDS.items():
             flights = flights.join(since.toDF(end, f"{end}_since"), end, "left")
             is_affected |= F.unix_micros(time) >= F.unix_micros(f"{end}_since") - MATCH_TOLERANCE
-        return flights.where(is_affected | (F.col("message_id") > after)).select(*columns)
+        return flights.where(is_affected).select(*columns)
 
 
 def live_flight_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from aerolag.plans.ingest.answers import DAILY_FEED, flight_messages, read_feed,
 from aerolag.plans.ingest.fetch_plans import DEFAULT_NOW
 from aerolag.plans.ingest.screening import as_changes
 from aerolag.plans.scoring.cascade import OUTCOME_COLUMNS, RULE_CASCADE, Cascade, outcomes_published, publish_outcomes
-from aerolag.plans.scoring.live import LiveBatch
+from aerolag.plans.scoring.live import LiveState
 from aerolag.sources.inputs import PREDICTION_KEY, read_input
 from aerolag.sources.messages import PREDICTION_RECORD, decode
 from aerolag.sources.scratch import materialize
@@ -31,13 +31,12 @@ def ingest_to_prediction_refresh(
     """Publish the landed answers, score the flights in those messages and upsert the published predictions.
 
     Returns the prediction table, with ``refreshed`` on the rows that this run set. Every stage commits
-    under the ``run_time``, so a run that was stopped resumes at its first unfinished stage. After the
-    first run, only the flights that the new messages affect are scored again.
+    under the ``run_time``, so a run that was stopped resumes at its first unfinished stage. A later run
+    decodes only the new messages, opens only the days that they touch, and scores only the flights they affect.
     """
     output = Output(spark, out_dir)
     topics = TopicLog(output)
     predictions = output.working_copy(data_dir, "past_predictions")
-    progress = output.table("state/refresh_progress", "message_id bigint")
     ingested, scored, stored = (f"refresh-{epoch_millis(run_time)}-{stage}" for stage in ("ingest", "score", "store"))
 
     if not topics.table.has(ingested):
@@ -47,8 +46,7 @@ def ingest_to_prediction_refresh(
         topics.publish(timetables.union(weather), ingested)
 
     if not outcomes_published(output, scored):
-        scored_until = progress.read(before=stored).agg(F.max("message_id")).first()[0]
-        flights = LiveBatch(topics.read()).flights_with_weather(cascade.weather_features, scored_until)
+        flights = LiveState(output, "refresh").advance(topics.read(), cascade.weather_features, scored)
         outcomes = materialize(cascade.apply(flights).select(*OUTCOME_COLUMNS))
         publish_outcomes(outcomes, output, instant(run_time), scored)
 
@@ -56,8 +54,7 @@ def ingest_to_prediction_refresh(
     published = topics.table.written(scored)
     records = decode(published, PREDICTION_RECORD).withColumn("message_id", F.lit(None).cast("long"))
     changes = predictions.add(as_changes(records, predictions, stored), stored)
-    latest = progress.read(before=stored).union(published.select("message_id"))
-    progress.replace(latest.agg(F.max("message_id").alias("message_id")), stored)
+    predictions.compact()
 
     refreshed = changes.select(*PREDICTION_KEY, F.lit(True).alias("refreshed"))
     table = predictions.read().select(*PREDICTION_KEY, "predicted_at")

@@ -1,5 +1,6 @@
 """The cascade, batch markers and the end-to-end refresh."""
 
+import json
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from aerolag import jobs
 from aerolag.plans.scoring import refresh
 from aerolag.plans.scoring.cascade import RULE_CASCADE, Cascade, ThresholdScorer
+from aerolag.plans.scoring.live import LiveState
+from aerolag.sources.inputs import read_input
 from aerolag.sources.markers import Marker
 from aerolag.sources.tables import Output
 from aerolag.sources.topics import TopicLog
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from tests.support.data import at, write_tables
+from tests.support.data import at, message, write_tables
 
 
 @dataclass
@@ -114,3 +117,32 @@ def test_a_later_refresh_scores_only_what_new_answers_affect(spark, awkward, awk
     from_scratch = outcomes(row for row in sql_rows(awkward_dir, "ingest_to_prediction_refresh") if row["refreshed"])
     assert set() < outcomes(row for row in second if row["refreshed"]) < from_scratch <= outcomes(second)
     assert not any(row["refreshed"] for row in third)
+
+
+def test_kept_state_stands_in_for_earlier_messages_and_finds_arrivals_on_other_days(spark, tmp_path, out_dir):
+    def trip(number, departure, arrival, airline="QUILL AIR"):
+        times = {"scheduledDepartureTime": f"2025-11-{departure}:00Z", "scheduledArrivalTime": f"2025-11-{arrival}:00Z"}
+        ends = {"originAirportIata": "LOS", "destinationAirportIata": "ABV"}
+        return "flights", {"flightID": number, "airlineName": airline} | ends | times
+
+    def wind(time, speed):
+        place = {"icao_code": "DABV", "iata_code": "ABV"}
+        return "weather", place | {"datetime": f"2025-11-{time}:00Z", "wind_speed": speed}
+
+    def winds_on_arrival(tag, records):
+        messages = [message(number, topic, json.dumps(record)) for number, (topic, record) in records.items()]
+        log = read_input(spark, write_tables(tmp_path / tag, topic_messages=messages), "topic_messages")
+        flights = LiveState(Output(spark, out_dir), "live").advance(log, ["wind_speed_kmph"], tag)
+        return sorted(map(tuple, flights.select("flight_number", "dest_weather.wind_speed_kmph").collect()))
+
+    trips = {
+        1: trip("EARLY", "03T08:00", "03T09:00"),
+        2: trip("LONG", "03T08:00", "20T09:00"),
+        3: trip("SOLD", "20T08:00", "20T09:00"),
+    }
+    assert winds_on_arrival("no-weather", trips) == []
+    assert winds_on_arrival("all", trips | {4: wind("03T09:00", 7)}) == [("EARLY", 7), ("LONG", None), ("SOLD", None)]
+    # The log no longer holds the first messages, yet the gap in the wind is filled from them.
+    later = {5: wind("20T10:00", None), 6: trip("SOLD", "20T08:00", "20T09:00", "PRIVATE OWNER")}
+    assert winds_on_arrival("later", later) == [("LONG", 7)]
+    assert winds_on_arrival("later", later | {7: wind("20T09:00", 30)}) == [("LONG", 7)]
