@@ -13,7 +13,7 @@ any data. That lets the number of codes for a wanted recall be worked out before
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from statistics import NormalDist
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.llm.corpus import read_table, row_key
-from aerolag.llm.linking import HOME_ITEMS, link_similar
+from aerolag.llm.linking import HOME_ITEMS, ROUNDING_MARGIN, link_similar
 from aerolag.llm.words import bounds_of, extend_hashes, ranges
 from aerolag.llm.workers import as_lists
 
@@ -108,6 +108,16 @@ class CapFilters:
             linked[np.ix_(rows, columns)] = firsts @ seconds.T / np.outer(first_norms, second_norms) >= self.min_cosine
         return linked
 
+    def centre(self, contents: list[bytes]) -> bytes:
+        """The mean direction of the vectors that are as long as the first."""
+        vectors, norms = _stack([content for content in contents if len(content) == len(contents[0])])
+        return (vectors / norms[:, None]).mean(axis=0).tobytes()
+
+    def are_central(self, contents: list[bytes], centre: bytes) -> np.ndarray:
+        """The distance is the angle."""
+        half_angle = replace(self, min_cosine=math.sqrt((1 + self.min_cosine) / 2) + ROUNDING_MARGIN)
+        return half_angle.matches(contents, [centre])[:, 0]
+
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding, its component of near duplicates and whether it is the one that stays."""

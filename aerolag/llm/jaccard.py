@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from aerolag.llm.corpus import read_table, repeat_rows, row_key, whole_text
-from aerolag.llm.linking import HOME_ITEMS, link_similar
+from aerolag.llm.linking import HOME_ITEMS, ROUNDING_MARGIN, link_similar
 from aerolag.llm.words import bounds_of, extend_hashes, ngram_hashes, owners, ranges, split_words
 from aerolag.llm.workers import as_lists, bounded_slices
 
@@ -90,9 +90,16 @@ class Jaccard:
         return as_lists(hashes.ravel(), bounds_of(has_grams * bands))
 
     def matches(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
-        shared = overlaps(left, right)
-        sizes = [np.array([len(content) // 8 for content in side], np.int32) for side in (left, right)]
-        return shared / (np.add.outer(*sizes) - shared) >= self.threshold
+        return _similarities(left, right) >= self.threshold
+
+    def centre(self, contents: list[bytes]) -> bytes:
+        """The n-grams that most of the sets have."""
+        grams, holders = np.unique(_flatten(contents)[0], return_counts=True)
+        return grams[2 * holders > len(contents)].tobytes()
+
+    def are_central(self, contents: list[bytes], centre: bytes) -> np.ndarray:
+        """The distance is one minus the similarity."""
+        return _similarities(contents, [centre])[:, 0] >= (1 + self.threshold) / 2 + ROUNDING_MARGIN
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +147,12 @@ def overlaps(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return shared
 
 
+def _similarities(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    shared = overlaps(left, right)
+    sizes = [np.array([len(content) // 8 for content in side], np.int32) for side in (left, right)]
+    return shared / (np.add.outer(*sizes) - shared)
+
+
 def _add_by_product(
     shared: np.ndarray, rows: np.ndarray, starts: np.ndarray, counts: np.ndarray, holders: np.ndarray
 ) -> None:

@@ -5,16 +5,20 @@ This is the half that all locality-sensitive joins share:
 1. Rows with the same content become one item, however many they are.
 2. Items are joined on their buckets. Those that share none are done.
 3. The others get a home: a block of bounded size, in which items that share buckets tend to meet.
-4. A tile is a pair of homes. An item is sent to a tile only if it shares a bucket with the other home, and
-   then once, however many buckets that are. So every candidate pair lies in exactly one tile.
-5. Each tile compares its two sides exactly, as matrices. It returns how many partners each item has,
+4. A crowd that fills several homes is measured against its centre. Those within half the linking distance
+   of it are a clique, by the triangle inequality, so their links are counted without comparing them.
+5. A tile is a pair of homes, not of one clique. An item is sent to a tile only if it shares a bucket with the
+   other home, and then once, however many buckets that are. So every other candidate pair lies in one tile.
+6. Each tile compares its two sides exactly, as matrices. It returns how many partners each item has,
    and a spanning forest of the links, from which connected components are found.
 
-No bucket is capped. A crowded one is cut into homes, and so into many tiles that run in parallel.
+No bucket is capped. What is left of a crowded one is cut into many tiles that run in parallel.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -31,10 +35,15 @@ from aerolag.sources.scratch import materialize
 
 HOME_ITEMS = 1024
 HOME_BYTES = 2**22
+# How far inside half the linking distance a member of a clique has to be, so that rounding cannot forge a link.
+ROUNDING_MARGIN = 1e-9
+
+# A clique is named by the smallest node of a shared bucket, which is never the largest number.
+_NO_CLIQUE = 2**63 - 1
 
 
 class Similarity(Protocol):
-    """What a join has to say about its values. All three methods run on the executors."""
+    """What a join has to say about its values. All methods run on the executors."""
 
     def contents(self, values: pa.Array) -> list[bytes]:
         """Each value in the form in which it is compared; empty if it links with nothing."""
@@ -45,6 +54,12 @@ class Similarity(Protocol):
     def matches(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         """For each pair of contents, whether they are linked. Equal contents always are."""
 
+    def centre(self, contents: list[bytes]) -> bytes:
+        """A content in the middle of these. It need not be one of them."""
+
+    def are_central(self, contents: list[bytes], centre: bytes) -> np.ndarray:
+        """Whether each content is within half the linking distance of ``centre``. Any two such are linked."""
+
 
 def link_similar(rows: DataFrame, similarity: Similarity, home_items: int = HOME_ITEMS) -> DataFrame:
     """For rows of a ``key`` (see ``row_key``) and a ``value``: each ``key``, its ``n_links`` and its ``first``.
@@ -55,8 +70,13 @@ def link_similar(rows: DataFrame, similarity: Similarity, home_items: int = HOME
     with short_lived_shuffles(rows.sparkSession):
         signed = materialize(_sign(rows, similarity))
         items = materialize(_distinct_items(signed))
-        visits = materialize(_plan_tiles(items, home_items))
-        verified = materialize(_verify(_load_tiles(rows, items, visits, similarity), similarity))
+        with_contents = partial(_with_contents, rows, items, similarity)
+        shared = materialize(_shared_buckets(items))
+        nodes = materialize(_cut_crowds(_gather_crowds(shared, items), home_items))
+        cliques = _find_cliques(nodes.where("parts > 1"), with_contents, similarity)
+        visits = _plan_visits(shared, _homes(nodes, cliques, home_items))
+        compared = _verify(_to_tiles(with_contents(visits)), similarity)
+        verified = materialize(compared.unionByName(_clique_links(items.join(cliques, "node"))))
         roots = component_roots(verified.select("digest", "root")).withColumnRenamed("node", "digest")
 
     partners = verified.groupBy("digest").agg(F.sum("partners").alias("partners"))
@@ -100,37 +120,101 @@ def _distinct_items(signed: DataFrame) -> DataFrame:
     return items.withColumn("node", F.xxhash64("digest"))
 
 
-def _plan_tiles(items: DataFrame, home_items: int) -> DataFrame:
-    """Each ``node`` that shares a bucket, its ``home``, and the homes of those that it shares one with."""
+def _shared_buckets(items: DataFrame) -> DataFrame:
+    """Each ``bucket`` of several items with each ``node`` in it, and the smallest of them as its ``anchor``."""
     placed = items.select("node", F.explode("buckets").alias("bucket"))
-    crowds = placed.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("members"))
-    shared = materialize(lookup(placed, crowds.where("members > 1").drop("members"), ["bucket"], "inner"))
+    buckets = placed.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("members"))
+    return lookup(placed, buckets.where("members > 1").drop("members"), ["bucket"], "inner")
+
 
-    anchored = shared.groupBy("node").agg(F.min("anchor").alias("anchor"))
-    anchored = anchored.join(items.groupBy("node").agg(F.sum("size").alias("size")), "node")
+def _gather_crowds(shared: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a bucket, its ``size``, and its ``crowd``: the smallest anchor of its buckets."""
+    crowds = shared.groupBy("node").agg(F.min("anchor").alias("crowd"))
+    return crowds.join(items.groupBy("node").agg(F.sum("size").alias("size")), "node")
+
+
+def _cut_crowds(nodes: DataFrame, home_items: int) -> DataFrame:
+    """Add into how many ``parts`` of a home's size each crowd is cut, and the ``part`` of each node."""
     parts = F.ceil(F.greatest(F.count("*") / home_items, F.sum("size") / HOME_BYTES))
-    homes = lookup(anchored, anchored.groupBy("anchor").agg(parts.alias("parts")), ["anchor"])
-    housed = materialize(shared.join(homes.selectExpr("node", "xxhash64(anchor, pmod(node, parts)) AS home"), "node"))
+    counted = lookup(nodes, nodes.groupBy("crowd").agg(parts.alias("parts")), ["crowd"])
+    return counted.withColumn("part", F.pmod("node", "parts"))
+
 
-    present = housed.groupBy("bucket", "home").count().groupBy("bucket")
-    neighbours = present.agg(F.collect_list(F.struct("home", "count")).alias("present"))
+def _find_cliques(
+    crowded: DataFrame, with_contents: Callable[[DataFrame], DataFrame], similarity: Similarity
+) -> DataFrame:
+    """Each ``node`` near the centre of its crowd, and its ``clique``.
+
+    The centre is that of the crowd's first part. A poor one only leaves more pairs to the tiles.
+    """
+
+    def find_centre(part: pa.Table) -> pa.Table:
+        centre = similarity.centre(as_list(part.sort_by("digest")["content"]))
+        return part.select(["crowd", "parts"]).slice(0, 1).append_column("centre", pa.array([centre], pa.binary()))
+
+    def measure(part: pa.Table, centres: pa.Table) -> pa.Table:
+        is_central = np.zeros(len(part), bool)
+        if len(part) and len(centres):
+            is_central = similarity.are_central(as_list(part["content"]), centres["centre"][0].as_py())
+        return part.select(["node", "crowd"]).append_column("is_central", pa.array(is_central))
+
+    if crowded.isEmpty():
+        return crowded.selectExpr("node", "crowd AS clique").where(F.lit(False))
+    first_parts = with_contents(crowded.where("part = 0")).groupBy("crowd")
+    centres = materialize(first_parts.applyInArrow(find_centre, "crowd long, parts long, centre binary"))
+    centres = centres.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+    by_part = with_contents(crowded).groupBy("crowd", "part").cogroup(centres.groupBy("crowd", "part"))
+    verdicts = by_part.applyInArrow(measure, "node long, crowd long, is_central boolean")
+    by_node = verdicts.groupBy("node", F.col("crowd").alias("clique")).agg(F.every("is_central").alias("is_central"))
+    return materialize(by_node.where("is_central").drop("is_central"))
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    """What the tiles within each clique would have found."""
+    wholes = members.groupBy("clique").agg(F.sum("copies").alias("rows"), F.min("digest").alias("root"))
+    return lookup(members, wholes, ["clique"]).selectExpr("digest", "rows - copies AS partners", "root")
+
+
+def _homes(nodes: DataFrame, cliques: DataFrame, home_items: int) -> DataFrame:
+    """Each ``node``, its ``clique`` and its ``home``. A clique and the rest of its crowd have separate homes."""
+    marked = nodes.join(cliques, "node", "left").selectExpr(
+        "node", "size", f"coalesce(clique, {_NO_CLIQUE}) AS clique", "xxhash64(crowd, isnull(clique)) AS crowd"
+    )
+    return _cut_crowds(marked, home_items).selectExpr("node", "clique", "xxhash64(crowd, part) AS home")
+
+
+def _plan_visits(shared: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each ``node`` that has to be compared, its ``home``, and the homes of those that it is compared with."""
+    housed = materialize(shared.drop("anchor").join(homes, "node"))
+    by_bucket = housed.groupBy("bucket", "clique", "home").count().groupBy("bucket")
+    outside = F.expr(f"filter(present, other -> other.clique <> clique OR clique = {_NO_CLIQUE})")
+    # A clique's own homes leave the list before it is copied to each member.
+    neighbours = (
+        by_bucket.agg(F.collect_list(F.struct("clique", "home", "count")).alias("present"))
+        .withColumn("clique", F.explode(F.array_distinct("present.clique")))
+        .withColumn("present", outside)
+    )
     others = F.expr("filter(present, other -> other.home <> home OR other.count > 1).home")
-    by_node = lookup(housed, neighbours, ["bucket"]).groupBy("node", "home")
-    return by_node.agg(F.array_distinct(F.flatten(F.collect_list(others))).alias("others"))
+    by_node = lookup(housed, neighbours, ["bucket", "clique"]).groupBy("node", "home")
+    visits = by_node.agg(F.array_distinct(F.flatten(F.collect_list(others))).alias("others"))
+    return visits.where("size(others) > 0")
 
 
-def _load_tiles(rows: DataFrame, items: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compute the contents again, for the candidates only, and copy each to its tiles."""
+def _with_contents(rows: DataFrame, items: DataFrame, similarity: Similarity, nodes: DataFrame) -> DataFrame:
+    """Add the ``digest``, ``copies`` and ``content`` of the items of ``nodes``. Contents are computed again."""
 
     def load(values: pa.Array) -> list:
         return [similarity.contents(values)]
 
-    wanted = materialize(items.join(visits, "node").select("rank.key.*", "digest", "copies", "home", "others"))
+    wanted = materialize(items.select("node", "rank.key.*", "digest", "copies").join(nodes, "node"))
     is_wanted = F.expr("key.id <=> id AND key.hash = hash")
     values = rows.join(sized(wanted.select("id", "hash")), is_wanted, "left_semi").dropDuplicates(["key"])
     routed = values.join(wanted.withColumn("key", F.struct("id", "hash")), "key")
-    loaded = map_column(routed.drop("key", "id", "hash"), "value", load, "content binary")
-    return loaded.withColumn("other", F.explode("others")).selectExpr(
+    return map_column(routed.drop("key", "id", "hash"), "value", load, "content binary")
+
+
+def _to_tiles(visitors: DataFrame) -> DataFrame:
+    return visitors.withColumn("other", F.explode("others")).selectExpr(
         "least(home, other) AS low", "greatest(home, other) AS high", "home", "digest", "copies", "content"
     )
 

@@ -36,6 +36,15 @@ def test_pairs_right_at_the_threshold_meet_and_unrelated_vectors_do_not():
     assert not any(buckets[n] & buckets[n + 1] for n in range(599))
 
 
+def test_vectors_are_central_up_to_half_the_linking_angle():
+    filters, half = CapFilters(0.95, codes=1, books=1, words=1), math.acos(0.95) / 2
+    shares = [-1.001, -0.999, 0, 0.999, 1.001]
+    vectors = [[size * math.cos(share * half), size * math.sin(share * half)] for size, share in enumerate(shares, 1)]
+    contents = filters.contents(pa.array([*vectors, [1.0, 0.0, 0.0]]))
+    assert filters.are_central(contents, filters.centre(contents)).tolist() == [False, True, True, True, False, False]
+    assert filters.matches(contents[1:4], contents[1:4]).all()
+
+
 def test_components_match_brute_force(spark):
     random = np.random.default_rng(14)
     lone = random.standard_normal((60, 32))

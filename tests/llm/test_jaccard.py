@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,35 @@ def test_classes_and_links_match_brute_force_however_crowds_are_cut(spark, home_
     assert tuples(jaccard_classes(documents(spark, rows), home_items=home_items).drop("kept")) == expected
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(Jaccard):
+        def matches(self, left, right):
+            compared.add(len(left) * len(right))
+            return super().matches(left, right)
+
+    chance = random.Random(22)
+    base = words(chance, 150)
+    # Most copies differ in one word. Ten differ in three, and so link with only some of the others.
+    edits = [chance.sample(range(150), 3 if number < 10 else 1) for number in range(600)]
+    rows = [(n, " ".join(f"edit{n}" if i in own else w for i, w in enumerate(base))) for n, own in enumerate(edits)]
+    rows += [(700, rows[20][1]), (701, rows[0][1])]
+    expected = Counter((row[0], first, links) for row, (links, first) in zip(rows, brute_force(rows)))
+    assert tuples(jaccard_classes(documents(spark, rows), Counting(), home_items=32).drop("kept")) == expected
+    assert 0 < compared.value <= 10 * 600
+
+
+def test_any_two_central_sets_are_linked_whatever_the_centre():
+    chance, similarity = random.Random(23), Jaccard()
+    sets = [sorted(chance.sample(range(20), chance.randrange(15, 21))) for _ in range(400)]
+    contents = [np.array(each, np.uint64).tobytes() for each in sets]
+    for centre in (similarity.centre(contents), *contents[:20]):
+        central = list(compress(contents, similarity.are_central(contents, centre)))
+        assert 0 < len(central) < len(contents) and similarity.matches(central, central).all()
+    assert not similarity.are_central(contents, b"").any()
+
+
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     text = prose(random.Random(10), 80)
     docs = documents(spark, [(3, text), *[(2, text + " more")] * 2, (None, text), (2, "other"), (5, None)])
