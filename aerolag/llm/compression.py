@@ -168,9 +168,10 @@ class _Examples:
             uses[int(self.labels[text]), self.distinct_words[text]] += 1
             texts_with[int(self.labels[text]), self.word_terms[self.distinct_words[text]]] += 1
         shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
-        words, columns = np.nonzero(np.diff(self.word_terms, prepend=-1))
         places = np.flatnonzero(texts_with.max(axis=0) > 1)
-        counts = _sum_by(self.word_terms[words, columns], uses[:, words], len(self.terms))[:, places]
+        # A short word is the same term at several lengths.
+        by_length = zip(self.word_terms.T, np.diff(self.word_terms, prepend=np.int32(-1)).T != 0, strict=True)
+        counts = sum(_sum_by(terms, uses * is_new, len(self.terms))[:, places] for terms, is_new in by_length)
         strengths = _strengths(counts, shares)
         order = np.lexsort([-pc.binary_length(self.terms.take(places)).to_numpy(), -strengths])
         places = places[order[strengths[order] >= _LEAST_STRENGTHS[0]]][:_MAX_TERMS]
