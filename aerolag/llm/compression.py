@@ -5,6 +5,10 @@ saves over the negative one are the window's gain, and a window with enough gain
 curve turns a text's hits into a probability. The curve and the thresholds are calibrated on examples
 that the dictionaries have not seen.
 
+Examples that are positive throughout teach the curve to average over the text, which hides one positive
+passage in a long text. So the worst passage has a threshold of its own, the same for texts of any length.
+So has the worst outburst, a passage of two windows. For both, a window can hold several hits.
+
 Most words are alike in both classes, and the chance matches that they find in a dictionary drown the few
 that matter. So only telling terms are spelled out in a window: words, or beginnings of words, that one
 class uses far more than the other. Each is followed by its checksum, so that even a short term is worth
@@ -13,6 +17,7 @@ a match and a partial match is worth little.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -44,6 +49,24 @@ _LEAST_GAINS = range(4, 16)
 _RIDGE = 0.1
 # Windows without a hit that are added to a passage, so that one hit in a short text is not dense.
 _PRIOR_WINDOWS = 4
+# A passage of either span decides alone from a number of hits that only this share of long negative texts reach.
+_PASSAGE_SPANS = (2, PASSAGE_WINDOWS)
+_FALSE_ALARM_SHARE = 0.05
+_LONG_TEXT_WINDOWS = 20_000 // WINDOW_WORDS
+
+
+class _Gains(NamedTuple):
+    """For each window with a telling term: its text, its number in that text, its gain, and how many terms it has."""
+
+    texts: np.ndarray
+    numbers: np.ndarray
+    saved: np.ndarray
+    terms: np.ndarray
+
+    def hits(self, least_gain: int, per_window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
+        """The text and window of each hit. A window has one for each term that its gain suffices for."""
+        times = np.clip(self.saved // least_gain, 0, np.minimum(self.terms, per_window))
+        return np.repeat(self.texts, times), np.repeat(self.numbers, times)
 
 
 @dataclass(frozen=True)
@@ -54,15 +77,15 @@ class Dictionaries:
     negative: bytes
     positive: bytes
 
-    def gains(self, term_numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each window with a telling term: its text, its number in that text, and its gain."""
-        texts, numbers, windows = _spell_windows(self.terms, term_numbers, bounds)
+    def gains(self, term_numbers: np.ndarray, bounds: np.ndarray) -> _Gains:
+        """The gain of each window with a telling term."""
+        texts, numbers, windows, terms = _spell_windows(self.terms, term_numbers, bounds)
         lengths = []
         for content in (self.negative, self.positive):
             dictionary = zstandard.ZstdCompressionDict(_PADDING + content, zstandard.DICT_TYPE_RAWCONTENT)
             compress = zstandard.ZstdCompressor(_LEVEL, dictionary).compress
             lengths.append(np.array([len(compress(_PADDING + window + _PADDING)) for window in windows], np.int64))
-        return texts, numbers, lengths[0] - lengths[1]
+        return _Gains(texts, numbers, lengths[0] - lengths[1], terms)
 
 
 @dataclass(frozen=True)
@@ -72,6 +95,7 @@ class CompressionClassifier:
     dictionaries: Dictionaries
     least_gain: int
     weights: tuple[float, ...]
+    least_passage_hits: tuple[int, ...]
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray) -> CompressionClassifier:
@@ -86,22 +110,27 @@ class CompressionClassifier:
                 dictionaries, term_numbers = examples.train(folds != fold, telling.at_least(strength))
                 gains.append(dictionaries.gains(examples.only(term_numbers, folds == fold), examples.bounds))
 
-        curves = {}
+        curves, pooled = {}, {}
         for strength, by_fold in unseen.items():
-            gains = [np.concatenate(column) for column in zip(*by_fold, strict=True)]
+            gains = pooled[strength] = _Gains(*map(np.concatenate, zip(*by_fold, strict=True)))
             for gain in _LEAST_GAINS:
-                curves[strength, gain] = _fit_logistic(_evidence(*gains, examples.bounds, gain), examples.labels)
+                curves[strength, gain] = _fit_logistic(_evidence(gains, examples.bounds, gain), examples.labels)
         strength, gain = min(curves, key=lambda thresholds: curves[thresholds][0])
         dictionaries, _ = examples.train(folds >= 0, examples.telling_terms(folds >= 0).at_least(strength))
-        return cls(dictionaries, gain, tuple(curves[strength, gain][1]))
+        passage_hits = tuple(_passage_threshold(pooled[strength], examples, gain, span) for span in _PASSAGE_SPANS)
+        return cls(dictionaries, gain, tuple(curves[strength, gain][1]), passage_hits)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """For each whole text, the probability of the positive class."""
+        """For each whole text, the probability of the positive class; 0.5 or more if one passage has enough hits."""
         words = split_words(texts, LETTERS)
         terms = pa.array(self.dictionaries.terms, pa.binary())
         places = [pc.index_in(each, terms).fill_null(_MAX_TERMS) for each in _terms_of(words.vocabulary)]
         gains = self.dictionaries.gains(np.min(places, axis=0)[words.indices], words.bounds)
-        return _logistic(_evidence(*gains, words.bounds, self.least_gain) @ self.weights)
+        scores = _logistic(_evidence(gains, words.bounds, self.least_gain) @ self.weights)
+        for span, least in zip(_PASSAGE_SPANS, self.least_passage_hits, strict=True):
+            hits = _worst_passages(*gains.hits(self.least_gain), _window_counts(words.bounds), span)
+            scores = np.maximum(scores, np.where(hits >= least, hits / (hits + least), 0))
+        return scores
 
 
 class _Telling(NamedTuple):
@@ -229,8 +258,8 @@ def _train_dictionary(windows: list[bytes]) -> bytes:
 
 def _spell_windows(
     terms: tuple[bytes, ...], term_numbers: np.ndarray, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """The windows with a telling term: their texts, their numbers there, and the bytes to compress."""
+) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
+    """The windows with a telling term: their texts, their numbers there, the bytes to compress, their term counts."""
     positions = np.flatnonzero(term_numbers < _MAX_TERMS)
     texts = np.searchsorted(bounds, positions, "right") - 1
     numbers = (positions - bounds[texts]) // WINDOW_WORDS
@@ -238,18 +267,54 @@ def _spell_windows(
     spellings = [term + xxh3_64_digest(term) for term in terms]
     spelled = [spellings[number] for number in term_numbers[positions].tolist()]
     windows = [b"".join(spelled[start:end]) for start, end in pairwise([*firsts.tolist(), len(spelled)])]
-    return texts[firsts], numbers[firsts], windows
+    return texts[firsts], numbers[firsts], windows, np.diff(firsts, append=len(spelled))
 
 
-def _evidence(
-    texts: np.ndarray, numbers: np.ndarray, gains: np.ndarray, bounds: np.ndarray, least_gain: int
-) -> np.ndarray:
-    """Per text: a constant, whether its worst passage has several hits, and their density there and overall."""
-    windows = -(-np.diff(bounds) // WINDOW_WORDS)
-    texts, numbers = texts[gains >= least_gain], numbers[gains >= least_gain]
-    places = np.sort(bounds_of(windows + PASSAGE_WINDOWS)[texts] + numbers)
+def _window_counts(bounds: np.ndarray) -> np.ndarray:
+    return -(-np.diff(bounds) // WINDOW_WORDS)
+
+
+def _passage_hits(places: np.ndarray, span: int) -> np.ndarray:
+    """For hits at rising window ``places``, how many lie in the ``span`` windows that begin at each of them."""
+    return np.searchsorted(places, places + span) - np.arange(len(places))
+
+
+def _worst_passages(texts: np.ndarray, numbers: np.ndarray, windows: np.ndarray, span: int) -> np.ndarray:
+    """Per text, the most hits that ``span`` windows in a row have."""
+    places = np.sort(bounds_of(windows + span)[texts] + numbers)
     hits = np.zeros(len(windows), np.int64)
-    np.maximum.at(hits, np.sort(texts), np.searchsorted(places, places + PASSAGE_WINDOWS) - np.arange(len(places)))
+    np.maximum.at(hits, np.sort(texts), _passage_hits(places, span))
+    return hits
+
+
+def _passage_threshold(gains: _Gains, examples: _Examples, least_gain: int, span: int) -> int:
+    """The fewest hits in a passage that are rare in long negative texts: the negative examples laid end to end.
+
+    Those show how hits cluster, but few examples make too few long texts to show what is rare. So the number
+    also has to be rare if hits fall independently, at the rate that the examples have.
+    """
+    texts, numbers = gains.hits(least_gain)
+    starts = bounds_of(_window_counts(examples.bounds) * ~examples.labels)
+    places = np.sort((starts[texts] + numbers)[~examples.labels[texts]])
+    worst = np.zeros(starts[-1] // _LONG_TEXT_WINDOWS + 1, np.int64)
+    np.maximum.at(worst, places // _LONG_TEXT_WINDOWS, _passage_hits(places, span))
+    # Rounded up, so that one mislabelled example never sets the threshold.
+    tolerated = math.ceil(_FALSE_ALARM_SHARE * len(worst))
+
+    rate, others = (len(places) + 1) / (int(starts[-1]) * WINDOW_WORDS + 2), span * WINDOW_WORDS - 1
+    followed_by = [math.comb(others, n) * rate**n * (1 - rate) ** (others - n) for n in range(others + 1)]
+    for hits in range(1, len(followed_by) + 1):
+        by_chance = _LONG_TEXT_WINDOWS * WINDOW_WORDS * rate * sum(followed_by[hits - 1 :])
+        if by_chance <= _FALSE_ALARM_SHARE and np.count_nonzero(worst >= hits) <= tolerated:
+            return hits
+    return len(followed_by) + 1
+
+
+def _evidence(gains: _Gains, bounds: np.ndarray, least_gain: int) -> np.ndarray:
+    """Per text: a constant, whether its worst passage has several hits, and their density there and overall."""
+    windows = _window_counts(bounds)
+    texts, numbers = gains.hits(least_gain, per_window=1)
+    hits = _worst_passages(texts, numbers, windows, PASSAGE_WINDOWS)
     in_passage = hits / (np.minimum(windows, PASSAGE_WINDOWS) + _PRIOR_WINDOWS)
     overall = np.bincount(texts, minlength=len(windows)) / (windows + _PRIOR_WINDOWS)
     return np.column_stack([np.ones(len(windows)), hits > 1, 4 * np.sqrt(in_passage), 4 * np.sqrt(overall)])

@@ -1,5 +1,6 @@
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 
 from aerolag.llm.compression import CompressionClassifier
 from aerolag.llm.corpus import read_table
-from aerolag.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, toxicity_scores, training_labels
+from aerolag.llm.toxicity import drop_toxic, fit_toxicity, is_held_out, score_toxicity, toxicity_scores, training_labels
 from tests.llm.support import documents, odd_rows, prose, table, tuples, words
 from tests.support.compare import area_under_roc, rows_of
 
@@ -29,6 +30,17 @@ def model(spark):
     return fit_toxicity(documents(spark, rows), table(spark, LABELS, labels))
 
 
+@pytest.fixture(scope="module")
+def labelled(spark, medium_dir):
+    """A model fitted on enough given labels to lean on the average, and the held-out toxic and clean texts."""
+    data_dir = str(Path(medium_dir).with_name("sf0.1"))
+    docs = read_table(spark, data_dir, "documents")
+    held_out = docs.join(read_table(spark, data_dir, "labels"), "doc_id").where(is_held_out())
+    rows = held_out.orderBy("doc_id").collect()
+    toxic, clean = ([row.text for row in rows if row.toxic == label] for label in (1, 0))
+    return fit_toxicity(docs, training_labels(spark, data_dir)), toxic, clean
+
+
 def test_toxic_documents_go_and_clean_or_odd_ones_stay(spark, model):
     chance = random.Random(16)
     clean = [*[(number, text_of(chance, False)) for number in range(50)], *odd_rows()]
@@ -48,6 +60,28 @@ def test_a_toxic_passage_at_the_end_of_a_long_text_is_found(model):
     assert model.score(pa.array([text]))[0] >= 0.5
 
 
+@pytest.mark.parametrize("length", [5_000, 20_000])
+def test_held_out_toxic_texts_are_found_inside_long_clean_ones(spark, labelled, length):
+    fitted, toxic, clean = labelled
+    chance, filler = random.Random(25), " ".join(clean).split()
+    around = [filler[start : start + length] for start in range(0, len(filler) - length, length)]
+    mixed = []
+    for text in toxic:
+        chosen, place = chance.choice(around), chance.randrange(length + 1)
+        mixed.append(" ".join([*chosen[:place], text, *chosen[place:]]))
+    docs = documents(spark, list(enumerate([*mixed, *map(" ".join, around)])))
+    rejected = {row.doc_id for row in score_toxicity(docs, fitted).collect() if row.predicted}
+    assert sum(number < len(mixed) for number in rejected) >= 0.8 * len(mixed)
+    assert sum(number >= len(mixed) for number in rejected) <= 0.1 * len(around)
+    assert {row.doc_id for row in drop_toxic(docs, fitted).collect()} == set(range(len(mixed + around))) - rejected
+
+
+def test_no_amount_of_clean_text_hides_a_toxic_passage(labelled):
+    fitted, toxic, _ = labelled
+    passage = toxic[fitted.score(pa.array(toxic)).argmax()]
+    assert fitted.score(pa.array([f"{'plain ' * 500_000}{passage}{' plain' * 500_000}"]))[0] >= 0.5
+
+
 def test_copies_of_one_toxic_example_do_not_taint_its_other_words():
     chance = random.Random(18)
     harmless = " ".join(f"topic{letter}" for letter in "abcdefghijklmnopqrstuvwxyz")
