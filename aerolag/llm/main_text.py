@@ -46,7 +46,8 @@ class Boilerplate:
     On a page whose article cannot be told from the rest, it has to be on ``common_share`` of the host's
     pages, and on two. Inside an article, repeats are more likely quotes and copies: there it has to be on
     ``template_share`` of the pages, and on ``template_pages`` if markup names the article. A page that
-    would be left without a unique run is a copy of another, and keeps its text.
+    would be left without a unique run is a copy of another, and keeps its text. Only pages with visible
+    text count towards the shares.
     """
 
     min_words: int = 8
@@ -98,11 +99,17 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate(), shard
         return pa.table({"host": pa.repeat(key[0], len(runs)), "run": runs})
 
     def count(key: tuple, rows: pa.Table, nominees: pa.Table) -> pa.Table:
-        counts = _Shard(rows, rule).pages_with(nominees["run"]) if len(nominees) else np.zeros(0, np.int64)
-        return nominees.select(["host", "run"]).append_column("pages", pa.array(counts)).filter(counts > 0)
+        """The shard's pages with each nominee and, under a null run, those with any visible text."""
+        shard = _Shard(rows, rule)
+        counts = shard.pages_with(nominees["run"]) if len(nominees) else np.zeros(0, np.int64)
+        counts = np.append(counts, shard.text_pages)
+        runs = pa.chunked_array([*nominees["run"].chunks, pa.nulls(1, pa.int64())])
+        return pa.table({"host": pa.repeat(key[0], len(runs)), "run": runs, "pages": counts}).filter(counts > 0)
 
     def extract(rows: pa.Table, repeats: pa.Table) -> pa.Table:
-        texts, repeated = _Shard(rows, rule).main_texts(repeats["run"], repeats["pages"].to_numpy())
+        text_pages = pc.sum(repeats["pages"].filter(repeats["run"].is_null()), min_count=0).as_py()
+        repeats = repeats.filter(repeats["run"].is_valid())
+        texts, repeated = _Shard(rows, rule).main_texts(repeats["run"], repeats["pages"].to_numpy(), text_pages)
         result = rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
         return result.append_column("n_repeated_words", pa.array(repeated, pa.int64()))
 
@@ -133,17 +140,21 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, rule: Boilerplate) -> None:
         self._rows, self._rule = rows, rule
-        self._host_pages = pc.max(rows["host_pages"]).as_py() or 1
         self._texts = list(map(zstandard.ZstdDecompressor().decompress, as_list(rows["blocks"])))
         words = split_words(pa.array(self._texts, pa.large_binary()))
         self._words, self._bounds = words.hashes(), words.bounds
         runs, self._run_starts = ngram_hashes(self._words, self._bounds, rule.min_words)
         self._runs = runs.view(np.int64)
+        self.text_pages = pc.count_distinct(rows["page"].filter(np.diff(self._bounds) > 0)).as_py()
 
     def nominees(self) -> np.ndarray:
         """The runs that are as common here as boilerplate has to be on the whole host."""
-        own_pages = pc.count_distinct(self._rows["page"]).as_py()
-        least_pages = -(-self._rule.common(self._host_pages) * own_pages // self._host_pages)
+        if not self.text_pages:
+            return self._runs
+        # How many pages of the other shards have text is not known yet, so this is the lowest share it can take.
+        blank_pages = pc.count_distinct(self._rows["page"]).as_py() - self.text_pages
+        share = max(self._rule.common_share, 2 / (pc.max(self._rows["host_pages"]).as_py() - blank_pages))
+        least_pages = max(1, math.ceil(round(share * self.text_pages, 9)))
         starts = repeated_windows(self._words, self._bounds, self._rule.min_words, least_pages)
         return self._runs[np.searchsorted(self._run_starts, starts)]
 
@@ -154,15 +165,15 @@ class _Shard:
         sightings = np.unique(pages[np.searchsorted(self._bounds, starts, "right") - 1] * len(runs) + numbers)
         return np.bincount(sightings % len(runs), minlength=len(runs))
 
-    def main_texts(self, runs: pa.ChunkedArray, pages: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """Each row's main text and its number of common words, given on how many ``pages`` the ``runs`` are."""
+    def main_texts(self, runs: pa.ChunkedArray, pages: np.ndarray, text_pages: int) -> tuple[list[str], np.ndarray]:
+        """Each row's main text and number of common words; ``runs`` are on ``pages`` of the host's ``text_pages``."""
         starts, numbers = self._find(runs)
         support = np.zeros(len(self._words), np.int64)
         for shift in range(self._rule.min_words):
             support[starts + shift] = np.maximum(support[starts + shift], pages[numbers])
         own = zip(self._outlines(), pairwise(self._bounds.tolist()), strict=True)
-        texts = [self._main_text(outline, support[start:end]) for outline, (start, end) in own]
-        return texts, np.diff(bounds_of(support >= self._rule.common(self._host_pages))[self._bounds])
+        texts = [self._main_text(outline, support[start:end], text_pages) for outline, (start, end) in own]
+        return texts, np.diff(bounds_of(support >= self._rule.common(text_pages))[self._bounds])
 
     def _find(self, runs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         numbers = pc.index_in(self._runs, runs.combine_chunks()).fill_null(-1).to_numpy()
@@ -174,14 +185,14 @@ class _Shard:
             spans = np.frombuffer(containers, np.int32).reshape(-1, 2).tolist()
             yield Outline(text.decode().split("\n"), list(zones), np.frombuffer(titles, np.int32).tolist(), spans)
 
-    def _main_text(self, page: Outline, support: np.ndarray) -> str:
+    def _main_text(self, page: Outline, support: np.ndarray, text_pages: int) -> str:
         """Join the unique runs of the article; ``support`` is on how many pages each word's runs are at most."""
         zone = max(page.zones, default=Zone.FURNITURE)
         if zone == Zone.FURNITURE:
             return ""
         rule, bounds = self._rule, bounds_of([block.count(" ") + 1 for block in page.blocks])
         chosen = [place for place, own in enumerate(page.zones) if own == zone]
-        levels = [rule.common(self._host_pages), rule.template(self._host_pages)]
+        levels = [rule.common(text_pages), rule.template(text_pages)]
         if zone != Zone.UNMARKED:
             levels = [max(*levels, rule.template_pages)]
         else:

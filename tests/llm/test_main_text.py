@@ -87,6 +87,23 @@ def test_repetition_finds_boilerplate_that_markup_does_not_name(spark, shard_pag
     assert tuples(result.drop("n_repeated_words")) == Counter((n, url, text, len(text)) for n, url, _, text in cases)
 
 
+@pytest.mark.parametrize("shard_pages", [16, 1024])
+def test_pages_without_visible_text_do_not_count_towards_the_shares(spark, shard_pages):
+    chance = random.Random(26)
+    quote, blanks = prose(chance, 12), [None, "", "<p> </p>", "<script>var unseen = 1</script>"]
+    cases = [("blank.test", page, "") for page in blanks]
+    for host, times in (("few.test", 1), ("many.test", 150)):
+        cases += [(host, page, "") for page in blanks * times]
+        for number in range(10):
+            own = [prose(chance, 40), *([quote] if number < 7 else [])]
+            article = "".join(f"<p>{block}" for block in (*own, *([NOTICE] if number >= 2 else [])))
+            cases.append((host, f"<article>{article}", "\n".join(own)))
+
+    pages = table(spark, SCHEMA, [(n, f"https://{host}/{n}", page) for n, (host, page, _) in enumerate(cases)])
+    result = extract_main_text(pages, shard_pages=shard_pages)
+    assert dict(result.select("page_id", "text").collect()) == {n: text for n, (_, _, text) in enumerate(cases)}
+
+
 def test_the_job_returns_each_article_whole(spark, medium_dir):
     expected = {}
     for page in read_table(spark, medium_dir, "pages").collect():
