@@ -36,7 +36,7 @@ def grant_in_order(
         granted.append(winners := materialize(_grant_serially(due, first, second, order)))
         still_open = pending.join(winners, first, "left_anti").join(winners, second, "left_anti")
         pending, remaining = materialize_and_count(still_open)
-    granted.append(_grant_serially(pending.withColumn("_group", F.lit(0)), first, second, order))
+    granted.append(_grant_serially(_with_groups(pending, first, second), first, second, order))
     return reduce(DataFrame.unionByName, granted).select(*claims.columns)
 
 

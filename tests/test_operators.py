@@ -160,6 +160,17 @@ def test_claims_are_granted_as_if_one_by_one(spark, serial_claims):
     assert sorted(row["n"] for row in rows_of(grant_in_order(claims, "a", "b", ["n"], serial_claims))) == expected
 
 
+def test_few_claims_are_also_settled_by_connected_groups(spark, monkeypatch):
+    passes, walk = [], claims_module._grant_serially
+    monkeypatch.setattr(claims_module, "_grant_serially", lambda due, *rest: passes.append(due) or walk(due, *rest))
+    pairs = ["ap", "aq", "bq", "cr", "dr", "es", "ft"]
+    claims = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "n int, a string, b string")
+    assert sorted(row["n"] for row in rows_of(grant_in_order(claims, "a", "b", ["n"]))) == [0, 2, 3, 5, 6]
+    rows = passes[0].collect()
+    groups = {frozenset(other["n"] for other in rows if other["_group"] == row["_group"]) for row in rows}
+    assert sorted(map(sorted, groups)) == [[0, 1, 2], [3, 4], [5], [6]]
+
+
 def test_many_long_chains_of_claims_are_walked_in_one_pass(spark, monkeypatch):
     walks, walk = [], claims_module._grant_serially
     monkeypatch.setattr(claims_module, "_grant_serially", lambda *arguments: walks.append(1) or walk(*arguments))
