@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.times import epoch_millis, instant
+from aerolag.plans.flights.cleaning import clean_flights
 from aerolag.plans.ingest.answers import DAILY_FEED, read_feed
 from aerolag.plans.ingest.cycle import StagedBatches
 from aerolag.plans.ingest.fetch_plans import DEFAULT_NOW
-from aerolag.plans.scoring.cascade import publish_outcomes
-from aerolag.plans.scoring.live import LiveBatch
+from aerolag.plans.scoring.cascade import Cascade, publish_outcomes
+from aerolag.plans.scoring.live import LIVE_TOPICS, LiveBatch
 from aerolag.plans.scoring.runs import MODEL_OUTCOMES_SCHEMA, model_outcomes, run_counts, trained_cascade
 from aerolag.session import in_parallel
 from aerolag.sources.inputs import FLIGHT_KEY
 from aerolag.sources.markers import SAFETY_BUFFER_MILLIS, Marker, write_marker
+from aerolag.sources.scratch import materialize_and_count
 from aerolag.sources.tables import Output
 from aerolag.sources.topics import TopicLog
 
@@ -49,10 +51,10 @@ def airport_batch_scoring_cycle(
         lambda: StagedBatches(data_dir, read_feed(spark, data_dir, DAILY_FEED), topics),
     )
 
-    def score(batch_no: int, marker: Marker) -> None:
-        batch = LiveBatch(topics.read().where(marker.covers()))
+    def score(batch_no: int, marker: Marker, ingested: str) -> None:
+        batch = LiveBatch(topics.read_where(marker.covers() & F.col("topic").isin(*LIVE_TOPICS), ingested))
         if not batch.is_empty:
-            scored = model_outcomes(cascade, batch.flights_with_weather()).withColumn("batch_no", F.lit(batch_no))
+            scored = _batch_outcomes(cascade, batch).withColumn("batch_no", F.lit(batch_no))
             saved = outcomes.add(scored, marker.tag)
             publish_outcomes(saved, output, F.timestamp_millis(F.lit(marker.millis)), marker.tag)
 
@@ -66,7 +68,7 @@ def airport_batch_scoring_cycle(
         write_marker(spark, marker_file, str(epoch_millis(start)))
         marker = Marker(spark, marker_file)
         if topics.table.has(ingested):
-            score(batch_no, marker)
+            score(batch_no, marker, ingested)
         marker.clear()
 
     counts = outcomes.read().groupBy("batch_no").agg(*run_counts())
@@ -75,3 +77,11 @@ def airport_batch_scoring_cycle(
     found = ["unique_key", "origin_observed_at", "dest_observed_at", "delay_score", "severe_score"]
     scored = outcomes.read().where(F.isnull("error_reason"))
     return scored.select("batch_no", *FLIGHT_KEY, *found, "stage", "prediction")
+
+
+def _batch_outcomes(cascade: Cascade, batch: LiveBatch) -> DataFrame:
+    """The flights are decoded first: where cleaning leaves none, there is nothing to derive weather for."""
+    flights, any_flights = materialize_and_count(clean_flights(batch.latest_flights()))
+    if not any_flights:
+        return flights.sparkSession.createDataFrame([], MODEL_OUTCOMES_SCHEMA).limit(0)
+    return model_outcomes(cascade, batch.with_weather(flights))

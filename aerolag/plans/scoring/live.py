@@ -30,6 +30,9 @@ from aerolag.sources.tables import Output, days_near, distinct_days
 # Delay, status and actual times are never read, so they cannot leak into a score.
 SCHEDULE_RECORD = FLIGHT_RECORD.on(LIVE_FLIGHTS_TOPIC).only([*FLIGHT_KEY, "airline_name", "airline_iata", "sched_arr"])
 
+# The topics that a scoring run reads.
+LIVE_TOPICS = (*SCHEDULE_RECORD.topics, *WEATHER_RECORD.topics)
+
 _FLIGHTS_SCHEMA = """
     message_id bigint, record_pos int, flight_number string, sched_dep timestamp, origin string, dest string,
     airline_name string, airline_iata string, sched_arr timestamp"""
@@ -56,10 +59,13 @@ class LiveBatch:
         """The last record of each flight, not yet cleaned."""
         return last_per_key(self._flights.drop("topic", "published_at"), FLIGHT_KEY, ARRIVAL)
 
+    def with_weather(self, flights: DataFrame, features: Sequence[str] = WEATHER_FEATURES) -> DataFrame:
+        """Add the ``features`` of this batch's weather to both ends of cleaned flights."""
+        return attach_weather(flights, domestic_weather(latest_readings(self.weather, ARRIVAL), features).measured())
+
     def flights_with_weather(self, features: Sequence[str] = WEATHER_FEATURES) -> DataFrame:
         """The cleaned flights with ``features`` at both ends; none if either topic has no records."""
-        weather = domestic_weather(latest_readings(self.weather, ARRIVAL), features).measured()
-        merged = attach_weather(clean_flights(self.latest_flights()), weather)
+        merged = self.with_weather(clean_flights(self.latest_flights()), features)
         return merged.limit(0) if self.is_empty else merged
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolag.session import in_parallel
 from aerolag.sources.inputs import SCHEMAS
 from aerolag.sources.tables import Output, Table
 
@@ -60,6 +61,16 @@ class TopicLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def read_where(self, wanted: Column, tag: str) -> DataFrame:
+        """The log's ``wanted`` messages, read from the files published under ``tag`` if those hold them all.
+
+        A scan of the whole log leaves the few files of one commit to a task or two, and unpacks the payloads
+        that compaction has stored beside them. Counting reads only the columns that ``wanted`` names.
+        """
+        in_commit, in_log = self.table.written(tag).where(wanted), self.read().where(wanted)
+        found, total = in_parallel(self.table.spark, in_commit.count, in_log.count)
+        return in_commit if found == total else in_log
+
     def stream(self) -> DataFrame:
         """The messages as a stream that picks up each new commit."""
         return self.table.stream()
