@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,9 @@ DAILY_FEED = "daily"
 HISTORY_FEED = "history"
 FEED_TOPICS = {DAILY_FEED: LIVE_FLIGHTS_TOPIC, HISTORY_FEED: HISTORICAL_FLIGHTS_TOPIC}
 
+# About how many records one task packs into messages. It holds their JSON, some 50 MB, several times over.
+RECORDS_PER_TASK = 150_000
+
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The flight provider's landed answers of one feed."""
@@ -95,13 +99,16 @@ def flight_messages(
 ) -> DataFrame:
     """The messages, in order, for the flight answers that are not on their feed's topic yet."""
     topic = first_that_applies({name: F.col("feed") == feed for feed, name in FEED_TOPICS.items()})
-    records = flight_records(_unsent(responses.where(topic.isNotNull()), topics, FLIGHT_RECORD), airports)
+    unsent = _unsent(responses.where(topic.isNotNull()), topics, FLIGHT_RECORD)
+    records = _in_ranges(flight_records(unsent, airports), unsent.select(F.array_size("flight_list.flight_status")))
     return _as_messages(records, topic, FLIGHT_RECORD, ["record_pos"], max_bytes)
 
 
 def weather_messages(responses: DataFrame, topics: TopicLog, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
     """The messages, in order, for the weather answers that are not on their topic yet."""
-    records = weather_records(_unsent(responses, topics, WEATHER_RECORD))
+    unsent = _unsent(responses, topics, WEATHER_RECORD)
+    days = unsent.select(F.explode("day_list.hour_list").alias("hours"))
+    records = _in_ranges(weather_records(unsent), days.select(F.array_size("hours")))
     return _as_messages(records, F.lit(WEATHER_TOPIC), WEATHER_RECORD, ["day_pos", "hour_pos"], max_bytes)
 
 
@@ -141,9 +148,18 @@ def _ingest_flights(spark: SparkSession, data_dir: str, output: Output, feed: st
 
 def _unsent(responses: DataFrame, topics: TopicLog, record: RecordFormat) -> DataFrame:
     sent = topics.read().where(F.col("topic").isin(*record.topics))
-    unsent = responses.join(sent, F.col("response_id") == F.col("source_id"), "left_anti")
-    # With the answers in ranges, neither packing nor sorting has to shuffle the much larger JSON.
-    return unsent.repartitionByRange("response_id")
+    return responses.join(sent, F.col("response_id") == F.col("source_id"), "left_anti")
+
+
+def _in_ranges(records: DataFrame, list_lengths: DataFrame) -> DataFrame:
+    """Deal whole answers out in ranges, so that neither packing nor sorting has to shuffle the much larger JSON.
+
+    The ranges are even in records, however long some answers are. Their number follows from the lengths of
+    the answers' lists, since the compressed bytes that Spark would go by say little about the JSON.
+    """
+    total = list_lengths.toDF("length").agg(F.sum("length")).first()[0] or 0
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records.repartitionByRange(max(math.ceil(total / RECORDS_PER_TASK), cores, 2), "response_id")
 
 
 def _as_messages(
