@@ -144,6 +144,10 @@ class Table:
         schema = self._seed.schema.jsonValue()
         self._reveal(copy, Commit(0, schema=schema, key=self.key, settled=self._folders(copy, 0), last_id=last_id))
 
+    def last_seed_id(self) -> int:
+        """The highest ``row_id`` of the seed, as noted when it was copied. Rows with a higher one were added since."""
+        return self._commit(0).last_id if self.exists() else self._last_id(self._seed)
+
     def compact(self) -> None:
         """Fold piled-up changes, so that reads stay cheap in a long-running job. Unchanged days stay as they are."""
         state = self._state()

@@ -21,7 +21,7 @@ from aerolag.sources.messages import (
     source_text,
     unpack,
 )
-from aerolag.sources.scratch import cached
+from aerolag.sources.scratch import cached, materialize_by
 from aerolag.sources.tables import Output, Table
 from aerolag.streaming.runner import CATCH_UP, Pace, consume_topics
 
@@ -54,11 +54,11 @@ class Upsert:
         with cached(judged.drop("as_sent")) as judged:
             accepted = judged.where(F.isnull("reason"))
             rejected = judged.where(F.isnotnull("reason")).select(*ARRIVAL, "topic", "reason", "source_text")
-            changes, *_ = in_parallel(
+            # One reader fills the cache first. Readers that start together decode the same messages side by side.
+            in_parallel(self.table.spark, lambda: self.quarantine.add(rejected, tag), self.table.copy_seed)
+            changes, _ = in_parallel(
                 self.table.spark,
                 lambda: as_changes(accepted, self.table, tag),
-                self.table.copy_seed,
-                lambda: self.quarantine.add(rejected, tag),
                 lambda: self.counts and self.counts.add(judged.selectExpr(*_BATCH_COUNTS), tag),
             )
         return self.table.add(changes, tag)
@@ -133,11 +133,12 @@ def storage_sync(
     }
 
     def save(messages: DataFrame, tag: str) -> None:
-        in_parallel(spark, *[partial(upsert.apply, messages, tag) for upsert in upserts.values()])
+        # Otherwise every upsert would scan the whole batch and look for its copies again.
+        by_topic = materialize_by(messages, "topic")
+        in_parallel(spark, *[partial(upsert.apply, by_topic, tag) for upsert in upserts.values()])
 
     def account(name: str, upsert: Upsert) -> DataFrame:
-        row_id = upsert.table.row_id
-        was_stored = F.col(row_id) <= read_input(spark, data_dir, name).agg(F.max(row_id)).first()[0]
+        was_stored = F.col(upsert.table.row_id) <= upsert.table.last_seed_id()
         stored = upsert.table.read().agg(
             (F.count("*") - F.count_if(was_stored)).alias("inserted_rows"),
             F.count_if(was_stored & F.isnotnull("last_message_id")).alias("updated_rows"),
