@@ -16,13 +16,13 @@ from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerolag.operators.joins import sized
 from aerolag.operators.keyed import last_per_key
-from aerolag.session import in_parallel
+from aerolag.session import in_parallel, in_session
 from aerolag.sources.files import SharedPath, join
 from aerolag.sources.inputs import DAYS, KEYS, read_input
 from aerolag.sources.scratch import shared_root
@@ -136,11 +136,18 @@ class Table:
         """Make ``rows`` the whole content. Returns them as stored."""
         return self._write(rows, tag, afresh=True)
 
-    def copy_seed(self) -> None:
-        """Store the seed, unless that is done. The first write would, but this can run while its rows are made."""
+    def copy_seed(self, session: SparkSession | None = None) -> None:
+        """Store the seed, unless that is done. The first write would, but this can run while its rows are made.
+
+        A micro-batch passes its own ``session``, in which one pass both copies the seed and finds its highest id.
+        """
         if self._seed is None or self.exists():
             return
-        copy, last_id = in_parallel(self.spark, lambda: self._stage(self._seed), lambda: self._last_id(self._seed))
+        if ids := self._id_observation(session or self.spark):
+            copy = self._stage(in_session(session, self._seed), ids=ids)
+            last_id = ids.get["last_id"]
+        else:
+            copy, last_id = in_parallel(self.spark, lambda: self._stage(self._seed), lambda: self._last_id(self._seed))
         schema = self._seed.schema.jsonValue()
         self._reveal(copy, Commit(0, schema=schema, key=self.key, settled=self._folders(copy, 0), last_id=last_id))
 
@@ -171,9 +178,12 @@ class Table:
         if self.row_id:
             new_id = F.monotonically_increasing_id() + (state.last_id + 1)
             rows = rows.withColumn(self.row_id, F.coalesce(self.row_id, new_id))
-        staged = self._stage(rows)
+        ids = self._id_observation(rows.sparkSession)
+        staged = self._stage(rows, ids=ids)
         written = self._folders(staged, state.version + 1)
-        if self.row_id and written:
+        if ids and written:
+            state = replace(state, last_id=max(state.last_id, ids.get["last_id"]))
+        elif self.row_id and written:
             stored = self.spark.read.schema(f"{self.row_id} bigint").parquet(join(staged, "rows"))
             state = replace(state, last_id=max(state.last_id, self._last_id(stored)))
         if afresh or not (state.settled or state.changes):
@@ -183,10 +193,20 @@ class Table:
         commit = replace(state, version=state.version + 1, tag=tag, key=self.key or state.key, written=written)
         return self._scan(self._reveal(staged, commit), written)
 
-    def _stage(self, rows: DataFrame, name: str = "rows") -> str:
+    def _id_observation(self, session: SparkSession) -> Observation | None:
+        """Lets a write in a micro-batch's own session note its highest id in passing, which saves a scan.
+
+        The job's session never observes: that would make it unserializable, and Spark ML's forests fail in it.
+        """
+        return Observation() if self.row_id and session is not self.spark else None
+
+    def _stage(self, rows: DataFrame, name: str = "rows", ids: Observation | None = None) -> str:
         staged = join(self.folder, f"_staged-{uuid.uuid4().hex}")
         if self.day:
             rows = rows.withColumn(_DAY, self._day_text()).hint("rebalance", F.col(_DAY))
+        if ids:
+            # After the shuffle, since Spark drops the observations of a stage that turns out empty.
+            rows = rows.observe(ids, F.zeroifnull(F.max(self.row_id)).alias("last_id"))
         rows.write.parquet(join(staged, name), partitionBy=_DAY if self.day else None)
         return staged
 

@@ -55,7 +55,11 @@ class Upsert:
             accepted = judged.where(F.isnull("reason"))
             rejected = judged.where(F.isnotnull("reason")).select(*ARRIVAL, "topic", "reason", "source_text")
             # One reader fills the cache first. Readers that start together decode the same messages side by side.
-            in_parallel(self.table.spark, lambda: self.quarantine.add(rejected, tag), self.table.copy_seed)
+            in_parallel(
+                self.table.spark,
+                lambda: self.quarantine.add(rejected, tag),
+                lambda: self.table.copy_seed(messages.sparkSession),
+            )
             changes, _ = in_parallel(
                 self.table.spark,
                 lambda: as_changes(accepted, self.table, tag),

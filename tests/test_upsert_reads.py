@@ -3,12 +3,14 @@
 import json
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from aerolag import jobs
-from aerolag.sources.tables import Output
+from aerolag.sources.tables import Output, Table
 from aerolag.streaming import upserts
 from aerolag.streaming.runner import Pace
-from tests.support.data import airport, at, flight, message, write_tables
+from tests.support.data import airport, at, flight, message, write_rows, write_tables
 
 AIRPORTS = [airport(1, "LOS"), airport(2, "ABV")]
 DEPARTURE = at("2025-11-03T10:00")
@@ -75,3 +77,24 @@ def test_a_restarted_service_does_not_read_the_tables_that_it_has_copied(spark,
     # Damage made up for the test: any further read of the input fails.
     (tmp_path / "data" / "flights.parquet").write_text("not Parquet")
     assert jobs.storage_sync(spark, odd_dir, out_dir).collect() == first
+
+
+@pytest.mark.parametrize("stored_ids", [[], [-5], [3, 70]])
+def test_a_stream_numbers_new_rows_without_scanning_for_ids(spark, tmp_path, out_dir, monkeypatch, stored_ids):
+    monkeypatch.delattr(Table, "_last_id")
+    write_rows(tmp_path / "airports.parquet", "airports", AIRPORTS)
+    write_rows(tmp_path / "flights.parquet", "flights", [flight(number, DEPARTURE) for number in stored_ids])
+    for sent in (flight_message(1, 1), flight_message(2, 9, flightID=None), flight_message(3, 2)):
+        write_rows(tmp_path / "topic_messages.parquet" / f"{sent['message_id']}.parquet", "topic_messages", [sent])
+    jobs.flight_stream_upsert(spark, str(tmp_path), out_dir, pace=Pace(files_per_batch=1))
+    rows = Output(spark, out_dir).table("flights").read().collect()
+    new_ids = {row.flight_id for row in rows if row.last_message_id}
+    assert sorted(row.flight_id for row in rows) == [*stored_ids, *sorted(new_ids)]
+    assert len(new_ids) == 2
+
+
+def test_a_forest_still_scores_in_a_session_that_ran_an_upsert(spark, odd_dir):
+    jobs.flight_stream_upsert(spark, odd_dir)
+    numbers = spark.range(8).selectExpr("id", "id % 2 AS label")
+    examples = VectorAssembler(inputCols=["id"], outputCol="features").transform(numbers)
+    assert len(RandomForestClassifier(numTrees=1).fit(examples).transform(examples).collect()) == 8
