incremental_smoothing_refresh: look up the replaced flights once

Symptom: Each batch searched the stored flights twice for the same keys: for their ids, and again for the delays to withdraw from the totals.
Evidence: On the large input the second search read 1,681,884 stored rows and scanned the changes three times, for their days, their size and a broadcast of their keys.
Fix: The first search also takes the replaced airline name and delay. They are saved with each change in the job's own flight table, so a replay withdraws the same values.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1436 -> 1145 s, shuffle 2.86 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.40 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4767 -> 3497 s, shuffle 17.24 -> 17.30 GB, spill 0.00 -> 0.00 GB, read 23.86 -> 20.27 GB, longest task 51 -> 38 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1485 -> 1021 s, shuffle 2.85 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.39 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +31,20 @@ def screen_predictions(records: DataFrame) -> DataFrame:
     return _screen(records, PREDICTION_RECORD, {})
 
 
-def as_changes(records: DataFrame, table: Table, tag: str) -> DataFrame:
+def as_changes(records: DataFrame, table: Table, tag: str, previous: Sequence[str] = ()) -> DataFrame:
     """Each key's last decoded record as a row of a working copy, unless a later message has already set it.
 
-    A row that is updated keeps its id.
+    A row that is updated keeps its id. For each column in ``previous``, ``previous_<column>`` is added: the
+    stored value that the change replaces, or null for a new row.
     """
     row_id, *columns = table.schema.names
     sent = records.withColumnRenamed("message_id", "last_message_id").select(*columns, "record_pos")
     latest = materialize(last_per_key(sent, table.key, ["last_message_id", "record_pos"]))
-    stored = table.matching(latest, tag).select(*table.key, row_id, F.col("last_message_id").alias("stored_message"))
+    replaced = {f"previous_{column}": F.col(column) for column in previous}
+    matched = table.matching(latest, tag).withColumns(replaced)
+    stored = matched.select(*table.key, row_id, F.col("last_message_id").alias("stored_message"), *replaced)
     newer = latest.join(stored, table.key, "left").where("(stored_message > last_message_id) IS NOT TRUE")
-    return newer.select(row_id, *columns)
+    return newer.select(row_id, *columns, *replaced)
 
 
 def _screen(records: DataFrame, record: RecordFormat, known_values: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.plans.features.smoothing import add_up, delay_totals, fit_smoothing
 from aerolag.plans.flights.cleaning import clean_flights
 from aerolag.sources.messages import FLIGHT_RECORD
-from aerolag.sources.tables import Output
+from aerolag.sources.tables import Output, Table
 from aerolag.streaming.runner import CATCH_UP, Pace, consume_topics
 from aerolag.streaming.upserts import flight_upsert
 
+# What the totals depend on besides a flight's key, which a change cannot alter.
+_REVISABLE = ("airline_name", "delay_min")
+
 
 def revise_totals(totals: DataFrame, replaced: DataFrame, changes: DataFrame) -> DataFrame:
     """The delay totals after an upsert: the ``changes`` are added, and the versions that they replace taken out."""
@@ -29,13 +34,13 @@ def incremental_smoothing_refresh(
     """
     output = Output(spark, out_dir)
     state = Output(spark, output.path("state", "smoothing"))
-    upsert = flight_upsert(state, data_dir)
+    upsert = replace(flight_upsert(state, data_dir), previous=_REVISABLE)
     totals = state.table("delay_totals")
     fitted = output.table("current_delay_smoothing")
 
     def refresh(messages: DataFrame, tag: str) -> None:
         changes = upsert.apply(messages, tag)
-        revised = revise_totals(totals.read(before=tag), upsert.table.matching(changes, tag), changes)
+        revised = revise_totals(totals.read(before=tag), _replaced(upsert.table, tag), changes)
         fitted.replace(fit_smoothing(totals.replace(revised, tag)), tag)
 
     fitted.replace(fit_smoothing(totals.replace(_totals(upsert.table.read()), "start")), "start")
@@ -44,5 +49,15 @@ def incremental_smoothing_refresh(
     return fitted.read()
 
 
+def _replaced(flights: Table, tag: str) -> DataFrame:
+    """The flights that the write ``tag`` changed, as they counted before it. New ones have no delay."""
+    # Opened without the flights' schema, the table also shows the previous values saved with each change.
+    changes = Table(flights.spark, flights.folder).written(tag)
+    if changes.columns == flights.schema.names:
+        # A replayed batch may have been saved without them.
+        return flights.matching(changes, tag)
+    return changes.withColumns({name: F.col(f"previous_{name}") for name in _REVISABLE})
+
+
 def _totals(flights: DataFrame) -> DataFrame:
     return delay_totals(clean_flights(flights).where(F.isnotnull("delay_min")))

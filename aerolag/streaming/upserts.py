@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -44,6 +44,8 @@ class Upsert:
     quarantine: Table
     # If given, gets one row per batch with its numbers of messages and records.
     counts: Table | None = None
+    # Columns whose replaced values are saved with each change; see ``as_changes``.
+    previous: Sequence[str] = ()
 
     def apply(self, messages: DataFrame, tag: str) -> DataFrame:
         """Upsert each key's last acceptable record, quarantine all that is unusable, and return the changes."""
@@ -62,7 +64,7 @@ class Upsert:
             )
             changes, _ = in_parallel(
                 self.table.spark,
-                lambda: as_changes(accepted, self.table, tag),
+                lambda: as_changes(accepted, self.table, tag, self.previous),
                 lambda: self.counts and self.counts.add(judged.selectExpr(*_BATCH_COUNTS), tag),
             )
         return self.table.add(changes, tag)

@@ -8,8 +8,9 @@ from pyspark.ml.feature import VectorAssembler
 
 from aerolag import jobs
 from aerolag.sources.tables import Output, Table
-from aerolag.streaming import upserts
+from aerolag.streaming import smoothing, upserts
 from aerolag.streaming.runner import Pace
+from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.data import airport, at, flight, message, write_rows, write_tables
 
 AIRPORTS = [airport(1, "LOS"), airport(2, "ABV")]
@@ -98,3 +99,35 @@ def test_a_forest_still_scores_in_a_session_that_ran_an_upsert(spark, odd_dir):
     numbers = spark.range(8).selectExpr("id", "id % 2 AS label")
     examples = VectorAssembler(inputCols=["id"], outputCol="features").transform(numbers)
     assert len(RandomForestClassifier(numTrees=1).fit(examples).transform(examples).collect()) == 8
+
+
+def test_smoothing_looks_up_the_replaced_flights_once(spark, tmp_path, monkeypatch):
+    lookups = []
+
+    def note_lookup(table, rows, before, matching=Table.matching):
+        lookups.append(before)
+        return matching(table, rows, before)
+
+    stored = [flight(number, DEPARTURE, delay_min=delay) for number, delay in enumerate([10, 20, 30, None, 50])]
+    log = [
+        flight_message(1, 0, delay=None),
+        *[flight_message(2, 1, airlineName="WREN AIR", delay=5)] * 2,
+        flight_message(3, 2, airlineName="PRIVATE OWNER", delay=30),
+        flight_message(4, 3, delay=7),
+        flight_message(5, 9, delay=90),
+        flight_message(6, 4, flightID=None, delay=1),
+    ]
+    data_dir = write_tables(tmp_path, airports=AIRPORTS, flights=stored, topic_messages=log)
+    monkeypatch.setattr(Table, "matching", note_lookup)
+    result = jobs.incremental_smoothing_refresh(spark, data_dir)
+    assert_same_rows(result, sql_rows(data_dir, "incremental_smoothing_refresh"))
+    assert lookups == ["smoothing-0"]
+
+
+@pytest.mark.parametrize("saves_previous", [True, False])
+def test_smoothing_withdraws_every_copy_of_a_revised_flight(spark, tmp_path, monkeypatch, saves_previous):
+    if not saves_previous:
+        monkeypatch.setattr(smoothing, "_REVISABLE", ())
+    stored, log = [flight(1, DEPARTURE, delay_min=10)] * 2, [flight_message(1, 1, airlineName="", delay=4)]
+    data_dir = write_tables(tmp_path, airports=AIRPORTS, flights=stored, topic_messages=log)
+    assert jobs.incremental_smoothing_refresh(spark, data_dir).collect() == [("", "LOS-ABV", 2, 4.0, 4.0, 4.0)]
