@@ -179,7 +179,7 @@ class Table:
             new_id = F.monotonically_increasing_id() + (state.last_id + 1)
             rows = rows.withColumn(self.row_id, F.coalesce(self.row_id, new_id))
         ids = self._id_observation(rows.sparkSession)
-        staged = self._stage(rows, ids=ids)
+        staged = self._stage(rows, ids=ids) if ids else self._stage(rows)
         written = self._folders(staged, state.version + 1)
         if ids and written:
             state = replace(state, last_id=max(state.last_id, ids.get["last_id"]))
