@@ -44,14 +44,6 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Materialize ``rows`` in a folder for each of the few values of ``column``; a filter on it opens only theirs."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder, partitionBy=column)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them."""
     written = materialize(rows)
